@@ -1,0 +1,260 @@
+"""The arithmetic that tasks do in a boosting pass: add up gradients, then decide from the sums.
+
+A wave is a few consecutive trees that grow together. Its nodes are numbered level by level: the
+roots are 0, 1, ..., and node n has the children 2n (left) and 2n + 1 (right) in the next level. A
+node that isn't split passes all its rows to the left. Bin 0 of every feature means 'missing'.
+
+Gradient and hessian travel as the two parts of a complex number, so one addition serves both.
+"""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+
+# Gradients are rounded to this grid. Their sums are then exact, and so the same in any order.
+_GRID = 2.0**-20
+# Draws the mean gradient of a small category towards 0 when categories are put in order.
+_CATEGORY_SMOOTHING = 10.0
+_MIN_GAIN = 1e-6
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How one boosted model is trained.
+
+    Attributes:
+        rounds: The number of trees.
+        learning_rate: The share of its Newton step that a tree takes.
+        max_depth: The most splits from the root to a leaf.
+        min_child_weight: The least sum of hessians on either side of a split.
+        row_share: The share of rows that a tree learns from.
+        column_share: The share of features that a tree may split on.
+        min_gain: The least gain of a split.
+        l1: Penalty on the size of leaf values.
+        l2: Penalty on their squares.
+        max_leaf_step: The largest Newton step of a leaf; 0 for no limit.
+        class_weights: The weights of a case that paid and of a default.
+        features: The features that the model may use; None for all.
+        seed: Decides which rows and columns are sampled.
+    """
+
+    rounds: int
+    learning_rate: float
+    max_depth: int
+    min_child_weight: float = 1.0
+    row_share: float = 1.0
+    column_share: float = 1.0
+    min_gain: float = 0.0
+    l1: float = 0.0
+    l2: float = 1.0
+    max_leaf_step: int = 0
+    class_weights: tuple[float, float] = (1.0, 1.0)
+    features: tuple[str, ...] | None = None
+    seed: int = 42
+
+
+class Layout(NamedTuple):
+    """The bins of all features, laid side by side as the cells of one histogram."""
+
+    starts: np.ndarray
+    feature_of_cell: np.ndarray
+    is_category: np.ndarray
+    is_one_hot: np.ndarray
+
+
+class Level(NamedTuple):
+    """The splits of one level. A bin goes right if its bit is in the mask or it is ``right_bin``."""
+
+    feature: np.ndarray
+    right_mask: np.ndarray
+    right_bin: np.ndarray
+    gain: np.ndarray
+
+
+class Wave(NamedTuple):
+    """Per tree a salt for sampling rows and the features it may use; then what has been grown."""
+
+    salts: np.ndarray
+    allowed: np.ndarray
+    levels: tuple[Level, ...] = ()
+    leaves: np.ndarray | None = None
+
+    def route(self, bins: np.ndarray) -> np.ndarray:
+        """Per tree and row, the node below the last grown level."""
+        node = np.arange(len(self.salts))[:, None].repeat(len(bins), axis=1)
+        flat, row_starts = bins.ravel(), np.arange(len(bins)) * bins.shape[1]
+        for level in self.levels:
+            found = flat.take(level.feature.take(node) + row_starts)
+            right = ((level.right_mask.take(node) >> found) & 1).view(np.int64)
+            if level.right_bin.max() >= 0:
+                right |= found == level.right_bin.take(node)
+            node = 2 * node + right
+        return node
+
+    def sampled(self, tickets: np.ndarray, share: float) -> np.ndarray:
+        """Per tree and row, whether the tree learns from the row. Retried tasks agree on it."""
+        return (self.salts[:, None] * tickets) >> 32 < round(share * 2**32)
+
+    def open_nodes(self) -> np.ndarray:
+        """Which nodes below the last level may be split."""
+        return (self.levels[-1].gain > 0).repeat(2) if self.levels else np.ones(len(self.salts), bool)
+
+    def reached_nodes(self) -> np.ndarray:
+        """Which nodes below the last level can hold rows."""
+        reached = np.ones(len(self.salts), bool)
+        for level in self.levels:
+            reached = np.column_stack([reached, level.gain > 0]).ravel()
+        return reached
+
+
+def gradients(probability: np.ndarray, labels: np.ndarray, settings: Settings) -> np.ndarray:
+    """First and second derivative of each row's weighted log loss."""
+    weights = np.array(settings.class_weights)[labels] / _GRID
+    first = np.rint(weights * (probability - labels))
+    second = np.ceil(weights * probability * (1 - probability))
+    return (first + 1j * second) * _GRID
+
+
+class SplitSearch:
+    """Finds a wave's next level from a histogram of gradients per open node.
+
+    Most rows share one bin of most features. Those ``usual_cells`` are skipped while adding and
+    later filled with what is left of the node's total.
+    """
+
+    def __init__(self, wave: Wave, layout: Layout, settings: Settings):
+        self.wave, self.layout, self.settings = wave, layout, settings
+        self.is_open = wave.open_nodes()
+        self.slot = np.cumsum(self.is_open) * self.is_open
+        self.width = len(layout.feature_of_cell) + 1
+
+    def zeros(self) -> np.ndarray:
+        """Empty sums. Row 0 takes what no open node wants; the last column holds the totals."""
+        return np.zeros((self.is_open.sum() + 1, self.width), complex)
+
+    def add(self, sums: np.ndarray, block, gradient: np.ndarray) -> None:
+        """Add a block of rows."""
+        slots = self.slot.take(self.wave.route(block.bins))
+        slots *= self.wave.sampled(block.tickets, self.settings.row_share)
+        cells, counts = block.unusual_cells
+        spread = gradient.repeat(counts)
+        for slot in slots[slots.any(axis=1)]:
+            targets = (slot * self.width).repeat(counts)
+            targets += cells
+            np.add.at(sums.ravel(), targets, spread)
+            np.add.at(sums[:, -1], slot, gradient)
+
+    def close(self, sums: np.ndarray, usual_cells: np.ndarray) -> np.ndarray:
+        """The finished sums as plain numbers, which can be added to those of other tasks."""
+        histogram, totals = sums[1:, :-1].copy(), sums[1:, -1:]
+        histogram[:, usual_cells] = totals - np.add.reduceat(histogram, self.layout.starts[:-1], 1)
+        return histogram.view(float).ravel()
+
+    def decide(self, sums: np.ndarray) -> Level:
+        """The best split of every open node that has one worth making."""
+        count = len(self.is_open)
+        level = Level(
+            np.zeros(count, np.int32),
+            np.zeros(count, np.uint64),
+            np.full(count, -1, np.int32),
+            np.zeros(count),
+        )
+        histograms = sums.view(complex).reshape(-1, self.width - 1)
+        nodes = np.flatnonzero(self.is_open)
+        for tree, allowed in enumerate(self.wave.allowed):
+            own = nodes >> len(self.wave.levels) == tree
+            if own.any():
+                self._split(level, nodes[own], histograms[own], allowed)
+        return level
+
+    def _split(self, level: Level, nodes: np.ndarray, histogram: np.ndarray, allowed) -> None:
+        starts, feature_of_cell, is_category, is_one_hot = self.layout
+        orders = {}
+        for feature in np.flatnonzero(is_category & allowed):
+            part = histogram[:, starts[feature] : starts[feature + 1]]
+            orders[feature] = np.argsort(part.real / (part.imag + _CATEGORY_SMOOTHING), kind="stable")
+            part[:] = np.take_along_axis(part, orders[feature], axis=1)
+
+        # One side of a candidate split is all bins up to a cell, or for one-hot features that cell.
+        total = histogram[:, : starts[1]].sum(axis=1, keepdims=True)
+        cells = np.flatnonzero(allowed[feature_of_cell] & histogram.any(axis=0))
+        features = feature_of_cell[cells]
+        side = histogram.cumsum(axis=1).take(cells, axis=1) - total * features
+        side[:, is_one_hot[features]] = histogram[:, cells[is_one_hot[features]]]
+        # Numbers with missing values get second candidates that send those to the right.
+        has_missing = histogram[:, starts[:-1]].any(axis=0) & ~is_category & ~is_one_hot
+        again = has_missing[features]
+        side = np.hstack([side, side[:, again] - histogram[:, starts[features[again]]]])
+        candidates = np.concatenate([cells, cells[again]])
+
+        gains = self._worth(side) + self._worth(total - side) - self._worth(total)
+        least = max(self.settings.min_child_weight, _GRID)
+        gains[(side.imag < least) | (side.imag > total.imag - least)] = 0
+        worthwhile = gains.max(axis=1, initial=0) > max(self.settings.min_gain, _MIN_GAIN)
+        for row in np.flatnonzero(worthwhile):
+            node, best = nodes[row], gains[row].argmax()
+            feature = feature_of_cell[candidates[best]]
+            last_left = int(candidates[best] - starts[feature])
+            level.feature[node], level.gain[node] = feature, gains[row, best]
+            if is_one_hot[feature]:
+                level.right_bin[node] = last_left
+            elif is_category[feature]:
+                level.right_mask[node] = sum(1 << int(b) for b in orders[feature][row, last_left + 1 :])
+            else:
+                level.right_mask[node] = 2**64 - (2 << last_left) + bool(best >= len(cells))
+
+    def _worth(self, sums: np.ndarray) -> np.ndarray:
+        pull = _shrunk(sums.real, self.settings.l1)
+        return pull * pull / (sums.imag + max(self.settings.l2, _GRID))
+
+
+class LeafFit:
+    """Finds a wave's leaf values, each tree's as a Newton step on the loss that earlier ones leave.
+
+    The sums have a row per leaf: the hessian of the rows that it shares with each leaf of an earlier
+    tree (and with itself), then its gradient. So an earlier tree's effect on a later one's gradients
+    is known, to second order, without another pass.
+    """
+
+    def __init__(self, wave: Wave, layout: Layout, settings: Settings):
+        self.wave, self.settings = wave, settings
+        reached = wave.reached_nodes()
+        self.nodes = np.flatnonzero(reached)
+        self.slot = np.cumsum(reached) - 1
+
+    def zeros(self) -> np.ndarray:
+        """Empty sums."""
+        return np.zeros((len(self.nodes), len(self.nodes) + 1))
+
+    def add(self, sums: np.ndarray, block, gradient: np.ndarray) -> None:
+        """Add a block of rows."""
+        slots = self.slot.take(self.wave.route(block.bins))
+        for tree, sampled in enumerate(self.wave.sampled(block.tickets, self.settings.row_share)):
+            row_starts, hessian = slots[tree] * sums.shape[1], gradient.imag * sampled
+            np.add.at(sums[:, -1], slots[tree], gradient.real * sampled)
+            for earlier in slots[: tree + 1]:
+                np.add.at(sums.ravel(), row_starts + earlier, hessian)
+
+    def close(self, sums: np.ndarray, usual_cells: np.ndarray) -> np.ndarray:
+        """The finished sums as plain numbers, which can be added to those of other tasks."""
+        return sums.ravel()
+
+    def decide(self, sums: np.ndarray) -> np.ndarray:
+        """The value of every node of the last level."""
+        settings = self.settings
+        sums = sums.reshape(len(self.nodes), -1)
+        values = np.zeros(len(self.nodes))
+        for tree in range(len(self.wave.salts)):
+            own = np.flatnonzero(self.nodes >> len(self.wave.levels) == tree)
+            gradient = sums[own, -1] + (sums[own, : own[0]] * values[: own[0]]).sum(axis=1)
+            step = _shrunk(gradient, settings.l1) / (sums[own, own] + max(settings.l2, _GRID))
+            step = np.minimum(step, settings.max_leaf_step or np.inf)
+            values[own] = -settings.learning_rate * np.sign(gradient) * step
+        leaves = np.zeros(len(self.slot))
+        leaves[self.nodes] = values
+        return leaves
+
+
+def _shrunk(gradient: np.ndarray, l1: float) -> np.ndarray:
+    return np.maximum(np.abs(gradient) - l1, 0)

@@ -82,10 +82,15 @@ class ClassCounts:
         target = F.col(TARGET)
         return cls(*cases.agg(F.count_if(target == 0), F.count_if(target == 1)).first())
 
+    @property
+    def rows(self) -> int:
+        """Both classes together."""
+        return self.negatives + self.positives
+
     @property
     def balanced(self) -> tuple[float, float]:
         """Weights of class 0 and 1 that give each class half of the rows' total."""
-        half = (self.negatives + self.positives) / 2
+        half = self.rows / 2
         return half / max(self.negatives, 1), half / max(self.positives, 1)
 
     @property

@@ -172,6 +172,10 @@ class Workspace:
         with self.report(name).new_version() as folder:
             (folder / "summary.json").write_text(json.dumps(summary, indent=2))
 
+    def read_summary(self, name: str) -> dict:
+        """The content of a published JSON document."""
+        return json.loads(self.summary_file(name).read_text())
+
     def summary_file(self, name: str) -> Location:
         """The document that :meth:`write_summary` last published under this name."""
         return self.report(name).folder() / "summary.json"
