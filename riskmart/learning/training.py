@@ -16,7 +16,7 @@ from riskmart.operators import splits
 from riskmart.operators.categories import RARE_BELOW
 from riskmart.operators.ranking_power import exact_auc
 from riskmart.schema import KEY, MODEL, PROBABILITY, SPLIT, TARGET, WEEK, week_or_null
-from riskmart.session import pin, small_frame
+from riskmart.session import pin, small_frame, spread
 from riskmart.sources.files import Location
 
 PATIENCE = 50
@@ -24,6 +24,7 @@ RARE_TOKEN = "__RARE__"
 
 # The week as it was before encoding, which may fill and scale it.
 _PLAIN_WEEK = "plain_week"
+_MIN_PARTITION_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,7 @@ class TrainingSet:
             mart = mart.where(splits.stratified_sample(mart, sample_size, seed))
         cases = mart.withColumn(SPLIT, splits.stratified_split(mart, seed))
         encoder = fit_encoder(splits.training_rows(cases))
+        cases = spread(cases, cases.count() // _MIN_PARTITION_ROWS)
         return cls(pin(encoder.encode(cases.withColumn(_PLAIN_WEEK, week_or_null(cases)))), encoder)
 
     @property
@@ -124,9 +126,7 @@ def validation_scores(predicted: DataFrame, model_name: str) -> DataFrame:
 def auc_per_round(data: TrainingSet, ensemble: Ensemble, first_round: int = 1) -> DataFrame:
     """The exact validation AUC after each round. Every tree is evaluated once."""
     staged = ensemble.staged_probabilities(data.encoder.inputs(), first_round)
-    # Each row turns into one per round, so even a small table is worth spreading over all cores.
-    cores = data.matrix.sparkSession.sparkContext.defaultParallelism
-    scores = data.validation.repartition(cores, KEY).select(
+    scores = data.validation.select(
         F.col(TARGET).alias("label"), F.posexplode(staged).alias("position", "score")
     )
     return exact_auc(scores.withColumn("round_no", F.col("position") + first_round), ["round_no"])

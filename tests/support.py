@@ -1,9 +1,12 @@
 """Helpers for comparing Spark results with DuckDB's and for building small input folders."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -50,6 +53,31 @@ def read_table(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(Path(data_dir, f"{name}.parquet"))
 
 
+def with_column(table: pa.Table, name: str, values) -> pa.Table:
+    """The table with one column's values replaced."""
+    return table.set_column(table.schema.get_field_index(name), name, values)
+
+
+def copy_tables(source: str, target: Path, names=ALL_TABLES) -> str:
+    """Copy input tables into a folder where a test may change them."""
+    for name in names:
+        write_table(target, name, read_table(source, name))
+    return str(target)
+
+
+def pairwise_auc(labels, scores) -> float:
+    """The AUC by its definition, comparing every default with every other case."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def write_table(folder: Path, name: str, table: pa.Table) -> None:
     """Write an input table as a single file."""
     folder.mkdir(parents=True, exist_ok=True)
