@@ -1 +1 @@
-"""Column expressions: one value in, one value out."""
+"""Expressions on single values: numbers, dates, risk bands and request payloads."""

@@ -1,57 +1,61 @@
-"""Rules for null, NaN and infinite numbers."""
+"""Rules for null, NaN and infinite numbers.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+They are applied to hundreds of columns at a time, so they take and give SQL text.
+"""
+
+from collections.abc import Sequence
+
+from riskmart.functions.expressions import quoted
 
 # A plain decimal number with optional sign and exponent, amid spaces, tabs and line breaks.
-_NUMBER_TEXT = r"\A[ \t\r\n]*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)[ \t\r\n]*+\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER_TEXT = rf"\A[ \t\r\n]*+({_NUMBER})[ \t\r\n]*+\z"
+
 
+def double(number: float) -> str:
+    """A literal that is exactly this double. Spark would read a bare 0.1 as a decimal."""
+    return f"double('{float(number)!r}')"
 
-def finite(value: Column) -> Column:
+
+def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return f"if(abs({value}) < double('inf'), {value}, NULL)"
 
 
-def finite_double(name: str) -> Column:
+def finite_double(name: str) -> str:
     """A numeric or boolean column as a double, null unless it is finite."""
-    return finite(F.col(name).cast("double"))
+    return finite(f"double({quoted(name)})")
 
 
-def max_skipping_nan(value: Column) -> Column:
+def max_skipping_nan(value: str) -> str:
     """Aggregate maximum that gives NaN only if there is no other value.
 
-    NaN is Spark's largest number, so ``max`` would return it; ``min`` of the negation passes it by.
+    NaN is Spark's largest number, so ``max`` would return it; ``min`` of the negation doesn't.
     """
-    return -F.min(-value)
+    return f"-min(-({value}))"
 
 
-def zero_if_null(value: Column | str) -> Column:
+def zero_if_null(value: str) -> str:
     """Replace null with 0. Unlike ``fillna`` this keeps NaN, which marks a corrupt measure."""
-    return F.coalesce(value, F.lit(0))
-
-
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient as a double, null if the denominator is 0."""
-    return F.try_divide(numerator, denominator)
+    return f"coalesce({value}, 0)"
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: str) -> str:
     """Read a decimal number from text; junk and numbers too large for a double give null.
 
     A bare cast would also accept 'NaN', 'inf', hexadecimal and type suffixes such as '5d'.
     """
-    return finite(F.regexp_extract(text, _NUMBER_TEXT, 1).try_cast("double"))
+    return finite(f"try_cast(regexp_extract({text}, r'{_NUMBER_TEXT}') AS DOUBLE)")
 
 
-def count_reached(value: Column, limits: list[float]) -> Column:
+def count_reached(value: str, limits: Sequence[float]) -> str:
     """How many of the ascending ``limits`` are at or below the value, by binary search."""
 
-    def search(low: int, high: int) -> Column:
+    def search(low: int, high: int) -> str:
         if low == high:
-            return F.lit(low)
+            return str(low)
         middle = (low + high) // 2
-        return F.when(value < limits[middle], search(low, middle)).otherwise(
-            search(middle + 1, high)
-        )
+        below, above = search(low, middle), search(middle + 1, high)
+        return f"if({value} < {double(limits[middle])}, {below}, {above})"
 
     return search(0, len(limits))

@@ -4,31 +4,41 @@ from collections.abc import Sequence
 from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskmart.operators.ordering import running_sums
+from riskmart.functions.expressions import aggregate, array_of, quoted
+from riskmart.operators.ordering import up_to_here
 
 MAX_BINS = 32
 
+# Steps of a logarithmic scale, each 0.025% wide. No limit falls within a step.
+_STEP = "floor(sign(value) * log1p(abs(value) * 1e9) * 4096)"
+
 
 def fit_cuts(training: DataFrame, columns: Sequence[str], row_count: int) -> dict[str, list[float]]:
     """Ascending limits between the bins of each column, from exact counts over all rows.
 
     Bins hold similar numbers of rows. A very common value counts for one bin at most, so a column
     that is mostly 0 spends its other bins on the rest. A limit lies midway between two values.
+
+    Values are counted per step of a fine fixed scale, whose length doesn't grow with the rows.
+    Unlike a quantile sketch, that gives the same limits however the rows are partitioned.
     """
-    cells = F.posexplode(F.array(*columns).cast("array<double>")).alias("position", "value")
-    weights = (
-        training.select(cells)
-        .where(F.col("value").isNotNull())
-        .groupBy("position", "value")
-        .agg(F.least(F.count("*"), F.lit(max(row_count // MAX_BINS, 1))).alias("weight"))
+    row = array_of(f"double({quoted(name)})" for name in columns)
+    cells = training.selectExpr(f"posexplode({row}::ARRAY<DOUBLE>) AS (position, value)")
+    steps = aggregate(
+        cells.where("value IS NOT NULL").selectExpr("*", f"{_STEP} AS step"),
+        ["position", "step"],
+        f"least(count(*), {max(row_count // MAX_BINS, 1)}) AS weight",
+        "min(value) AS lowest",
+        "max(value) AS highest",
     )
-    middle = (F.col("running_weight") - F.col("weight") / 2) / F.col("total_weight")
-    bins = (
-        running_sums(weights, ["position"], "value", ["weight"])
-        .groupBy("position", F.floor(middle * MAX_BINS).alias("bin"))
-        .agg(F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    middle = f"sum(weight) {up_to_here(['position'], 'step')} - weight / 2"
+    share = f"({middle}) / sum(weight) OVER (PARTITION BY position)"
+    bins = aggregate(
+        steps.selectExpr("*", f"floor({share} * {MAX_BINS}) AS bin"),
+        ["position", "bin"],
+        "min(lowest) AS lowest",
+        "max(highest) AS highest",
     )
     cuts = {name: [] for name in columns}
     for position, rows in groupby(sorted(bins.collect()), key=lambda row: row.position):

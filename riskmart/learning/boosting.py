@@ -21,14 +21,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.learning import passes, trees, waves
+from riskmart.functions.expressions import array_of, quoted
+from riskmart.learning import passes
 from riskmart.learning.binning import fit_cuts
 from riskmart.learning.encoding import Kind, Rule
 from riskmart.learning.trees import Ensemble, Node
 from riskmart.learning.waves import Layout, Level, Settings, Wave
 from riskmart.operators.splits import ClassCounts
 from riskmart.schema import KEY, TARGET, DataError
-from riskmart.session import pin, ship_with_tasks
+from riskmart.session import pin
 
 # A task keeps a histogram of this many cells per open node.
 MAX_HISTOGRAM_CELLS = 100_000
@@ -86,7 +87,6 @@ class Boosting:
         models: Mapping[str, Settings],
         pace: Pace = Pace(),
     ):
-        ship_with_tasks(passes.__name__, trees.__name__, waves.__name__)
         classes = ClassCounts.of(training)
         rows = classes.rows
         if not (rows and rules):
@@ -138,11 +138,11 @@ class Boosting:
         return Ensemble(name, [self._rules[n].name for n in run.features], run.base_margin, grown)
 
     def _binned(self, training: DataFrame, lanes: int) -> DataFrame:
-        rows = training.select(
-            F.explode(F.lit(list(range(lanes)))).alias("lane"),
-            F.col(TARGET).alias("label"),
-            F.xxhash64(F.lit("boosting"), KEY).alias("ticket"),
-            F.array(*(rule.name for rule in self._rules)).cast("array<double>").alias("values"),
+        rows = training.selectExpr(
+            f"explode(sequence(0, {lanes - 1})) AS lane",
+            f"{TARGET} AS label",
+            f"xxhash64('boosting', {KEY}) AS ticket",
+            f"{array_of(f'double({quoted(rule.name)})' for rule in self._rules)} AS values",
         )
         task = F.col("lane") * self._shards + F.pmod("ticket", F.lit(self._shards))
         spread = rows.repartitionById(lanes * self._shards, task.cast("int"))

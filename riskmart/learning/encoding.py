@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from riskmart.functions.numbers import finite, finite_double
+from riskmart.functions.expressions import quoted
+from riskmart.functions.numbers import double, finite
 from riskmart.operators import categories, medians
 from riskmart.schema import BOOLEAN, CATEGORICAL, NUMERIC, column_class, feature_columns
 from riskmart.session import concurrently, pin
@@ -55,18 +56,17 @@ class Rule:
     unseen_code: int | None = None
     scale: float | None = None
 
-    def encoded(self) -> Column:
-        """The encoded value, given the looked-up code of a text column."""
+    def encoded(self) -> str:
+        """The encoded value in SQL, given the looked-up code of a text column."""
+        given, code = quoted(self.name), quoted(f"{self.name}_code")
+        if self.is_text and self.unseen_code is not None:
+            return f"coalesce({code}, nvl2({given}, {self.unseen_code}, NULL))"
         if self.is_text:
-            unseen = F.when(F.col(self.name).isNotNull(), F.lit(self.unseen_code).cast("int"))
-            return F.coalesce(f"{self.name}_code", unseen)
-        value = finite_double(self.name)
+            return code
+        value = finite(f"{self.data_type}({given})")
         if self.null_as is not None:
-            value = F.coalesce(value, F.lit(self.null_as))
-        if self.scale is not None:
-            value = value / self.scale
-        value = value.cast(self.data_type)
-        return finite(value) if self.data_type == "float" else value
+            value = f"coalesce({value}, {self.data_type}({double(self.null_as)}))"
+        return value if self.scale is None else f"{value} / {double(self.scale)}"
 
 
 @dataclass(frozen=True)
@@ -90,10 +90,6 @@ class Encoder:
         """The rules of one kind, in order."""
         return [rule for rule in self.rules if rule.kind == kind]
 
-    def inputs(self) -> dict[str, Column]:
-        """The features of an encoded table, as a model takes them."""
-        return {name: F.col(name) for name in self.names}
-
     def only(self, names: Collection[str]) -> "Encoder":
         """The encoder of some of the features."""
         return Encoder(tuple(rule for rule in self.rules if rule.name in names), self.dictionary)
@@ -101,9 +97,9 @@ class Encoder:
     def encode(self, cases: DataFrame) -> DataFrame:
         """Replace each feature with its encoded value; other columns stay as they are."""
         texts = {r.name: categories.as_text(r.name, r.null_as) for r in self.rules if r.is_text}
-        encoded = {rule.name: rule.encoded().alias(rule.name) for rule in self.rules}
-        columns = [encoded.get(name, name) for name in cases.columns]
-        return categories.look_up(cases, self.dictionary, texts).select(columns)
+        encoded = {rule.name: f"{rule.encoded()} AS {quoted(rule.name)}" for rule in self.rules}
+        columns = [encoded.get(name, quoted(name)) for name in cases.columns]
+        return categories.look_up(cases, self.dictionary, texts).selectExpr(*columns)
 
     def encoded_schema(self, schema: StructType) -> StructType:
         """The schema that :meth:`encode` gives a table of this schema."""
@@ -173,7 +169,7 @@ def fit_one_hot(training: DataFrame, columns: Sequence[str]) -> Encoder:
 
     A value that training never saw sets no indicator.
     """
-    coded = pin(categories.indicator_codes(pin(categories.frequencies(training, columns))))
+    coded = pin(categories.indicator_codes(categories.frequencies(training, columns)))
     per_column = coded.groupBy("feature").agg(
         F.max("code") + 1, F.max(F.when(F.col("is_mode"), F.col("category")))
     )

@@ -80,7 +80,7 @@ class TrainingSet:
 
     def predict(self, ensemble: Ensemble) -> DataFrame:
         """Every case with its probability of default."""
-        return predictions(self.matrix, ensemble.probability(self.encoder.inputs()))
+        return predictions(self.matrix, ensemble.probability(self.encoder.names))
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ class BoostedModel:
 
     def score(self, mart: DataFrame) -> DataFrame:
         """The probability of default of every case of a mart."""
-        probability = self.ensemble.probability(self.encoder.inputs())
+        probability = self.ensemble.probability(self.encoder.names)
         return self.encoder.encode(mart).select(KEY, probability.alias(PROBABILITY))
 
     def save(self, folder: Location) -> None:
@@ -125,7 +125,7 @@ def validation_scores(predicted: DataFrame, model_name: str) -> DataFrame:
 
 def auc_per_round(data: TrainingSet, ensemble: Ensemble, first_round: int = 1) -> DataFrame:
     """The exact validation AUC after each round. Every tree is evaluated once."""
-    staged = ensemble.staged_probabilities(data.encoder.inputs(), first_round)
+    staged = ensemble.staged_probabilities(data.encoder.names, first_round)
     scores = data.validation.select(
         F.col(TARGET).alias("label"), F.posexplode(staged).alias("position", "score")
     )

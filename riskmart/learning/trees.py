@@ -6,21 +6,29 @@ value to ``missing_node``, a value below ``threshold`` (or among ``yes_categorie
 to ``yes_node``, and the rest to ``no_node``.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmart.functions.expressions import array_of, quoted
 from riskmart.schema import MODEL, DataError
 from riskmart.session import ship_with_tasks, small_frame
 
+ship_with_tasks(__name__)
+
 # Models travel to every task, at some 40 bytes per node.
 MAX_LOADED_NODES = 2_000_000
 
+# Few enough for their feature values to stay in the processor's cache from tree to tree.
+_ROWS_AT_ONCE = 2048
+
 STORE_SCHEMA = """
     model_name string, feature_names array<string>, base_margin double,
     trees array<array<struct<
@@ -55,6 +63,10 @@ class Ensemble:
         """All nodes that aren't leaves."""
         return (node for tree in self.trees for node in tree if node.leaf_value is None)
 
+    def used_features(self) -> set[str]:
+        """The features that some tree splits on."""
+        return {node.feature for node in self.splits()}
+
     def first(self, rounds: int) -> "Ensemble":
         """The model as it was after some boosting rounds."""
         return replace(self, trees=self.trees[:rounds])
@@ -65,36 +77,38 @@ class Ensemble:
         row = (self.model_name, self.feature_names, self.base_margin, trees)
         return small_frame(spark, [row], STORE_SCHEMA)
 
-    def probability(self, inputs: Mapping[str, Column]) -> Column:
-        """The probability of default. Null, NaN and features absent from ``inputs`` are missing."""
-        return self.staged_probabilities(inputs, len(self.trees))[0]
+    def probability(self, columns: Collection[str]) -> Column:
+        """The probability of default. Null, NaN and features not among ``columns`` are missing."""
+        return self.staged_probabilities(columns, len(self.trees))[0]
 
-    def staged_probabilities(self, inputs: Mapping[str, Column], first_round: int = 1) -> Column:
+    def staged_probabilities(self, columns: Collection[str], first_round: int = 1) -> Column:
         """An array with the probability after each round, from ``first_round`` to the last.
 
         Only features that some tree splits on are passed to the UDF, so Spark prunes the others.
         """
-        used = sorted({node.feature for node in self.splits()} & inputs.keys())
-        missing = F.lit(float("nan"))
-        row = F.array(*(inputs[name].cast("double") for name in used), missing)
-        positions = {name: position for position, name in enumerate(used)}
-        trees = [_Walker(tree, positions) for tree in self.trees]
-        base_margin = self.base_margin
+        scorer = _Scorer(self.base_margin, self.trees, self.used_features().intersection(columns))
 
         def score(rows: pa.Array) -> pa.Array:
-            values = rows.flatten().to_numpy(zero_copy_only=False)
-            starts = np.arange(len(rows)) * (len(used) + 1)
-            margin = np.full(len(rows), base_margin)
-            stages = [margin] if first_round == 0 else []
-            for round_no, tree in enumerate(trees, start=1):
-                margin = margin + tree.leaf_values(values, starts)
-                if round_no >= first_round:
-                    stages.append(margin)
-            offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(stages)
-            return pa.ListArray.from_arrays(offsets, sigmoid(np.stack(stages, axis=1)).ravel())
+            values = rows.flatten().to_numpy(zero_copy_only=False).reshape(-1, scorer.width)
+            stages = scorer.probabilities(values, first_round)
+            offsets = np.arange(len(rows) + 1, dtype=np.int32) * stages.shape[1]
+            return pa.ListArray.from_arrays(offsets, stages.ravel())
+
+        row = array_of(f"double({name})" for name in [*map(quoted, scorer.features), "NULL"])
+        return F.arrow_udf(score, "array<double>")(F.expr(row))
+
+    def probability_from_map(self, sent: Column, unsent: float) -> Column:
+        """The probability of default, given a map of some features and a value for all others."""
+        scorer = _Scorer(self.base_margin, self.trees, self.used_features())
+
+        def score(names: pa.Array, numbers: pa.Array) -> pa.Array:
+            known = pc.index_in(names.flatten(), pa.array(scorer.features, names.type.value_type))
+            rows = pc.list_parent_indices(names).to_numpy()
+            values = np.full((len(names), scorer.width), unsent)
+            values[rows, known.fill_null(-1).to_numpy()] = np.asarray(numbers.flatten())
+            return pa.array(scorer.probabilities(values, len(scorer.trees)).ravel())
 
-        ship_with_tasks(__name__)
-        return F.arrow_udf(score, "array<double>")(row)
+        return F.arrow_udf(score, "double")(F.map_keys(sent), F.map_values(sent))
 
 
 def load_ensembles(store: DataFrame, names: Sequence[str] | None = None) -> dict[str, Ensemble]:
@@ -123,8 +137,31 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
         return 1.0 / (1.0 + np.exp(-margin))
 
 
+class _Scorer:
+    """An ensemble as it travels to tasks. It takes a column per feature, and a spare one.
+
+    Thousands of nested CASE expressions would exceed what the JVM can compile, hence Python.
+    """
+
+    def __init__(self, base_margin: float, trees: list[list[Node]], features: set[str]):
+        self.features, self.width = sorted(features), len(features) + 1
+        positions = {name: position for position, name in enumerate(self.features)}
+        self.base_margin, self.trees = base_margin, [_Walker(tree, positions) for tree in trees]
+
+    def probabilities(self, values: np.ndarray, first_round: int) -> np.ndarray:
+        """Per row, the probability after each round from ``first_round`` on."""
+        stages = np.empty((len(values), len(self.trees) + 1 - first_round))
+        for start in range(0, len(values), _ROWS_AT_ONCE):
+            rows = values[start : start + _ROWS_AT_ONCE]
+            leaves = (tree.leaf_values(rows) for tree in self.trees)
+            margins = accumulate(leaves, initial=np.full(len(rows), self.base_margin))
+            for stage, margin in enumerate(islice(margins, first_round, None)):
+                stages[start : start + len(rows), stage] = margin
+        return sigmoid(stages)
+
+
 class _Walker:
-    """One tree as arrays, which a whole batch of rows descends together. Leaves link to themselves."""
+    """One tree as arrays, which many rows descend together. Leaves link to themselves."""
 
     def __init__(self, nodes: list[Node], positions: dict[str, int]):
         self.position = np.array([positions.get(node.feature, len(positions)) for node in nodes])
@@ -145,15 +182,16 @@ class _Walker:
         self.members = np.array(members, dtype=np.int64)
         self.depth = max(depths)
 
-    def leaf_values(self, values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The leaf value of each row, where a row's features begin at its start in ``values``."""
-        node = np.zeros(len(starts), dtype=np.intp)
+    def leaf_values(self, rows: np.ndarray) -> np.ndarray:
+        """The value of the leaf that each row ends in."""
+        starts = np.arange(0, rows.size, rows.shape[1])
+        node = np.zeros(len(rows), dtype=np.intp)
         for _ in range(self.depth):
-            value = values[starts + self.position[node]]
+            value = rows.take(starts + self.position.take(node))
             is_missing = np.isnan(value)
-            says_yes = value < self.threshold[node]
+            says_yes = value < self.threshold.take(node)
             if len(self.members):
                 code = np.where(is_missing, -1, value).astype(np.int64)
                 says_yes |= np.isin(code * len(self.leaf) + node, self.members)
-            node = self.links[3 * node + says_yes + 2 * is_missing]
-        return self.leaf[node]
+            node = self.links.take(3 * node + says_yes + 2 * is_missing)
+        return self.leaf.take(node)

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from riskmart.functions.expressions import aggregate, replace_columns
 from riskmart.functions.numbers import zero_if_null
 from riskmart.operators.rollup import Feature, Stat, measures_of, roll_up
 from riskmart.schema import KEY, require_columns
@@ -18,14 +19,14 @@ class Block:
     Attributes:
         name: Names the block's stored table and its packed column.
         sources: The features to take of each history table.
-        join: How a second table's cases are joined to the first one's.
+        any_source: Whether a case may come from any of the tables, or only from the first.
         zero_filled: Columns that are 0 instead of null for a case that one table lacks.
         null_in_mart: Columns that keep their nulls in the mart, where all others become 0.
     """
 
     name: str
     sources: Mapping[str, tuple[Feature, ...]]
-    join: str = "left"
+    any_source: bool = False
     zero_filled: tuple[str, ...] = ()
     null_in_mart: tuple[str, ...] = ()
 
@@ -36,13 +37,18 @@ class Block:
 
 
 def build_block(block: Block, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Compute a block from its history tables. Its join reuses the aggregates' partitioning."""
+    """Compute a block from its history tables. Their aggregates meet without a shuffle."""
     parts = []
     for table, features in block.sources.items():
         require_columns(tables[table], [KEY, *measures_of(features)], table)
         parts.append(roll_up(tables[table], features))
-    joined = reduce(lambda left, right: left.join(right, KEY, block.join), parts)
-    return joined.withColumns({name: zero_if_null(name) for name in block.zero_filled})
+    if block.any_source:
+        # A full join would give the same rows, but forget their partitioning by case.
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        joined = aggregate(stacked, [KEY], *(f"max({name}) AS {name}" for name in block.columns))
+    else:
+        joined = reduce(lambda left, right: left.join(right.hint("merge"), KEY, "left"), parts)
+    return replace_columns(joined, {name: zero_if_null(name) for name in block.zero_filled})
 
 
 def _for_each(prefix: str, measures: Sequence[str], **stats: Stat) -> tuple[Feature, ...]:
@@ -183,7 +189,7 @@ BUREAU_B = Block(
             Feature("bureau_b2_num_group2_max", Stat.MAX, "num_group2"),
         ),
     },
-    join="full",
+    any_source=True,
     zero_filled=(
         "bureau_b1_count",
         "bureau_b2_payment_record_count",

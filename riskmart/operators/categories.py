@@ -7,32 +7,33 @@ only after its size has been measured. Text compares exactly and sorts by Unicod
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.functions.numbers import zero_if_null
-from riskmart.operators.ordering import numbered
+from riskmart.functions.expressions import aggregate, all_except, constant_array, quoted
+from riskmart.operators.ordering import numbered, running_sums
 from riskmart.schema import KEY
+from riskmart.session import pin
 
 MISSING_TOKEN = "__MISSING__"
 RARE_BELOW = 50
 MAX_BROADCAST_BYTES = 32 << 20
 
-_ENTRY_OVERHEAD_BYTES = 48
-# A category is spread so that no join key holds more than this share of its column.
-_HOT_SHARE = 1 / 4096
+_ENTRY_OVERHEAD_BYTES = 96
+# Over how many join keys a category is spread if every row has it.
+_MAX_SPREAD = 4096
 
 _ENTRY = ["feature", "category"]
 
 
 def value_counts(df: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     """Rows per feature and category, null included, for all columns in one pass."""
-    return df.select(_cells(texts)).groupBy(_ENTRY).agg(F.count("*").alias("row_count"))
+    return aggregate(df.select(_cells(texts)), _ENTRY, "count(*) AS row_count")
 
 
 def as_text(name: str, null_as: str | None = None) -> Column:
     """A column's values as categories, optionally with a stand-in for null."""
-    text = F.col(name).cast("string")
+    text = F.expr(f"string({quoted(name)})")
     return text if null_as is None else F.coalesce(text, F.lit(null_as))
 
 
@@ -44,47 +45,44 @@ def ordinal_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per category once nulls take the most frequent value, with is_mode and is_rare."""
-    counts = value_counts(df, {name: as_text(name) for name in columns})
-    category, rows = F.col("category"), F.col("row_count")
-    commonest_first = F.when(category.isNotNull(), F.struct(-rows, category))
-    per_column = counts.groupBy("feature").agg(
-        F.min_by(category, commonest_first).alias("mode"),
-        zero_if_null(F.sum(F.when(category.isNull(), rows))).alias("nulls"),
+    counts = pin(value_counts(df, {name: as_text(name) for name in columns}))
+    per_column = aggregate(
+        counts,
+        ["feature"],
+        "min_by(category, (-row_count, category)) FILTER (WHERE category IS NOT NULL) AS commonest",
+        "sum(if(category IS NULL, row_count, 0)) AS null_rows",
     )
-    is_mode = category == F.col("mode")
-    filled = F.when(is_mode, rows + F.col("nulls")).otherwise(rows)
     # The broadcast side has one row per column.
     return (
-        counts.where(category.isNotNull())
+        counts.where("category IS NOT NULL")
         .join(F.broadcast(per_column), "feature")
-        .select(
+        .selectExpr(
             *_ENTRY,
-            filled.alias("row_count"),
-            is_mode.alias("is_mode"),
-            (filled < RARE_BELOW).alias("is_rare"),
+            "row_count + if(category = commonest, null_rows, 0) AS row_count",
+            "category = commonest AS is_mode",
         )
+        .selectExpr("*", f"row_count < {RARE_BELOW} AS is_rare")
     )
 
 
 def indicator_codes(frequency_table: DataFrame) -> DataFrame:
     """Number each column's common categories in sorted order; its rare ones share the next code."""
-    common = ~F.col("is_rare")
-    ranked = numbered(frequency_table.where(common), ["feature"], "category", "code")
-    shared = frequency_table.groupBy("feature").agg(F.count_if(common).cast("int").alias("code"))
-    # The broadcast side has one row per column.
-    return ranked.unionByName(frequency_table.where(~common).join(F.broadcast(shared), "feature"))
+    flagged = frequency_table.selectExpr("*", "int(NOT is_rare) AS common")
+    return running_sums(flagged, ["feature"], "category", ["common"]).selectExpr(
+        *frequency_table.columns, "int(if(is_rare, total_common, running_common - 1)) AS code"
+    )
 
 
 def commonest_codes(df: DataFrame, columns: Sequence[str], most: int) -> DataFrame:
     """Number up to ``most`` categories per column that aren't rare, commonest first."""
-    counts = value_counts(df, {name: as_text(name) for name in columns})
-    commonest_first = Window.partitionBy("feature").orderBy(F.desc("row_count"), "category")
+    rank = "row_number() OVER (PARTITION BY feature ORDER BY row_count DESC, category)"
     # With the limit on the rank, each task forwards only its own leaders to the window.
     return (
-        counts.where(F.col("category").isNotNull() & (F.col("row_count") >= RARE_BELOW))
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= most)
-        .select(*_ENTRY, (F.col("rank") - 1).alias("code"), "row_count")
+        value_counts(df, {name: as_text(name) for name in columns})
+        .where(f"category IS NOT NULL AND row_count >= {RARE_BELOW}")
+        .selectExpr("*", f"{rank} AS rank")
+        .where(f"rank <= {most}")
+        .selectExpr(*_ENTRY, "rank - 1 AS code", "row_count")
     )
 
 
@@ -97,22 +95,34 @@ def look_up(
     """Add ``<feature>_code`` for each of ``texts``, null where the dictionary lacks the value."""
     if not texts:
         return cases
-    entry_bytes = F.octet_length("category") + _ENTRY_OVERHEAD_BYTES
-    if dictionary.agg(zero_if_null(F.sum(entry_bytes))).first()[0] > max_broadcast_bytes:
+    size = dictionary.selectExpr(f"sum(octet_length(category) + {_ENTRY_OVERHEAD_BYTES}L)")
+    if (size.first()[0] or 0) > max_broadcast_bytes:
         return cases.join(_codes_by_shuffle(cases, dictionary, texts), KEY, "left")
-    for name, text in texts.items():
-        entries = dictionary.where(F.col("feature") == name).select(
-            F.col("category").alias(f"{name}_category"), F.col("code").alias(f"{name}_code")
-        )
-        matches = text == F.col(f"{name}_category")
-        cases = cases.join(F.broadcast(entries), matches, "left").drop(f"{name}_category")
-    return cases
+    return _with_broadcast_codes(cases, dictionary, texts)
 
 
 def _cells(texts: Mapping[str, Column]) -> Column:
-    names = F.lit(list(texts)).cast("array<string>").alias("feature")
-    values = F.array(*texts.values()).cast("array<string>").alias("category")
-    return F.inline(F.arrays_zip(names, values)).alias(*_ENTRY)
+    values = F.array(*texts.values()).cast("array<string>")
+    return F.inline(F.arrays_zip(constant_array(texts, "string"), values)).alias(*_ENTRY)
+
+
+def _with_broadcast_codes(
+    cases: DataFrame, dictionary: DataFrame, texts: Mapping[str, Column]
+) -> DataFrame:
+    """One join per column. They share one broadcast, and other columns pass them as a struct."""
+    entries = dictionary.selectExpr("struct(feature, category)", "code")
+    wanted = {
+        f"wanted_{number}": F.struct(F.lit(name).alias("feature"), text.alias("category"))
+        for number, (name, text) in enumerate(texts.items())
+    }
+    apart = [*texts, *wanted]
+    rows = cases.withColumns(wanted).selectExpr(
+        f"struct({all_except(apart)}) AS others", *map(quoted, apart)
+    )
+    codes = [f"{name}_code" for name in texts]
+    for entry, code in zip(wanted, codes, strict=True):
+        rows = rows.join(F.broadcast(entries.toDF(entry, code)), entry, "left")
+    return rows.selectExpr("others.*", "*").selectExpr(*map(quoted, [*cases.columns, *codes]))
 
 
 def _codes_by_shuffle(
@@ -120,23 +130,20 @@ def _codes_by_shuffle(
 ) -> DataFrame:
     """One row of codes per case, through a single salted join for all columns.
 
-    A hot category is split into as many keys as its share of the rows calls for. A column has fewer
-    than 4096 hot categories and each is named by a hash, which bounds their broadcast.
+    A hot category, known to the dictionary or not, is split into as many keys as its share of the
+    rows calls for. A column has fewer than 4096 of these and each is named by a hash, which bounds
+    their broadcast.
     """
     entry_hash = F.xxhash64(*_ENTRY).alias("entry_hash")
-    column_rows = dictionary.groupBy("feature").agg(F.sum("row_count").alias("rows"))
-    key_rows = max(_HOT_SHARE * (column_rows.agg(F.max("rows")).first()[0] or 0), 1)
-    hot = (
-        dictionary.where(F.col("row_count") > key_rows)
-        .groupBy(entry_hash)
-        .agg(F.ceil(F.max("row_count") / key_rows).alias("spread"))
-    )
+    cells = cases.select(KEY, _cells(texts)).where("category IS NOT NULL")
+    key_rows = max(cases.count() // _MAX_SPREAD, 1)
+    spreads = aggregate(cells, [entry_hash], f"ceil(count(*) / {key_rows}) AS spread")
+    hot = pin(spreads.where("spread > 1"))
 
     def with_spread(df: DataFrame) -> DataFrame:
         return df.select("*", entry_hash).join(F.broadcast(hot), "entry_hash", "left")
 
     spread = F.coalesce("spread", F.lit(1))
-    cells = cases.select(KEY, _cells(texts)).where(F.col("category").isNotNull())
     salted = with_spread(cells).select(KEY, *_ENTRY, F.pmod(F.xxhash64(KEY), spread).alias("salt"))
     copies = with_spread(dictionary).select(
         *_ENTRY, "code", F.explode(F.sequence(F.lit(0), spread - 1)).alias("salt")

@@ -4,6 +4,7 @@ Every side of every join here has at most one row per case, so no join can be sk
 chain runs on a single hash partitioning by ``case_id``.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -12,6 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskmart.functions.dates import iso_weekday, parse_iso_date
+from riskmart.functions.expressions import (
+    aggregate,
+    all_except,
+    array_of,
+    quoted,
+    replace_columns,
+)
 from riskmart.functions.numbers import zero_if_null
 from riskmart.operators.blocks import Block
 from riskmart.schema import CHUNK, KEY, TARGET, DataError, require_columns
@@ -38,20 +46,28 @@ def with_calendar_features(base: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def widen(cases: DataFrame, *others: DataFrame) -> DataFrame:
-    """Add the columns of tables that have at most one row per case; absent cases get nulls."""
-    for other in others:
-        features = other.drop(CHUNK)
-        clashes = sorted(set(cases.columns) & set(features.columns) - {KEY})
-        if clashes:
-            raise DataError(f"both sides of a merge have columns: {', '.join(clashes)}")
-        cases = cases.join(features, KEY, "left")
-    return cases
+    """Add the columns of tables that have at most one row per case; absent cases get nulls.
+
+    Each table passes through a chain of joins as one struct. A join copies a struct as a block of
+    bytes, whereas it would copy the growing row field by field.
+    """
+    sides = [cases, *(other.drop(CHUNK) for other in others)]
+    uses = Counter(name for side in sides for name in side.columns if name != KEY)
+    if clashes := sorted(name for name, count in uses.items() if count > 1):
+        raise DataError(f"both sides of a merge have columns: {', '.join(clashes)}")
+    if len(others) < 2:
+        return _left_joins(sides)
+    packed = {
+        f"side_{number}": side.selectExpr(KEY, f"struct({all_except([KEY])}) AS side_{number}")
+        for number, side in enumerate(sides)
+    }
+    return _left_joins(list(packed.values())).selectExpr(KEY, *(f"{name}.*" for name in packed))
 
 
 def fill_history(mart: DataFrame, blocks: Sequence[Block]) -> DataFrame:
     """Read 'no history' as 0 in the blocks' columns, except where a block keeps its nulls."""
     names = [name for block in blocks for name in block.columns if name not in block.null_in_mart]
-    return mart.withColumns({name: zero_if_null(name) for name in names})
+    return replace_columns(mart, {name: zero_if_null(name) for name in names})
 
 
 def require_row_count(mart: DataFrame, expected: int) -> None:
@@ -63,23 +79,24 @@ def require_row_count(mart: DataFrame, expected: int) -> None:
 
 def restore_dropped(mart: DataFrame, leading: StructType) -> DataFrame:
     """Start the mart with all ``leading`` columns, null throughout where it has dropped one."""
-    kept = mart.columns
-    return mart.select(
+    kept = set(mart.columns) & set(leading.names)
+    return mart.selectExpr(
         *(
-            field.name if field.name in kept else F.lit(None).cast(field.dataType).alias(field.name)
+            quoted(field.name)
+            if field.name in kept
+            else f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
             for field in leading
         ),
-        *(name for name in kept if name not in leading.names),
+        all_except(kept),
     )
 
 
-def pack_blocks(mart: DataFrame, blocks: Sequence[Block], element: str = "double") -> DataFrame:
+def pack_blocks(mart: DataFrame, blocks: Sequence[Block]) -> DataFrame:
     """Replace each block's columns with one array ``<name>_block``, ordered by column name."""
-    arrays = {
-        f"{block.name}_block": F.array(*sorted(block.columns)).cast(f"array<{element}>")
-        for block in blocks
-    }
-    return mart.withColumns(arrays).drop(*(name for block in blocks for name in block.columns))
+    return mart.selectExpr(
+        all_except(name for block in blocks for name in block.columns),
+        *(f"{array_of(sorted(block.columns))} AS {block.name}_block" for block in blocks),
+    )
 
 
 def audit_merges(base: DataFrame, blocks: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,32 +111,34 @@ def audit_merges(base: DataFrame, blocks: Mapping[str, DataFrame]) -> DataFrame:
     sides = [base, *blocks.values()]
     keys = reduce(
         DataFrame.unionByName,
-        (df.select(KEY, F.lit(stage).alias("stage")) for stage, df in enumerate(sides)),
+        (df.selectExpr(KEY, f"{stage} AS stage") for stage, df in enumerate(sides)),
     )
-    per_case = keys.groupBy(KEY).agg(
-        *(F.count_if(F.col("stage") == stage).alias(f"rows_{stage}") for stage in range(len(sides)))
+    per_case = aggregate(
+        keys, [KEY], *(f"count_if(stage = {stage}) AS rows_{stage}" for stage in range(len(sides)))
     )
-    in_base = F.col("rows_0") > 0
-    before, stages = F.col("rows_0"), []
+    before, stages = "rows_0", []
     for stage, name in enumerate(blocks, start=1):
-        rows = F.col(f"rows_{stage}")
-        after = before * F.greatest(rows, F.lit(1))
+        after = f"{before} * greatest(rows_{stage}, 1)"
         stages.append(
-            F.struct(
-                F.lit(stage).alias("stage"),
-                F.lit(name).alias("block"),
-                zero_if_null(F.sum(rows)).alias("block_rows"),
-                zero_if_null(F.sum(before)).alias("rows_before"),
-                zero_if_null(F.sum(after)).alias("rows_after"),
-                F.count_if(in_base & (rows > 0)).alias("matched_cases"),
-                F.count_if(in_base & (rows == 0)).alias("unmatched_cases"),
-                F.count_if(~in_base & (rows > 0)).alias("orphan_cases"),
-            )
+            f"""struct(
+                {stage} AS stage,
+                '{name}' AS block,
+                coalesce(sum(rows_{stage}), 0) AS block_rows,
+                coalesce(sum({before}), 0) AS rows_before,
+                coalesce(sum({after}), 0) AS rows_after,
+                count_if(rows_0 > 0 AND rows_{stage} > 0) AS matched_cases,
+                count_if(rows_0 > 0 AND rows_{stage} = 0) AS unmatched_cases,
+                count_if(rows_0 = 0 AND rows_{stage} > 0) AS orphan_cases
+            )"""
         )
         before = after
-    audit = pin(per_case.agg(F.array(*stages).alias("stages")).select(F.inline("stages")))
-    repeats = F.col("block_rows") > F.col("matched_cases") + F.col("orphan_cases")
-    broken = audit.where(repeats | (F.col("rows_before") != F.col("rows_after"))).first()
-    if broken:
-        raise DataError(f"block {broken.block} repeats cases: {broken.asDict()}")
+    audit = pin(per_case.selectExpr(f"inline({array_of(stages)})"))
+    broken = audit.where("block_rows > matched_cases + orphan_cases OR rows_before != rows_after")
+    if first := broken.first():
+        raise DataError(f"block {first.block} repeats cases: {first.asDict()}")
     return audit
+
+
+def _left_joins(sides: Sequence[DataFrame]) -> DataFrame:
+    """Every side grows with the cases, so none is to be broadcast however small its files look."""
+    return reduce(lambda left, right: left.join(right.hint("merge"), KEY, "left"), sides)

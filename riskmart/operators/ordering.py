@@ -7,15 +7,16 @@ totals meet.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.functions.expressions import aggregate
 from riskmart.session import pin
 
 RANGE = "range_no"
 
 
-def in_ranges(df: DataFrame, groups: Sequence[str], order: Column | str) -> DataFrame:
+def in_ranges(df: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
     """Add ``range_no``, which never falls along ``order`` within a group.
 
     Rows should be distinct in group and order, as equal ones share a range. The limits come from a
@@ -24,34 +25,36 @@ def in_ranges(df: DataFrame, groups: Sequence[str], order: Column | str) -> Data
     return df.repartitionByRange(*groups, order).withColumn(RANGE, F.spark_partition_id())
 
 
-def up_to_here(groups: Sequence[str], order: Column | str) -> WindowSpec:
-    """The window from the first row of a group to the current one."""
-    ordered = Window.partitionBy(*groups).orderBy(order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def up_to_here(groups: Sequence[str], order: str) -> str:
+    """The window clause for the rows from the first of a group to the current one."""
+    return f"OVER (PARTITION BY {', '.join(groups)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
 
 def running_sums(
-    df: DataFrame, groups: Sequence[str], order: Column | str, values: Sequence[str]
+    df: DataFrame, groups: Sequence[str], order: str, values: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<value>`` (this row included) and ``total_<value>`` within non-null groups."""
     ranged = pin(in_ranges(df, groups, order))
     place = [*groups, RANGE]
-    so_far, whole = up_to_here(groups, RANGE), Window.partitionBy(*groups)
-    offsets = ranged.groupBy(place).agg(
-        *((F.sum(F.sum(v)).over(so_far) - F.sum(v)).alias(f"before_{v}") for v in values),
-        *(F.sum(F.sum(v)).over(whole).alias(f"total_{v}") for v in values),
+    offsets = aggregate(
+        ranged,
+        place,
+        *(f"sum(sum({v})) {up_to_here(groups, RANGE)} - sum({v}) AS before_{v}" for v in values),
+        *(f"sum(sum({v})) OVER (PARTITION BY {', '.join(groups)}) AS total_{v}" for v in values),
     )
-    within = up_to_here(place, order)
+    within = (f"sum({v}) {up_to_here(place, order)} AS within_{v}" for v in values)
     return (
-        ranged.withColumns({f"running_{v}": F.sum(v).over(within) for v in values})
+        ranged.selectExpr("*", *within)
         .join(offsets, place)
-        .withColumns({f"running_{v}": F.col(f"before_{v}") + F.col(f"running_{v}") for v in values})
-        .drop(RANGE, *(f"before_{v}" for v in values))
+        .selectExpr(
+            *df.columns,
+            *(f"before_{v} + within_{v} AS running_{v}" for v in values),
+            *(f"total_{v}" for v in values),
+        )
     )
 
 
-def numbered(df: DataFrame, groups: Sequence[str], order: Column | str, name: str) -> DataFrame:
+def numbered(df: DataFrame, groups: Sequence[str], order: str, name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps."""
-    counted = running_sums(df.withColumn("one", F.lit(1)), groups, order, ["one"])
-    position = (F.col("running_one") - 1).cast("int")
-    return counted.select(*df.columns, position.alias(name))
+    counted = running_sums(df.selectExpr("*", "1 AS one"), groups, order, ["one"])
+    return counted.selectExpr(*df.columns, f"int(running_one - 1) AS {name}")

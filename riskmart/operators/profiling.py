@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.functions.numbers import finite_double, ratio, zero_if_null
+from riskmart.functions.expressions import aggregate, all_except, array_of, constant_array, quoted
+from riskmart.functions.numbers import finite
 from riskmart.schema import CHUNK, GROUP_NUMBERS, KEY, NUMERIC, TARGET, column_class, present
-from riskmart.session import pin
+from riskmart.session import pin, small_frame
 
 MAX_NULL_SHARE = Fraction(95, 100)
 EMPTIEST_COLUMNS = 30
@@ -19,60 +20,66 @@ _SKETCH_BITS = 14
 # Rows per file among which the sample rows are chosen.
 _SAMPLE_CANDIDATES = 200
 
+_DISTINCT_KEYS = {
+    KEY: "distinct_cases",
+    "num_group1": "distinct_group1",
+    "num_group2": "distinct_group2",
+}
+
 
 def null_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per column (and group): feature, null_count, null_ratio and row_count. One pass."""
-    names = [name for name in df.columns if name not in by]
-    counts = df.groupBy(*by).agg(
-        F.count("*").alias("row_count"), F.array(*map(F.count, names)).alias("filled")
-    )
-    cells = F.explode(F.map_from_arrays(F.lit(names), "filled")).alias("feature", "filled")
-    nulls = F.col("row_count") - F.col("filled")
-    return counts.select(*by, "row_count", cells).select(
-        *by,
-        "feature",
-        nulls.alias("null_count"),
-        ratio(nulls, "row_count").alias("null_ratio"),
-        "row_count",
-    )
+    filled = {name: f"count({quoted(name)})" for name in df.columns if name not in by}
+    return _nulls_per_column(df, by, filled)
+
 
+def sparse_columns(
+    cases: DataFrame, static: DataFrame, max_null_share: Fraction = MAX_NULL_SHARE
+) -> DataFrame:
+    """Null counts of the cases joined to their static rows, with ``dropped`` above the share.
 
-def sparse_columns(df: DataFrame, max_null_share: Fraction = MAX_NULL_SHARE) -> DataFrame:
-    """Null counts, with ``dropped`` where they exceed the share. Key and target always stay."""
-    too_empty = (
-        F.col("null_count") * max_null_share.denominator
-        > F.col("row_count") * max_null_share.numerator
+    Key and target always stay. Only a flag per static value goes through the join, not the value.
+    """
+    added = [name for name in static.columns if name not in (KEY, CHUNK)]
+    flags = array_of(f"{quoted(name)} IS NOT NULL" for name in added)
+    joined = cases.join(static.selectExpr(KEY, f"{flags} AS has_value"), KEY, "left")
+    filled = {name: f"count({quoted(name)})" for name in cases.columns}
+    filled |= {name: f"count_if(has_value[{position}])" for position, name in enumerate(added)}
+    most, per = max_null_share.as_integer_ratio()
+    return _nulls_per_column(joined, [], filled).selectExpr(
+        all_except(["row_count"]),
+        f"null_count * {per} > row_count * {most} AND feature NOT IN {KEY, TARGET} AS dropped",
     )
-    dropped = too_empty & ~F.col("feature").isin(KEY, TARGET)
-    return null_counts(df).withColumn("dropped", dropped).drop("row_count")
 
 
 def value_profile(df: DataFrame) -> DataFrame:
-    """Per column: its class and nulls, and for numbers the non-finite values and zeros. One pass."""
-
-    def figures(name: str, kind: str) -> Column:
-        usable = zeros = F.lit(None).cast("bigint")
-        if kind == NUMERIC:
-            usable, zeros = F.count(finite_double(name)), F.count_if(F.col(name) == 0)
-        return F.array(F.count(name), usable, zeros)
-
-    classes = [column_class(field.dataType) for field in df.schema]
-    counts = df.agg(
-        F.count("*").alias("row_count"),
-        F.lit(df.columns).alias("feature"),
-        F.lit(classes).alias("column_class"),
-        F.array(*map(figures, df.columns, classes)).alias("figures"),
+    """Per column: its class and nulls, and for numbers the non-finite values and zeros.
+
+    Rows are unpivoted inside the scan, so one short aggregate serves any number of columns.
+    """
+    classes = {field.name: column_class(field.dataType) for field in df.schema}
+    cells = (
+        f"double({quoted(name)})" if kind == NUMERIC else f"nvl2({quoted(name)}, 1D, NULL)"
+        for name, kind in classes.items()
     )
-    filled, usable, zeros = (F.col("figures")[position] for position in range(3))
-    nulls = F.col("row_count") - filled
-    per_column = F.inline(F.arrays_zip("feature", "column_class", "figures"))
-    return counts.select("row_count", per_column).select(
+    counts = aggregate(
+        df.selectExpr(f"posexplode({array_of(cells)}) AS (position, value)"),
+        ["position"],
+        "count(*) AS row_count",
+        "count(value) AS filled",
+        f"count({finite('value')}) AS usable",
+        "count_if(value = 0) AS zeros",
+    )
+    rows = [(position, *column) for position, column in enumerate(classes.items())]
+    columns = small_frame(df.sparkSession, rows, "position int, feature string, column_class string")
+    is_numeric = f"column_class = '{NUMERIC}'"
+    return columns.join(counts, "position", "left").selectExpr(
         "feature",
         "column_class",
-        nulls.alias("null_count"),
-        ratio(nulls, "row_count").alias("null_ratio"),
-        (filled - usable).alias("nonfinite_count"),
-        zeros.alias("zero_count"),
+        "coalesce(row_count - filled, 0) AS null_count",
+        "(row_count - filled) / row_count AS null_ratio",
+        f"if({is_numeric}, coalesce(filled - usable, 0), NULL) AS nonfinite_count",
+        f"if({is_numeric}, coalesce(zeros, 0), NULL) AS zero_count",
     )
 
 
@@ -81,37 +88,33 @@ def labelled_table_figures(df: DataFrame, emptiest: int | None = None) -> DataFr
 
     The table is read once: all figures follow from the null counts per class.
     """
-    per_class = pin(null_counts(df.withColumn("class", F.col(TARGET)), by=["class"]))
-    of_target = per_class.where(F.col("feature") == TARGET)
-    rows = zero_if_null(F.sum("row_count"))
-
-    def section(name: str, item: Column, n: Column, whole: Column) -> list[Column]:
-        return [
-            F.lit(name).alias("section"),
-            item.cast("string").alias("item"),
-            n.cast("bigint").alias("n"),
-            ratio(n, whole).alias("ratio"),
-        ]
-
-    sizes = F.create_map(F.lit("rows"), rows, F.lit("columns"), F.lit(len(df.columns)))
-    shape = of_target.agg(F.explode(sizes)).select(
-        section("shape", F.col("key"), F.col("value"), F.lit(None).cast("bigint"))
+    per_class = pin(null_counts(df.selectExpr("*", f"{TARGET} AS target_class"), ["target_class"]))
+    of_target = per_class.where(f"feature = '{TARGET}'")
+    sizes = f"map('rows', coalesce(sum(row_count), 0), 'columns', {len(df.columns)})"
+    shape = of_target.selectExpr(f"explode({sizes}) AS (item, n)").selectExpr(
+        "'shape' AS section", "item", "n", "double(NULL) AS ratio"
+    )
+    balance = of_target.selectExpr(
+        "'target' AS section",
+        "string(target_class) AS item",
+        "row_count AS n",
+        "row_count / sum(row_count) OVER (PARTITION BY feature) AS ratio",
     )
-    all_rows = F.sum("row_count").over(Window.partitionBy("feature"))
-    balance = of_target.select(section("target", F.col("class"), F.col("row_count"), all_rows))
-    missing = (
-        per_class.groupBy("feature")
-        .agg(*section("missing", F.col("feature"), F.sum("null_count"), rows))
-        .drop("feature")
+    missing = aggregate(
+        per_class.withColumnRenamed("feature", "item"),
+        ["item"],
+        "'missing' AS section",
+        "sum(null_count) AS n",
+        "sum(null_count) / sum(row_count) AS ratio",
     )
     if emptiest is not None:
         missing = missing.orderBy(F.desc("n"), "item").limit(emptiest)
     return shape.unionByName(balance).unionByName(missing)
 
 
-def row_as_json(columns: Sequence[str]) -> Column:
+def row_as_json(columns: Sequence[str]) -> str:
     """A row as one line of text, nulls included."""
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return f"to_json(struct({', '.join(map(quoted, columns))}), map('ignoreNullFields', 'false'))"
 
 
 def as_files(table: DataFrame) -> DataFrame:
@@ -126,30 +129,24 @@ def file_profile(table: DataFrame, emptiest: int = EMPTIEST_COLUMNS) -> DataFram
     several distinct counts would instead copy every full row once per count.
     """
     files = as_files(table)
-    by_nulls = Window.partitionBy(CHUNK).orderBy(F.desc("null_count"), "feature")
-    profile = (
-        null_counts(files, by=[CHUNK])
-        .withColumn("null_rank", F.row_number().over(by_nulls))
-        .where(F.col("null_rank") <= emptiest)
+    rank = f"row_number() OVER (PARTITION BY {CHUNK} ORDER BY null_count DESC, feature)"
+    nulls = null_counts(files, by=[CHUNK]).selectExpr(
+        CHUNK, "feature", f"{rank} AS null_rank", "null_count", "null_ratio", "row_count"
     )
-    key_columns = present(files, [KEY, *GROUP_NUMBERS])
+    stored_keys = present(files, _DISTINCT_KEYS)
     distinct_values = files.groupingSets(
-        [(CHUNK, name) for name in key_columns], CHUNK, *key_columns
-    ).agg(*(F.grouping(name).alias(f"without_{name}") for name in key_columns))
-
-    def distinct(name: str) -> Column:
-        if name not in key_columns:
-            return F.lit(None).cast("bigint")
-        return F.count_if(F.col(f"without_{name}") == 0)
-
-    keys = distinct_values.groupBy(CHUNK).agg(
-        F.lit(len(files.columns) - 1).alias("column_count"),
-        distinct(KEY).alias("distinct_cases"),
-        distinct("num_group1").alias("distinct_group1"),
-        distinct("num_group2").alias("distinct_group2"),
+        [(CHUNK, name) for name in stored_keys], CHUNK, *stored_keys
+    ).agg(*(F.expr(f"grouping({name}) = 0 AS is_{name}") for name in stored_keys))
+    keys = aggregate(
+        distinct_values,
+        [CHUNK],
+        f"{len(files.columns) - 1} AS column_count",
+        *(
+            f"count_if(is_{name}) AS {count}" if name in stored_keys else f"bigint(NULL) AS {count}"
+            for name, count in _DISTINCT_KEYS.items()
+        ),
     )
-    ordered = profile.select(CHUNK, "feature", "null_rank", "null_count", "null_ratio", "row_count")
-    return ordered.join(keys, CHUNK)
+    return nulls.where(f"null_rank <= {emptiest}").join(keys, CHUNK)
 
 
 def sample_rows_per_file(table: DataFrame, row_counts: dict[int, int]) -> DataFrame:
@@ -158,49 +155,60 @@ def sample_rows_per_file(table: DataFrame, row_counts: dict[int, int]) -> DataFr
     Each file is thinned to a couple of hundred candidates first, so nothing large is sorted.
     """
     files = as_files(table)
-    chunks = F.lit(list(row_counts)).cast("array<int>")
-    sizes = F.lit(list(row_counts.values())).cast("array<bigint>")
+    chunks, sizes = constant_array(row_counts, "int"), constant_array(row_counts.values(), "bigint")
     size = F.map_from_arrays(chunks, sizes)[F.col(CHUNK)]
-    row = row_as_json(files.drop(CHUNK).columns)
-    return (
-        files.where(F.rand(seed=0) * size < _SAMPLE_CANDIDATES)
-        .withColumn("position", F.row_number().over(Window.partitionBy(CHUNK).orderBy(KEY)))
-        .where(F.col("position") <= SAMPLE_ROWS)
-        .groupBy(CHUNK)
-        .agg(F.array_sort(F.collect_list(row)).alias("sample_rows"))
-    )
+    candidates = files.where(F.rand(seed=0) * size < _SAMPLE_CANDIDATES)
+    lines = f"sort_array(collect_list({row_as_json(files.drop(CHUNK).columns)}))"
+    return aggregate(candidates, [CHUNK], f"slice({lines}, 1, {SAMPLE_ROWS}) AS sample_rows")
 
 
 def key_audit(history: DataFrame) -> DataFrame:
     """One row of exact figures about a history table's keys, over all its chunks."""
-    per_key = (
-        as_files(history)
-        .groupBy(KEY, *present(history, GROUP_NUMBERS))
-        .agg(F.count("*").alias("rows"), F.min(CHUNK).alias("first"), F.max(CHUNK).alias("last"))
+    per_key = aggregate(
+        as_files(history),
+        [KEY, *present(history, GROUP_NUMBERS)],
+        "count(*) AS row_count",
+        f"min({CHUNK}) AS first_chunk",
+        f"max({CHUNK}) AS last_chunk",
     )
-    per_case = per_key.groupBy(KEY).agg(
-        F.sum("rows").alias("rows"),
-        F.count("*").alias("keys"),
-        F.count_if(F.col("rows") > 1).alias("repeated"),
-        (F.min("first") < F.max("last")).alias("is_split"),
+    per_case = aggregate(
+        per_key,
+        [KEY],
+        "sum(row_count) AS case_rows",
+        "count(*) AS case_keys",
+        "count_if(row_count > 1) AS repeated",
+        "min(first_chunk) < max(last_chunk) AS is_split",
     )
-    return per_case.agg(
-        zero_if_null(F.sum("rows")).alias("row_count"),
-        F.count("*").alias("distinct_cases"),
-        zero_if_null(F.sum("keys")).alias("distinct_keys"),
-        zero_if_null(F.sum("repeated")).alias("repeated_keys"),
-        zero_if_null(F.max("rows")).alias("max_rows_per_case"),
-        F.count_if("is_split").alias("split_cases"),
+    return per_case.selectExpr(
+        "coalesce(sum(case_rows), 0) AS row_count",
+        "count(*) AS distinct_cases",
+        "coalesce(sum(case_keys), 0) AS distinct_keys",
+        "coalesce(sum(repeated), 0) AS repeated_keys",
+        "coalesce(max(case_rows), 0) AS max_rows_per_case",
+        "count_if(is_split) AS split_cases",
     )
 
 
 def key_estimates(history: DataFrame) -> DataFrame:
     """One row with the exact row count and HyperLogLog estimates of distinct cases and keys."""
-    groups = present(history, GROUP_NUMBERS)
     # The hash skips nulls, so flags are needed to tell (1, null) from (null, 1).
-    full_key = F.xxhash64(KEY, *groups, *map(F.isnull, groups))
-    return history.agg(
-        F.count("*").alias("row_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(KEY, _SKETCH_BITS)).alias("approx_cases"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(full_key, _SKETCH_BITS)).alias("approx_keys"),
+    parts = [KEY, *(f"{name}, {name} IS NULL" for name in present(history, GROUP_NUMBERS))]
+    full_key = f"xxhash64({', '.join(parts)})"
+    return history.selectExpr(
+        "count(*) AS row_count",
+        f"hll_sketch_estimate(hll_sketch_agg({KEY}, {_SKETCH_BITS})) AS approx_cases",
+        f"hll_sketch_estimate(hll_sketch_agg({full_key}, {_SKETCH_BITS})) AS approx_keys",
+    )
+
+
+def _nulls_per_column(df: DataFrame, by: Sequence[str], filled: dict[str, str]) -> DataFrame:
+    """``filled`` gives, for each column, the aggregate that counts its values."""
+    counts = aggregate(df, by, "count(*) AS row_count", f"{array_of(filled.values())} AS counts")
+    cells = F.explode(F.map_from_arrays(constant_array(filled, "string"), "counts"))
+    return counts.select("*", cells.alias("feature", "filled")).selectExpr(
+        *by,
+        "feature",
+        "row_count - filled AS null_count",
+        "try_divide(row_count - filled, row_count) AS null_ratio",
+        "row_count",
     )

@@ -6,10 +6,10 @@ Equal scores are merged before anything is sorted, so ties can't overload a task
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from riskmart.functions.numbers import ratio
+from riskmart.functions.expressions import aggregate, array_of, replace_columns
+from riskmart.functions.numbers import double
 from riskmart.operators.ordering import RANGE, in_ranges, running_sums, up_to_here
 from riskmart.schema import MODEL, WEEK
 
@@ -19,31 +19,20 @@ SCATTER_WEIGHT = 0.5
 
 ROC_STEPS = 100
 
+HAS_SCORE = "score IS NOT NULL AND NOT isnan(score)"
+LABEL_COUNTS = ("count_if(label = 1) AS positives", "count_if(label = 0) AS negatives")
+# The AUC rescaled so that chance is 0 and a perfect ranking 1.
+GINI = "2 * auc - 1 AS gini"
+
 # A class's scores are summarised by this many evenly spaced quantiles. With the sketch's own rank
 # error their distribution is within 0.001 of the true one, and so an AUC within 0.002.
 _QUANTILES = 1000
 _SKETCH_ACCURACY = 2000
 
 
-def has_score() -> Column:
-    """Whether a logged score is neither null nor NaN."""
-    return F.col("score").isNotNull() & ~F.isnan("score")
-
-
 def usable(scores: DataFrame) -> DataFrame:
     """The rows that have both a known outcome and a score."""
-    return scores.where(F.col("label").isin(0, 1) & has_score())
-
-
-def label_counts() -> list[Column]:
-    """Aggregates that count a group's ``positives`` and ``negatives``."""
-    label = F.col("label")
-    return [F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")]
-
-
-def gini(auc: Column) -> Column:
-    """The AUC rescaled so that chance is 0 and a perfect ranking 1."""
-    return 2 * auc - 1
+    return scores.where(f"label IN (0, 1) AND {HAS_SCORE}")
 
 
 def exact_auc(scores: DataFrame, by: Sequence[str] = (MODEL,)) -> DataFrame:
@@ -59,53 +48,49 @@ def exact_auc(scores: DataFrame, by: Sequence[str] = (MODEL,)) -> DataFrame:
 
 def roc_curve(scores: DataFrame) -> DataFrame:
     """One point per model and distinct score, for the models that saw both labels."""
-    counts = running_sums(
-        _per_score(scores, [MODEL]), [MODEL], F.desc("score"), ["positives", "negatives"]
-    )
-    return counts.where((F.col("total_positives") > 0) & (F.col("total_negatives") > 0)).select(
+    counts = running_sums(_per_score(scores, [MODEL]), [MODEL], "score", ["positives", "negatives"])
+    return counts.where("total_positives > 0 AND total_negatives > 0").selectExpr(
         MODEL,
-        F.col("score").alias("threshold"),
-        F.col("running_positives").alias("tp"),
-        F.col("running_negatives").alias("fp"),
-        ratio("running_positives", "total_positives").alias("tpr"),
-        ratio("running_negatives", "total_negatives").alias("fpr"),
+        "score AS threshold",
+        "total_positives - running_positives + positives AS tp",
+        "total_negatives - running_negatives + negatives AS fp",
+        "tp / total_positives AS tpr",
+        "fp / total_negatives AS fpr",
     )
 
 
+def auc_per_week(scores: DataFrame) -> DataFrame:
+    """:func:`exact_auc` per model and week. Rows without a week form a group without a result."""
+    weeks = exact_auc(scores, [MODEL, WEEK])
+    return replace_columns(weeks, {name: f"nvl2({WEEK}, {name}, NULL)" for name in ("auc", "gini")})
+
+
 def weekly_auc(scores: DataFrame) -> DataFrame:
     """AUC, Gini and size of every model's weeks that hold both labels."""
-    weeks = exact_auc(scores.where(F.col(WEEK).isNotNull()), [MODEL, WEEK])
-    size = F.col("positives") + F.col("negatives")
-    return weeks.where(F.col("auc").isNotNull()).select(MODEL, WEEK, "auc", "gini", size.alias("n"))
+    weeks = auc_per_week(scores).where("auc IS NOT NULL")
+    return weeks.selectExpr(MODEL, WEEK, "auc", "gini", "positives + negatives AS n")
 
 
 def stability(weeks: DataFrame) -> DataFrame:
-    """Per model of :func:`weekly_auc`: mean Gini, less penalties for falling and for scatter.
+    """Per model: its mean weekly Gini, less penalties for falling and for scatter.
 
-    A line is fitted through the weekly Ginis by least squares; fewer than two weeks give nulls.
+    A line is fitted by least squares through the weeks that have a Gini. Fewer than two give nulls.
     """
-    slope = F.regr_slope("gini", WEEK).over(Window.partitionBy(MODEL))
-    count = F.count("*")
-    scatter = F.stddev_pop(F.col("gini") - F.col("slope") * F.col(WEEK))
-    fitted = (
-        weeks.withColumn("slope", slope)
-        .groupBy(MODEL)
-        .agg(
-            count.alias("week_count"),
-            F.when(count >= 2, F.avg("gini")).alias("mean_weekly_gini"),
-            F.max("slope").alias("gini_slope"),
-            F.when(count > 2, scatter).when(count == 2, 0.0).alias("gini_residual_std"),
-        )
-    )
-    metric = (
-        F.col("mean_weekly_gini")
-        + FALLING_TREND_WEIGHT * F.least("gini_slope", F.lit(0.0))
-        - SCATTER_WEIGHT * F.col("gini_residual_std")
+    slope = f"regr_slope(gini, {WEEK}) OVER (PARTITION BY {MODEL}) AS slope"
+    scatter = f"if(count(gini) = 2, 0, stddev_pop(gini - slope * {WEEK}))"
+    fitted = aggregate(
+        weeks.selectExpr("*", slope),
+        [MODEL],
+        "count(gini) AS week_count",
+        "if(count(gini) >= 2, avg(gini), NULL) AS mean_weekly_gini",
+        "max(slope) AS gini_slope",
+        f"if(count(gini) >= 2, {scatter}, NULL) AS gini_residual_std",
     )
-    return fitted.select(
+    return fitted.selectExpr(
         MODEL,
         "week_count",
-        metric.alias("stability_metric"),
+        f"mean_weekly_gini + {double(FALLING_TREND_WEIGHT)} * least(gini_slope, 0)"
+        f" - {double(SCATTER_WEIGHT)} * gini_residual_std AS stability_metric",
         "mean_weekly_gini",
         "gini_slope",
         "gini_residual_std",
@@ -114,57 +99,48 @@ def stability(weeks: DataFrame) -> DataFrame:
 
 def estimated_auc(scores: DataFrame) -> DataFrame:
     """Per model, an AUC within 0.002 of the exact one. Only sketches are shuffled."""
-    points = _class_quantiles(scores).select(
-        MODEL, "label", "rows", F.explode("quantiles").alias("score")
-    )
-    whole = Window.partitionBy(MODEL)
-    sized = points.withColumns(
-        {
-            f"class_{label}": F.max(F.when(F.col("label") == label, F.col("rows")).otherwise(0)).over(
-                whole
-            )
-            for label in (0, 1)
-        }
+    sizes = (
+        f"max(if(label = {label}, row_count, 0)) OVER (PARTITION BY {MODEL}) AS class_{label}"
+        for label in (0, 1)
     )
     by = [MODEL, "class_0", "class_1"]
-    return _with_auc(_count_wins(_with_tied_wins(_per_score(sized, by)), by, "score")).select(
+    classes = _class_quantiles(scores).selectExpr("*", *sizes)
+    points = classes.selectExpr(*by, "label", "explode(quantiles) AS score")
+    return _with_auc(_count_wins(_with_tied_wins(_per_score(points, by)), by, "score")).selectExpr(
         MODEL,
-        F.col("class_1").alias("positives"),
-        F.col("class_0").alias("negatives"),
-        F.col("auc").alias("approx_auc"),
-        F.col("gini").alias("approx_gini"),
+        "class_1 AS positives",
+        "class_0 AS negatives",
+        "auc AS approx_auc",
+        "gini AS approx_gini",
     )
 
 
 def estimated_roc_curve(scores: DataFrame) -> DataFrame:
-    """Per model with both labels, the best true-positive rate at each percent of false positives."""
-    classes = (
-        _class_quantiles(scores)
-        .groupBy(MODEL)
-        .agg(
-            F.max_by("quantiles", "label").alias("positive"),
-            F.min_by("quantiles", "label").alias("negative"),
-            F.count("*").alias("classes"),
-        )
-        .where(F.col("classes") == 2)
+    """Per model with both labels, the best true-positive rate at each percent of false alarms."""
+    classes = aggregate(
+        _class_quantiles(scores),
+        [MODEL],
+        "max_by(quantiles, label) AS defaulted",
+        "min_by(quantiles, label) AS paid",
+        "count(*) AS classes",
     )
-    step = F.col("step")
-    highest_passed = F.get("negative", _QUANTILES - 1 - step * (_QUANTILES // ROC_STEPS))
-    caught = F.size(F.filter("positive", lambda score: score > highest_passed))
-    return classes.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(ROC_STEPS)))).select(
+    steps = classes.where("classes = 2").selectExpr("*", f"explode(sequence(0, {ROC_STEPS})) AS step")
+    highest_passed = f"get(paid, {_QUANTILES - 1} - step * {_QUANTILES // ROC_STEPS})"
+    caught = f"size(filter(defaulted, score -> score > {highest_passed}))"
+    return steps.selectExpr(
         MODEL,
         "step",
-        (step / ROC_STEPS).alias("fpr"),
-        F.when(step == ROC_STEPS, 1.0).otherwise(caught / _QUANTILES).alias("approx_tpr"),
+        f"step / {ROC_STEPS} AS fpr",
+        f"if(step = {ROC_STEPS}, 1, {caught} / {_QUANTILES}) AS approx_tpr",
     )
 
 
 def _per_score(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    return scores.groupBy(*by, "score").agg(*label_counts())
+    return aggregate(scores, [*by, "score"], *LABEL_COUNTS)
 
 
 def _with_tied_wins(per_score: DataFrame) -> DataFrame:
-    return per_score.withColumn("wins", F.col("positives") * 0.5 * F.col("negatives"))
+    return per_score.selectExpr("*", "positives / 2 * negatives AS wins")
 
 
 def _count_wins(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
@@ -172,20 +148,21 @@ def _count_wins(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
 
     Wins are doubles because the number of pairs outgrows 64-bit integers at a few billion rows.
     """
-    lower_negatives = F.sum("negatives").over(up_to_here(by, order)) - F.col("negatives")
-    wins = F.col("wins") + F.col("positives").cast("double") * lower_negatives
-    sums = (F.sum(name).alias(name) for name in ("positives", "negatives", "wins"))
-    return parts.withColumn("wins", wins).groupBy(*by).agg(*sums)
+    return aggregate(
+        parts.selectExpr("*", f"sum(negatives) {up_to_here(by, order)} - negatives AS beaten"),
+        by,
+        "sum(positives) AS positives",
+        "sum(negatives) AS negatives",
+        "sum(wins + double(positives) * beaten) AS wins",
+    )
 
 
 def _with_auc(totals: DataFrame) -> DataFrame:
-    auc = ratio("wins", F.col("positives").cast("double") * F.col("negatives"))
-    return totals.withColumns({"auc": auc, "gini": gini(auc)}).drop("wins")
+    auc = "try_divide(wins, double(positives) * negatives) AS auc"
+    return totals.selectExpr("* EXCEPT (wins)", auc, GINI)
 
 
 def _class_quantiles(scores: DataFrame) -> DataFrame:
-    midpoints = ", ".join(f"{(rank + 0.5) / _QUANTILES}D" for rank in range(_QUANTILES))
-    quantiles = F.percentile_approx("score", F.expr(f"array({midpoints})"), _SKETCH_ACCURACY)
-    return scores.groupBy(MODEL, "label").agg(
-        F.count("*").alias("rows"), quantiles.alias("quantiles")
-    )
+    midpoints = array_of(f"{(rank + 0.5) / _QUANTILES}D" for rank in range(_QUANTILES))
+    quantiles = f"percentile_approx(score, {midpoints}, {_SKETCH_ACCURACY}) AS quantiles"
+    return aggregate(scores, [MODEL, "label"], "count(*) AS row_count", quantiles)

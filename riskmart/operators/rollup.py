@@ -11,14 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from riskmart.functions.numbers import max_skipping_nan, ratio, zero_if_null
+from riskmart.functions.expressions import aggregate
+from riskmart.functions.numbers import max_skipping_nan, zero_if_null
 from riskmart.schema import CHUNK, KEY
 
-_ROWS = "row_count"
-
 
 class Stat(Enum):
     """What a feature says about a case's rows."""
@@ -41,16 +39,41 @@ class Feature:
     measure: str | None = None
 
 
-# The partial results of a measure from which each statistic can be finished.
-_PARTS = {
+# The statistics of a measure {x} that don't depend on chunks, straight from the rows.
+_FROM_ROWS = {
+    Stat.COUNT: "count(*)",
+    Stat.MAX: max_skipping_nan("{x}"),
+    Stat.MIN: "min({x})",
+    Stat.SUM: zero_if_null("sum({x})"),
+    Stat.MEAN: "avg({x})",
+}
+
+# The partial results {x}_<part> per case and chunk, and how two of them combine.
+_PARTIAL = {
+    "max": max_skipping_nan("{x}"),
+    "min": "min({x})",
+    "sum": "sum({x})",
+    "count": "count({x})",
+}
+_COMBINED = {**_PARTIAL, "count": "sum({x})"}
+
+# The partial results that each statistic needs, and how it is finished from them.
+_NEEDED_PARTS = {
     Stat.MAX: ("max",),
     Stat.MIN: ("min",),
     Stat.SUM: ("sum",),
     Stat.MEAN: ("sum", "count"),
     Stat.MEAN_OF_CHUNK_MEANS: ("sum", "count"),
 }
-_FROM_ROWS = {"max": max_skipping_nan, "min": F.min, "sum": F.sum, "count": F.count}
-_FROM_PARTS = {**_FROM_ROWS, "count": F.sum}
+_FROM_PARTIALS = {
+    Stat.COUNT: "sum(row_count)",
+    Stat.MAX: max_skipping_nan("{x}_max"),
+    Stat.MIN: "min({x}_min)",
+    Stat.SUM: zero_if_null("sum({x}_sum)"),
+    Stat.MEAN: "try_divide(sum({x}_sum), sum({x}_count))",
+    Stat.MEAN_OF_CHUNK_MEANS: "avg(try_divide({x}_sum, {x}_count))",
+    Stat.CHUNK_COUNT: "count(*)",
+}
 
 
 def measures_of(features: Sequence[Feature]) -> list[str]:
@@ -58,69 +81,42 @@ def measures_of(features: Sequence[Feature]) -> list[str]:
     return list(dict.fromkeys(feature.measure for feature in features if feature.measure))
 
 
-def roll_up(history: DataFrame, features: Sequence[Feature], by: Sequence[str] = (KEY,)) -> DataFrame:
+def roll_up(history: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per case. It takes one shuffle, or two if a feature depends on the chunks."""
-    if any(feature.stat in (Stat.MEAN_OF_CHUNK_MEANS, Stat.CHUNK_COUNT) for feature in features):
-        return finish(chunk_partials(history, features), features, by)
-    return history.groupBy(*by).agg(*(_over_rows(f).alias(f.name) for f in features))
+    if all(feature.stat in _FROM_ROWS for feature in features):
+        return aggregate(history, [KEY], *_named(features, _FROM_ROWS))
+    return finish(chunk_partials(history, features), features)
+
+
+def roll_up_per_chunk(history: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """One row per case and chunk, with the features as if that chunk were the only one."""
+    formulas = {**_FROM_ROWS, Stat.MEAN_OF_CHUNK_MEANS: "avg({x})", Stat.CHUNK_COUNT: "1L"}
+    return aggregate(history, [KEY, CHUNK], *_named(features, formulas))
 
 
 def chunk_partials(history: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per case and chunk, from which the features can be had without the raw rows."""
-    return history.groupBy(KEY, CHUNK).agg(
-        F.count("*").alias(_ROWS),
-        *(
-            _FROM_ROWS[part](F.col(measure)).alias(f"{measure}_{part}")
-            for measure, part in _parts(features)
-        ),
-    )
+    parts = (f"{_PARTIAL[part].format(x=x)} AS {x}_{part}" for x, part in _parts(features))
+    return aggregate(history, [KEY, CHUNK], "count(*) AS row_count", *parts)
 
 
 def combine_partials(partials: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Reduce partials to one row per case and chunk, where a chunk arrived in several pieces."""
-    return partials.groupBy(KEY, CHUNK).agg(
-        F.sum(_ROWS).alias(_ROWS),
-        *(
-            _FROM_PARTS[part](F.col(f"{measure}_{part}")).alias(f"{measure}_{part}")
-            for measure, part in _parts(features)
-        ),
+    parts = (
+        f"{_COMBINED[part].format(x=f'{x}_{part}')} AS {x}_{part}" for x, part in _parts(features)
     )
+    return aggregate(partials, [KEY, CHUNK], "sum(row_count) AS row_count", *parts)
 
 
-def finish(partials: DataFrame, features: Sequence[Feature], by: Sequence[str] = (KEY,)) -> DataFrame:
+def finish(partials: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row of features per case, from one row of partials per case and chunk."""
-    return partials.groupBy(*by).agg(*(_over_partials(f).alias(f.name) for f in features))
+    return aggregate(partials, [KEY], *_named(features, _FROM_PARTIALS))
 
 
-def _parts(features: Sequence[Feature]) -> list[tuple[str, str]]:
-    pairs = ((f.measure, part) for f in features for part in _PARTS.get(f.stat, ()))
-    return list(dict.fromkeys(pairs))
+def _named(features: Sequence[Feature], formulas: dict[Stat, str]) -> list[str]:
+    return [f"{formulas[f.stat].format(x=f.measure)} AS {f.name}" for f in features]
 
 
-def _over_rows(feature: Feature) -> Column:
-    match feature.stat:
-        case Stat.COUNT:
-            return F.count("*")
-        case Stat.SUM:
-            return zero_if_null(F.sum(feature.measure))
-        case Stat.MEAN:
-            return F.avg(feature.measure)
-        case extreme:
-            return _FROM_ROWS[extreme.value](F.col(feature.measure))
-
-
-def _over_partials(feature: Feature) -> Column:
-    total, count = f"{feature.measure}_sum", f"{feature.measure}_count"
-    match feature.stat:
-        case Stat.COUNT:
-            return F.sum(_ROWS)
-        case Stat.CHUNK_COUNT:
-            return F.count("*")
-        case Stat.SUM:
-            return zero_if_null(F.sum(total))
-        case Stat.MEAN:
-            return ratio(F.sum(total), F.sum(count))
-        case Stat.MEAN_OF_CHUNK_MEANS:
-            return F.avg(ratio(total, count))
-        case extreme:
-            return _FROM_PARTS[extreme.value](F.col(f"{feature.measure}_{extreme.value}"))
+def _parts(features: Sequence[Feature]) -> list[tuple[str, str]]:
+    pairs = ((f.measure, part) for f in features for part in _NEEDED_PARTS.get(f.stat, ()))
+    return list(dict.fromkeys(pairs))

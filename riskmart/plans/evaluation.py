@@ -6,11 +6,11 @@ count, and a score at or above a threshold is a predicted default.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.functions.bands import risk_band
-from riskmart.functions.numbers import ratio, zero_if_null
+from riskmart.functions.expressions import aggregate
 from riskmart.operators import decisions, ranking_power
 from riskmart.operators.splits import hash_split, training_rows, validation_rows
 from riskmart.schema import MODEL, SPLIT, WEEK
@@ -87,11 +87,9 @@ def threshold_holdout_check(
         MODEL, "best_threshold", F.col("f1").alias("tuning_f1")
     )
     held_out = validation_rows(swept).withColumnRenamed("threshold", "best_threshold")
-    return (
-        chosen.join(held_out, [MODEL, "best_threshold"], "left")
-        .select(*chosen.columns, *(zero_if_null(name).alias(name) for name in decisions.COUNTS))
-        .select("*", *decisions.quality())
-    )
+    counts = (f"coalesce({name}, 0) AS {name}" for name in decisions.COUNTS)
+    judged = chosen.join(held_out, [MODEL, "best_threshold"], "left")
+    return decisions.with_quality(judged.selectExpr(*chosen.columns, *counts))
 
 
 def weekly_gini(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -103,10 +101,7 @@ def weekly_gini(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
 
 def gini_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's mean weekly Gini, marked down for a falling trend and for jumpiness."""
-    scores = _scores(spark, data_dir)
-    steadiness = ranking_power.stability(ranking_power.weekly_auc(scores))
-    models = scores.select(MODEL).distinct().join(steadiness, MODEL, "left")
-    return models.withColumn("week_count", zero_if_null("week_count"))
+    return ranking_power.stability(ranking_power.auc_per_week(_scores(spark, data_dir)))
 
 
 def evaluation_report(
@@ -129,19 +124,17 @@ def risk_band_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Scores whose outcome is still unknown count in a band's size and mean score.
     """
-    scored = Inputs(spark, data_dir).read("score_log").where(ranking_power.has_score())
-    label, rows = F.col("label"), F.count("*")
-    return (
-        scored.groupBy(MODEL, risk_band(F.col("score")).alias("risk_band"))
-        .agg(
-            rows.alias("n"),
-            (rows / F.sum(rows).over(Window.partitionBy(MODEL))).alias("share"),
-            F.avg("score").alias("mean_score"),
-            F.count_if(label.isin(0, 1)).alias("labelled"),
-            F.count_if(label == 1).alias("defaults"),
-        )
-        .withColumn("default_rate", ratio("defaults", "labelled"))
+    scored = Inputs(spark, data_dir).read("score_log").where(ranking_power.HAS_SCORE)
+    totals = aggregate(
+        scored.withColumn("risk_band", risk_band(F.col("score"))),
+        [MODEL, "risk_band"],
+        "count(*) AS n",
+        f"count(*) / sum(count(*)) OVER (PARTITION BY {MODEL}) AS share",
+        "avg(score) AS mean_score",
+        "count_if(label IN (0, 1)) AS labelled",
+        "count_if(label = 1) AS defaults",
     )
+    return totals.selectExpr("*", "try_divide(defaults, labelled) AS default_rate")
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Jobs that turn one data source into a block of features with one row per case."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskmart.operators import blocks
 from riskmart.operators.blocks import Block
-from riskmart.operators.rollup import roll_up
+from riskmart.operators.rollup import roll_up_per_chunk
 from riskmart.plans.stages import Stages
 from riskmart.schema import CHUNK, KEY, DataError
 
@@ -54,7 +53,7 @@ def bureau_a1_features(
 def bureau_a1_file_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bureau A's contract features per case and file, to trace a value back to its delivery."""
     contracts = Stages(spark, data_dir).histories(blocks.BUREAU_A1)["bureau_a_1"]
-    per_file = roll_up(contracts, blocks.BUREAU_A1.sources["bureau_a_1"], by=[KEY, CHUNK])
+    per_file = roll_up_per_chunk(contracts, blocks.BUREAU_A1.sources["bureau_a_1"])
     return _pack_contract_measures(per_file, KEY, CHUNK)
 
 
@@ -86,8 +85,8 @@ def _store_bureau_a(stages: Stages, block: Block) -> DataFrame:
 
 def _pack_contract_measures(features: DataFrame, *key: str) -> DataFrame:
     stems = [f"bureau_a1_{measure}" for measure in blocks.BUREAU_A1_MEASURES]
-    return features.select(
+    return features.selectExpr(
         *key,
         "bureau_a1_record_count",
-        *(F.array(f"{stem}_max", f"{stem}_mean", f"{stem}_sum").alias(stem) for stem in stems),
+        *(f"array({stem}_max, {stem}_mean, {stem}_sum) AS {stem}" for stem in stems),
     )

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmart.functions.expressions import constant_array
 from riskmart.operators import profiling
 from riskmart.plans.stages import FINAL_MART, STATIC_MART, Stages
 from riskmart.schema import BOOLEAN, CATEGORICAL, CHUNK, NUMERIC, DataError, column_class
@@ -31,7 +32,7 @@ def inspect_base(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     """The base table's shape, class balance and nulls. Its report adds types and sample rows."""
     base = Inputs(spark, data_dir).read("case_base")
     figures = pin(profiling.labelled_table_figures(base))
-    samples = base.limit(profiling.SAMPLE_ROWS).select(profiling.row_as_json(base.columns))
+    samples = base.limit(profiling.SAMPLE_ROWS).selectExpr(profiling.row_as_json(base.columns))
     sections = {"Types": _types(base), "Sample rows": [text for (text,) in samples.collect()]}
     _write_figures(Workspace(spark, out_dir), "inspect_base", figures, sections)
     return figures
@@ -74,7 +75,7 @@ def inspect_bureau_files(
 
 def sparse_column_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the training table are dropped as over 95% null, and how near others are."""
-    return profiling.sparse_columns(Stages(spark, data_dir).cases_with_static)
+    return Stages(spark, data_dir).sparse_column_report()
 
 
 def profile_feature_mart(
@@ -121,7 +122,8 @@ def _file_reports(tables: dict[str, DataFrame], profile: DataFrame) -> DataFrame
     def details(name: str) -> DataFrame:
         sizes = {chunk: rows for table, chunk, rows in files if table == name}
         samples = profiling.sample_rows_per_file(tables[name], sizes)
-        return samples.withColumns({TABLE: F.lit(name), "types": F.lit(_types(tables[name]))})
+        types = constant_array(_types(tables[name]), "string")
+        return samples.withColumns({TABLE: F.lit(name), "types": types})
 
     shape = ["row_count", "column_count"]
     keys = ["distinct_cases", "distinct_group1", "distinct_group2"]
@@ -153,7 +155,7 @@ def _write_figures(
     text = F.concat_ws(
         "\n",
         _section("Figures", F.array_sort(F.collect_list(line))),
-        *(_section(title, F.lit(lines).cast("array<string>")) for title, lines in sections.items()),
+        *(_section(title, constant_array(lines, "string")) for title, lines in sections.items()),
     )
     workspace.write_text(name, figures.agg(text.alias("report")))
 

@@ -99,8 +99,8 @@ def _score_with_all(stages: Stages) -> tuple[DataFrame, dict[str, Column]]:
 
 def _model_inputs(
     mart: DataFrame, codes: DataFrame, models: Iterable[Ensemble]
-) -> tuple[DataFrame, dict[str, Column]]:
+) -> tuple[DataFrame, list[str]]:
     """Encode, in double precision, just those features that some tree splits on."""
-    used = {node.feature for model in models for node in model.splits()}
+    used = {name for model in models for name in model.used_features()}
     encoder = ordinal_encoder(mart, codes, number_type="double").only(used)
-    return encoder.encode(mart), encoder.inputs()
+    return encoder.encode(mart), encoder.names

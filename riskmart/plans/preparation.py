@@ -33,16 +33,17 @@ def training_matrix(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     matrix = encoding.ordinal_encoder(mart, codes).encode(mart)
     every_static_column = encoding.ordinal_encoder(stages.cases_with_static, codes)
     leading = every_static_column.encoded_schema(stages.cases_with_static.schema)
-    return merging.pack_blocks(merging.restore_dropped(matrix, leading), FINAL_MART.blocks, "float")
+    return merging.pack_blocks(merging.restore_dropped(matrix, leading), FINAL_MART.blocks)
 
 
 def coerce_numeric_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years employed as a number, with junk flagged and turned into null instead of failing."""
-    text = F.col("yearsemployed_125t")
+    text = "yearsemployed_125t"
     static = Inputs(spark, data_dir).read("case_static")
-    unparsable = text.isNotNull() & F.col("years_employed").isNull()
-    return static.withColumn("years_employed", parse_number(text)).select(
-        KEY, "years_employed", unparsable.alias("unparsable")
+    return static.selectExpr(
+        KEY,
+        f"{parse_number(text)} AS years_employed",
+        f"{text} IS NOT NULL AND years_employed IS NULL AS unparsable",
     )
 
 
@@ -68,9 +69,8 @@ def approx_mart_medians(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """An estimated median of each numeric feature of the final mart, without shuffling values."""
-    mart = Stages(spark, data_dir, out_dir).mart(FINAL_MART).store()
-    estimates = medians.estimate_medians(mart, feature_columns(mart, NUMERIC))
-    return small_frame(spark, estimates, "feature string, value_count bigint, approx_median double")
+    mart = Stages(spark, data_dir, out_dir).mart(FINAL_MART).frame()
+    return medians.estimate_medians(mart, feature_columns(mart, NUMERIC))
 
 
 def category_frequencies(

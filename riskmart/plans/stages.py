@@ -86,9 +86,11 @@ class Stages:
     @cached_property
     def cases_with_static(self) -> DataFrame:
         """Every base case with its calendar features and all static columns, sparse ones too."""
-        base, static = self.inputs.read_all(_CASE_TABLES).values()
-        require_columns(static, [KEY], "case_static")
-        return merging.widen(merging.with_calendar_features(base), static)
+        return merging.widen(*self._cases_and_static)
+
+    def sparse_column_report(self) -> DataFrame:
+        """The nulls in each column of :attr:`cases_with_static`, and whether the marts drop it."""
+        return profiling.sparse_columns(*self._cases_and_static)
 
     def base(self, strict: bool = False) -> Stage:
         """The base table with calendar features."""
@@ -135,10 +137,15 @@ class Stages:
         origin = hashlib.sha256(repr((__version__, definition, files)).encode()).hexdigest()
         return Stage(self.workspace.table(name), origin, compute, check)
 
+    @cached_property
+    def _cases_and_static(self) -> tuple[DataFrame, DataFrame]:
+        base, static = self.inputs.read_all(_CASE_TABLES).values()
+        require_columns(static, [KEY], "case_static")
+        return merging.with_calendar_features(base), static
+
     @cached_property
     def _without_sparse_columns(self) -> DataFrame:
-        report = profiling.sparse_columns(self.cases_with_static)
-        dropped = [row.feature for row in report.where("dropped").collect()]
+        dropped = [row.feature for row in self.sparse_column_report().where("dropped").collect()]
         log.info("dropping %d nearly empty columns: %s", len(dropped), ", ".join(dropped))
         return self.cases_with_static.drop(*dropped)
 

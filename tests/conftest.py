@@ -1,6 +1,7 @@
 """Shared fixtures. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -12,15 +13,15 @@ from tests.rough_data import write_rough_copy
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = get_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    # Started elsewhere, Python workers can't import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -51,8 +51,8 @@ def fit(table, rules, settings, pace=Pace()):
 
 
 def probabilities(table, ensemble):
-    inputs = {name: F.col(name) for name in table.columns}
-    return np.array([p for _, p in sorted(table.select("case_id", ensemble.probability(inputs)).collect())])
+    scored = table.select("case_id", ensemble.probability(table.columns))
+    return np.array([probability for _, probability in sorted(scored.collect())])
 
 
 def log_loss(labels, probability):
@@ -179,7 +179,7 @@ def test_scoring_follows_thresholds_and_missing_links(spark, stump):
     assert probabilities(rows, stump) == pytest.approx(sigmoid(np.array([-1, 1, 0.25, 0.25])))
     assert probabilities(rows.drop("x"), stump) == pytest.approx(sigmoid(np.full(4, 0.25)))
     assert probabilities(rows, stump.first(0)) == pytest.approx(sigmoid(np.full(4, 0.5)))
-    staged = rows.where("x = 1").select(stump.staged_probabilities({"x": F.col("x")})).first()[0]
+    staged = rows.where("x = 1").select(stump.staged_probabilities(["x"])).first()[0]
     assert_same_rows([staged], [sigmoid(np.array([1.5, 1.0])).tolist()])
 
 

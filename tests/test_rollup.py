@@ -91,7 +91,8 @@ def test_exactly_95_percent_nulls_stay(spark):
         F.when(row < 49, 1).alias("over_limit"),
         F.lit(NAN).alias("all_nan"),
     )
-    dropped = profiling.sparse_columns(table).where("dropped").collect()
+    report = profiling.sparse_columns(table.select("case_id", "target"), table.drop("target"))
+    dropped = report.where("dropped").collect()
     assert [column.feature for column in dropped] == ["over_limit"]
 
 
