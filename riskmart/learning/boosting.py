@@ -1,9 +1,9 @@
 """Gradient-boosted trees for default prediction, trained by repeated aggregation on Spark.
 
 MLlib's ``GBTClassifier`` has no missing values, no leaf penalties and no way to stop on AUC, and it
-runs a Spark job for every level of every tree. The loop here has those features and shares its jobs:
-each pass over the rows advances all growing waves of trees, of all models, by one level. A model of
-500 rounds and depth 6 takes 106 passes rather than 3,000, and thirty models no more than the longest.
+runs a Spark job for every level of every tree. The loop here has those features and shares its
+jobs: each pass over the rows advances all growing waves of trees, of all models, by one level. A
+model of 500 rounds and depth 6 takes 106 passes rather than 3,000, and thirty models hardly more.
 
 The price is that a split is chosen while the few trees before it are still growing, from gradients
 that don't reflect them yet. Leaf values always account for all earlier trees. With
@@ -25,6 +25,7 @@ from riskmart.functions.expressions import array_of, quoted
 from riskmart.learning import passes
 from riskmart.learning.binning import fit_cuts
 from riskmart.learning.encoding import Kind, Rule
+from riskmart.learning.pace import Pace, deal_lanes
 from riskmart.learning.trees import Ensemble, Node
 from riskmart.learning.waves import Layout, Level, Settings, Wave
 from riskmart.operators.splits import ClassCounts
@@ -38,24 +39,6 @@ _PASSES_PER_REFRESH = 6
 _REFRESHES_PER_CHECKPOINT = 6
 
 
-@dataclass(frozen=True)
-class Pace:
-    """How the work is spread over passes and tasks.
-
-    Attributes:
-        trees_per_wave: How many consecutive trees grow together.
-        overlap: Whether a wave starts in every pass, or only when the one before has finished.
-        min_shard_rows: Below this a task's sums would outweigh its rows. Cores that are left over
-            get copies of the shards, called lanes, and share out the waves.
-        max_shard_rows: The most rows of a task, however few cores there are.
-    """
-
-    trees_per_wave: int = 5
-    overlap: bool = True
-    min_shard_rows: int = 32_768
-    max_shard_rows: int = 1_048_576
-
-
 @dataclass
 class _Run:
     """One model in training."""
@@ -97,16 +80,11 @@ class Boosting:
         self._layout = _lay_out(rules, self._cuts)
 
         cores = training.sparkSession.sparkContext.defaultParallelism
-        self._shards, lanes = _task_grid(rows, cores, models.values(), pace)
-        longest_first = sorted(models, key=lambda name: -models[name].rounds)
+        self._shards, lanes = pace.shards_and_lanes(rows, self._layout, models.values(), cores)
+        dealt = deal_lanes(models, lanes)
         self._runs = {
-            name: _Run(
-                models[name],
-                _base_margin(classes, models[name]),
-                [n for n, rule in enumerate(rules) if rule.name in (models[name].features or [rule.name])],
-                list(range(turn % lanes, lanes, len(models))),
-            )
-            for turn, name in enumerate(longest_first)
+            name: _Run(model, _base_margin(classes, model), _usable(rules, model), dealt[name])
+            for name, model in models.items()
         }
         self._blocks = pin(self._binned(training, lanes)).persist()
         self._superseded: DataFrame | None = None
@@ -119,7 +97,7 @@ class Boosting:
         self._blocks.unpersist()
 
     def run(self, until: Callable[[], bool] = lambda: False) -> None:
-        """Make passes until all models have all their rounds or ``until`` says so. Can be resumed."""
+        """Make passes until all models are complete or ``until`` says so. Can be resumed."""
         while not all(map(self.is_complete, self._runs)) and not until():
             self._advance()
 
@@ -134,7 +112,7 @@ class Boosting:
     def ensemble(self, name: str) -> Ensemble:
         """A model's finished trees, in the format of the model store."""
         run = self._runs[name]
-        grown = [self._tree(wave, root) for wave in run.finished for root in range(len(wave.salts))]
+        grown = [tree for wave in run.finished for tree in self._trees(wave)]
         return Ensemble(name, [self._rules[n].name for n in run.features], run.base_margin, grown)
 
     def _binned(self, training: DataFrame, lanes: int) -> DataFrame:
@@ -146,7 +124,8 @@ class Boosting:
         )
         task = F.col("lane") * self._shards + F.pmod("ticket", F.lit(self._shards))
         spread = rows.repartitionById(lanes * self._shards, task.cast("int"))
-        margins = [run.base_margin for run in self._runs.values()]
+        runs = self._runs.values()
+        margins = [[run.base_margin for run in runs if lane in run.lanes] for lane in range(lanes)]
         return passes.to_blocks(spread, self._layout, self._cuts, margins)
 
     def _advance(self) -> None:
@@ -174,7 +153,7 @@ class Boosting:
 
     def _start_wave(self, run: _Run) -> None:
         started = run.rounds + sum(len(wave.salts) for wave in run.growing)
-        size = min(self._pace.trees_per_wave, run.settings.rounds - started)
+        size = min(self._pace.wave_size(run.settings), run.settings.rounds - started)
         if not size or (run.growing and not self._pace.overlap):
             return
         random = np.random.default_rng([run.settings.seed, started])
@@ -199,22 +178,25 @@ class Boosting:
             self._superseded.unpersist()
             self._superseded = None
 
-    def _tree(self, wave: Wave, root: int) -> list[Node]:
-        nodes: list[Node] = []
+    def _trees(self, wave: Wave) -> list[list[Node]]:
+        splits = [level.by_node() for level in wave.levels]
+        leaves = wave.leaves.tolist()
 
-        def add(depth: int, node: int) -> int:
-            position, below = len(nodes), len(wave.levels) - depth
-            nodes.append(Node(leaf_value=float(wave.leaves[node << below])))
-            if below and wave.levels[depth].gain[node] > 0:
-                left, right = add(depth + 1, 2 * node), add(depth + 1, 2 * node + 1)
-                nodes[position] = self._split_node(wave.levels[depth], node, left, right)
+        def add(tree: list[Node], depth: int, node: int) -> int:
+            position, below = len(tree), len(splits) - depth
+            tree.append(Node(leaf_value=leaves[node << below]))
+            if below and node in splits[depth]:
+                left, right = add(tree, depth + 1, 2 * node), add(tree, depth + 1, 2 * node + 1)
+                tree[position] = self._split_node(splits[depth][node], left, right)
             return position
 
-        add(0, root)
-        return nodes
+        trees = [[] for _ in wave.salts]
+        for root, tree in enumerate(trees):
+            add(tree, 0, root)
+        return trees
 
-    def _split_node(self, level: Level, node: int, left: int, right: int) -> Node:
-        feature, mask, right_bin, gain = (column[node].item() for column in level)
+    def _split_node(self, split: tuple, left: int, right: int) -> Node:
+        feature, mask, right_bin, gain = split
         rule, missing = self._rules[feature], right if mask & 1 else left
         if rule.kind == Kind.ONE_HOT:
             return Node(rule.name, None, right, left, missing, None, [right_bin - 1], gain)
@@ -238,13 +220,9 @@ def _lay_out(rules: Sequence[Rule], cuts: list[list[float] | None]) -> Layout:
     )
 
 
-def _task_grid(rows: int, cores: int, models, pace: Pace) -> tuple[int, int]:
-    """Into how many shards the rows are cut, and in how many lanes each shard is copied."""
-    jobs = sum(settings.max_depth + 1 if pace.overlap else 1 for settings in models)
-    worthwhile = max(rows // pace.min_shard_rows, 1)
-    lanes = max(min(cores // worthwhile, jobs), 1)
-    shards = worthwhile if lanes > 1 else min(cores, 2 * worthwhile - 1)
-    return max(shards, math.ceil(rows / pace.max_shard_rows)), lanes
+def _usable(rules: Sequence[Rule], settings: Settings) -> list[int]:
+    names = [rule.name for rule in rules]
+    return sorted(map(names.index, settings.features or names))
 
 
 def _base_margin(classes: ClassCounts, settings: Settings) -> float:

@@ -50,21 +50,20 @@ class Job(NamedTuple):
     wave: Wave
 
 
+@dataclass
 class Block:
-    """Some training rows: their bins, labels, sampling tickets, and margin under each model."""
+    """Some training rows: their bins, labels, sampling tickets and margins under the lane's models.
 
-    def __init__(self, batch: pa.RecordBatch, index: int, layout: Layout, usual: np.ndarray | None):
-        def array(name: str, data_type) -> np.ndarray:
-            return np.frombuffer(batch[name][index].as_buffer(), data_type)
+    ``usual`` names, per feature, a bin that is likely to be its commonest.
+    """
 
-        self.layout = layout
-        self.lane = batch["lane"][index].as_py()
-        self.labels = array("labels", np.uint8)
-        self.tickets = array("tickets", np.uint64)
-        self.bins = array("bins", bin_type(layout)).reshape(len(self.labels), -1)
-        self.margins = array("margins", float).reshape(-1, len(self.labels))
-        # A bin that most rows share is also their median; which one is taken otherwise is harmless.
-        self.usual = np.sort(self.bins[:64], axis=0)[len(self.bins[:64]) // 2] if usual is None else usual
+    lane: int
+    bins: np.ndarray
+    labels: np.ndarray
+    tickets: np.ndarray
+    margins: dict[int, np.ndarray]
+    usual: np.ndarray
+    layout: Layout
 
     @cached_property
     def unusual_cells(self) -> tuple[np.ndarray, np.ndarray]:
@@ -88,9 +87,12 @@ def bin_type(layout: Layout) -> np.dtype:
 
 
 def to_blocks(
-    rows: DataFrame, layout: Layout, cuts: list[list[float] | None], base_margins: list[float]
+    rows: DataFrame, layout: Layout, cuts: list[list[float] | None], base_margins: list[list[float]]
 ) -> DataFrame:
-    """Bin rows of ``lane``, ``label``, ``ticket`` and ``values``; a partition has one lane."""
+    """Bin rows of ``lane``, ``label``, ``ticket`` and ``values``.
+
+    A partition holds rows of one lane. ``base_margins`` has, per lane, one for each of its models.
+    """
 
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         values = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
@@ -98,12 +100,13 @@ def to_blocks(
         for feature, (column, limits) in enumerate(zip(values.T, cuts, strict=True)):
             found = column if limits is None else np.searchsorted(limits, column, side="right")
             bins[:, feature] = np.where(np.isnan(column), 0, found + 1)
+        lane = batch["lane"][0].as_py()
         return _record(
-            lane=batch["lane"][0].as_py(),
+            lane=lane,
             bins=bins.tobytes(),
             labels=batch["label"].to_numpy().astype(np.uint8).tobytes(),
             tickets=batch["ticket"].to_numpy().tobytes(),
-            margins=np.repeat(base_margins, len(batch)).tobytes(),
+            margins=np.repeat(base_margins[lane], len(batch)).tobytes(),
         )
 
     def pack_all(batches: Batches) -> Batches:
@@ -134,14 +137,11 @@ class Pass:
         return [pickle.loads(decision) for _, decision in sorted(decided.collect())]
 
     def with_current_margins(self, blocks: DataFrame) -> DataFrame:
-        """The blocks with all unapplied waves added to the margins that their lane uses."""
+        """The blocks with all unapplied waves added to their margins."""
 
         def update(batches: Batches) -> Batches:
             for block in self._blocks(batches):
-                margins = [
-                    block.margin(index, model.unapplied if block.lane in model.lanes else [])
-                    for index, model in enumerate(self.models)
-                ]
+                margins = [block.margin(n, self.models[n].unapplied) for n in block.margins]
                 yield _record(
                     lane=block.lane,
                     bins=block.bins.tobytes(),
@@ -153,12 +153,24 @@ class Pass:
         return blocks.mapInArrow(update, BLOCKS)
 
     def _blocks(self, batches: Batches) -> Iterable[Block]:
-        usual = None
+        usual, data_type = None, bin_type(self.layout)
         for batch in batches:
-            for index in range(len(batch)):
-                block = Block(batch, index, self.layout, usual)
-                usual = block.usual
-                yield block
+            for lane, *fields in zip(batch["lane"].to_pylist(), *batch.columns[1:], strict=True):
+                bins, labels, tickets, margins = (field.as_buffer() for field in fields)
+                bins = np.frombuffer(bins, data_type).reshape(len(labels), -1)
+                if usual is None:
+                    # A bin that most rows share is their median; any other choice is just slower.
+                    usual = np.quantile(bins[:64], 0.5, axis=0, method="lower")
+                models = [n for n, model in enumerate(self.models) if lane in model.lanes]
+                yield Block(
+                    lane,
+                    bins,
+                    np.frombuffer(labels, np.uint8),
+                    np.frombuffer(tickets, np.uint64),
+                    dict(zip(models, np.frombuffer(margins).reshape(len(models), -1), strict=True)),
+                    usual,
+                    self.layout,
+                )
 
     def _step(self, job: Job) -> SplitSearch | LeafFit:
         settings = self.models[job.model].settings
@@ -170,7 +182,8 @@ class Pass:
         for block in self._blocks(batches):
             if usual_cells is None:
                 usual_cells = self.layout.starts[:-1] + block.usual
-                steps = {n: self._step(job) for n, job in enumerate(self.jobs) if job.lane == block.lane}
+                own = (number for number, job in enumerate(self.jobs) if job.lane == block.lane)
+                steps = {number: self._step(self.jobs[number]) for number in own}
                 sums = {number: step.zeros() for number, step in steps.items()}
             per_model = {}
             for number, step in steps.items():

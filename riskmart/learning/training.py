@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskmart.learning.boosting import Boosting
 from riskmart.learning.encoding import Encoder, Kind
+from riskmart.learning.pace import Pace
 from riskmart.learning.trees import Ensemble, load_ensembles
 from riskmart.learning.waves import Settings
 from riskmart.operators import splits
@@ -68,9 +69,9 @@ class TrainingSet:
         """The sizes of the classes among the training rows."""
         return splits.ClassCounts.of(self.training)
 
-    def boosting(self, models: Mapping[str, Settings]) -> Boosting:
+    def boosting(self, models: Mapping[str, Settings], pace: Pace = Pace()) -> Boosting:
         """Start training boosted models on the training rows."""
-        return Boosting(self.training, self.encoder.rules, models)
+        return Boosting(self.training, self.encoder.rules, models, pace)
 
     def boost(self, models: Mapping[str, Settings]) -> list[Ensemble]:
         """Train boosted models to the end, sharing their passes over the rows."""
@@ -148,7 +149,8 @@ def boost_while_improving(
             curve = auc_per_round(data, boosting.ensemble(name), measured + 1)
             yield from (auc or 0.0 for _, auc in sorted(curve.select("round_no", "auc").collect()))
 
-    with data.boosting({name: settings}) as boosting:
+    # Waves stay small, as the model may end up with few of its rounds.
+    with data.boosting({name: settings}, Pace(trees_per_wave=5)) as boosting:
         best_round, best_auc, last_round = 0, -1.0, 0
         for last_round, auc in enumerate(aucs(boosting), start=1):
             if auc > best_auc:

@@ -68,13 +68,19 @@ class Layout(NamedTuple):
 
 
 class Level(NamedTuple):
-    """The splits of one level. A bin goes right if its bit is in the mask or it is ``right_bin``."""
+    """One level's splits. A bin goes right if its bit is in the mask or it is ``right_bin``."""
 
     feature: np.ndarray
     right_mask: np.ndarray
     right_bin: np.ndarray
     gain: np.ndarray
 
+    def by_node(self) -> dict[int, tuple]:
+        """The four fields of each node that is split."""
+        nodes = np.flatnonzero(self.gain)
+        fields = zip(*(field[nodes].tolist() for field in self), strict=True)
+        return dict(zip(nodes.tolist(), fields, strict=True))
+
 
 class Wave(NamedTuple):
     """Per tree a salt for sampling rows and the features it may use; then what has been grown."""
@@ -102,7 +108,9 @@ class Wave(NamedTuple):
 
     def open_nodes(self) -> np.ndarray:
         """Which nodes below the last level may be split."""
-        return (self.levels[-1].gain > 0).repeat(2) if self.levels else np.ones(len(self.salts), bool)
+        if not self.levels:
+            return np.ones(len(self.salts), bool)
+        return (self.levels[-1].gain > 0).repeat(2)
 
     def reached_nodes(self) -> np.ndarray:
         """Which nodes below the last level can hold rows."""
@@ -172,25 +180,14 @@ class SplitSearch:
                 self._split(level, nodes[own], histograms[own], allowed)
         return level
 
-    def _split(self, level: Level, nodes: np.ndarray, histogram: np.ndarray, allowed) -> None:
+    def _split(
+        self, level: Level, nodes: np.ndarray, histogram: np.ndarray, allowed: np.ndarray
+    ) -> None:
+        """Enter the best splits of one tree's open nodes into ``level``."""
         starts, feature_of_cell, is_category, is_one_hot = self.layout
-        orders = {}
-        for feature in np.flatnonzero(is_category & allowed):
-            part = histogram[:, starts[feature] : starts[feature + 1]]
-            orders[feature] = np.argsort(part.real / (part.imag + _CATEGORY_SMOOTHING), kind="stable")
-            part[:] = np.take_along_axis(part, orders[feature], axis=1)
-
-        # One side of a candidate split is all bins up to a cell, or for one-hot features that cell.
+        orders = self._sort_categories(histogram, allowed)
         total = histogram[:, : starts[1]].sum(axis=1, keepdims=True)
-        cells = np.flatnonzero(allowed[feature_of_cell] & histogram.any(axis=0))
-        features = feature_of_cell[cells]
-        side = histogram.cumsum(axis=1).take(cells, axis=1) - total * features
-        side[:, is_one_hot[features]] = histogram[:, cells[is_one_hot[features]]]
-        # Numbers with missing values get second candidates that send those to the right.
-        has_missing = histogram[:, starts[:-1]].any(axis=0) & ~is_category & ~is_one_hot
-        again = has_missing[features]
-        side = np.hstack([side, side[:, again] - histogram[:, starts[features[again]]]])
-        candidates = np.concatenate([cells, cells[again]])
+        cells, missing_goes_right, side = self._candidates(histogram, total, allowed)
 
         gains = self._worth(side) + self._worth(total - side) - self._worth(total)
         least = max(self.settings.min_child_weight, _GRID)
@@ -198,15 +195,52 @@ class SplitSearch:
         worthwhile = gains.max(axis=1, initial=0) > max(self.settings.min_gain, _MIN_GAIN)
         for row in np.flatnonzero(worthwhile):
             node, best = nodes[row], gains[row].argmax()
-            feature = feature_of_cell[candidates[best]]
-            last_left = int(candidates[best] - starts[feature])
+            feature = feature_of_cell[cells[best]]
+            last_left = int(cells[best] - starts[feature])
             level.feature[node], level.gain[node] = feature, gains[row, best]
             if is_one_hot[feature]:
                 level.right_bin[node] = last_left
             elif is_category[feature]:
-                level.right_mask[node] = sum(1 << int(b) for b in orders[feature][row, last_left + 1 :])
+                right_bins = orders[feature][row, last_left + 1 :].tolist()
+                level.right_mask[node] = sum(1 << right_bin for right_bin in right_bins)
             else:
-                level.right_mask[node] = 2**64 - (2 << last_left) + bool(best >= len(cells))
+                level.right_mask[node] = 2**64 - (2 << last_left) + bool(missing_goes_right[best])
+
+    def _sort_categories(self, histogram: np.ndarray, allowed: np.ndarray) -> dict[int, np.ndarray]:
+        """Sort each node's categories by mean gradient, in place, so that they split like numbers.
+
+        Returns:
+            Per feature and node, the bins in their new order.
+        """
+        starts, orders = self.layout.starts, {}
+        for feature in np.flatnonzero(self.layout.is_category & allowed):
+            part = histogram[:, starts[feature] : starts[feature + 1]]
+            orders[feature] = np.argsort(part.real / (part.imag + _CATEGORY_SMOOTHING), stable=True)
+            part[:] = np.take_along_axis(part, orders[feature], axis=1)
+        return orders
+
+    def _candidates(
+        self, histogram: np.ndarray, total: np.ndarray, allowed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per possible split: its cell, whether missing values go right, and one side's sums.
+
+        That side holds the feature's bins up to the cell, or of a one-hot feature just the cell.
+        Numbers with missing values are tried twice, with those on either side.
+        """
+        starts, feature_of_cell, is_category, is_one_hot = self.layout
+        cells = np.flatnonzero(allowed[feature_of_cell] & histogram.any(axis=0))
+        features = feature_of_cell[cells]
+        # Each earlier feature has added the node's total to the running sum.
+        side = histogram.cumsum(axis=1).take(cells, axis=1) - total * features
+        side[:, is_one_hot[features]] = histogram[:, cells[is_one_hot[features]]]
+        has_missing = histogram[:, starts[:-1]].any(axis=0) & ~is_category & ~is_one_hot
+        twice = has_missing[features]
+        without_missing = side[:, twice] - histogram[:, starts[features[twice]]]
+        return (
+            np.concatenate([cells, cells[twice]]),
+            np.repeat([False, True], [len(cells), twice.sum()]),
+            np.hstack([side, without_missing]),
+        )
 
     def _worth(self, sums: np.ndarray) -> np.ndarray:
         pull = _shrunk(sums.real, self.settings.l1)
@@ -214,11 +248,11 @@ class SplitSearch:
 
 
 class LeafFit:
-    """Finds a wave's leaf values, each tree's as a Newton step on the loss that earlier ones leave.
+    """Finds a wave's leaf values: for each tree, a Newton step on the loss that earlier ones leave.
 
-    The sums have a row per leaf: the hessian of the rows that it shares with each leaf of an earlier
-    tree (and with itself), then its gradient. So an earlier tree's effect on a later one's gradients
-    is known, to second order, without another pass.
+    The sums have a row per leaf: the hessian of the rows that it shares with each leaf of an
+    earlier tree (and with itself), then its gradient. So an earlier tree's effect on a later one's
+    gradients is known, to second order, without another pass.
     """
 
     def __init__(self, wave: Wave, layout: Layout, settings: Settings):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from riskmart.learning import passes, trees
 from riskmart.learning.binning import MAX_BINS, fit_cuts
-from riskmart.learning.boosting import Boosting, Pace
+from riskmart.learning.boosting import Boosting
 from riskmart.learning.encoding import Kind, Rule
+from riskmart.learning.pace import Pace
 from riskmart.learning.trees import Ensemble, Node, load_ensembles, sigmoid
 from riskmart.learning.waves import Settings
 from riskmart.schema import DataError
@@ -130,7 +131,7 @@ def test_a_model_does_not_depend_on_shards_or_on_its_companions(table, monkeypat
     monkeypatch.setattr(passes, "MERGE_FAN_IN", 3)
     companion = replace(settings, rounds=31, max_depth=2, features=("b",))
     models = {"companion": companion, "model": settings}
-    with Boosting(table.repartition(5), rules, models, Pace(min_shard_rows=750)) as boosting:
+    with Boosting(table.repartition(5), rules, models, Pace(max_shard_rows=750)) as boosting:
         boosting.run()
     assert len(alone.trees) == 23
     assert boosting.ensemble("model") == alone
