@@ -95,7 +95,7 @@ def threshold_holdout_check(
 def weekly_gini(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Each model's AUC and Gini in every week with both labels, also as one CSV per model."""
     weeks = pin(ranking_power.weekly_auc(_scores(spark, data_dir)))
-    Workspace(spark, out_dir).write_csv("weekly_gini", weeks, [WEEK], per=[MODEL])
+    Workspace(spark, out_dir).write_csv("weekly_gini", weeks, [WEEK], per=MODEL)
     return weeks
 
 

@@ -92,6 +92,13 @@ class Stages:
         """The nulls in each column of :attr:`cases_with_static`, and whether the marts drop it."""
         return profiling.sparse_columns(*self._cases_and_static)
 
+    @cached_property
+    def dropped_columns(self) -> list[str]:
+        """The columns of :attr:`cases_with_static` that are too empty for the marts."""
+        dropped = [row.feature for row in self.sparse_column_report().where("dropped").collect()]
+        log.info("dropping %d nearly empty columns: %s", len(dropped), ", ".join(dropped))
+        return dropped
+
     def base(self, strict: bool = False) -> Stage:
         """The base table with calendar features."""
 
@@ -143,15 +150,9 @@ class Stages:
         require_columns(static, [KEY], "case_static")
         return merging.with_calendar_features(base), static
 
-    @cached_property
-    def _without_sparse_columns(self) -> DataFrame:
-        dropped = [row.feature for row in self.sparse_column_report().where("dropped").collect()]
-        log.info("dropping %d nearly empty columns: %s", len(dropped), ", ".join(dropped))
-        return self.cases_with_static.drop(*dropped)
-
     def _merge(self, mart: Mart) -> DataFrame:
         if not mart.blocks:
-            return self._without_sparse_columns
+            return self.cases_with_static.drop(*self.dropped_columns)
         self.inputs.read_all(mart.tables)
         histories = [self.block(block).frame() for block in mart.blocks]
         widened = merging.widen(self.mart(STATIC_MART).frame(), *histories)

@@ -9,7 +9,7 @@ nothing that somebody may still be reading is ever deleted. An output has one wr
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -145,11 +145,13 @@ class Workspace:
         return Output(self.root / "models" / name)
 
     def write_csv(
-        self, name: str, df: DataFrame, order: Sequence[Column | str], per: Sequence[str] = ()
+        self, name: str, df: DataFrame, order: Sequence[Column | str], per: str | None = None
     ) -> None:
         """Publish an aggregated report as one ordered CSV file, or one per value of ``per``."""
+        folders = {f"{per}_folder": _folder_name(per)} if per else {}
+        files = _in_files(df.withColumns(folders), folders).sortWithinPartitions(*folders, *order)
         with self.report(name).new_version() as folder:
-            _in_files(df, per).sortWithinPartitions(*per, *order).write.partitionBy(*per).csv(
+            files.write.partitionBy(*folders).csv(
                 folder.path,
                 header=True,
                 escape='"',
@@ -181,7 +183,13 @@ class Workspace:
         return self.report(name).folder() / "summary.json"
 
 
-def _in_files(report: DataFrame, per: Sequence[str]) -> DataFrame:
+def _folder_name(column: str) -> Column:
+    """Any text as a short name that every file system accepts and tells from the others."""
+    readable = f"left(regexp_replace({column}, '[^A-Za-z0-9]', '_'), 64)"
+    return F.expr(f"concat({readable}, '-', left(md5({column}), 12))")
+
+
+def _in_files(report: DataFrame, per: Collection[str]) -> DataFrame:
     return report.repartition(*per) if per else report.repartition(1)
 
 

@@ -33,10 +33,10 @@ def stream_bureau_a2_features(
 
     def store_batch(payments: DataFrame, batch_no: int) -> None:
         runner.append_once(partials, rollup.chunk_partials(payments, features), batch_no)
-        of_touched = runner.rows_of_cases([partials.read()], partials.last_written())[0]
+        (of_touched,) = runner.rows_of_cases([partials.read()], partials.last_written())
         finished = rollup.finish(rollup.combine_partials(of_touched, features), features)
         runner.upsert_once(current, finished, [KEY], batch_no)
 
     arrivals = Inputs(spark, data_dir).stream("bureau_a_2", PAYMENT_SCHEMA, files_per_batch)
     runner.drain(arrivals, workspace, "bureau_a2_features", store_batch)
-    return runner.stored_or_empty(current, rollup.roll_up(arrivals, features))
+    return runner.stored_or_empty(current, rollup.roll_up(arrivals, features).schema)

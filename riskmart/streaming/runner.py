@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskmart.schema import KEY
 from riskmart.sources.workspace import Table, Workspace
@@ -26,7 +27,7 @@ def drain(
     store_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
 ) -> None:
-    """Pass everything that has arrived since the stream's last run to ``store_batch``, then stop."""
+    """Pass all that has arrived since the stream's last run to ``store_batch``, then stop."""
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (workspace.root / "streams" / name).path)
@@ -79,12 +80,14 @@ def has_batch(table: Table, batch_no: int) -> bool:
     return table.notes().get("batch_no", -1) >= batch_no
 
 
-def stored_or_empty(table: Table, like: DataFrame) -> DataFrame:
-    """The table's rows, or none with the schema of ``like`` if no batch has come yet."""
-    return table.read() if table.exists() else table.spark.createDataFrame([], like.schema)
+def stored_or_empty(table: Table, schema: StructType | str) -> DataFrame:
+    """The table's rows, or none if no batch has come yet."""
+    return table.read() if table.exists() else table.spark.createDataFrame([], schema)
 
 
-def keep_current(totals: DataFrame, workspace: Workspace, name: str, key: Sequence[str]) -> DataFrame:
+def keep_current(
+    totals: DataFrame, workspace: Workspace, name: str, key: Sequence[str]
+) -> DataFrame:
     """Upsert the changed groups of a streaming aggregate into a table, and return the table."""
     table = workspace.table(name)
 
@@ -93,7 +96,7 @@ def keep_current(totals: DataFrame, workspace: Workspace, name: str, key: Sequen
             upsert_once(table, changed, key, batch_no)
 
     drain(totals, workspace, name, store_batch, output_mode="update")
-    return stored_or_empty(table, totals)
+    return stored_or_empty(table, totals.schema)
 
 
 @contextmanager

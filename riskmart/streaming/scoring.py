@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart.operators import merging, requests
 from riskmart.plans.portfolio import score_cases
 from riskmart.plans.serving import SERVED_MODEL, load_model
-from riskmart.plans.stages import FINAL_MART, STATIC_MART, Stages
-from riskmart.schema import present
+from riskmart.plans.stages import FINAL_MART, Stages
 from riskmart.session import concurrently
 from riskmart.sources.tables import Inputs
 from riskmart.sources.workspace import Workspace
 from riskmart.streaming import runner
 
 CASE_SCHEMA = "case_id bigint, date_decision string, week_num int, target int"
+CASE_SCORE_SCHEMA = "case_id bigint, default_probability double, risk_band string"
 
 
 def score_request_stream(
@@ -35,7 +35,7 @@ def score_request_stream(
 
     outcomes = request_outcomes(Inputs(spark, data_dir), model_name, files_per_batch)
     runner.drain(outcomes, workspace, "score_requests", store_batch)
-    return runner.stored_or_empty(answered, requests.responses(outcomes))
+    return runner.stored_or_empty(answered, requests.responses(outcomes).schema)
 
 
 def stream_case_scoring(
@@ -55,19 +55,18 @@ def stream_case_scoring(
     model = load_model(stages.inputs, model_name)
     parts = [stages.category_codes(), *map(stages.block, FINAL_MART.blocks)]
     codes, *histories = concurrently(spark, [part.store for part in parts])
-    static = stages.inputs.read("case_static")
-    static = static.select(present(static, stages.mart(STATIC_MART).frame().columns))
+    static, dropped = stages.inputs.read("case_static"), stages.dropped_columns
     scores = stages.workspace.table("streamed_case_scores")
 
     def store_batch(cases: DataFrame, batch_no: int) -> None:
         widened = merging.widen(cases, *runner.rows_of_cases([static, *histories], cases))
-        mart = merging.fill_history(widened, FINAL_MART.blocks)
+        mart = merging.fill_history(widened.drop(*dropped), FINAL_MART.blocks)
         runner.append_once(scores, score_cases(mart, codes, model), batch_no)
 
     arrivals = stages.inputs.stream("case_base", CASE_SCHEMA, files_per_batch)
     dated = merging.with_calendar_features(arrivals)
     runner.drain(dated, stages.workspace, "score_cases", store_batch)
-    return scores.read()
+    return runner.stored_or_empty(scores, CASE_SCORE_SCHEMA)
 
 
 def request_outcomes(inputs: Inputs, model_name: str, files_per_batch: int | None) -> DataFrame:
@@ -76,5 +75,5 @@ def request_outcomes(inputs: Inputs, model_name: str, files_per_batch: int | Non
     A repeat may come at any later time, so there is no watermark: the state keeps every id seen.
     """
     received = inputs.stream("scoring_requests", requests.REQUEST_SCHEMA, files_per_batch)
-    first_deliveries = received.dropDuplicates([requests.REQUEST_ID])
-    return requests.answer(requests.validate(first_deliveries), load_model(inputs, model_name))
+    validated = requests.validate(requests.first_deliveries(received))
+    return requests.answer(validated, load_model(inputs, model_name))
