@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from riskmart.functions.expressions import quoted
+from riskmart.functions.expressions import array_of, quoted
 from riskmart.functions.numbers import double, finite
 from riskmart.operators import categories, medians
 from riskmart.schema import BOOLEAN, CATEGORICAL, NUMERIC, column_class, feature_columns
@@ -110,8 +110,8 @@ class Encoder:
         """For an encoded row, the ascending positions of the ones in the indicator vector."""
         rules = self.of_kind(Kind.ONE_HOT)
         starts = accumulate((rule.size for rule in rules), initial=0)
-        slots = F.array(*(F.col(rule.name) + start for rule, start in zip(rules, starts)))
-        return F.array_compact(slots.cast("array<int>"))
+        slots = array_of(f"{quoted(rule.name)} + {start}" for rule, start in zip(rules, starts))
+        return F.expr(f"array_compact({slots}::ARRAY<INT>)")
 
     def save(self, folder: Location) -> None:
         """Write the encoder into a new folder."""
@@ -124,9 +124,10 @@ class Encoder:
         """Read what :meth:`save` wrote."""
         saved = json.loads((folder / "rules.json").read_text())
         rules = tuple(Rule(**{**rule, "kind": Kind(rule["kind"])}) for rule in saved)
-        if not (folder / "dictionary").exists():
+        dictionary = folder / "dictionary"
+        if not dictionary.exists():
             return cls(rules)
-        return cls(rules, folder.spark.read.schema(_DICTIONARY).parquet((folder / "dictionary").path))
+        return cls(rules, folder.spark.read.schema(_DICTIONARY).parquet(dictionary.path))
 
 
 def ordinal_encoder(cases: DataFrame, dictionary: DataFrame, number_type: str = "float") -> Encoder:
@@ -136,8 +137,8 @@ def ordinal_encoder(cases: DataFrame, dictionary: DataFrame, number_type: str =
         BOOLEAN: partial(Rule, data_type="tinyint", null_as=0.0),
         CATEGORICAL: partial(Rule, data_type="int", is_text=True, null_as=categories.MISSING_TOKEN),
     }
-    schema = cases.schema
-    rules = (templates[column_class(schema[name].dataType)](name) for name in feature_columns(cases))
+    classes = {field.name: column_class(field.dataType) for field in cases.schema}
+    rules = (templates[classes[name]](name) for name in feature_columns(cases))
     return Encoder(tuple(rules), dictionary)
 
 
@@ -151,7 +152,8 @@ def fit_native(training: DataFrame) -> Encoder:
         else Rule(name, "double")
         for name in feature_columns(training)
     )
-    return Encoder(rules, pin(categories.commonest_codes(training, texts, pooled)) if texts else None)
+    dictionary = pin(categories.commonest_codes(training, texts, pooled)) if texts else None
+    return Encoder(rules, dictionary)
 
 
 def fit_scaling(training: DataFrame, columns: Sequence[str]) -> Encoder:
@@ -175,7 +177,8 @@ def fit_one_hot(training: DataFrame, columns: Sequence[str]) -> Encoder:
     )
     fitted = {name: {"size": size, "null_as": mode} for name, size, mode in per_column.collect()}
     rules = (
-        Rule(name, "int", is_text=True, kind=Kind.ONE_HOT, **fitted.get(name, {})) for name in columns
+        Rule(name, "int", is_text=True, kind=Kind.ONE_HOT, **fitted.get(name, {}))
+        for name in columns
     )
     return Encoder(tuple(rules), coded.drop("is_mode", "is_rare"))
 

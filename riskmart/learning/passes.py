@@ -126,7 +126,7 @@ class Pass:
     jobs: list[Job]
 
     def decisions(self, blocks: DataFrame, shards: int) -> list:
-        """Per job, the wave's next level or its leaf values. Each lane has ``shards`` partitions."""
+        """Per job, the wave's next level or its leaf values. A lane has ``shards`` partitions."""
         frame, summed = blocks, self._sum_rows
         while shards > 1:
             shards = -(-shards // MERGE_FAN_IN)

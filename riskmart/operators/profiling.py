@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import aggregate, all_except, array_of, constant_array, quoted
 from riskmart.functions.numbers import finite
+from riskmart.operators.merging import widen
 from riskmart.schema import CHUNK, GROUP_NUMBERS, KEY, NUMERIC, TARGET, column_class, present
 from riskmart.session import pin, small_frame
 
@@ -42,7 +43,7 @@ def sparse_columns(
     """
     added = [name for name in static.columns if name not in (KEY, CHUNK)]
     flags = array_of(f"{quoted(name)} IS NOT NULL" for name in added)
-    joined = cases.join(static.selectExpr(KEY, f"{flags} AS has_value"), KEY, "left")
+    joined = widen(cases, static.selectExpr(KEY, f"{flags} AS has_value"))
     filled = {name: f"count({quoted(name)})" for name in cases.columns}
     filled |= {name: f"count_if(has_value[{position}])" for position, name in enumerate(added)}
     most, per = max_null_share.as_integer_ratio()
@@ -71,7 +72,8 @@ def value_profile(df: DataFrame) -> DataFrame:
         "count_if(value = 0) AS zeros",
     )
     rows = [(position, *column) for position, column in enumerate(classes.items())]
-    columns = small_frame(df.sparkSession, rows, "position int, feature string, column_class string")
+    ddl = "position int, feature string, column_class string"
+    columns = small_frame(df.sparkSession, rows, ddl)
     is_numeric = f"column_class = '{NUMERIC}'"
     return columns.join(counts, "position", "left").selectExpr(
         "feature",

@@ -122,9 +122,9 @@ def estimated_roc_curve(scores: DataFrame) -> DataFrame:
         [MODEL],
         "max_by(quantiles, label) AS defaulted",
         "min_by(quantiles, label) AS paid",
-        "count(*) AS classes",
-    )
-    steps = classes.where("classes = 2").selectExpr("*", f"explode(sequence(0, {ROC_STEPS})) AS step")
+        "count(*) AS labels",
+    ).where("labels = 2")
+    steps = classes.selectExpr("*", f"explode(sequence(0, {ROC_STEPS})) AS step")
     highest_passed = f"get(paid, {_QUANTILES - 1} - step * {_QUANTILES // ROC_STEPS})"
     caught = f"size(filter(defaulted, score -> score > {highest_passed}))"
     return steps.selectExpr(

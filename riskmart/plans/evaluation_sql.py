@@ -82,7 +82,8 @@ def _weekly(scores: str) -> str:
 def _stability(scores: str) -> str:
     return f"""
     SELECT model_name, coalesce(weeks, 0) AS week_count,
-           mean_weekly_gini + 88 * least(0, gini_slope) - 0.5 * gini_residual_std AS stability_metric,
+           mean_weekly_gini + 88 * least(0, gini_slope) - 0.5 * gini_residual_std
+               AS stability_metric,
            mean_weekly_gini, gini_slope, gini_residual_std
     FROM (SELECT DISTINCT model_name FROM {scores}) LEFT JOIN (
         SELECT model_name, count(*) AS weeks,
@@ -103,7 +104,8 @@ def _stability(scores: str) -> str:
 def ranking_of(scores: str) -> str:
     """The evaluation report over any table of usable scores."""
     return f"""
-    SELECT model_name, (row_number() OVER (ORDER BY auc DESC NULLS LAST, model_name))::INT AS auc_rank,
+    SELECT model_name,
+           (row_number() OVER (ORDER BY auc DESC NULLS LAST, model_name))::INT AS auc_rank,
            auc, gini, threshold, "precision", recall, f1, tn, fp, fn, tp,
            stability_metric, mean_weekly_gini, gini_slope, gini_residual_std
     FROM ({_auc(scores)})

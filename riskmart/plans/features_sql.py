@@ -119,7 +119,9 @@ _A1_PACKED = ", ".join(
     f"[bureau_a1_{m}_max, bureau_a1_{m}_mean, bureau_a1_{m}_sum] AS bureau_a1_{m}"
     for m in BUREAU_A1_MEASURES
 )
-BUREAU_A1_FEATURES = f"SELECT case_id, bureau_a1_record_count, {_A1_PACKED} FROM ({BUREAU_A1_BLOCK})"
+BUREAU_A1_FEATURES = f"""
+SELECT case_id, bureau_a1_record_count, {_A1_PACKED} FROM ({BUREAU_A1_BLOCK})
+"""
 
 _A1_PER_FILE = ", ".join(
     f"[{_max(m)}, avg({m}), {_sum(m)}] AS bureau_a1_{m}" for m in BUREAU_A1_MEASURES

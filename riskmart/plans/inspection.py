@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmart.functions.expressions import constant_array
+from riskmart.functions.expressions import array_of, constant_array
 from riskmart.operators import profiling
 from riskmart.plans.stages import FINAL_MART, STATIC_MART, Stages
 from riskmart.schema import BOOLEAN, CATEGORICAL, CHUNK, NUMERIC, DataError, column_class
@@ -45,7 +45,8 @@ def inspect_training_table(
     stages = Stages(spark, data_dir, out_dir)
     table = stages.mart(STATIC_MART).frame()
     classes = [column_class(field.dataType) for field in table.schema]
-    counts = [("class", kind, classes.count(kind), None) for kind in (NUMERIC, BOOLEAN, CATEGORICAL)]
+    kinds = (NUMERIC, BOOLEAN, CATEGORICAL)
+    counts = [("class", kind, classes.count(kind), None) for kind in kinds]
     measured = profiling.labelled_table_figures(table, profiling.EMPTIEST_COLUMNS)
     figures = pin(measured.unionByName(small_frame(spark, counts, _FIGURES)))
     sections = {"First columns": table.columns[:LISTED_COLUMNS]}
@@ -60,10 +61,14 @@ def inspect_static(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 
 def inspect_applicant_history(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    tables: Sequence[str] = APPLICANT_TABLES,
 ) -> DataFrame:
     """Shape, keys and nulls of each person and earlier-application file, with a report each."""
-    return _inspect_files(spark, data_dir, out_dir, "inspect_applicant_history", APPLICANT_TABLES)
+    return _inspect_files(spark, data_dir, out_dir, "inspect_applicant_history", tables)
 
 
 def inspect_bureau_files(
@@ -95,7 +100,9 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_table(Inputs(spark, data_dir).read_all(HISTORY_TABLES), profiling.key_estimates)
 
 
-def _per_table(tables: dict[str, DataFrame], describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _per_table(
+    tables: dict[str, DataFrame], describe: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     parts = (describe(df).select(F.lit(name).alias(TABLE), "*") for name, df in tables.items())
     return reduce(DataFrame.unionByName, parts)
 
@@ -132,7 +139,7 @@ def _file_reports(tables: dict[str, DataFrame], profile: DataFrame) -> DataFrame
     per_file = profile.groupBy(TABLE, CHUNK, *shape, *keys).agg(ranked["line"].alias("missing"))
 
     def labelled(names: list[str]) -> Column:
-        return F.array(*(F.concat(F.lit(f"{name}: "), F.col(name).cast("string")) for name in names))
+        return F.expr(array_of(f"'{name}: ' || {name}" for name in names))
 
     text = F.concat_ws(
         "\n",

@@ -13,7 +13,8 @@ CASE column_type WHEN 'VARCHAR' THEN 'categorical' WHEN 'BOOLEAN' THEN 'boolean'
 
 def _nulls(table: str) -> str:
     return f"""
-    SELECT feature, row_count - filled AS null_count, null_count / row_count AS null_ratio, row_count
+    SELECT feature, row_count - filled AS null_count,
+           null_count / row_count AS null_ratio, row_count
     FROM (
         UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM {table})
         ON COLUMNS(* EXCLUDE (row_count)) INTO NAME feature VALUE filled
@@ -52,10 +53,12 @@ def _key_audit(table: str) -> str:
     key = "case_id, num_group1" + (", num_group2" if table in _TWO_LEVEL else "")
     per_key = f"(SELECT count(*) AS n FROM {table} GROUP BY {key})"
     per_case = f"""(
-        SELECT count(*) AS n, count(DISTINCT chunk_no) AS chunks FROM {_files(table)} GROUP BY case_id
+        SELECT count(*) AS n, count(DISTINCT chunk_no) AS chunks
+        FROM {_files(table)} GROUP BY case_id
     )"""
     return f"""
-    SELECT '{table}' AS table_name, count(*) AS row_count, count(DISTINCT case_id) AS distinct_cases,
+    SELECT '{table}' AS table_name, count(*) AS row_count,
+           count(DISTINCT case_id) AS distinct_cases,
            (SELECT count(*) FROM {per_key}) AS distinct_keys,
            (SELECT count(*) FROM {per_key} WHERE n > 1) AS repeated_keys,
            (SELECT coalesce(max(n), 0) FROM {per_case}) AS max_rows_per_case,
@@ -82,7 +85,8 @@ UNION ALL SELECT 'missing', feature, null_count, null_ratio FROM missing
 """
 
 INSPECT_STATIC = f"""
-SELECT * EXCLUDE (table_name, distinct_group1, distinct_group2) FROM ({_file_profile("case_static")})
+SELECT * EXCLUDE (table_name, distinct_group1, distinct_group2)
+FROM ({_file_profile("case_static")})
 """
 
 INSPECT_APPLICANT_HISTORY = " UNION ALL ".join(map(_file_profile, APPLICANT_TABLES))

@@ -30,12 +30,12 @@ _BLOCKS = {
     ]
 }
 FINAL_BLOCKS = ("person", "applprev", "bureau_b", "bureau_a1_light", "bureau_a2_light")
-HISTORY_COLUMNS = [column for name in FINAL_BLOCKS for column in _BLOCKS[name][0].columns]
 
 
 def _unless_sparse(*columns: str) -> str:
     return ", ".join(
-        f"CASE WHEN 20 * count({c}) OVER () >= count(*) OVER () THEN {c} END AS {c}" for c in columns
+        f"CASE WHEN 20 * count({c}) OVER () >= count(*) OVER () THEN {c} END AS {c}"
+        for c in columns
     )
 
 

@@ -33,7 +33,8 @@ class Location:
         system, path = self._resolve()
         if not system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+        paths = self._file_util().stat2Paths(system.listStatus(path))
+        return sorted(entry.getName() for entry in paths)
 
     def fingerprint(self) -> str:
         """A digest of the names, sizes and change times of all files here or below."""
@@ -42,7 +43,7 @@ class Location:
         files = []
         while listing.hasNext():
             status = listing.next()
-            files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+            files.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
         return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
     def read_text(self) -> str:
@@ -69,10 +70,13 @@ class Location:
     def copy_to(self, target: "Location") -> None:
         """Copy a file or folder of modest size, such as a saved model."""
         system, path = self._resolve()
-        file_util = self.spark._jvm.org.apache.hadoop.fs.FileUtil
-        if not file_util.copy(system, path, *target._resolve(), False, False, system.getConf()):
+        arguments = (system, path, *target._resolve(), False, False, system.getConf())
+        if not self._file_util().copy(*arguments):
             raise OSError(f"could not copy {self.path} to {target.path}")
 
+    def _file_util(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

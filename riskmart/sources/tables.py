@@ -1,6 +1,7 @@
 """The lender's input tables, as batch and streaming sources."""
 
 import logging
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -25,6 +26,14 @@ RAW_TABLES = ("case_base", "case_static", *HISTORY_TABLES)
 # Tables whose files may differ in their columns. The files of all others must agree.
 IRREGULAR_TABLES = ("bureau_a_1", "bureau_a_2")
 
+# The names that the raw tables have in the lender's export, under which they are found as well.
+EXPORT_NAMES = {
+    "case_base": "train_base",
+    "case_static": "train_static_0",
+    **{table: f"train_{table}" for table in (*APPLICANT_TABLES, "applprev_2")},
+    **{table: f"train_credit_{table}" for table in BUREAU_TABLES},
+}
+
 _CATALOG = (
     "table_name string, column_position int, column_name string, data_type string, column_count int"
 )
@@ -38,6 +47,9 @@ class Inputs:
         self.home = Location(spark, data_dir)
         self._opened: dict[str, DataFrame] = {}
         self._fingerprints: dict[str, list[str]] = {}
+        self._entries = set(self.home.children())
+        names = [entry.removesuffix(".parquet") for entry in self._entries]
+        self._stems = {*names, *(re.sub(r"_[0-9]+$", "", name) for name in names)}
 
     def has(self, table: str) -> bool:
         """Whether the folder holds the table in either form."""
@@ -58,7 +70,7 @@ class Inputs:
         absent = [name for name in measures if name not in df.columns]
         if not absent:
             return df
-        if not self._whole(table).exists():
+        if not self._is_whole(table):
             return df.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
         # Spark takes a folder's schema from one file; its other files may still have the measure.
         added = [T.StructField(name, T.DoubleType()) for name in absent]
@@ -73,7 +85,7 @@ class Inputs:
         # Spark would otherwise skip a file whose change time is a week behind the newest one.
         reader = reader.option("maxFileAge", "36500d")
         # A stream needs a folder or a pattern; a pattern also matches a table of a single file.
-        return reader.parquet(f"{self.home}/{{{table}.parquet}}")
+        return reader.parquet(f"{self.home}/{{{self._whole(table).name}}}")
 
     def fingerprint(self, table: str) -> list[str]:
         """A value that changes whenever one of the table's files does."""
@@ -90,7 +102,7 @@ class Inputs:
             except (DataError, PySparkException, Py4JJavaError) as error:
                 log.warning("cannot read %s: %s", table, error)
                 return []
-            columns = (df if self._whole(table).exists() else df.drop(CHUNK)).dtypes
+            columns = (df if self._is_whole(table) else df.drop(CHUNK)).dtypes
             return [
                 (table, position, name, data_type, len(columns))
                 for position, (name, data_type) in enumerate(columns, start=1)
@@ -99,22 +111,29 @@ class Inputs:
         described = concurrently(self.spark, [partial(describe, table) for table in tables])
         return small_frame(self.spark, [row for rows in described for row in rows], _CATALOG)
 
+    def _stored_name(self, table: str) -> str:
+        names = (table, EXPORT_NAMES.get(table))
+        return next((name for name in names if name in self._stems), table)
+
     def _whole(self, table: str) -> Location:
-        return self.home / f"{table}.parquet"
+        return self.home / f"{self._stored_name(table)}.parquet"
+
+    def _is_whole(self, table: str) -> bool:
+        return self._whole(table).name in self._entries
 
     def _locations(self, table: str) -> list[Location]:
-        if self._whole(table).exists():
+        if self._is_whole(table):
             return [self._whole(table)]
-        return deliveries.delivery_locations(self.spark, self.home.path, table)
+        return deliveries.delivery_locations(self.spark, self.home.path, self._stored_name(table))
 
     def _as_stored(self, table: str) -> DataFrame:
         if table not in self._opened:
-            if self._whole(table).exists():
+            if self._is_whole(table):
                 df = self.spark.read.parquet(self._whole(table).path)
             elif table in IRREGULAR_TABLES:
-                df = deliveries.read_diagonal(self.spark, self.home.path, table)
+                df = deliveries.read_diagonal(self.spark, self.home.path, self._stored_name(table))
             else:
-                df = deliveries.read_strict(self.spark, self.home.path, table)
+                df = deliveries.read_strict(self.spark, self.home.path, self._stored_name(table))
             self._opened[table] = df
         return self._opened[table]
 

@@ -11,9 +11,10 @@ from riskmart.learning import passes, trees
 from riskmart.learning.binning import MAX_BINS, fit_cuts
 from riskmart.learning.boosting import Boosting
 from riskmart.learning.encoding import Kind, Rule
-from riskmart.learning.pace import Pace
+from riskmart.learning.pace import Pace, deal_lanes
+from riskmart.learning.search import draw_settings
 from riskmart.learning.trees import Ensemble, Node, load_ensembles, sigmoid
-from riskmart.learning.waves import Settings
+from riskmart.learning.waves import Layout, Settings
 from riskmart.schema import DataError
 from riskmart.session import pin, small_frame
 from tests.support import NAN, assert_same_rows
@@ -105,7 +106,8 @@ def test_sequential_pace_equals_exhaustive_boosting(table, sample):
         class_weights=(1, 3),
     )
     found = probabilities(table, fit(table, NUMBERS, settings, ONE_BY_ONE))
-    assert found == pytest.approx(exhaustive_boosting(sample[0][:, :3], sample[1], settings), abs=1e-5)
+    values, labels = sample
+    assert found == pytest.approx(exhaustive_boosting(values[:, :3], labels, settings), abs=1e-5)
 
 
 def test_overlapping_waves_fit_about_as_well_as_exhaustive_boosting(table, sample):
@@ -138,6 +140,29 @@ def test_a_model_does_not_depend_on_shards_or_on_its_companions(table, monkeypat
     assert {node.feature for node in boosting.ensemble("companion").splits()} == {"b"}
 
 
+def test_losing_all_cached_rows_midway_changes_nothing(spark, table):
+    settings, pace = Settings(rounds=45, learning_rate=0.1, max_depth=1), Pace(trees_per_wave=1)
+    with Boosting(table, NUMBERS, {"model": settings}, pace) as boosting:
+        for rounds in (15, 40):
+            boosting.run(until=lambda goal=rounds: boosting.rounds("model") >= goal)
+            spark.catalog.clearCache()
+        boosting.run()
+    assert boosting.ensemble("model") == fit(table, NUMBERS, settings, pace)
+
+
+@pytest.mark.parametrize(("rows", "cores"), [(100, 8), (300_000, 8), (10**10, 8), (10**10, 4000)])
+def test_no_task_gets_too_many_rows_or_sums(rows, cores):
+    cells, features, pace = 4000, 40, Pace()
+    layout = Layout(None, np.zeros(cells), np.zeros(features, bool), np.zeros(features, bool))
+    models = dict(enumerate(draw_settings(30, seed=1)))
+    shards, lanes = pace.shards_and_lanes(rows, layout, models.values(), cores)
+    nodes = np.zeros(lanes)
+    for name, (lane,) in deal_lanes(models, lanes).items():
+        nodes[lane] += pace.wave_size(models[name]) * 2 ** models[name].max_depth
+    assert rows / shards <= pace.max_shard_rows
+    assert 0 < nodes.min() <= nodes.max() * cells * 16 <= 2 * pace.max_lane_bytes
+
+
 def test_categories_are_split_as_sets(table):
     rules = [Rule("code", "int", kind=Kind.CATEGORY, size=8)]
     (root,) = fit(table, rules, Settings(rounds=1, learning_rate=1, max_depth=1)).splits()
@@ -184,6 +209,14 @@ def test_scoring_follows_thresholds_and_missing_links(spark, stump):
     assert_same_rows([staged], [sigmoid(np.array([1.5, 1.0])).tolist()])
 
 
+def test_scoring_a_map_ignores_unknown_names_and_fills_in_unsent_ones(spark, stump):
+    sent = [{"x": 1.0}, {"X": 7.0, "x": 0.5, "unused": 7.0}, {}, {"other": 0.0}]
+    rows = small_frame(spark, enumerate(sent), "position int, sent map<string, double>")
+    scored = rows.coalesce(1).select("position", stump.probability_from_map(F.col("sent"), 2.0))
+    found = [probability for _, probability in sorted(scored.collect())]
+    assert found == pytest.approx(sigmoid(np.array([1, -1, 1, 1])))
+
+
 def test_the_store_gives_back_what_it_was_given(spark, stump, monkeypatch):
     store = stump.to_frame(spark)
     assert load_ensembles(store) == {"stump": stump}
