@@ -25,6 +25,12 @@ def in_ranges(df: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
     return df.repartitionByRange(*groups, order).withColumn(RANGE, F.spark_partition_id())
 
 
+def one_range_per_task(ranged: DataFrame) -> DataFrame:
+    """Partition for windows and joins by range. Hashing would pile several ranges on some tasks."""
+    partitions = int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranged.repartitionById(partitions, RANGE)
+
+
 def up_to_here(groups: Sequence[str], order: str) -> str:
     """The window clause for the rows from the first of a group to the current one."""
     return f"OVER (PARTITION BY {', '.join(groups)} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
@@ -44,8 +50,9 @@ def running_sums(
     )
     within = (f"sum({v}) {up_to_here(place, order)} AS within_{v}" for v in values)
     return (
-        ranged.selectExpr("*", *within)
-        .join(offsets, place)
+        one_range_per_task(ranged)
+        .selectExpr("*", *within)
+        .join(one_range_per_task(offsets), place)
         .selectExpr(
             *df.columns,
             *(f"before_{v} + within_{v} AS running_{v}" for v in values),

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 
 from riskmart.functions.expressions import aggregate, array_of, replace_columns
 from riskmart.functions.numbers import double
-from riskmart.operators.ordering import RANGE, in_ranges, running_sums, up_to_here
+from riskmart.operators.ordering import (
+    RANGE,
+    in_ranges,
+    one_range_per_task,
+    running_sums,
+    up_to_here,
+)
 from riskmart.schema import MODEL, WEEK
 
 # Weights of a falling trend and of scatter around the trend in the stability metric.
@@ -41,7 +47,7 @@ def exact_auc(scores: DataFrame, by: Sequence[str] = (MODEL,)) -> DataFrame:
     The number of correctly ordered pairs is counted within ranges of scores and then between the
     ranges' totals. No pair is ever formed and no task sees a whole group.
     """
-    ranged = in_ranges(_per_score(scores, by), by, "score")
+    ranged = one_range_per_task(in_ranges(_per_score(scores, by), by, "score"))
     per_range = _count_wins(_with_tied_wins(ranged), [*by, RANGE], "score")
     return _with_auc(_count_wins(per_range, by, RANGE))
 
