@@ -25,10 +25,13 @@ def in_ranges(df: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
     return df.repartitionByRange(*groups, order).withColumn(RANGE, F.spark_partition_id())
 
 
-def one_range_per_task(ranged: DataFrame) -> DataFrame:
-    """Partition for windows and joins by range. Hashing would pile several ranges on some tasks."""
-    partitions = int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return ranged.repartitionById(partitions, RANGE)
+def one_range_per_task(ranged: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Partition for windows and joins by range. Hashing would pile several ranges on some tasks.
+
+    Unless the number of ``ranges`` is known, there is room for as many as a shuffle can make.
+    """
+    most = int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranged.repartitionById(ranges or most, RANGE)
 
 
 def up_to_here(groups: Sequence[str], order: str) -> str:
@@ -41,7 +44,7 @@ def running_sums(
 ) -> DataFrame:
     """Add ``running_<value>`` (this row included) and ``total_<value>`` within non-null groups."""
     ranged = pin(in_ranges(df, groups, order))
-    place = [*groups, RANGE]
+    place, ranges = [*groups, RANGE], ranged.rdd.getNumPartitions()
     offsets = aggregate(
         ranged,
         place,
@@ -50,9 +53,9 @@ def running_sums(
     )
     within = (f"sum({v}) {up_to_here(place, order)} AS within_{v}" for v in values)
     return (
-        one_range_per_task(ranged)
+        one_range_per_task(ranged, ranges)
         .selectExpr("*", *within)
-        .join(one_range_per_task(offsets), place)
+        .join(one_range_per_task(offsets, ranges), place)
         .selectExpr(
             *df.columns,
             *(f"before_{v} + within_{v} AS running_{v}" for v in values),

@@ -77,7 +77,9 @@ FROM (
 NUMERIC_FILL_STATS = f"""
 SELECT feature, count(known) AS value_count, max(middle) AS median_value,
        CASE WHEN min(filled) = max(filled) THEN 0 ELSE stddev_pop(filled) END AS std_value
-FROM ({_FILLED_NUMBERS}) WHERE split = 'train' GROUP BY feature
+FROM (SELECT unnest({STATIC_NUMBERS}) AS feature)
+LEFT JOIN (SELECT * FROM ({_FILLED_NUMBERS}) WHERE split = 'train') USING (feature)
+GROUP BY feature
 """
 
 _SCALED = ", ".join(

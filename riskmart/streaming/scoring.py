@@ -75,5 +75,4 @@ def request_outcomes(inputs: Inputs, model_name: str, files_per_batch: int | Non
     A repeat may come at any later time, so there is no watermark: the state keeps every id seen.
     """
     received = inputs.stream("scoring_requests", requests.REQUEST_SCHEMA, files_per_batch)
-    validated = requests.validate(requests.first_deliveries(received))
-    return requests.answer(validated, load_model(inputs, model_name))
+    return requests.answer_once(received, load_model(inputs, model_name))
