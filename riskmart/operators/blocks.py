@@ -97,10 +97,23 @@ BUREAU_A1_MEASURES = (
 )
 
 # The 16 of them that speak of debt or arrears.
-BUREAU_A1_LIGHT_MEASURES = tuple(
-    measure
-    for measure in BUREAU_A1_MEASURES
-    if any(word in measure for word in ("debt", "dpd", "overdue"))
+BUREAU_A1_LIGHT_MEASURES = (
+    "debtoutstand_525a",
+    "debtoverdue_47a",
+    "dpdmax_139p",
+    "dpdmax_757p",
+    "numberofoverdueinstlmax_1039l",
+    "numberofoverdueinstlmax_1151l",
+    "numberofoverdueinstls_725l",
+    "numberofoverdueinstls_834l",
+    "overdueamount_31a",
+    "overdueamount_659a",
+    "overdueamountmax_155a",
+    "overdueamountmax_35a",
+    "totaldebtoverduevalue_178a",
+    "totaldebtoverduevalue_718a",
+    "totaloutstanddebtvalue_39a",
+    "totaloutstanddebtvalue_668a",
 )
 
 # Days past due, overdue amounts and collateral that bureau A reports per monthly payment.

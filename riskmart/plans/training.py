@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 MODEL_VERSION = "v0.1"
 FINAL_MODEL = "feature_mart_model"
 
-# With balanced classes a leaf weight of 5 is that of about 20 rows.
+# How each boosted model is trained. With balanced classes, 20 rows have a leaf weight of about 5.
 BASE_SETTINGS = Settings(rounds=300, learning_rate=0.05, max_depth=5, min_child_weight=5)
 STATIC_SETTINGS = Settings(rounds=500, learning_rate=0.05, max_depth=6, min_child_weight=5)
 EARLY_STOP_SETTINGS = Settings(

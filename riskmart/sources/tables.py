@@ -30,8 +30,14 @@ IRREGULAR_TABLES = ("bureau_a_1", "bureau_a_2")
 EXPORT_NAMES = {
     "case_base": "train_base",
     "case_static": "train_static_0",
-    **{table: f"train_{table}" for table in (*APPLICANT_TABLES, "applprev_2")},
-    **{table: f"train_credit_{table}" for table in BUREAU_TABLES},
+    "person_1": "train_person_1",
+    "person_2": "train_person_2",
+    "applprev_1": "train_applprev_1",
+    "applprev_2": "train_applprev_2",
+    "bureau_b_1": "train_credit_bureau_b_1",
+    "bureau_b_2": "train_credit_bureau_b_2",
+    "bureau_a_1": "train_credit_bureau_a_1",
+    "bureau_a_2": "train_credit_bureau_a_2",
 }
 
 _CATALOG = (
@@ -48,6 +54,7 @@ class Inputs:
         self._opened: dict[str, DataFrame] = {}
         self._fingerprints: dict[str, list[str]] = {}
         self._entries = set(self.home.children())
+        # A trailing number may be a delivery's or part of the table's name.
         names = [entry.removesuffix(".parquet") for entry in self._entries]
         self._stems = {*names, *(re.sub(r"_[0-9]+$", "", name) for name in names)}
 
