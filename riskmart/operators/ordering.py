@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import aggregate
-from riskmart.session import pin
+from riskmart.session import pin_measured
 
 RANGE = "range_no"
 
@@ -43,8 +43,8 @@ def running_sums(
     df: DataFrame, groups: Sequence[str], order: str, values: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<value>`` (this row included) and ``total_<value>`` within non-null groups."""
-    ranged = pin(in_ranges(df, groups, order))
-    place, ranges = [*groups, RANGE], ranged.rdd.getNumPartitions()
+    ranged, seen = pin_measured(in_ranges(df, groups, order), last=f"max({RANGE})")
+    place, ranges = [*groups, RANGE], (seen["last"] or 0) + 1
     offsets = aggregate(
         ranged,
         place,

@@ -36,6 +36,11 @@ class Location:
         paths = self._file_util().stat2Paths(system.listStatus(path))
         return sorted(entry.getName() for entry in paths)
 
+    def size(self) -> int:
+        """The bytes of all files here or below."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def fingerprint(self) -> str:
         """A digest of the names, sizes and change times of all files here or below."""
         system, path = self._resolve()
