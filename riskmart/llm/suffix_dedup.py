@@ -160,7 +160,7 @@ class _SparseSuffixArray:
 
         rows, shift = np.nonzero(owned & ~later & np.isin(seed, seed[[0, -1]])[:, None])
         windows = sliding_window_view(np.hstack([behind[:, ::-1], ahead]), size, axis=1)
-        fingerprints = batches.chained(windows[rows, shift].T).view(np.int64)
+        fingerprints = batches.chained(windows[rows, shifts[-1] - shift].T).view(np.int64)
         yield spans(rows, shift, shift, None, seed[rows], fingerprints)
 
 
