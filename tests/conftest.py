@@ -49,13 +49,19 @@ def many_partitions(configure):
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """Tables of 400 cases."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Tables of 4,000 cases."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def full_dir() -> str:
+    """Tables of 40,000 cases."""
+    return _data_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +75,9 @@ def rough_dir(tiny_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "out"))
+
+
+def _data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
