@@ -63,6 +63,7 @@ RULES = (
     Rule("word_length", _ratio("word_chars", "n_words"), "false", "x NOT BETWEEN 3 AND 10"),
     Rule("plain_words", _ratio("n_plain", "n_words"), "x >= 0.85", "x < 0.7"),
     Rule("sentences", _ratio("n_sentence_breaks", "n_words"), "x BETWEEN 0.02 AND 0.25", "x = 0"),
+    Rule("function_words", _ratio("n_distinct_short", "sqrt(n_words)"), "x >= 0.8", "x < 0.5"),
     Rule("variety", _ratio("ln(n_distinct_plain)", "ln(n_words)"), "x >= 0.85", "x < 0.75"),
 )
 
@@ -97,14 +98,16 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_repeat_words": f"size(array_distinct({covered}))",
         "n_lines": "size(lines)",
         "n_plain": "size(plain)",
-        "n_distinct_plain": "size(array_distinct(plain))",
+        "n_distinct_plain": "size(vocabulary)",
+        "n_distinct_short": "size(filter(vocabulary, word -> length(word) <= 3))",
         "n_letterless": r"size(filter(words, word -> word NOT RLIKE r'\p{L}'))",
         "n_stutters": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
         "n_capital_runs": r"regexp_count(text, r'\p{Lu}{2,}')",
         "n_mark_runs": "regexp_count(text, '[!?#*$%&|<>]{2,}')",
         "n_sentence_breaks": r"regexp_count(text, r'[.!?](?<=\p{Ll}.)\s+\p{Lu}\p{Ll}')",
     }
-    return parts.selectExpr("*", phrases, f"{plain} AS plain").selectExpr(
+    vocabulary = "array_distinct(plain) AS vocabulary"
+    return parts.selectExpr("*", phrases, f"{plain} AS plain", vocabulary).selectExpr(
         "doc_id", *(f"bigint({count}) AS {name}" for name, count in counts.items())
     )
 
