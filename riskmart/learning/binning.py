@@ -1,4 +1,4 @@
-"""Cutting each numeric feature into a few bins, between which trees may split."""
+"""Cutting each numeric feature into bins, between which trees may split."""
 
 from collections.abc import Sequence
 from itertools import groupby, pairwise
@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from riskmart.functions.expressions import aggregate, array_of, quoted
 from riskmart.operators.ordering import up_to_here
 
-MAX_BINS = 32
-
 # Steps of a logarithmic scale, each 0.025% wide. No limit falls within a step.
 _STEP = "floor(sign(value) * log1p(abs(value) * 1e9) * 4096)"
 
 
-def fit_cuts(training: DataFrame, columns: Sequence[str], row_count: int) -> dict[str, list[float]]:
+def fit_cuts(
+    training: DataFrame, columns: Sequence[str], row_count: int, max_bins: int
+) -> dict[str, list[float]]:
     """Ascending limits between the bins of each column, from exact counts over all rows.
 
     Bins hold similar numbers of rows. A very common value counts for one bin at most, so a column
@@ -28,14 +28,14 @@ def fit_cuts(training: DataFrame, columns: Sequence[str], row_count: int) -> dic
     steps = aggregate(
         cells.where("value IS NOT NULL").selectExpr("*", f"{_STEP} AS step"),
         ["position", "step"],
-        f"least(count(*), {max(row_count // MAX_BINS, 1)}) AS weight",
+        f"least(count(*), {max(row_count // max_bins, 1)}) AS weight",
         "min(value) AS lowest",
         "max(value) AS highest",
     )
     middle = f"sum(weight) {up_to_here(['position'], 'step')} - weight / 2"
     share = f"({middle}) / sum(weight) OVER (PARTITION BY position)"
     bins = aggregate(
-        steps.selectExpr("*", f"floor({share} * {MAX_BINS}) AS bin"),
+        steps.selectExpr("*", f"floor({share} * {max_bins}) AS bin"),
         ["position", "bin"],
         "min(lowest) AS lowest",
         "max(highest) AS highest",

@@ -1,13 +1,9 @@
 """Gradient-boosted trees for default prediction, trained by repeated aggregation on Spark.
 
-MLlib's ``GBTClassifier`` has no missing values, no leaf penalties and no way to stop on AUC, and it
-runs a Spark job for every level of every tree. The loop here has those features and shares its
-jobs: each pass over the rows advances all growing waves of trees, of all models, by one level. A
-model of 500 rounds and depth 6 takes 106 passes rather than 3,000, and thirty models hardly more.
-
-The price is that a split is chosen while the few trees before it are still growing, from gradients
-that don't reflect them yet. Leaf values always account for all earlier trees. With
-``Pace(trees_per_wave=1, overlap=False)`` trees grow strictly one after the other.
+MLlib's ``GBTClassifier`` has no missing values, no leaf penalties and no way to stop on AUC. The
+loop here has those. Trees grow strictly one after the other: every split is chosen from gradients
+that reflect all earlier trees. A pass over the rows serves all models that train together, so
+thirty models take no more Spark jobs than one.
 
 A model depends only on the rows and the settings, not on partitioning or on retried tasks.
 """
@@ -19,24 +15,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import array_of, quoted
-from riskmart.learning import passes
 from riskmart.learning.binning import fit_cuts
 from riskmart.learning.encoding import Kind, Rule
-from riskmart.learning.pace import Pace, deal_lanes
+from riskmart.learning.growth import Layout, Settings, Split, Tree
+from riskmart.learning.pace import Pace
+from riskmart.learning.passes import Shards
 from riskmart.learning.trees import Ensemble, Node
-from riskmart.learning.waves import Layout, Level, Settings, Wave
 from riskmart.operators.splits import ClassCounts
 from riskmart.schema import KEY, TARGET, DataError
-from riskmart.session import pin
-
-# A task keeps a histogram of this many cells per open node.
-MAX_HISTOGRAM_CELLS = 100_000
-
-_PASSES_PER_REFRESH = 6
-_REFRESHES_PER_CHECKPOINT = 6
 
 
 @dataclass
@@ -46,18 +34,17 @@ class _Run:
     settings: Settings
     base_margin: float
     features: list[int]
-    lanes: list[int]
-    growing: list[Wave] = field(default_factory=list)
-    finished: list[Wave] = field(default_factory=list)
-    applied: int = 0
-
-    @property
-    def rounds(self) -> int:
-        return sum(len(wave.salts) for wave in self.finished)
+    finished: list[list[Node]] = field(default_factory=list)
 
-    def progress(self) -> passes.Progress:
-        unapplied = self.finished[self.applied :] if self.rounds < self.settings.rounds else []
-        return passes.Progress(self.settings, self.lanes, unapplied)
+    def seedling(self, ahead: int = 0) -> Tree | None:
+        """The next tree, or one further ``ahead``, with its samples drawn. None past the last."""
+        round_no = len(self.finished) + ahead
+        if round_no >= self.settings.rounds:
+            return None
+        random = np.random.default_rng([self.settings.seed, round_no])
+        count = max(1, round(self.settings.column_share * len(self.features)))
+        columns = np.sort(random.choice(self.features, count, replace=False))
+        return Tree(self.settings, columns, random.integers(2**64, dtype=np.uint64) | 1)
 
 
 class Boosting:
@@ -71,39 +58,41 @@ class Boosting:
         pace: Pace = Pace(),
     ):
         classes = ClassCounts.of(training)
-        rows = classes.rows
-        if not (rows and rules):
+        if not (classes.rows and rules):
             raise DataError("there are no training rows or no features to learn from")
-        self._rules, self._pace, self._passes = list(rules), pace, 0
-        cuts = fit_cuts(training, [rule.name for rule in rules if rule.kind == Kind.NUMBER], rows)
-        self._cuts = [cuts.get(rule.name) for rule in rules]
-        self._layout = _lay_out(rules, self._cuts)
-
-        cores = training.sparkSession.sparkContext.defaultParallelism
-        self._shards, lanes = pace.shards_and_lanes(rows, self._layout, models.values(), cores)
-        dealt = deal_lanes(models, lanes)
+        max_bins, *others = {settings.max_bins for settings in models.values()}
+        if others:
+            raise ValueError("models that train together must have the same max_bins")
+        numbers = [rule.name for rule in rules if rule.kind == Kind.NUMBER]
+        cuts = fit_cuts(training, numbers, classes.rows, max_bins)
+        self._rules, self._cuts = list(rules), [cuts.get(rule.name) for rule in rules]
         self._runs = {
-            name: _Run(model, _base_margin(classes, model), _usable(rules, model), dealt[name])
-            for name, model in models.items()
+            name: _Run(settings, _base_margin(classes, settings), _usable(rules, settings))
+            for name, settings in models.items()
         }
-        self._blocks = pin(self._binned(training, lanes)).persist()
-        self._superseded: DataFrame | None = None
+        self._growing = self._seedlings()
+        rows = training.selectExpr(
+            f"{TARGET} AS label",
+            f"xxhash64('boosting', {KEY}) AS ticket",
+            f"{array_of(f'double({quoted(rule.name)})' for rule in rules)} AS values",
+        )
+        margins = [run.base_margin for run in self._runs.values()]
+        self._shards = Shards(rows, classes.rows, self._layout(), self._cuts, margins, pace)
 
     def __enter__(self) -> "Boosting":
         return self
 
     def __exit__(self, *_) -> None:
-        self._release_superseded()
-        self._blocks.unpersist()
+        self._shards.release()
 
     def run(self, until: Callable[[], bool] = lambda: False) -> None:
-        """Make passes until all models are complete or ``until`` says so. Can be resumed."""
-        while not all(map(self.is_complete, self._runs)) and not until():
-            self._advance()
+        """Do rounds until all models are complete or ``until`` says so. Can be resumed."""
+        while self._growing and not until():
+            self._do_round()
 
     def rounds(self, name: str) -> int:
         """How many of a model's trees are finished."""
-        return self._runs[name].rounds
+        return len(self._runs[name].finished)
 
     def is_complete(self, name: str) -> bool:
         """Whether all of a model's trees are finished."""
@@ -112,112 +101,52 @@ class Boosting:
     def ensemble(self, name: str) -> Ensemble:
         """A model's finished trees, in the format of the model store."""
         run = self._runs[name]
-        grown = [tree for wave in run.finished for tree in self._trees(wave)]
-        return Ensemble(name, [self._rules[n].name for n in run.features], run.base_margin, grown)
-
-    def _binned(self, training: DataFrame, lanes: int) -> DataFrame:
-        rows = training.selectExpr(
-            f"explode(sequence(0, {lanes - 1})) AS lane",
-            f"{TARGET} AS label",
-            f"xxhash64('boosting', {KEY}) AS ticket",
-            f"{array_of(f'double({quoted(rule.name)})' for rule in self._rules)} AS values",
+        names = [self._rules[feature].name for feature in run.features]
+        return Ensemble(name, names, run.base_margin, list(run.finished))
+
+    def _do_round(self) -> None:
+        trees, following = self._growing, self._seedlings(ahead=1)
+        while unfinished := {model: tree for model, tree in trees.items() if tree.open}:
+            if self._shards.is_small and all(tree.splits for tree in unfinished.values()):
+                trees, following = self._shards.grow_branches(trees, following)
+            else:
+                trees = trees | self._shards.grow_level(unfinished)
+        for model, run in enumerate(self._runs.values()):
+            if model in trees:
+                run.finished.append(self._nodes(trees[model]))
+        self._shards.add({model: trees[model] for model in following})
+        self._growing = following
+
+    def _seedlings(self, ahead: int = 0) -> dict[int, Tree]:
+        trees = (run.seedling(ahead) for run in self._runs.values())
+        return {model: tree for model, tree in enumerate(trees) if tree}
+
+    def _layout(self) -> Layout:
+        pairs = zip(self._rules, self._cuts, strict=True)
+        return Layout(
+            sizes=np.array([1 + (r.size if cuts is None else len(cuts) + 1) for r, cuts in pairs]),
+            is_category=np.array([rule.kind == Kind.CATEGORY for rule in self._rules]),
+            is_one_hot=np.array([rule.kind == Kind.ONE_HOT for rule in self._rules]),
         )
-        task = F.col("lane") * self._shards + F.pmod("ticket", F.lit(self._shards))
-        spread = rows.repartitionById(lanes * self._shards, task.cast("int"))
-        runs = self._runs.values()
-        margins = [[run.base_margin for run in runs if lane in run.lanes] for lane in range(lanes)]
-        return passes.to_blocks(spread, self._layout, self._cuts, margins)
-
-    def _advance(self) -> None:
-        runs = list(self._runs.values())
-        if self._passes and self._passes % _PASSES_PER_REFRESH == 0:
-            self._refresh_margins(runs)
-        for run in runs:
-            self._start_wave(run)
-        jobs = [
-            passes.Job(index, run.lanes[len(wave.levels) % len(run.lanes)], wave)
-            for index, run in enumerate(runs)
-            for wave in run.growing
+
+    def _nodes(self, tree: Tree) -> list[Node]:
+        values = dict(zip(tree.totals, tree.leaf_values().tolist(), strict=True))
+        places = {node: place for place, node in enumerate(sorted(values))}
+        return [
+            self._split_node(tree.splits[node], places[2 * node], places[2 * node + 1])
+            if node in tree.splits
+            else Node(leaf_value=values[node])
+            for node in places
         ]
-        work = passes.Pass(self._layout, [run.progress() for run in runs], jobs)
-        decisions = work.decisions(self._blocks, self._shards)
-        self._release_superseded()
-        self._passes += 1
-        for run in runs:
-            run.growing = []
-        for (index, _, wave), decision in zip(jobs, decisions, strict=True):
-            if len(wave.levels) < runs[index].settings.max_depth:
-                runs[index].growing.append(wave._replace(levels=(*wave.levels, Level(*decision))))
-            else:
-                runs[index].finished.append(wave._replace(leaves=np.array(decision)))
-
-    def _start_wave(self, run: _Run) -> None:
-        started = run.rounds + sum(len(wave.salts) for wave in run.growing)
-        size = min(self._pace.wave_size(run.settings), run.settings.rounds - started)
-        if not size or (run.growing and not self._pace.overlap):
-            return
-        random = np.random.default_rng([run.settings.seed, started])
-        columns = max(1, round(run.settings.column_share * len(run.features)))
-        allowed = np.zeros((size, len(self._rules)), bool)
-        for row in allowed:
-            row[random.choice(run.features, columns, replace=False)] = True
-        run.growing.append(Wave(random.integers(2**64, size=size, dtype=np.uint64) | 1, allowed))
-
-    def _refresh_margins(self, runs: list[_Run]) -> None:
-        """Fold finished trees into the cached blocks, and now and then cut the blocks' lineage."""
-        work = passes.Pass(self._layout, [run.progress() for run in runs], [])
-        blocks = work.with_current_margins(self._blocks)
-        if self._passes % (_PASSES_PER_REFRESH * _REFRESHES_PER_CHECKPOINT) == 0:
-            blocks = pin(blocks)
-        self._superseded, self._blocks = self._blocks, blocks.persist()
-        for run in runs:
-            run.applied = len(run.finished)
-
-    def _release_superseded(self) -> None:
-        if self._superseded is not None:
-            self._superseded.unpersist()
-            self._superseded = None
-
-    def _trees(self, wave: Wave) -> list[list[Node]]:
-        splits = [level.by_node() for level in wave.levels]
-        leaves = wave.leaves.tolist()
-
-        def add(tree: list[Node], depth: int, node: int) -> int:
-            position, below = len(tree), len(splits) - depth
-            tree.append(Node(leaf_value=leaves[node << below]))
-            if below and node in splits[depth]:
-                left, right = add(tree, depth + 1, 2 * node), add(tree, depth + 1, 2 * node + 1)
-                tree[position] = self._split_node(splits[depth][node], left, right)
-            return position
-
-        trees = [[] for _ in wave.salts]
-        for root, tree in enumerate(trees):
-            add(tree, 0, root)
-        return trees
-
-    def _split_node(self, split: tuple, left: int, right: int) -> Node:
-        feature, mask, right_bin, gain = split
-        rule, missing = self._rules[feature], right if mask & 1 else left
-        if rule.kind == Kind.ONE_HOT:
-            return Node(rule.name, None, right, left, missing, None, [right_bin - 1], gain)
-        if rule.kind == Kind.CATEGORY:
-            codes = [code for code in range(rule.size) if not mask >> (code + 1) & 1]
-            return Node(rule.name, None, left, right, missing, None, codes, gain)
-        limits = [-sys.float_info.max, *self._cuts[feature], sys.float_info.max]
-        bins_on_the_left = 63 - (mask >> 1).bit_count()
-        return Node(rule.name, limits[bins_on_the_left], left, right, missing, gain=gain)
-
-
-def _lay_out(rules: Sequence[Rule], cuts: list[list[float] | None]) -> Layout:
-    sizes = [1 + (r.size if c is None else len(c) + 1) for r, c in zip(rules, cuts, strict=True)]
-    if sum(sizes) > MAX_HISTOGRAM_CELLS:
-        raise DataError(f"{sum(sizes)} indicators and bins are too many; encode text another way")
-    return Layout(
-        starts=np.cumsum([0, *sizes]),
-        feature_of_cell=np.arange(len(sizes), dtype=np.int32).repeat(sizes),
-        is_category=np.array([rule.kind == Kind.CATEGORY for rule in rules]),
-        is_one_hot=np.array([rule.kind == Kind.ONE_HOT for rule in rules]),
-    )
+
+    def _split_node(self, split: Split, left: int, right: int) -> Node:
+        rule = self._rules[split.feature]
+        missing = left if 0 in (split.low, *split.members) else right
+        if rule.kind == Kind.NUMBER:
+            limits = [-sys.float_info.max, *self._cuts[split.feature], sys.float_info.max]
+            return Node(rule.name, limits[split.high], left, right, missing, gain=split.gain)
+        codes = [bin_no - 1 for bin_no in split.members or [split.low] if bin_no]
+        return Node(rule.name, None, left, right, missing, None, codes, split.gain)
 
 
 def _usable(rules: Sequence[Rule], settings: Settings) -> list[int]:

@@ -18,9 +18,6 @@ from riskmart.schema import BOOLEAN, CATEGORICAL, NUMERIC, column_class, feature
 from riskmart.session import concurrently, pin
 from riskmart.sources.files import Location
 
-# With one code for all the others and one bin for null, a tree can split any subset of these.
-MAX_NATIVE_CATEGORIES = 62
-
 _DICTIONARY = "feature string, category string, code int, row_count bigint"
 
 
@@ -145,15 +142,16 @@ def ordinal_encoder(cases: DataFrame, dictionary: DataFrame, number_type: str =
 def fit_native(training: DataFrame) -> Encoder:
     """Text as unordered categories, with rare and unseen ones pooled. Nothing is filled in."""
     texts = feature_columns(training, CATEGORICAL)
-    pooled = MAX_NATIVE_CATEGORIES
-    rules = tuple(
-        Rule(name, "int", is_text=True, kind=Kind.CATEGORY, size=pooled + 1, unseen_code=pooled)
-        if name in texts
-        else Rule(name, "double")
-        for name in feature_columns(training)
-    )
-    dictionary = pin(categories.commonest_codes(training, texts, pooled)) if texts else None
-    return Encoder(rules, dictionary)
+    dictionary = pin(categories.common_codes(training, texts)) if texts else None
+    common = dict(dictionary.groupBy("feature").count().collect()) if texts else {}
+
+    def rule(name: str) -> Rule:
+        if name not in texts:
+            return Rule(name, "double")
+        pooled = common.get(name, 0)
+        return Rule(name, "int", True, Kind.CATEGORY, size=pooled + 1, unseen_code=pooled)
+
+    return Encoder(tuple(map(rule, feature_columns(training))), dictionary)
 
 
 def fit_scaling(training: DataFrame, columns: Sequence[str]) -> Encoder:

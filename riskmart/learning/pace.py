@@ -1,60 +1,36 @@
-"""How boosting is spread over passes and partitions.
-
-The training rows are cut into shards. Where gradient sums would outweigh the rows they are taken
-of, as when many models train together, each shard is copied into several lanes that share out the
-growing trees. A partition is one shard in one lane.
-"""
+"""How boosting is spread over tasks. None of this changes the model."""
 
 import math
-from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from itertools import cycle
 
-from riskmart.learning.passes import BLOCK_ROWS
-from riskmart.learning.waves import Layout, Settings
+import numpy as np
+
+from riskmart.learning.growth import Layout
 
-_BYTES_PER_CELL = 16
+_MIN_SHARD_ROWS = 16_384
 
 
 @dataclass(frozen=True)
 class Pace:
-    """Trades the number of Spark jobs against how fresh the gradients are that choose a split.
+    """Bounds on the work of one task.
 
     Attributes:
-        trees_per_wave: How many consecutive trees grow together. By default a hundredth of the
-            model's rounds, but at least 5.
-        overlap: Whether a wave starts in every pass, or only when the one before has finished.
-        max_shard_rows: The most rows of a task, however few cores there are.
-        max_lane_bytes: About the most memory that a task's gradient sums may take.
+        max_shard_bytes: About the most memory that a task's training rows take.
+        max_range_cells: About the most bins of the features whose sums one task merges.
+        small_table_rows: Up to this many rows take fewer bytes than a level's histograms would, so
+            below the root the rows are shuffled instead.
     """
 
-    trees_per_wave: int | None = None
-    overlap: bool = True
-    max_shard_rows: int = 1 << 20
-    max_lane_bytes: int = 256 << 20
-
-    def wave_size(self, settings: Settings) -> int:
-        """How many of this model's trees grow together."""
-        return self.trees_per_wave or max(math.ceil(settings.rounds / 100), 5)
-
-    def shards_and_lanes(
-        self, rows: int, layout: Layout, models: Collection[Settings], cores: int
-    ) -> tuple[int, int]:
-        """Every lane reads all rows and every shard shuffles all sums; this balances the two."""
-        nodes = sum(self.wave_size(settings) << settings.max_depth for settings in models)
-        sum_bytes = nodes * len(layout.feature_of_cell) * _BYTES_PER_CELL
-        row_bytes = rows * len(layout.is_category)
-        waves = sum(settings.max_depth + 1 if self.overlap else 1 for settings in models)
-        best_lanes = min(max(round(math.sqrt(cores * sum_bytes / row_bytes)), 1), waves)
-        shards = min(cores // best_lanes, rows // BLOCK_ROWS)
-        shards = max(shards, math.ceil(rows / self.max_shard_rows))
-        return shards, min(max(cores // shards, math.ceil(sum_bytes / self.max_lane_bytes)), waves)
-
-
-def deal_lanes(models: Mapping[str, Settings], lanes: int) -> dict[str, list[int]]:
-    """The lanes of each model: several if there are enough, else one, with the work evened out."""
-    largest_first = sorted(models, key=lambda name: -models[name].rounds * models[name].max_depth)
-    if len(models) <= lanes:
-        return {name: [*range(turn, lanes, len(models))] for turn, name in enumerate(largest_first)}
-    there_and_back = cycle([*range(lanes), *reversed(range(lanes))])
-    return {name: [next(there_and_back)] for name in largest_first}
+    max_shard_bytes: int = 128 << 20
+    max_range_cells: int = 8192
+    small_table_rows: int = 50_000
+
+    def shards(self, rows: int, row_bytes: int, cores: int) -> int:
+        """Into how many shards the training rows are dealt."""
+        by_memory = math.ceil(rows * row_bytes / self.max_shard_bytes)
+        return max(by_memory, min(cores, rows // _MIN_SHARD_ROWS), 2)
+
+    def feature_ranges(self, layout: Layout) -> np.ndarray:
+        """For each feature, the number of its range of consecutive features."""
+        first_cells = np.cumsum(layout.sizes) - layout.sizes
+        return np.unique_inverse(first_cells // self.max_range_cells).inverse_indices

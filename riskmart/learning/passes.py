@@ -1,228 +1,304 @@
-"""One boosting pass as a Spark job over blocks of binned training rows.
+"""The Spark jobs of boosting: passes over cached shards of binned training rows.
 
-Every partition adds up its rows' gradients for each growing wave. The sums are shuffled by wave and
-merged in a tree of tasks, and the last task of each decides. Only decisions are collected.
+For a level of a tree, every shard adds up gradients per node and bin. The filled cells are shuffled
+by model and range of features, and the task that merges a range finds its best splits. Only those
+are collected. The merged sums stay cached for the next level, which so needs to add up only the
+lighter of two siblings.
+
+There are thousands of such passes, and planning a query costs more than running one. Like MLlib's
+learners, they therefore work on RDDs. Records hold only arrays and other plain values, which
+workers can read without this package.
 """
 
-import pickle
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from riskmart.learning.trees import sigmoid
-from riskmart.learning.waves import Layout, LeafFit, Settings, SplitSearch, Wave, gradients
-from riskmart.session import ship_with_tasks
+from riskmart.learning.growth import Layout, Router, Rows, Split, Tree
+from riskmart.learning.pace import Pace
+from riskmart.session import shared_dir, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Small enough for a block's working arrays to stay in the processor's cache.
-BLOCK_ROWS = 2048
-# The most partial sums of one wave that a task merges.
+# The most shards whose sums one task merges.
 MERGE_FAN_IN = 64
 
-BLOCKS = "lane int, bins binary, labels binary, tickets binary, margins binary"
-_SUMS = "job int, part int, sums binary"
+_RANGES_PER_TASK = 8
+_UPDATES_PER_CHECKPOINT = 8
+# In a small table, trees are cheaper to evaluate again than their margins are to store.
+_SMALL_TABLE_PENDING_TREES = 6
 
-Batches = Iterator[pa.RecordBatch]
-Sums = dict[int, np.ndarray]
+Trees = Mapping[int, Tree]
+Pending = Mapping[int, Sequence[Router]]
 
 
-class Progress(NamedTuple):
-    """What tasks must know of a model to bring its stored margins up to date."""
+class Shards:
+    """The training rows and their margins under each model, as two RDDs with equal partitions.
 
-    settings: Settings
-    lanes: list[int]
-    unapplied: list[Wave]
+    The bins are checkpointed once and never change. Margins are updated as trees are finished, and
+    checkpointed now and then, so a lost executor costs a few rounds of its own shards.
+    """
 
+    def __init__(
+        self,
+        training: DataFrame,
+        rows: int,
+        layout: Layout,
+        cuts: Sequence[list[float] | None],
+        base_margins: Sequence[float],
+        pace: Pace,
+    ):
+        """``training`` has a ``label``, a random ``ticket`` and the ``values`` of all features."""
+        shared_dir(training.sparkSession)
+        cores = training.sparkSession.sparkContext.defaultParallelism
+        self.is_small = rows <= pace.small_table_rows
+        self._layout, self._ranges, self._cores = layout, pace.feature_ranges(layout), cores
+        merges = len(base_margins) * (int(self._ranges[-1]) + 1)
+        self._mergers = max(min(merges, cores), math.ceil(merges / _RANGES_PER_TASK))
+
+        bin_type = np.min_scalar_type(layout.sizes.max() - 1)
+        shards = pace.shards(rows, len(cuts) * bin_type.itemsize + 8 * len(base_margins) + 9, cores)
+        blocks = training.mapInArrow(
+            partial(_binned, cuts, bin_type, shards), "shard int, parts array<binary>"
+        )
+        shard_of = partial(_shard, len(cuts), bin_type)
+        self._bins = _kept(_dealt(blocks.rdd.map(tuple), shards).mapPartitions(shard_of, True))
+        self._bins.checkpoint()
+        self._bins.count()
+        self._margins = _kept(self._bins.mapPartitions(partial(_base_margins, base_margins), True))
+        self._records = self._bins.union(self._margins)
+        self._pending: dict[int, list[Router]] = {}
+        self._updates = 0
+        self._histograms: RDD | None = None
+        self._superseded: list[RDD] = []
+
+    def grow_level(self, trees: Trees) -> dict[int, Tree]:
+        """Split the open nodes of the trees, which are all at the same level."""
+        layout, ranges, mergers = self._layout, self._ranges, self._mergers
+        sums = self._records.mapPartitions(partial(_sum_rows, layout, ranges, trees, self._pending))
+        groups = self._bins.getNumPartitions()
+        while (groups := math.ceil(groups / MERGE_FAN_IN)) > 1:
+            sums = _dealt_sums(sums, mergers, groups).mapPartitions(_merge_partly)
+        sums = _dealt_sums(sums, mergers, 1)
+        if self._histograms:
+            sums = sums.union(self._histograms)
+            self._superseded.append(self._histograms)
+        self._histograms = _kept(sums.mapPartitions(partial(_decide, layout, ranges, trees), True))
+
+        offers = defaultdict(list)
+        for model, totals, splits in self._collect(self._histograms.map(itemgetter("offer"))):
+            offers[model].append((totals, [split and Split(*split) for split in splits]))
+        return {model: _with_best(trees[model], offers[model]) for model in trees}
+
+    def grow_branches(self, trees: Trees, following: Trees) -> tuple[dict[int, Tree], ...]:
+        """Finish trees whose root is decided, and decide the roots of those ``following`` them.
+
+        The rows on either side of a root are shuffled to a task of their own. That grows the branch
+        and, knowing the rows' new margins, adds up their gradients for the next root.
+        """
+        layout, tasks = self._layout, min(2 * len(trees), self._cores)
+        sides = self._records.mapPartitions(partial(_rows_by_side, trees, self._pending))
+        branches = _dealt(sides, tasks).mapPartitions(partial(_grow_branch, layout, trees, following))
+        grown, root_sums = {model: replace(tree, open=()) for model, tree in trees.items()}, []
+        for model, _, totals, splits, root in sorted(self._collect(branches), key=itemgetter(0, 1)):
+            tree, splits = grown[model], {node: Split(*split) for node, split in splits.items()}
+            grown[model] = replace(tree, totals=tree.totals | totals, splits=tree.splits | splits)
+            root_sums += [(model, sums) for sums in root]
+        started = {
+            model: (tree := following[model]).with_level(*tree.decide(sums, layout, tree.columns))
+            for model, sums in _merged(root_sums).items()
+        }
+        return grown, started
 
-class Job(NamedTuple):
-    """A wave to advance, and the lane whose tasks do so."""
+    def add(self, finished: Trees) -> None:
+        """Let a round's trees count in all later passes. Models left out of it are done with."""
+        self._pending = {
+            model: [*self._pending.get(model, ()), tree.router()] for model, tree in finished.items()
+        }
+        if self._histograms:
+            self._superseded.append(self._histograms)
+            self._histograms = None
+        due = _SMALL_TABLE_PENDING_TREES if self.is_small else 1
+        if any(len(routers) >= due for routers in self._pending.values()):
+            self._superseded.append(self._margins)
+            self._margins = _kept(self._records.mapPartitions(partial(_update, self._pending), True))
+            self._records, self._pending = self._bins.union(self._margins), {}
+            self._updates += 1
+            if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+                self._margins.checkpoint()
 
-    model: int
-    lane: int
-    wave: Wave
+    def release(self) -> None:
+        """Free everything that is cached."""
+        for rdd in filter(None, [self._bins, self._margins, self._histograms, *self._superseded]):
+            rdd.unpersist()
 
+    def _collect(self, results: RDD) -> list:
+        collected = results.collect()
+        while self._superseded:
+            self._superseded.pop().unpersist()
+        return collected
 
-@dataclass
-class Block:
-    """Some training rows: their bins, labels, sampling tickets and margins under the lane's models.
 
-    ``usual`` names, per feature, a bin that is likely to be its commonest.
-    """
+def _kept(rdd: RDD) -> RDD:
+    return rdd.persist(StorageLevel.MEMORY_AND_DISK)
 
-    lane: int
-    bins: np.ndarray
-    labels: np.ndarray
-    tickets: np.ndarray
-    margins: dict[int, np.ndarray]
-    usual: np.ndarray
-    layout: Layout
-
-    @cached_property
-    def unusual_cells(self) -> tuple[np.ndarray, np.ndarray]:
-        """Row by row, the histogram cells of all but the usual bins; and their number per row."""
-        unusual = self.bins != self.usual
-        cells = (self.bins + self.layout.starts[:-1]).take(np.flatnonzero(unusual))
-        return cells, np.count_nonzero(unusual, axis=1)
-
-    def margin(self, model: int, unapplied: list[Wave]) -> np.ndarray:
-        """The log-odds of each row under all of a model's finished trees."""
-        margin = self.margins[model].copy()
-        for wave in unapplied:
-            for values in wave.leaves.take(wave.route(self.bins)):
-                margin += values
-        return margin
-
-
-def bin_type(layout: Layout) -> np.dtype:
-    """One byte per bin, unless a one-hot feature needs more."""
-    return np.min_scalar_type(np.diff(layout.starts).max())
-
-
-def to_blocks(
-    rows: DataFrame, layout: Layout, cuts: list[list[float] | None], base_margins: list[list[float]]
-) -> DataFrame:
-    """Bin rows of ``lane``, ``label``, ``ticket`` and ``values``.
-
-    A partition holds rows of one lane. ``base_margins`` has, per lane, one for each of its models.
-    """
 
-    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+def _dealt(numbered: RDD, tasks: int) -> RDD:
+    """Send each value to the task with its number, counting round."""
+    return numbered.partitionBy(tasks, int)
+
+
+def _dealt_sums(sums: RDD, mergers: int, groups: int) -> RDD:
+    """Send sums to the merger of their model and range, in one of several groups of mergers."""
+    senders = sums.getNumPartitions()
+
+    def address(sender: int, records: Iterable[tuple]) -> Iterator[tuple]:
+        group = sender * groups // senders
+        return ((group * mergers + key % mergers, (key, cells)) for key, cells in records)
+
+    return _dealt(sums.mapPartitionsWithIndex(address), mergers * groups)
+
+
+def _with_best(tree: Tree, offers: list[tuple]) -> Tree:
+    """Take each node's best split among all ranges. A tie goes to the first feature."""
+    per_node = zip(*(splits for _, splits in offers), strict=True)
+    best = [
+        max(filter(None, splits), key=lambda split: (split.gain, -split.feature), default=None)
+        for splits in per_node
+    ]
+    return tree.with_level(offers[0][0], best)
+
+
+def _binned(
+    cuts: Sequence, bin_type: np.dtype, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Bin the rows, and deal them to the shards a few hundred at a time."""
+    for batch in batches:
         values = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-        bins = np.empty(values.shape, bin_type(layout))
+        bins = np.empty(values.shape, bin_type)
         for feature, (column, limits) in enumerate(zip(values.T, cuts, strict=True)):
             found = column if limits is None else np.searchsorted(limits, column, side="right")
             bins[:, feature] = np.where(np.isnan(column), 0, found + 1)
-        lane = batch["lane"][0].as_py()
-        return _record(
-            lane=lane,
-            bins=bins.tobytes(),
-            labels=batch["label"].to_numpy().astype(np.uint8).tobytes(),
-            tickets=batch["ticket"].to_numpy().tobytes(),
-            margins=np.repeat(base_margins[lane], len(batch)).tobytes(),
-        )
-
-    def pack_all(batches: Batches) -> Batches:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                yield pack(batch.slice(start, BLOCK_ROWS))
-
-    return rows.mapInArrow(pack_all, BLOCKS)
-
-
-@dataclass(frozen=True)
-class Pass:
-    """The models' state at the start of a pass, and what to do with the blocks in it."""
-
-    layout: Layout
-    models: list[Progress]
-    jobs: list[Job]
-
-    def decisions(self, blocks: DataFrame, shards: int) -> list:
-        """Per job, the wave's next level or its leaf values. A lane has ``shards`` partitions."""
-        frame, summed = blocks, self._sum_rows
-        while shards > 1:
-            shards = -(-shards // MERGE_FAN_IN)
-            target = F.col("job") * shards + F.col("part") % shards
-            partials = frame.mapInArrow(self._emitting(summed), _SUMS)
-            frame, summed = partials.repartitionById(len(self.jobs) * shards, target), _sum_partials
-        decided = frame.mapInArrow(self._deciding(summed), "job int, decision binary")
-        return [pickle.loads(decision) for _, decision in sorted(decided.collect())]
-
-    def with_current_margins(self, blocks: DataFrame) -> DataFrame:
-        """The blocks with all unapplied waves added to their margins."""
-
-        def update(batches: Batches) -> Batches:
-            for block in self._blocks(batches):
-                margins = [block.margin(n, self.models[n].unapplied) for n in block.margins]
-                yield _record(
-                    lane=block.lane,
-                    bins=block.bins.tobytes(),
-                    labels=block.labels.tobytes(),
-                    tickets=block.tickets.tobytes(),
-                    margins=np.concatenate(margins).tobytes(),
-                )
-
-        return blocks.mapInArrow(update, BLOCKS)
-
-    def _blocks(self, batches: Batches) -> Iterable[Block]:
-        usual, data_type = None, bin_type(self.layout)
-        for batch in batches:
-            for lane, *fields in zip(batch["lane"].to_pylist(), *batch.columns[1:], strict=True):
-                bins, labels, tickets, margins = (field.as_buffer() for field in fields)
-                bins = np.frombuffer(bins, data_type).reshape(len(labels), -1)
-                if usual is None:
-                    # A bin that most rows share is their median; any other choice is just slower.
-                    usual = np.quantile(bins[:64], 0.5, axis=0, method="lower")
-                models = [n for n, model in enumerate(self.models) if lane in model.lanes]
-                yield Block(
-                    lane,
-                    bins,
-                    np.frombuffer(labels, np.uint8),
-                    np.frombuffer(tickets, np.uint64),
-                    dict(zip(models, np.frombuffer(margins).reshape(len(models), -1), strict=True)),
-                    usual,
-                    self.layout,
-                )
-
-    def _step(self, job: Job) -> SplitSearch | LeafFit:
-        settings = self.models[job.model].settings
-        is_grown = len(job.wave.levels) == settings.max_depth
-        return (LeafFit if is_grown else SplitSearch)(job.wave, self.layout, settings)
-
-    def _sum_rows(self, batches: Batches) -> Sums:
-        steps, sums, usual_cells = {}, {}, None
-        for block in self._blocks(batches):
-            if usual_cells is None:
-                usual_cells = self.layout.starts[:-1] + block.usual
-                own = (number for number, job in enumerate(self.jobs) if job.lane == block.lane)
-                steps = {number: self._step(self.jobs[number]) for number in own}
-                sums = {number: step.zeros() for number, step in steps.items()}
-            per_model = {}
-            for number, step in steps.items():
-                index = self.jobs[number].model
-                if index not in per_model:
-                    probability = sigmoid(block.margin(index, self.models[index].unapplied))
-                    per_model[index] = gradients(probability, block.labels, step.settings)
-                step.add(sums[number], block, per_model[index])
-        return {number: step.close(sums.pop(number), usual_cells) for number, step in steps.items()}
-
-    @staticmethod
-    def _emitting(summed: Callable[[Batches], Sums]) -> Callable[[Batches], Batches]:
-        def emit(batches: Batches) -> Batches:
-            for number, sums in summed(batches).items():
-                yield _record(job=number, part=TaskContext.get().partitionId(), sums=sums.tobytes())
-
-        return emit
-
-    def _deciding(self, summed: Callable[[Batches], Sums]) -> Callable[[Batches], Batches]:
-        def decide(batches: Batches) -> Batches:
-            for number, sums in summed(batches).items():
-                decision = self._step(self.jobs[number]).decide(sums)
-                yield _record(job=number, decision=pickle.dumps(list(decision)))
-
-        return decide
-
-
-def _sum_partials(batches: Batches) -> Sums:
-    sums = {}
-    for batch in batches:
-        for number, partial in zip(batch["job"].to_pylist(), batch["sums"], strict=True):
-            sums[number] = sums.get(number, 0) + np.frombuffer(partial.as_buffer())
-    return sums
-
-
-def _record(**fields: int | bytes) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            name: pa.array([value], pa.binary() if isinstance(value, bytes) else pa.int32())
-            for name, value in fields.items()
-        }
+        labels, tickets = np.asarray(batch["label"]).astype(np.uint8), np.asarray(batch["ticket"])
+        blocks = np.array_split(np.arange(len(batch)), max(len(batch) // 256, 2))
+        targets = [(int(tickets[0]) + number) % shards for number in range(len(blocks))]
+        parts = [[each[rows].tobytes() for each in (bins, labels, tickets)] for rows in blocks]
+        yield pa.record_batch({"shard": pa.array(targets, pa.int32()), "parts": parts})
+
+
+def _shard(features: int, bin_type: np.dtype, blocks: Iterable[tuple]) -> Iterator[tuple]:
+    parts = [parts for _, parts in blocks]
+    bins, labels, tickets = (
+        np.frombuffer(b"".join(map(itemgetter(number), parts)), data_type)
+        for number, data_type in enumerate((bin_type, np.uint8, np.uint64))
     )
+    yield "rows", (bins.reshape(-1, features).T.copy(), labels, tickets)
+
+
+def _base_margins(margins: Sequence[float], records: Iterable[tuple]) -> Iterator[tuple]:
+    _, labels, _ = dict(records)["rows"]
+    yield "margins", {model: np.full(len(labels), margin) for model, margin in enumerate(margins)}
+
+
+def _current_rows(shard: dict, model: int, pending: Pending) -> Rows:
+    rows = Rows(*shard["rows"], shard["margins"][model])
+    added = (router.leaf_values(rows.bins) for router in pending.get(model, ()))
+    return rows._replace(margins=sum(added, rows.margins))
+
+
+def _update(pending: Pending, records: Iterable[tuple]) -> Iterator[tuple]:
+    shard = dict(records)
+    yield "margins", {model: _current_rows(shard, model, pending).margins for model in pending}
+
+
+def _sparse(sums: np.ndarray) -> tuple:
+    """The shape, a bit for each cell, and the values of the filled ones."""
+    is_filled = sums.imag > 0
+    return sums.shape, np.packbits(is_filled), sums[is_filled]
+
+
+def _merged(records: Iterable[tuple]) -> dict[int, np.ndarray]:
+    """Add up :func:`_sparse` sums by key."""
+    merged = {}
+    for key, (shape, bits, values) in records:
+        if key not in merged:
+            merged[key] = np.zeros(shape, complex)
+        merged[key].ravel()[np.flatnonzero(np.unpackbits(bits).view(bool))] += values
+    return merged
+
+
+def _sum_rows(
+    layout: Layout, ranges: np.ndarray, trees: Trees, pending: Pending, records: Iterable[tuple]
+) -> Iterator[tuple]:
+    """A shard's sums, keyed by one number for the model and the range of features."""
+    shard = dict(records)
+    for model, tree in trees.items():
+        numbers, firsts = np.unique(ranges[tree.columns], return_index=True)
+        groups = np.split(tree.columns, firsts[1:])
+        histograms = tree.histograms(_current_rows(shard, model, pending), layout, groups)
+        keys = model * (ranges[-1] + 1) + numbers
+        yield from zip(keys.tolist(), map(_sparse, histograms), strict=True)
+
+
+def _merge_partly(records: Iterable[tuple]) -> Iterator[tuple]:
+    return ((key, _sparse(sums)) for key, sums in _merged(map(itemgetter(1), records)).items())
+
+
+def _decide(layout: Layout, ranges: np.ndarray, trees: Trees, records: Iterable) -> Iterator[dict]:
+    """Merge the new sums and offer splits. ``records`` also holds what the last level yielded."""
+    parents = {}
+
+    def new_sums() -> Iterator[tuple]:
+        for record in records:
+            if isinstance(record, dict):
+                parents[record["key"]] = record["histograms"]
+            else:
+                yield record[1]
+
+    for key, sums in _merged(new_sums()).items():
+        model, number = divmod(key, int(ranges[-1]) + 1)
+        tree = trees[model]
+        histograms = tree.open_histograms(sums, parents.get(key))
+        totals, splits = tree.decide(histograms, layout, tree.columns[ranges[tree.columns] == number])
+        offer = model, totals, [split and tuple(split) for split in splits]
+        yield {"key": key, "histograms": histograms, "offer": offer}
+
+
+def _rows_by_side(trees: Trees, pending: Pending, records: Iterable[tuple]) -> Iterator[tuple]:
+    shard = dict(records)
+    for turn, (model, tree) in enumerate(trees.items()):
+        rows = _current_rows(shard, model, pending)
+        nodes = np.array(list(tree.totals)).take(tree.router().places(rows.bins))
+        sides = sorted(tree.totals.keys() - tree.splits.keys(), key=lambda n: tree.totals[n].imag)
+        # Each task gets the heavier side of one tree and the lighter side of the next.
+        for task, node in enumerate(sides, start=turn):
+            own = np.flatnonzero(nodes == node)
+            yield task, (model, node, [each.take(own, axis=-1) for each in rows])
+
+
+def _grow_branch(
+    layout: Layout, trees: Trees, following: Trees, records: Iterable[tuple]
+) -> Iterator[tuple]:
+    gathered = defaultdict(list)
+    for _, (model, node, fields) in records:
+        gathered[model, node].append(fields)
+    for (model, node), parts in gathered.items():
+        rows = Rows(*(np.concatenate(each, axis=-1) for each in zip(*parts, strict=True)))
+        tree = replace(trees[model], open=(node,) if node in trees[model].open else (), parents=())
+        histograms, root = None, ()
+        while tree.open:
+            histograms = tree.open_histograms(*tree.histograms(rows, layout, [tree.columns]), histograms)
+            tree = tree.with_level(*tree.decide(histograms, layout, tree.columns))
+        if successor := following.get(model):
+            rows = rows._replace(margins=rows.margins + tree.router().leaf_values(rows.bins))
+            root = successor.histograms(rows, layout, [successor.columns])
+        splits = {number: tuple(split) for number, split in tree.splits.items()}
+        yield model, node, tree.totals, splits, list(map(_sparse, root))

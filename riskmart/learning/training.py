@@ -1,7 +1,7 @@
 """From a mart to a trained, measured and saved default model."""
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from riskmart.learning.boosting import Boosting
 from riskmart.learning.encoding import Encoder, Kind
+from riskmart.learning.growth import Settings
 from riskmart.learning.pace import Pace
 from riskmart.learning.trees import Ensemble, load_ensembles
-from riskmart.learning.waves import Settings
 from riskmart.operators import splits
 from riskmart.operators.categories import RARE_BELOW
 from riskmart.operators.ranking_power import exact_auc
@@ -141,22 +141,16 @@ def boost_while_improving(
     Returns:
         The model as of the first round with the highest AUC, and the round at which it stopped.
     """
-
-    def aucs(boosting: Boosting) -> Iterator[float]:
-        while not boosting.is_complete(name):
-            measured = boosting.rounds(name)
-            boosting.run(until=lambda goal=measured + patience: boosting.rounds(name) >= goal)
-            curve = auc_per_round(data, boosting.ensemble(name), measured + 1)
-            yield from (auc or 0.0 for _, auc in sorted(curve.select("round_no", "auc").collect()))
-
-    # Waves stay small, as the model may end up with few of its rounds.
-    with data.boosting({name: settings}, Pace(trees_per_wave=5)) as boosting:
-        best_round, best_auc, last_round = 0, -1.0, 0
-        for last_round, auc in enumerate(aucs(boosting), start=1):
-            if auc > best_auc:
-                best_round, best_auc = last_round, auc
-            if last_round - best_round >= patience:
-                break
+    best_round, best_auc, last_round = 1, -1.0, 0
+    with data.boosting({name: settings}) as boosting:
+        # Training can't stop before this round, so all rounds up to it are measured together.
+        while last_round < (goal := min(best_round + patience, settings.rounds)):
+            boosting.run(until=lambda goal=goal: boosting.rounds(name) >= goal)
+            curve = auc_per_round(data, boosting.ensemble(name), last_round + 1)
+            for round_no, auc in sorted(curve.select("round_no", F.zeroifnull("auc")).collect()):
+                if auc > best_auc:
+                    best_round, best_auc = round_no, auc
+            last_round = goal
         return boosting.ensemble(name).first(best_round), last_round
 
 

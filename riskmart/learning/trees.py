@@ -6,7 +6,7 @@ value to ``missing_node``, a value below ``threshold`` (or among ``yes_categorie
 to ``yes_node``, and the rest to ``no_node``.
 """
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, islice
 from typing import NamedTuple
@@ -23,8 +23,10 @@ from riskmart.session import ship_with_tasks, small_frame
 
 ship_with_tasks(__name__)
 
-# Models travel to every task, at some 40 bytes per node.
+# Models travel to every task, at some 40 bytes per node. This much can be loaded at once.
 MAX_LOADED_NODES = 2_000_000
+# Any number of models is scored in groups of about this size.
+GROUP_NODES = 250_000
 
 # Few enough for their feature values to stay in the processor's cache from tree to tree.
 _ROWS_AT_ONCE = 2048
@@ -63,6 +65,10 @@ class Ensemble:
         """All nodes that aren't leaves."""
         return (node for tree in self.trees for node in tree if node.leaf_value is None)
 
+    def node_count(self) -> int:
+        """The number of splits and leaves."""
+        return sum(map(len, self.trees))
+
     def used_features(self) -> set[str]:
         """The features that some tree splits on."""
         return {node.feature for node in self.splits()}
@@ -131,6 +137,24 @@ def load_ensembles(store: DataFrame, names: Sequence[str] | None = None) -> dict
     return dict(sorted(models.items()))
 
 
+def load_in_groups(store: DataFrame) -> Iterator[dict[str, Ensemble]]:
+    """All models of a store of any size, a few at a time. An empty store gives one empty group."""
+    sizes = dict(sorted(store.select(MODEL, F.size(F.flatten("trees"))).collect()))
+    return (load_ensembles(store, names) for names in in_groups(sizes))
+
+
+def in_groups(node_counts: Mapping[str, int]) -> list[list[str]]:
+    """Cut the names into runs of up to ``GROUP_NODES``. A larger model is a run of its own."""
+    groups, nodes = [[]], 0
+    for name, count in node_counts.items():
+        if groups[-1] and nodes + count > GROUP_NODES:
+            groups.append([])
+            nodes = 0
+        groups[-1].append(name)
+        nodes += count
+    return groups
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities."""
     with np.errstate(over="ignore"):

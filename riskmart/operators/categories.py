@@ -73,17 +73,11 @@ def indicator_codes(frequency_table: DataFrame) -> DataFrame:
     )
 
 
-def commonest_codes(df: DataFrame, columns: Sequence[str], most: int) -> DataFrame:
-    """Number up to ``most`` categories per column that aren't rare, commonest first."""
-    rank = "row_number() OVER (PARTITION BY feature ORDER BY row_count DESC, category)"
-    # With the limit on the rank, each task forwards only its own leaders to the window.
-    return (
-        value_counts(df, {name: as_text(name) for name in columns})
-        .where(f"category IS NOT NULL AND row_count >= {RARE_BELOW}")
-        .selectExpr("*", f"{rank} AS rank")
-        .where(f"rank <= {most}")
-        .selectExpr(*_ENTRY, "rank - 1 AS code", "row_count")
-    )
+def common_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Number each column's sorted categories from 0, leaving out null and the rare ones."""
+    counts = value_counts(df, {name: as_text(name) for name in columns})
+    common = counts.where(f"category IS NOT NULL AND row_count >= {RARE_BELOW}")
+    return numbered(common, ["feature"], "category", "code").select(*_ENTRY, "code", "row_count")
 
 
 def look_up(

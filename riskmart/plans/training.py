@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.learning import benchmarks, encoding, training
+from riskmart.learning.growth import Settings
 from riskmart.learning.training import BoostedModel, TrainingSet
 from riskmart.learning.trees import Ensemble
-from riskmart.learning.waves import Settings
 from riskmart.operators.ranking_power import exact_auc
 from riskmart.plans import stages as marts
 from riskmart.plans.serving import store_answers

@@ -8,20 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmart.learning import passes, trees
-from riskmart.learning.binning import MAX_BINS, fit_cuts
+from riskmart.learning.binning import fit_cuts
 from riskmart.learning.boosting import Boosting
-from riskmart.learning.encoding import Kind, Rule
-from riskmart.learning.pace import Pace, deal_lanes
-from riskmart.learning.search import draw_settings
+from riskmart.learning.encoding import Kind, Rule, fit_native
+from riskmart.learning.growth import Layout, Settings
+from riskmart.learning.pace import Pace
 from riskmart.learning.trees import Ensemble, Node, load_ensembles, sigmoid
-from riskmart.learning.waves import Layout, Settings
 from riskmart.schema import DataError
 from riskmart.session import pin, small_frame
 from tests.support import NAN, assert_same_rows
 
 ROWS = 3000
 NUMBERS = [Rule(name, "double") for name in ("a", "b", "c")]
-ONE_BY_ONE = Pace(trees_per_wave=1, overlap=False)
+# What a large table gets: many shards and ranges of features, and a pass for every level.
+AS_IF_LARGE = Pace(max_shard_bytes=20_000, max_range_cells=16, small_table_rows=0)
 RISKY_CODES = [1, 4, 6]
 
 
@@ -93,9 +93,10 @@ def exhaustive_boosting(values, labels, settings):
     return sigmoid(margin)
 
 
-def test_sequential_pace_equals_exhaustive_boosting(table, sample):
+@pytest.mark.parametrize(("pace", "rounds"), [(Pace(), 15), (AS_IF_LARGE, 4)])
+def test_sequential_pace_equals_exhaustive_boosting(table, sample, pace, rounds):
     settings = Settings(
-        rounds=4,
+        rounds=rounds,
         learning_rate=0.3,
         max_depth=3,
         min_child_weight=25,
@@ -105,62 +106,58 @@ def test_sequential_pace_equals_exhaustive_boosting(table, sample):
         max_leaf_step=1,
         class_weights=(1, 3),
     )
-    found = probabilities(table, fit(table, NUMBERS, settings, ONE_BY_ONE))
+    found = probabilities(table, fit(table, NUMBERS, settings, pace))
     values, labels = sample
     assert found == pytest.approx(exhaustive_boosting(values[:, :3], labels, settings), abs=1e-5)
 
 
-def test_overlapping_waves_fit_about_as_well_as_exhaustive_boosting(table, sample):
-    values, labels = sample
-    settings = Settings(rounds=200, learning_rate=0.04, max_depth=2, max_leaf_step=5)
-    found = probabilities(table, fit(table, NUMBERS, settings))
-    best = exhaustive_boosting(values[:, :3], labels, settings)
-    assert log_loss(labels, found) == pytest.approx(log_loss(labels, best), rel=0.005)
-
-
-def test_leaves_within_a_wave_account_for_earlier_trees(table):
-    flagged = table.withColumn("flag", (F.col("b") > 3).cast("double"))
-    rules, settings = [Rule("flag", "double")], Settings(rounds=5, learning_rate=0.2, max_depth=1)
-    together = probabilities(flagged, fit(flagged, rules, settings))
-    in_turn = probabilities(flagged, fit(flagged, rules, settings, ONE_BY_ONE))
-    assert together == pytest.approx(in_turn, abs=0.002)
-
-
 def test_a_model_does_not_depend_on_shards_or_on_its_companions(table, monkeypatch):
     rules = [*NUMBERS, Rule("code", "int", kind=Kind.CATEGORY, size=8)]
-    settings = Settings(rounds=23, learning_rate=0.1, max_depth=3, row_share=0.7, column_share=0.7)
+    settings = Settings(rounds=7, learning_rate=0.1, max_depth=3, row_share=0.7, column_share=0.7)
     alone = fit(table, rules, settings)
     monkeypatch.setattr(passes, "MERGE_FAN_IN", 3)
-    companion = replace(settings, rounds=31, max_depth=2, features=("b",))
+    companion = replace(settings, rounds=9, max_depth=2, features=("b",))
     models = {"companion": companion, "model": settings}
-    with Boosting(table.repartition(5), rules, models, Pace(max_shard_rows=750)) as boosting:
-        boosting.run()
-    assert len(alone.trees) == 23
-    assert boosting.ensemble("model") == alone
-    assert {node.feature for node in boosting.ensemble("companion").splits()} == {"b"}
+    for pace in (AS_IF_LARGE, Pace()):
+        with Boosting(table.repartition(5), rules, models, pace) as boosting:
+            boosting.run()
+        assert len(alone.trees) == 7
+        assert boosting.ensemble("model") == alone
+        assert {node.feature for node in boosting.ensemble("companion").splits()} == {"b"}
 
 
-def test_losing_all_cached_rows_midway_changes_nothing(spark, table):
-    settings, pace = Settings(rounds=45, learning_rate=0.1, max_depth=1), Pace(trees_per_wave=1)
-    with Boosting(table, NUMBERS, {"model": settings}, pace) as boosting:
-        for rounds in (15, 40):
-            boosting.run(until=lambda goal=rounds: boosting.rounds("model") >= goal)
-            spark.catalog.clearCache()
-        boosting.run()
-    assert boosting.ensemble("model") == fit(table, NUMBERS, settings, pace)
+def test_losing_all_cached_rows_midway_changes_nothing(spark, table, monkeypatch):
+    settings, grow_level = Settings(10, learning_rate=0.1, max_depth=2), passes.Shards.grow_level
+
+    def grow_after_a_loss(shards, growing):
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+        return grow_level(shards, growing)
+
+    undisturbed = fit(table, NUMBERS, settings)
+    monkeypatch.setattr(passes.Shards, "grow_level", grow_after_a_loss)
+    assert fit(table, NUMBERS, settings, Pace(small_table_rows=0)) == undisturbed
 
 
 @pytest.mark.parametrize(("rows", "cores"), [(100, 8), (300_000, 8), (10**10, 8), (10**10, 4000)])
 def test_no_task_gets_too_many_rows_or_sums(rows, cores):
-    cells, features, pace = 4000, 40, Pace()
-    layout = Layout(None, np.zeros(cells), np.zeros(features, bool), np.zeros(features, bool))
-    models = dict(enumerate(draw_settings(30, seed=1)))
-    shards, lanes = pace.shards_and_lanes(rows, layout, models.values(), cores)
-    nodes = np.zeros(lanes)
-    for name, (lane,) in deal_lanes(models, lanes).items():
-        nodes[lane] += pace.wave_size(models[name]) * 2 ** models[name].max_depth
-    assert rows / shards <= pace.max_shard_rows
-    assert 0 < nodes.min() <= nodes.max() * cells * 16 <= 2 * pace.max_lane_bytes
+    pace, sizes = Pace(), np.full(1000, 256)
+    shards = pace.shards(rows, 150, cores)
+    assert shards > 1
+    assert rows * 150 / shards <= pace.max_shard_bytes
+    ranges = pace.feature_ranges(Layout(sizes, None, None))
+    assert np.bincount(ranges, sizes).max() <= pace.max_range_cells
+
+
+def test_a_risky_category_is_found_however_many_are_commoner(spark):
+    rows = [(int(no == 149), f"dealer {no}") for no in range(200) for _ in range(260 - no)]
+    cases = small_frame(spark, rows, "target int, dealer string")
+    cases = pin(cases.withColumn("case_id", F.monotonically_increasing_id()))
+    encoder = fit_native(cases)
+    settings = Settings(rounds=1, learning_rate=1, max_depth=1, min_child_weight=0.1)
+    (root,) = fit(encoder.encode(cases), encoder.rules, settings).splits()
+    risky = encoder.dictionary.where("category = 'dealer 149'").first()
+    assert (encoder.rules[0].size, root.yes_categories) == (201, [risky.code])
 
 
 def test_categories_are_split_as_sets(table):
@@ -170,10 +167,11 @@ def test_categories_are_split_as_sets(table):
 
 
 def test_one_hot_codes_are_split_off_singly_however_many_there_are(table, sample):
-    wide = table.withColumn("code", F.col("code") * 100)
-    rules = [Rule("code", "int", kind=Kind.ONE_HOT, size=701)]
+    wide = table.withColumn("code", F.col("code") * 20_000)
+    rules = [Rule("code", "int", kind=Kind.ONE_HOT, size=140_001)]
     model = fit(wide, rules, Settings(rounds=1, learning_rate=1, max_depth=3))
-    assert sorted(node.yes_categories for node in model.splits()) == [[100], [400], [600]]
+    chosen = sorted(node.yes_categories for node in model.splits())
+    assert chosen == [[code * 20_000] for code in RISKY_CODES]
     found = probabilities(wide, model)
     assert ((found > found.min()) == np.isin(sample[0][:, 3], RISKY_CODES)).all()
 
@@ -187,11 +185,12 @@ def test_one_class_and_useless_features_still_give_a_model(table):
         fit(table.limit(0), NUMBERS, Settings(rounds=1, learning_rate=0.1, max_depth=1))
 
 
-def test_a_common_value_takes_only_one_bin(spark):
+@pytest.mark.parametrize("max_bins", [32, Settings.max_bins])
+def test_a_common_value_takes_only_one_bin(spark, max_bins):
     value = F.when(F.col("id") < 9000, 0).otherwise(F.col("id"))
-    cuts = fit_cuts(spark.range(10_000).select(value.alias("x")), ["x"], 10_000)["x"]
+    cuts = fit_cuts(spark.range(10_000).select(value.alias("x")), ["x"], 10_000, max_bins)["x"]
     assert cuts[0] == 4500
-    assert MAX_BINS / 2 < len(cuts) < MAX_BINS
+    assert max_bins / 2 < len(cuts) < max_bins
 
 
 @pytest.fixture
