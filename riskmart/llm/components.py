@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.frames import store
-from riskmart.session import pin_measured
+from riskmart.llm.frames import store, store_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,6 +26,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         skipped = hooked.join(lowest.toDF("lowest", "beyond"), "lowest", "left").selectExpr(
             "node", "coalesce(beyond, lowest) AS parent", "moved OR beyond IS NOT NULL AS moved"
         )
-        edges, seen = pin_measured(skipped, moved="count_if(moved)")
+        edges, seen = store_measured(skipped, moved="count_if(moved)")
         if not seen["moved"]:
             return lowest.toDF("node", "root")

@@ -13,6 +13,7 @@ DOCUMENT = ["doc", "version"]
 
 _LAST_ID = 2**63 - 1
 _TASK_BYTES = 1 << 20
+_MIN_TASK_ROWS = 10_000
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -57,25 +58,27 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def store_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint a step into the shared folder and count its rows.
+def store_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Checkpoint a step into the shared folder, taking its ``rows`` and other SQL aggregates.
 
     Later steps read only the checkpoint, so Spark is told to release the shuffles that led to it.
-    A job then needs disk for its largest step rather than for all steps together.
+    A job then needs disk for its largest step rather than for all steps together. And however many
+    tasks it took to find a few rows, they are read again in few.
     """
     settings = df.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP_SETTING)
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        stored, seen = pin_measured(df, rows="count(*)")
+        stored, seen = pin_measured(df, rows="count(*)", **aggregates)
     finally:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return stored, seen["rows"]
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return stored.coalesce(max(cores, seen["rows"] // _MIN_TASK_ROWS)), seen
 
 
 def store(df: DataFrame) -> DataFrame:
-    """:func:`store_counted` without the count."""
-    return store_counted(df)[0]
+    """:func:`store_measured` without the measures."""
+    return store_measured(df)[0]
 
 
 def use_small_batches(spark: SparkSession) -> None:

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.frames import DOCUMENT, identity, store, unused_name, word_count
+from riskmart.llm.frames import DOCUMENT, identity, store, store_measured, unused_name, word_count
 from riskmart.operators.ordering import numbered, running_sums
-from riskmart.session import pin_measured, small_frame
+from riskmart.session import small_frame
 
 # Adds a `weight` to a table with one row per `source`, which also holds the `source_size`.
 Weights = Callable[[DataFrame], DataFrame]
@@ -117,7 +117,7 @@ def _copies(docs: DataFrame, mixture: Mixture) -> DataFrame:
     sized = docs.select(*identity(docs), "doc_id", "source", word_count("text").alias("size"))
     units = store(sized.groupBy(sized.columns).agg(F.count("*").alias("listed")))
     sources = units.groupBy("source").agg(F.expr("sum(size * listed) AS source_size"))
-    targets, seen = pin_measured(
+    targets, seen = store_measured(
         source_targets(sources, mixture).withColumnRenamed("source", "name"),
         bytes="coalesce(sum(64L + coalesce(octet_length(name), 0)), 0)",
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskmart.functions.expressions import aggregate
 from riskmart.llm import batches
 from riskmart.llm.components import connected_components
-from riskmart.llm.frames import store, store_counted, unused_name, use_small_batches
+from riskmart.llm.frames import store, store_measured, unused_name, use_small_batches
 from riskmart.llm.minhash import MinHash
 
 BLOCK_SHINGLES = 500_000
@@ -82,8 +82,8 @@ def _sketches_and_roots(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, D
     )
     stars = connected_components(_links_to_leaders(members, originals, candidates, minhash))
     edges = stars.union(copies.select("copy", "doc_id"))
-    unsettled, rows = _unsettled(members, stars, originals)
-    if rows:
+    unsettled, seen = _unsettled(members, stars, originals)
+    if seen["rows"]:
         edges = edges.union(_links_in_blocks(unsettled, originals, candidates, minhash))
     return sketches, connected_components(edges).toDF("doc_id", "root")
 
@@ -113,7 +113,7 @@ def _links_to_leaders(
     return with_both(plausible, candidates, "shingles").where(is_linked).select("doc_id", "leader")
 
 
-def _unsettled(members: DataFrame, stars: DataFrame, originals: DataFrame) -> tuple[DataFrame, int]:
+def _unsettled(members: DataFrame, stars: DataFrame, originals: DataFrame) -> tuple[DataFrame, dict]:
     """Members of buckets that span components even without their leader, with the bucket's shape.
 
     ``main`` is the bucket's heaviest component. Its members needn't be compared with each other.
@@ -133,7 +133,7 @@ def _unsettled(members: DataFrame, stars: DataFrame, originals: DataFrame) -> tu
         f"ceil((sum(weight) - max(weight)) / {BLOCK_SHINGLES}) AS other_blocks",
         f"count(*) >= {CROWDED_COMPONENTS} AS is_crowded",
     )
-    return store_counted(placed.join(store(shapes.where("other_blocks > 0")), "bucket"))
+    return store_measured(placed.join(store(shapes.where("other_blocks > 0")), "bucket"))
 
 
 def _loners(unsettled: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:

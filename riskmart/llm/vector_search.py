@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm import batches
+from riskmart.llm.frames import store_measured
 from riskmart.schema import DataError
-from riskmart.session import pin_measured
 
 _QUERIES_PER_PRODUCT = 128
 _BOUNDS = ("query_id", "vec_id", "lower", "upper")
@@ -159,7 +159,7 @@ def _refine(bounds: DataFrame, queries: DataFrame, vectors: DataFrame, k: int) -
     score = "aggregate(zip_with(query, vector, (q, x) -> coalesce(q * x, 0)), 0L, (a, b) -> a + b)"
     depth = 16 * k
     while True:
-        ranked, seen = pin_measured(
+        ranked, seen = store_measured(
             bounds.selectExpr(
                 "*", f"nth_value(lower, {k}) OVER ({per_query} ORDER BY lower DESC {whole}) AS bar"
             )
@@ -194,9 +194,8 @@ def _usable(table: DataFrame) -> DataFrame:
 
 def _stored(table: DataFrame) -> tuple[DataFrame, dict]:
     magnitude = "greatest(abs(double(array_max(vector))), abs(double(array_min(vector))))"
-    return pin_measured(
+    return store_measured(
         table,
-        rows="count(*)",
         dimensions="coalesce(max(size(vector)), 0)",
         largest=f"coalesce(max({magnitude}), 0)",
     )
