@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskmart.functions.expressions import aggregate
 from riskmart.llm import batches
 from riskmart.llm.components import connected_components
-from riskmart.llm.frames import store, store_measured, unused_name, use_small_batches
+from riskmart.llm.frames import WORD, store, store_measured, unused_name, use_small_batches
 from riskmart.llm.minhash import MinHash
 
 BLOCK_SHINGLES = 500_000
@@ -76,16 +76,18 @@ def _sketches_and_roots(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, D
     copies = linkable.select("digest", F.col("doc_id").alias("copy")).join(originals, "digest")
     members = _bucket_members(originals)
     candidates = store(
-        texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        texts.where(F.col("text").rlike(WORD))
+        .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         .select("doc_id", minhash.shingles("text").alias("shingles"))
-        .where("size(shingles) > 0")
     )
-    stars = connected_components(_links_to_leaders(members, originals, candidates, minhash))
-    edges = stars.union(copies.select("copy", "doc_id"))
+    links = _links_to_leaders(members, originals, candidates, minhash)
+    stars = connected_components(links.union(copies.select("copy", "doc_id")))
     unsettled, seen = _unsettled(members, stars, originals)
     if seen["rows"]:
-        edges = edges.union(_links_in_blocks(unsettled, originals, candidates, minhash))
-    return sketches, connected_components(edges).toDF("doc_id", "root")
+        merges = connected_components(_links_in_blocks(unsettled, originals, candidates, minhash))
+        moved = stars.join(merges.toDF("root", "merged"), "root", "left")
+        stars = moved.select("node", F.coalesce("merged", "root")).union(merges)
+    return sketches, stars.toDF("doc_id", "root")
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
