@@ -65,13 +65,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Of the other columns only ``doc_id``, ``lang`` and ``source`` are passed on.
     """
     tokenizer = bpe.load_ranks(vocabulary_path(RANK_FILE))
-    return bpe.decode(bpe.encode(docs, tokenizer, offsets=False), tokenizer).selectExpr(
+    return bpe.encode(docs, tokenizer, offsets=False, verify=True).selectExpr(
         "doc_id",
         "lang",
         "source",
         "bigint(size(tokens.ids)) AS n_tokens",
         "tokens.ids AS token_ids",
-        "decoded.text = coalesce(text, '') AS round_trips",
+        "tokens.round_trips",
     )
 
 

@@ -6,7 +6,6 @@ to bytes, joins them, and reads them as UTF-8 only then. Neither direction shuff
 """
 
 import base64
-from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -68,17 +67,23 @@ def token_bytes(tokenizer: Tokenizer) -> pa.Array:
 
 
 def encode(
-    docs: DataFrame, tokenizer: Tokenizer, into: str = "tokens", offsets: bool = True
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    into: str = "tokens",
+    offsets: bool = True,
+    verify: bool = False,
 ) -> DataFrame:
     """Add (or replace) the struct column ``into`` with the ``ids`` of the whole ``text``.
 
     ``tokenizer`` comes from :func:`load_ranks`. With ``offsets``, token ``i`` covers the characters
-    from ``starts[i]`` up to ``stops[i]``; tokens that share a character each cover all of it. A null
-    or empty text has no tokens. Rows are encoded on their own, and other columns are passed on.
+    from ``starts[i]`` up to ``stops[i]``; tokens that share a character each cover all of it. With
+    ``verify``, the same worker decodes the ids, and ``round_trips`` says if that gives the text. A
+    null or empty text has no tokens. Rows are encoded on their own, whether repeated or not, other
+    columns are passed on, and an empty table stays empty.
     """
     use_small_batches(docs.sparkSession)
     shared = SharedTokenizer.of(docs.sparkSession, tokenizer)
-    token_sizes = pc.binary_length(token_bytes(tokenizer)).to_numpy()
+    table = docs.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))
 
     def packed_ids(pieces: list[str]) -> list[bytes]:
         ids, counts = shared.encode(pieces)
@@ -91,12 +96,17 @@ def encode(
         raw, bounds = _joined(pa.array(packed, pa.large_binary()), pieces.codes, pieces.bounds)
         ids = raw.view(np.int32)
         bounds = bounds // ids.itemsize
-        places = _character_offsets(texts, token_sizes[ids], bounds) if offsets else ()
-        return [batches.lists(values, bounds) for values in (ids, *places)]
+        fields = [batches.lists(ids, bounds)]
+        if offsets:
+            sizes = pc.binary_length(table.value).to_numpy().take(ids)
+            fields += [batches.lists(at, bounds) for at in _character_offsets(texts, sizes, bounds)]
+        if verify:
+            fields.append(pc.equal(_decoded(table.value, fields[0]), texts.cast(pa.binary())))
+        return fields
 
-    fields = ("ids", "starts", "stops") if offsets else ("ids",)
-    ddl = ", ".join(f"{field} array<int>" for field in fields)
-    return docs.withColumn(into, batches.per_text("text", tokens, ddl))
+    ddl = "ids array<int>" + offsets * ", starts array<int>, stops array<int>"
+    result = batches.per_text("text", tokens, ddl + verify * ", round_trips boolean")
+    return docs.withColumn(into, result)
 
 
 def decode(
@@ -109,23 +119,23 @@ def decode(
     A null or unknown id is U+FFFD in both, and a null array counts as empty.
     """
     use_small_batches(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))
+    table = rows.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))
 
     @F.arrow_udf("binary")
-    def to_bytes(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = shared.value
-        unknown = len(table) - 1
-        for id_lists in stream:
-            codes, bounds = batches.flat(id_lists)
-            codes = np.where((codes >= 0) & (codes < unknown), codes, unknown).astype(np.int32)
-            decoded = batches.strings(*_joined(table, codes, bounds), pa.large_binary())
-            yield decoded.cast(pa.binary())
+    def to_bytes(id_lists: pa.Array) -> pa.Array:
+        return _decoded(table.value, id_lists)
 
     decoded = F.col(into)
     both = F.struct(decoded.alias("bytes"), batches.readable(decoded.cast("string")).alias("text"))
     return rows.withColumn(into, to_bytes(ids)).withColumn(into, both)
 
 
+def _decoded(table: pa.Array, id_lists: pa.Array) -> pa.Array:
+    (codes, bounds), unknown = batches.flat(id_lists), len(table) - 1
+    codes = np.where((codes >= 0) & (codes < unknown), codes, unknown).astype(np.int32)
+    return batches.strings(*_joined(table, codes, bounds), pa.large_binary()).cast(pa.binary())
+
+
 def _joined(table: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace each code by its bytes in ``table``, and give the rows' bounds in these."""
     data, item_bounds = batches.text_bytes(table.take(codes))
