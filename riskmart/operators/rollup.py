@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from riskmart.functions.expressions import aggregate
 from riskmart.functions.numbers import max_skipping_nan, zero_if_null
@@ -84,20 +85,20 @@ def measures_of(features: Sequence[Feature]) -> list[str]:
 def roll_up(history: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per case. It takes one shuffle, or two if a feature depends on the chunks."""
     if all(feature.stat in _FROM_ROWS for feature in features):
-        return aggregate(history, [KEY], *_named(features, _FROM_ROWS))
+        return _reduce(history, [KEY], *_named(features, _FROM_ROWS))
     return finish(chunk_partials(history, features), features)
 
 
 def roll_up_per_chunk(history: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per case and chunk, with the features as if that chunk were the only one."""
     formulas = {**_FROM_ROWS, Stat.MEAN_OF_CHUNK_MEANS: "avg({x})", Stat.CHUNK_COUNT: "1L"}
-    return aggregate(history, [KEY, CHUNK], *_named(features, formulas))
+    return _reduce(history, [KEY, CHUNK], *_named(features, formulas))
 
 
 def chunk_partials(history: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row per case and chunk, from which the features can be had without the raw rows."""
     parts = (f"{_PARTIAL[part].format(x=x)} AS {x}_{part}" for x, part in _parts(features))
-    return aggregate(history, [KEY, CHUNK], "count(*) AS row_count", *parts)
+    return _reduce(history, [KEY, CHUNK], "count(*) AS row_count", *parts)
 
 
 def combine_partials(partials: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -105,12 +106,19 @@ def combine_partials(partials: DataFrame, features: Sequence[Feature]) -> DataFr
     parts = (
         f"{_COMBINED[part].format(x=f'{x}_{part}')} AS {x}_{part}" for x, part in _parts(features)
     )
-    return aggregate(partials, [KEY, CHUNK], "sum(row_count) AS row_count", *parts)
+    return _reduce(partials, [KEY, CHUNK], "sum(row_count) AS row_count", *parts)
 
 
 def finish(partials: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """One row of features per case, from one row of partials per case and chunk."""
-    return aggregate(partials, [KEY], *_named(features, _FROM_PARTIALS))
+    return _reduce(partials, [KEY], *_named(features, _FROM_PARTIALS))
+
+
+def _reduce(rows: DataFrame, by: Sequence[str], *expressions: str) -> DataFrame:
+    """Aggregate, with plain maxima of integers: they have no NaN, and negating one may overflow."""
+    for name in (field.name for field in rows.schema if isinstance(field.dataType, IntegralType)):
+        expressions = [each.replace(max_skipping_nan(name), f"max({name})") for each in expressions]
+    return aggregate(rows, by, *expressions)
 
 
 def _named(features: Sequence[Feature], formulas: dict[Stat, str]) -> list[str]:

@@ -46,6 +46,12 @@ def test_null_and_nan_rules(history):
     assert_same_rows(rollup.roll_up(history, POOLED).collect(), [row[:6] for row in EXPECTED])
 
 
+def test_the_smallest_integer_has_a_maximum(spark):
+    rows = small_frame(spark, [(1, 0, -(2**31))], "case_id bigint, chunk_no int, x int")
+    for features in (POOLED, BY_CHUNK):
+        assert rollup.roll_up(rows, features).first()["max"] == -(2**31)
+
+
 def test_same_rules_through_chunk_partials(history):
     assert_same_rows(rollup.roll_up(history, BY_CHUNK).collect(), EXPECTED)
 
