@@ -6,29 +6,82 @@ Deliveries with the same schema share one scan, so plans stay small however many
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskmart.schema import CHUNK, KEY, DataError
-from riskmart.session import concurrently
+from riskmart.session import concurrently, small_frame
 from riskmart.sources.files import Location
 
 _INTEGERS = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
 
+_CATALOG = """
+    file_name string, column_position int, column_name string, data_type string, column_count int,
+    readable boolean, error string
+"""
+
 Layout = tuple[tuple[str, T.DataType], ...]
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One delivered file or folder, with the names and types of its columns in stored order."""
+    """One delivered file or folder, with its columns in stored order or why it can't be read."""
 
     path: str
     layout: Layout
+    error: str | None = None
+
+
+def inspect(spark: SparkSession, places: Sequence[Location]) -> list[Delivery]:
+    """Read each place's own footer, and no rows."""
+
+    def inspect_one(path: str) -> Delivery:
+        try:
+            schema = spark.read.parquet(path).schema
+        except (PySparkException, Py4JJavaError) as error:
+            return Delivery(path, (), _reason(error))
+        return Delivery(path, tuple((field.name, field.dataType) for field in schema))
+
+    return concurrently(spark, [partial(inspect_one, place.path) for place in places])
+
+
+def catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery of any table in a folder, a row for each column, or one with its error."""
+    rows = []
+    for delivery in inspect(spark, parquet_entries(Location(spark, folder))):
+        name, count = delivery.path.rpartition("/")[2].removesuffix(".parquet"), len(delivery.layout)
+        if delivery.error:
+            rows.append((name, 0, None, None, None, False, delivery.error))
+        for position, (column, data_type) in enumerate(delivery.layout, start=1):
+            rows.append((name, position, column, data_type.simpleString(), count, True, None))
+    return small_frame(spark, rows, _CATALOG)
+
+
+def parquet_entries(folder: Location) -> list[Location]:
+    """A folder's Parquet files and folders, less the hidden ones that Spark skips."""
+    return [folder / name for name in folder.children() if re.fullmatch(r"[^._].*\.parquet", name)]
+
+
+def united_columns(layouts: Iterable[Layout]) -> dict[str, T.DataType]:
+    """The columns of all layouts as they first occur, each in a type that holds all its values."""
+    stored_types = defaultdict(set)
+    for layout in layouts:
+        for name, data_type in layout:
+            stored_types[name].add(data_type)
+    return {name: _common_type(types) for name, types in stored_types.items()}
+
+
+def chunk_number(table: str) -> Column:
+    """For rows read from a table's deliveries, the number in the delivery's name."""
+    after_name = F.substring_index("_metadata.file_path", f"/{table}_", -1)
+    return F.substring_index(after_name, ".", 1).cast("int").alias(CHUNK)
 
 
 def delivery_locations(spark: SparkSession, folder: str, table: str) -> list[Location]:
@@ -63,11 +116,7 @@ def read_diagonal(
     paths = defaultdict(list)
     for delivery in _find(spark, folder, table):
         paths[delivery.layout].append(delivery.path)
-    stored_types = defaultdict(set)
-    for layout in paths:
-        for name, data_type in layout:
-            stored_types[name].add(data_type)
-    wanted = {name: _common_type(types) for name, types in stored_types.items()}
+    wanted = united_columns(paths)
     if measures is not None:
         wanted = {KEY: wanted[KEY], **dict.fromkeys(measures, T.DoubleType())}
 
@@ -83,24 +132,26 @@ def read_diagonal(
 
 
 def _find(spark: SparkSession, folder: str, table: str) -> list[Delivery]:
-    def inspect(path: str) -> Delivery:
-        schema = spark.read.parquet(path).schema
-        if KEY not in schema.names:
-            raise DataError(f"{path} lacks required columns: {KEY}")
-        return Delivery(path, tuple((field.name, field.dataType) for field in schema))
-
-    locations = delivery_locations(spark, folder, table)
-    if not locations:
+    found = inspect(spark, delivery_locations(spark, folder, table))
+    if not found:
         raise DataError(f"no delivery of {table} in {folder}")
-    return concurrently(spark, [partial(inspect, location.path) for location in locations])
+    for delivery in found:
+        if delivery.error:
+            raise DataError(f"cannot read {delivery.path}: {delivery.error}")
+        if KEY not in dict(delivery.layout):
+            raise DataError(f"{delivery.path} lacks required columns: {KEY}")
+    return found
+
+
+def _reason(error: Exception) -> str:
+    """The innermost cause's first line, without the stack traces around it."""
+    return str(error).rpartition("Caused by: ")[2].strip().partition("\n")[0] or repr(error)
 
 
 def _scan(spark: SparkSession, table: str, layout: Layout, paths: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(name, data_type) for name, data_type in layout])
-    after_name = F.substring_index("_metadata.file_path", f"/{table}_", -1)
-    number = F.substring_index(after_name, ".", 1).cast("int")
-    others = [name for name in schema.names if name != KEY]
-    return spark.read.schema(schema).parquet(*paths).select(KEY, number.alias(CHUNK), *others)
+    others = [name for name in schema.names if name not in (KEY, CHUNK)]
+    return spark.read.schema(schema).parquet(*paths).select(KEY, chunk_number(table), *others)
 
 
 def _common_type(types: set[T.DataType]) -> T.DataType:

@@ -1,9 +1,11 @@
 """Small metadata operations on any file system that Spark can read."""
 
-import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+_FEW_FILES = 16
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -41,15 +43,9 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def fingerprint(self) -> str:
-        """A digest of the names, sizes and change times of all files here or below."""
-        system, path = self._resolve()
-        listing = system.listFiles(path, True)
-        files = []
-        while listing.hasNext():
-            status = listing.next()
-            files.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
-        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+    def is_file(self) -> bool:
+        """Whether this is a file rather than a folder."""
+        return self._status().isFile()
 
     def read_text(self) -> str:
         """The content of a small text file."""
@@ -79,9 +75,32 @@ class Location:
         if not self._file_util().copy(*arguments):
             raise OSError(f"could not copy {self.path} to {target.path}")
 
+    def _status(self):
+        system, path = self._resolve()
+        return system.getFileStatus(path)
+
     def _file_util(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def fingerprint(places: Sequence[Location]) -> list:
+    """A value that changes with the name, size or change time of any file in or below the places.
+
+    A few files are asked one by one. Any more are left to Spark, which lists them in parallel.
+    """
+    statuses = []
+    for place in places[: _FEW_FILES + 1]:
+        system, path = place._resolve()
+        listing = system.listFiles(path, True)
+        while len(statuses) <= _FEW_FILES and listing.hasNext():
+            statuses.append(listing.next())
+    if max(len(statuses), len(places)) <= _FEW_FILES:
+        return sorted((str(s.getPath()), s.getLen(), s.getModificationTime()) for s in statuses)
+    reader = places[0].spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load([place.path for place in places])
+    checksum = "bit_xor(xxhash64(path, length, modificationTime))"
+    return list(files.selectExpr("count(*)", checksum).first())

@@ -4,6 +4,7 @@ import logging
 import re
 from collections.abc import Sequence
 from functools import partial
+from itertools import starmap
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskmart.schema import CHUNK, DataError
+from riskmart.schema import CHUNK, DataError, present
 from riskmart.session import concurrently, small_frame
 from riskmart.sources import deliveries
-from riskmart.sources.files import Location
+from riskmart.sources.files import Location, fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ class Inputs:
         self.spark = spark
         self.home = Location(spark, data_dir)
         self._opened: dict[str, DataFrame] = {}
-        self._fingerprints: dict[str, list[str]] = {}
+        self._fingerprints: dict[str, list] = {}
         self._entries = set(self.home.children())
         # A trailing number may be a delivery's or part of the table's name.
         names = [entry.removesuffix(".parquet") for entry in self._entries]
@@ -75,49 +76,60 @@ class Inputs:
         """The table with all of ``measures``, each null in the files that lack it."""
         df = self.read(table)
         absent = [name for name in measures if name not in df.columns]
-        if not absent:
-            return df
-        if not self._is_whole(table):
-            return df.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
-        # Spark takes a folder's schema from one file; its other files may still have the measure.
-        added = [T.StructField(name, T.DoubleType()) for name in absent]
-        schema = T.StructType([*df.schema, *added])
-        return self.spark.read.schema(schema).parquet(self._whole(table).path)
+        return df.withColumns(dict.fromkeys(absent, F.lit(None).cast("double"))) if absent else df
 
     def stream(self, table: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files of ``<table>.parquet`` as a stream with a declared schema."""
+        """The table's files, in either form, as a stream with a declared schema."""
+        if not self.has(table):
+            raise DataError(f"{self.home} has neither {table}.parquet nor {table}_<n>.parquet")
         reader = self.spark.readStream.schema(ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Spark would otherwise skip a file whose change time is a week behind the newest one.
         reader = reader.option("maxFileAge", "36500d")
-        # A stream needs a folder or a pattern; a pattern also matches a table of a single file.
-        return reader.parquet(f"{self.home}/{{{self._whole(table).name}}}")
+        if self._is_whole(table):
+            # A stream needs a folder or a pattern; a pattern also matches a single file.
+            return reader.parquet(f"{self.home}/{{{self._whole(table).name}}}")
+        name, numbers = self._stored_name(table), ",".join("[0-9]" * n for n in range(1, 11))
+        rows = reader.parquet(f"{self.home}/{name}_{{{numbers}}}.parquet")
+        return rows.withColumns(dict.fromkeys(present(rows, [CHUNK]), deliveries.chunk_number(name)))
 
-    def fingerprint(self, table: str) -> list[str]:
+    def fingerprint(self, table: str) -> list:
         """A value that changes whenever one of the table's files does."""
         if table not in self._fingerprints:
-            self._fingerprints[table] = [place.fingerprint() for place in self._locations(table)]
+            self._fingerprints[table] = fingerprint(self._locations(table))
         return self._fingerprints[table]
 
     def catalog(self, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
-        """One row per stored column, from file footers alone. Unreadable tables are logged."""
+        """One row per column in any readable file of a table. The other files are logged."""
 
         def describe(table: str) -> list[tuple]:
-            try:
-                df = self._as_stored(table)
-            except (DataError, PySparkException, Py4JJavaError) as error:
-                log.warning("cannot read %s: %s", table, error)
-                return []
-            columns = (df if self._is_whole(table) else df.drop(CHUNK)).dtypes
+            if not self.has(table):
+                log.warning("cannot read %s: it is not in %s", table, self.home)
+            columns = self._stored_columns(table)
             return [
-                (table, position, name, data_type, len(columns))
-                for position, (name, data_type) in enumerate(columns, start=1)
+                (table, position, name, data_type.simpleString(), len(columns))
+                for position, (name, data_type) in enumerate(columns.items(), start=1)
             ]
 
         described = concurrently(self.spark, [partial(describe, table) for table in tables])
         return small_frame(self.spark, [row for rows in described for row in rows], _CATALOG)
 
+    def _stored_columns(self, table: str) -> dict[str, T.DataType]:
+        """From all footers: in one job if Spark can merge them, else file by file."""
+        places = self._locations(table)
+        if self._is_whole(table) and not places[0].is_file():
+            try:
+                merged = self.spark.read.parquet(places[0].path, mergeSchema=True).schema
+                return {field.name: field.dataType for field in merged}
+            except (PySparkException, Py4JJavaError):
+                places = deliveries.parquet_entries(places[0]) or places
+        files = deliveries.inspect(self.spark, places)
+        for file in files:
+            if file.error:
+                log.warning("cannot read %s from %s: %s", table, file.path, file.error)
+        return deliveries.united_columns(file.layout for file in files)
+
     def _stored_name(self, table: str) -> str:
         names = (table, EXPORT_NAMES.get(table))
         return next((name for name in names if name in self._stems), table)
@@ -136,7 +148,10 @@ class Inputs:
     def _as_stored(self, table: str) -> DataFrame:
         if table not in self._opened:
             if self._is_whole(table):
-                df = self.spark.read.parquet(self._whole(table).path)
+                reader = self.spark.read
+                if table in IRREGULAR_TABLES and (columns := self._stored_columns(table)):
+                    reader = reader.schema(T.StructType([*starmap(T.StructField, columns.items())]))
+                df = reader.parquet(self._whole(table).path)
             elif table in IRREGULAR_TABLES:
                 df = deliveries.read_diagonal(self.spark, self.home.path, self._stored_name(table))
             else:
