@@ -26,6 +26,7 @@ from riskmart.schema import CHUNK, KEY, TARGET, DataError, require_columns
 from riskmart.session import pin
 
 DECISION_DATE = "date_decision"
+MAX_BROADCAST_CASES = 2_000_000
 
 
 def with_calendar_features(base: DataFrame, strict: bool = False) -> DataFrame:
@@ -64,6 +65,12 @@ def widen(cases: DataFrame, *others: DataFrame) -> DataFrame:
     return _left_joins(list(packed.values())).selectExpr(KEY, *(f"{name}.*" for name in packed))
 
 
+def case_ids(batch: DataFrame) -> DataFrame:
+    """A batch's ids for semi joins. If they are few, large tables are filtered where they lie."""
+    ids = batch.select(KEY)
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_CASES else ids
+
+
 def fill_history(mart: DataFrame, blocks: Sequence[Block]) -> DataFrame:
     """Read 'no history' as 0 in the blocks' columns, except where a block keeps its nulls."""
     names = [name for block in blocks for name in block.columns if name not in block.null_in_mart]

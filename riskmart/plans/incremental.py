@@ -1,7 +1,8 @@
 """Keeping stored history features current without reading old raw files again.
 
 Beside the features, the workspace keeps each history table reduced to one row per case and chunk.
-New rows add such partials, and only the cases they touch are finished again.
+New rows add such partials, and only the cases they touch are finished again. All these tables are
+kept in ranges of case ids, and ranges without a touched case are neither read nor rewritten.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,8 +15,8 @@ from riskmart.operators import merging, rollup
 from riskmart.operators.blocks import APPLPREV, BUREAU_A1_LIGHT, BUREAU_A2_LIGHT, Block
 from riskmart.plans.stages import Stages
 from riskmart.schema import CHUNK, KEY, TARGET
-from riskmart.session import concurrently, pin
-from riskmart.sources.workspace import Workspace
+from riskmart.session import concurrently, pin, pin_measured
+from riskmart.sources.workspace import CaseTable, Workspace
 
 # The blocks whose history tables arrive in chunks.
 CHUNKED_BLOCKS = (APPLPREV, BUREAU_A1_LIGHT, BUREAU_A2_LIGHT)
@@ -44,44 +45,60 @@ def upsert_chunks(
     Returns:
         The stored mart with its blocks packed, and ``updated`` true for the cases just written.
     """
-    mart = workspace.table("history_mart")
-    merged = mart.notes().get("chunks", {})
-    reductions = [partial(_store_partials, workspace, block, histories) for block in CHUNKED_BLOCKS]
-    partials, chunks = zip(*concurrently(workspace.spark, reductions), strict=True)
-    known = {block.name: numbers for block, numbers in zip(CHUNKED_BLOCKS, chunks, strict=True)}
-
-    cases = base.select(KEY, TARGET)
-    if mart.exists():
-        in_new_chunks = (
-            rows.where(~F.col(CHUNK).isin(merged[block.name])).select(KEY)
-            for block, rows in zip(CHUNKED_BLOCKS, partials, strict=True)
-        )
-        unseen = cases.select(KEY).join(mart.read(), KEY, "left_anti")
-        cases = pin(cases.join(reduce(DataFrame.union, in_new_chunks, unseen), KEY, "left_semi"))
-        partials = [rows.join(cases, KEY, "left_semi") for rows in partials]
-    if known != merged or not cases.isEmpty():
-        mart.upsert(_finish(cases, partials), [KEY], chunks=known)
+    mart = workspace.case_table("history_mart")
+    notes = mart.notes()
+    merged = notes.get("chunks", {block.name: [] for block in CHUNKED_BLOCKS})
+    reductions = [
+        partial(_store_partials, workspace, block, histories, merged[block.name])
+        for block in CHUNKED_BLOCKS
+    ]
+    (unseen, digest), *reduced = concurrently(
+        workspace.spark, [partial(_unseen_cases, base, mart), *reductions]
+    )
+    tables, arrived, chunks = zip(*reduced, strict=True)
+    known = {"chunks": dict(zip(merged, chunks, strict=True)), "base": digest}
+
+    touched = pin(reduce(DataFrame.union, (new.select(KEY) for new in arrived), unseen).distinct())
+    ids = merging.case_ids(touched)
+    if known != notes:
+        cases = base.select(KEY, TARGET).join(ids, KEY, "left_semi")
+        partials = [table.read_near(touched).join(ids, KEY, "left_semi") for table in tables]
+        mart.upsert(pin(_finish(cases, partials)), [KEY], **known)
 
     stored = mart.read()
-    flagged = stored.join(cases.select(KEY, F.lit(True).alias("updated")), KEY, "left")
+    flagged = stored.join(ids.select(KEY, F.lit(True).alias("updated")), KEY, "left")
     features = stored.drop(KEY, TARGET).columns
     view = flagged.select(KEY, TARGET, F.col("updated").isNotNull().alias("updated"), *features)
     return merging.pack_blocks(view, CHUNKED_BLOCKS)
 
 
 def _store_partials(
-    workspace: Workspace, block: Block, histories: Mapping[str, DataFrame]
-) -> tuple[DataFrame, list[int]]:
-    """Reduce the chunks that haven't been yet; return all partials and their chunk numbers."""
+    workspace: Workspace, block: Block, histories: Mapping[str, DataFrame], merged: list[int]
+) -> tuple[CaseTable, DataFrame, list[int]]:
+    """Reduce the chunks that the mart lacks. Returns all partials, the new ones, and all chunks."""
     ((source, features),) = block.sources.items()
-    table = workspace.table(f"{block.name}_partials")
-    reduced = table.notes().get("chunks", [])
-    unseen = histories[source].where(~F.col(CHUNK).isin(reduced))
-    arrived = [number for (number,) in unseen.select(CHUNK).distinct().collect()]
-    chunks = sorted([*reduced, *arrived])
-    if arrived or not table.exists():
-        table.append(rollup.chunk_partials(unseen, features), chunks=chunks)
-    return table.read(), chunks
+    table = workspace.case_table(f"{block.name}_partials")
+    unseen = histories[source].where(~F.col(CHUNK).isin(merged))
+    new, seen = pin_measured(rollup.chunk_partials(unseen, features), chunks=f"collect_set({CHUNK})")
+    if seen["chunks"] or not table.exists():
+        table.upsert(new, [KEY, CHUNK])
+    return table, new, sorted([*merged, *seen["chunks"]])
+
+
+def _unseen_cases(base: DataFrame, mart: CaseTable) -> tuple[DataFrame, list[int | None]]:
+    """The base cases that the mart lacks, and the base's highest id with a checksum of all ids.
+
+    New cases usually have higher ids than all before. If the checksum of the others confirms that,
+    the mart needn't be read.
+    """
+    ids, (highest, checksum) = base.select(KEY), mart.notes().get("base", (None, None))
+    is_old, hashed = F.col(KEY) <= F.lit(highest), F.xxhash64(KEY)
+    *digest, of_old = ids.agg(F.max(KEY), F.bit_xor(hashed), F.bit_xor(F.when(is_old, hashed))).first()
+    if highest is None:
+        return ids, digest
+    if of_old == checksum:
+        return ids.where(~is_old), digest
+    return ids.join(mart.read(), KEY, "left_anti"), digest
 
 
 def _finish(cases: DataFrame, partials: Sequence[DataFrame]) -> DataFrame:

@@ -3,8 +3,8 @@
 import hashlib
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,7 @@ from riskmart.operators import blocks, categories, merging, profiling
 from riskmart.operators.blocks import Block
 from riskmart.operators.rollup import measures_of
 from riskmart.schema import CATEGORICAL, KEY, feature_columns, require_columns
+from riskmart.session import concurrently, pin
 from riskmart.sources.tables import IRREGULAR_TABLES, Inputs
 from riskmart.sources.workspace import Check, Table, Workspace
 
@@ -121,14 +122,36 @@ class Stages:
         return self._stage(mart.name, mart, mart.tables, compute, self._require_base_rows)
 
     def category_codes(self) -> Stage:
-        """Ordinal codes of the marts' text columns. They use no outcome, so all cases count."""
+        """Ordinal codes of the marts' text columns. They use no outcome, so all cases count.
+
+        Computing them stores the static mart, so a wider mart that is asked for next reads that.
+        """
 
         def compute() -> DataFrame:
-            static = self.mart(STATIC_MART).frame()
+            static = self.mart(STATIC_MART).store()
             return categories.ordinal_codes(static, feature_columns(static, CATEGORICAL))
 
         return self._stage("category_codes", STATIC_MART, STATIC_MART.tables, compute)
 
+    def case_features(self) -> Stage:
+        """The static columns and history blocks of all cases that have any, in ranges of ids."""
+
+        def compute() -> DataFrame:
+            stored = concurrently(self.spark, [self.block(each).store for each in FINAL_MART.blocks])
+            sides = [self.inputs.read("case_static"), *stored]
+            cases = reduce(DataFrame.union, (side.select(KEY) for side in sides)).distinct()
+            return pin(merging.widen(cases, *sides))
+
+        tables = [table for table in FINAL_MART.tables if table != "case_base"]
+        stage = self._stage("case_features", FINAL_MART, tables, compute)
+        return replace(stage, table=self.workspace.case_table("case_features"))
+
+    def with_history(self, cases: DataFrame, mart: Mart) -> DataFrame:
+        """Any table with one row per case, widened by a mart's history blocks."""
+        self.inputs.read_all(mart.tables)
+        histories = [self.block(block).frame() for block in mart.blocks]
+        return merging.fill_history(merging.widen(cases, *histories), mart.blocks)
+
     def histories(self, block: Block) -> dict[str, DataFrame]:
         """A block's raw tables. Only those with irregular files may lack a measure."""
         tables = {}
@@ -153,10 +176,7 @@ class Stages:
     def _merge(self, mart: Mart) -> DataFrame:
         if not mart.blocks:
             return self.cases_with_static.drop(*self.dropped_columns)
-        self.inputs.read_all(mart.tables)
-        histories = [self.block(block).frame() for block in mart.blocks]
-        widened = merging.widen(self.mart(STATIC_MART).frame(), *histories)
-        return merging.fill_history(widened, mart.blocks)
+        return self.with_history(self.mart(STATIC_MART).frame(), mart)
 
     def _require_base_rows(self, mart: DataFrame) -> None:
         merging.require_row_count(mart, self._base_rows)

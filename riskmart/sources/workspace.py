@@ -16,12 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskmart.functions.expressions import constant_array
+from riskmart.schema import KEY, DataError
 from riskmart.session import shared_dir
 from riskmart.sources.files import Location
 
 MANIFEST = "_manifest.json"
 MAX_PENDING_UPSERTS = 16
+APPENDS_PER_MERGE = 16
+CASES_PER_RANGE = 1 << 16
 
+_RANGE = "first_case"
+_LOWEST_ID = -(2**63)
 _VERSION = re.compile(r"v(\d+)")
 
 Check = Callable[[DataFrame], None]
@@ -86,45 +92,120 @@ class Table(Output):
         return written
 
     def append(self, df: DataFrame, **notes) -> None:
-        """Add rows and leave the earlier ones untouched."""
-        self._extend(df, self._parts(self._manifest()), [], notes)
+        """Add rows and leave the earlier ones untouched.
+
+        Parts are merged like the digits of a counter: sixteen small ones make a larger one. Their
+        number, and how often a row is copied, so grow only with the logarithm of the appends.
+        """
+        manifest = self._manifest()
+        parts, appends = self._parts(manifest), manifest.get("appends", 0) + 1
+        kept, carried = len(parts), appends
+        while carried % APPENDS_PER_MERGE == 0:
+            kept, carried = kept - APPENDS_PER_MERGE + 1, carried // APPENDS_PER_MERGE
+        if parts[kept:]:
+            df = self._scan(manifest, parts[kept:]).unionByName(df)
+        self._extend(df, earlier=parts[:kept], appends=appends, notes=notes)
 
     def upsert(self, df: DataFrame, key: Sequence[str], **notes) -> None:
         """Add rows that replace stored rows with the same key, which must not be null.
 
         Readers overlay pending upserts on the last full copy. To bound their work, a new full copy
-        is written whenever too many have piled up.
+        is written whenever too many have piled up. For large tables, see :class:`CaseTable`.
         """
         parts = self._parts(self._manifest())
         if len(parts) > MAX_PENDING_UPSERTS:
             self.replace(_overlay(self.read(), df, list(key)), **notes)
         else:
-            self._extend(df, parts, list(key), notes)
+            self._extend(df, earlier=parts, key=list(key), notes=notes)
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't disturb the returned DataFrame."""
         manifest = json.loads((self.folder() / MANIFEST).read_text())
+        parts, key = self._parts(manifest), manifest.get("key")
+        if not (key and parts[1:]):
+            return self._scan(manifest, parts)
+        first, *later = (self._scan(manifest, [part]) for part in parts)
+        return _overlay(first, _newest_rows(later, key), key)
+
+    def _scan(self, manifest: dict, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        first, *later = [(self.home / part).path for part in self._parts(manifest)]
-        key = manifest.get("key")
-        if not (key and later):
-            return reader.parquet(first, *later)
-        return _overlay(reader.parquet(first), _newest_rows(map(reader.parquet, later), key), key)
-
-    def last_written(self) -> DataFrame:
-        """Just the rows of the latest write."""
-        return self.spark.read.parquet(self.folder().path)
-
-    def _extend(self, df: DataFrame, earlier: list[str], key: list[str], notes: dict) -> None:
-        schema = df.schema.jsonValue()
-        with self.new_version(schema=schema, earlier=earlier, key=key, notes=notes) as folder:
+        return reader.parquet(*((self.home / part).path for part in parts))
+
+    def _extend(self, df: DataFrame, **manifest) -> None:
+        with self.new_version(schema=df.schema.jsonValue(), **manifest) as folder:
             df.write.parquet(folder.path)
 
     @staticmethod
     def _parts(manifest: dict) -> list[str]:
+        if "ranges" in manifest:
+            return list(filter(None, manifest["ranges"].values()))
         return [*manifest["earlier"], manifest["version"]] if manifest else []
 
 
+class CaseTable(Table):
+    """A table kept in ranges of case ids, so that a change reads and rewrites only its own ranges.
+
+    A range begins at every id whose hash is a multiple of ``CASES_PER_RANGE``. Ranges therefore
+    split by themselves as cases are added, and their number follows the cases, not the writes.
+    """
+
+    def replace(self, df: DataFrame, check: Check | None = None, **notes) -> DataFrame:
+        """Make ``df``, which is read twice, the table's content, provided ``check`` accepts it."""
+        if check:
+            check(df)
+        ranges = self._ranges({})
+        self._rewrite(df, ranges, *self._locate(df, ranges), notes)
+        return self.read()
+
+    def append(self, df: DataFrame, **notes) -> None:
+        """Add rows."""
+        self.merge(df, lambda stored: stored.unionByName(df), **notes)
+
+    def upsert(self, df: DataFrame, key: Sequence[str], **notes) -> None:
+        """Add rows that replace stored rows with the same key, which includes the case."""
+        self.merge(df, lambda stored: _overlay(stored, df, list(key)), **notes)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes) -> None:
+        """Replace the rows of the ranges that ``changes`` touches with ``combine`` of them."""
+        manifest = self._manifest() or {"schema": changes.schema.jsonValue()}
+        ranges = self._ranges(manifest)
+        touched, added = self._locate(changes, ranges)
+        stored = self._scan(manifest, [ranges[first] for first in touched if ranges[first]])
+        self._rewrite(combine(stored), ranges, touched, added, notes)
+
+    def read_near(self, cases: DataFrame) -> DataFrame:
+        """The ranges in which these cases lie."""
+        manifest = self._manifest()
+        ranges = self._ranges(manifest)
+        touched, _ = self._locate(cases, ranges)
+        return self._scan(manifest, [ranges[first] for first in touched if ranges[first]])
+
+    def _ranges(self, manifest: dict) -> dict[int, str | None]:
+        """By its first id, the folder of each range that has rows."""
+        if "earlier" in manifest:
+            raise DataError(f"{self.home} isn't kept in ranges of cases; use a new workspace")
+        return {int(k): part for k, part in manifest.get("ranges", {_LOWEST_ID: None}).items()}
+
+    @staticmethod
+    def _locate(cases: DataFrame, firsts: Collection[int]) -> tuple[list[int], list[int]]:
+        """The first ids of the ranges that the cases lie in, and the cases that begin a range."""
+        begins = F.when(F.pmod(F.xxhash64(KEY), F.lit(CASES_PER_RANGE)) == 0, F.col(KEY))
+        found = dict(cases.groupBy(_range_of(firsts)).agg(F.collect_set(begins)).collect())
+        return list(found), [case for beginners in found.values() for case in beginners]
+
+    def _rewrite(
+        self, rows: DataFrame, ranges: dict, touched: list[int], added: list[int], notes: dict
+    ) -> None:
+        changed = {*touched, *added}
+        placed = rows.withColumn(_RANGE, _range_of({_LOWEST_ID, *changed})).repartition(_RANGE)
+        with self.new_version(schema=rows.schema.jsonValue(), ranges=ranges, notes=notes) as folder:
+            placed.sortWithinPartitions(_RANGE, KEY).write.partitionBy(_RANGE).parquet(folder.path)
+            written = set(folder.children())
+            for first in changed:
+                name = f"{_RANGE}={first}"
+                ranges[first] = f"{folder.name}/{name}" if name in written else None
+
+
 class Workspace:
     """A folder of named outputs. Without a root it is a new folder in the shared directory."""
 
@@ -136,6 +217,10 @@ class Workspace:
         """A Parquet table."""
         return Table(self.root / "tables" / name)
 
+    def case_table(self, name: str) -> CaseTable:
+        """A Parquet table that is changed and looked up a few cases at a time."""
+        return CaseTable(self.root / "tables" / name)
+
     def report(self, name: str) -> Output:
         """A CSV, JSON or text report."""
         return Output(self.root / "reports" / name)
@@ -183,6 +268,17 @@ class Workspace:
         return self.report(name).folder() / "summary.json"
 
 
+def _range_of(firsts: Collection[int]) -> Column:
+    """The largest of ``firsts`` up to the row's case id, by binary search."""
+    limits = constant_array(sorted(firsts), "bigint")
+    steps = constant_array((2**n for n in reversed(range(len(firsts).bit_length()))), "int")
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(limits, place + step) <= F.col(KEY), place + step).otherwise(place)
+
+    return F.get(limits, F.aggregate(steps, F.lit(0), advance)).alias(_RANGE)
+
+
 def _folder_name(column: str) -> Column:
     """Any text as a short name that every file system accepts and tells from the others."""
     readable = f"left(regexp_replace({column}, '[^A-Za-z0-9]', '_'), 64)"
@@ -197,7 +293,7 @@ def _overlay(stored: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame
     return changes.unionByName(stored.join(changes.select(key), key, "left_anti"))
 
 
-def _newest_rows(oldest_first: Iterator[DataFrame], key: list[str]) -> DataFrame:
+def _newest_rows(oldest_first: Sequence[DataFrame], key: list[str]) -> DataFrame:
     first, *later = [
         part.select(*key, F.struct("*").alias("row"), F.lit(age).alias("sequence"))
         for age, part in enumerate(oldest_first)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.operators import rollup
+from riskmart.operators import merging, rollup
 from riskmart.operators.blocks import BUREAU_A2_LIGHT, BUREAU_A2_MEASURES
 from riskmart.schema import KEY
 from riskmart.sources.tables import Inputs
@@ -23,19 +23,26 @@ def stream_bureau_a2_features(
 ) -> DataFrame:
     """Upsert the payment features of every case that arriving bureau A rows touch.
 
-    Each batch is reduced to partials per case and chunk, which are kept in a table. The touched
+    Each batch is reduced to partials per case and chunk, which are merged into a table. The touched
     cases are finished from all their partials, so no row is too late and a chunk may span batches.
+    A batch reads and rewrites only the ranges of case ids that it touches.
     """
     features = BUREAU_A2_LIGHT.sources["bureau_a_2"]
     workspace = Workspace(spark, out_dir)
-    partials = workspace.table("streamed_bureau_a2_partials")
-    current = workspace.table("streamed_bureau_a2_features")
+    partials = workspace.case_table("streamed_bureau_a2_partials")
+    current = workspace.case_table("streamed_bureau_a2_features")
 
     def store_batch(payments: DataFrame, batch_no: int) -> None:
-        runner.append_once(partials, rollup.chunk_partials(payments, features), batch_no)
-        (of_touched,) = runner.rows_of_cases([partials.read()], partials.last_written())
-        finished = rollup.finish(rollup.combine_partials(of_touched, features), features)
-        runner.upsert_once(current, finished, [KEY], batch_no)
+        with runner.computed(rollup.chunk_partials(payments, features)) as new:
+
+            def combined(stored: DataFrame) -> DataFrame:
+                return rollup.combine_partials(stored.unionByName(new), features)
+
+            if not runner.has_batch(partials, batch_no):
+                partials.merge(new, combined, batch_no=batch_no)
+            touched = partials.read_near(new).join(merging.case_ids(new), KEY, "left_semi")
+            with runner.computed(rollup.finish(touched, features)) as finished:
+                runner.upsert_once(current, finished, [KEY], batch_no)
 
     arrivals = Inputs(spark, data_dir).stream("bureau_a_2", PAYMENT_SCHEMA, files_per_batch)
     runner.drain(arrivals, workspace, "bureau_a2_features", store_batch)

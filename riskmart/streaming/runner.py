@@ -8,18 +8,20 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskmart.schema import KEY
+from riskmart.sources.files import Location
 from riskmart.sources.workspace import Table, Workspace
 
-MAX_BROADCAST_CASES = 2_000_000
-
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def checkpoint(workspace: Workspace, name: str) -> Location:
+    """Where a stream records its progress."""
+    return workspace.root / "streams" / name
+
+
 def drain(
     stream: DataFrame,
     workspace: Workspace,
@@ -30,7 +32,7 @@ def drain(
     """Pass all that has arrived since the stream's last run to ``store_batch``, then stop."""
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", (workspace.root / "streams" / name).path)
+        .option("checkpointLocation", checkpoint(workspace, name).path)
         .trigger(availableNow=True)
         .foreachBatch(store_batch)
     )
@@ -52,17 +54,6 @@ def computed(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def rows_of_cases(tables: Sequence[DataFrame], batch: DataFrame) -> list[DataFrame]:
-    """Each stored table's rows of the cases in a batch.
-
-    The ids of a small batch are broadcast, so the much larger tables are filtered where they lie.
-    """
-    cases = batch.select(KEY)
-    if cases.count() <= MAX_BROADCAST_CASES:
-        cases = F.broadcast(cases)
-    return [table.join(cases, KEY, "left_semi") for table in tables]
-
-
 def append_once(table: Table, rows: DataFrame, batch_no: int) -> None:
     """Append a batch's rows unless the table has them."""
     if not has_batch(table, batch_no):

@@ -1,16 +1,20 @@
 """Streams that score requests and applications as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.operators import merging, requests
 from riskmart.plans.portfolio import score_cases
 from riskmart.plans.serving import SERVED_MODEL, load_model
 from riskmart.plans.stages import FINAL_MART, Stages
+from riskmart.schema import KEY
 from riskmart.session import concurrently
 from riskmart.sources.tables import Inputs
 from riskmart.sources.workspace import Workspace
 from riskmart.streaming import runner
 
+CASE_STREAM = "score_cases"
 CASE_SCHEMA = "case_id bigint, date_decision string, week_num int, target int"
 CASE_SCORE_SCHEMA = "case_id bigint, default_probability double, risk_band string"
 
@@ -48,24 +52,23 @@ def stream_case_scoring(
 ) -> DataFrame:
     """Score arriving applications, taking their other features from stored data.
 
-    History blocks, category codes and the choice of static columns are fixed before the stream
-    starts, so a case's score doesn't depend on the batch that it comes in.
+    Category codes and the choice of static columns are fixed before the stream's first run and kept
+    with it, so a case's score doesn't depend on the batch or run that it comes in. A category that
+    turns up later counts as missing. A batch reads only its own ranges of the stored features.
     """
     stages = Stages(spark, data_dir, out_dir)
     model = load_model(stages.inputs, model_name)
-    parts = [stages.category_codes(), *map(stages.block, FINAL_MART.blocks)]
-    codes, *histories = concurrently(spark, [part.store for part in parts])
-    static, dropped = stages.inputs.read("case_static"), stages.dropped_columns
-    scores = stages.workspace.table("streamed_case_scores")
+    features, scores = stages.case_features(), stages.workspace.table("streamed_case_scores")
+    (codes, dropped), _ = concurrently(spark, [partial(_fixed_encoding, stages), features.store])
 
     def store_batch(cases: DataFrame, batch_no: int) -> None:
-        widened = merging.widen(cases, *runner.rows_of_cases([static, *histories], cases))
-        mart = merging.fill_history(widened.drop(*dropped), FINAL_MART.blocks)
+        known = features.table.read_near(cases).join(merging.case_ids(cases), KEY, "left_semi")
+        mart = merging.fill_history(merging.widen(cases, known).drop(*dropped), FINAL_MART.blocks)
         runner.append_once(scores, score_cases(mart, codes, model), batch_no)
 
     arrivals = stages.inputs.stream("case_base", CASE_SCHEMA, files_per_batch)
     dated = merging.with_calendar_features(arrivals)
-    runner.drain(dated, stages.workspace, "score_cases", store_batch)
+    runner.drain(dated, stages.workspace, CASE_STREAM, store_batch)
     return runner.stored_or_empty(scores, CASE_SCORE_SCHEMA)
 
 
@@ -76,3 +79,11 @@ def request_outcomes(inputs: Inputs, model_name: str, files_per_batch: int | Non
     """
     received = inputs.stream("scoring_requests", requests.REQUEST_SCHEMA, files_per_batch)
     return requests.answer_once(received, load_model(inputs, model_name))
+
+
+def _fixed_encoding(stages: Stages) -> tuple[DataFrame, list[str]]:
+    """The case stream's category codes and dropped columns, fitted only if it starts afresh."""
+    kept = stages.workspace.table("streamed_case_codes")
+    if not (kept.exists() and runner.checkpoint(stages.workspace, CASE_STREAM).exists()):
+        kept.replace(stages.category_codes().store(), dropped=stages.dropped_columns)
+    return kept.read(), kept.notes()["dropped"]

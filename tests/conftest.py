@@ -46,6 +46,12 @@ def many_partitions(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def small_ranges(monkeypatch):
+    """Keep a few hundred cases in several ranges of ids, as millions are."""
+    monkeypatch.setattr("riskmart.sources.workspace.CASES_PER_RANGE", 50)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """Tables of 400 cases."""

@@ -1,7 +1,7 @@
 """Helpers for comparing Spark results with DuckDB's and for building small input folders."""
 
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from riskmart.sources.tables import RAW_TABLES
 
-ALL_TABLES = (*RAW_TABLES, "score_log", "scoring_requests", "model_store")
+ALL_TABLES = (*RAW_TABLES, "applprev_2", "score_log", "scoring_requests", "model_store")
 
 NAN = float("nan")
 INF = float("inf")
@@ -94,6 +94,23 @@ def newest_files(out_dir: Path, output: str, pattern: str) -> list[Path]:
     return sorted(max((out_dir / output).iterdir()).rglob(pattern))
 
 
+@contextmanager
+def only_ranges_of(case: int, out_dir: Path):
+    """For a while, spoil the files of all ranges of case ids in a workspace but this case's."""
+    spoiled = {}
+    for table in (out_dir / "tables").iterdir():
+        files = table.glob("*/first_case=*/*.parquet")
+        firsts = {file: int(file.parent.name.partition("=")[2]) for file in files}
+        own = max((first for first in firsts.values() if first <= case), default=None)
+        spoiled |= {file: file.read_bytes() for file, first in firsts.items() if first != own}
+    assert spoiled
+    for file, content in spoiled.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in spoiled.items():
+        file.write_bytes(content)
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     def spelled(data_type: pa.DataType) -> str:
         if pa.types.is_list(data_type):
