@@ -10,6 +10,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MERGE_GROUPS = 256
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, whatever characters it holds."""
@@ -37,6 +39,15 @@ def aggregate(df: DataFrame, by: Sequence[Column | str], *expressions: str) -> D
     return df.groupBy(*by).agg(*map(F.expr, expressions))
 
 
+def in_merge_groups(df: DataFrame, by: Sequence[str], *expressions: str) -> DataFrame:
+    """:func:`aggregate` within each of a few hundred groups of tasks.
+
+    A second aggregate then merges those, so that no task has to merge the sketches of all others.
+    """
+    grouped = df.selectExpr("*", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
+    return aggregate(grouped, [*by, "merge_group"], *expressions)
+
+
 def replace_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Give some columns new values, keeping their names and places."""
     if not expressions:

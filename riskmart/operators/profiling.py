@@ -1,12 +1,19 @@
 """Table profiles: missing values, key checks and sample rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.functions.expressions import aggregate, all_except, array_of, constant_array, quoted
+from riskmart.functions.expressions import (
+    aggregate,
+    all_except,
+    array_of,
+    constant_array,
+    in_merge_groups,
+    quoted,
+)
 from riskmart.functions.numbers import finite
 from riskmart.operators.merging import widen
 from riskmart.schema import CHUNK, GROUP_NUMBERS, KEY, NUMERIC, TARGET, column_class, present
@@ -125,43 +132,48 @@ def as_files(table: DataFrame) -> DataFrame:
 
 
 def file_profile(table: DataFrame, emptiest: int = EMPTIEST_COLUMNS) -> DataFrame:
-    """Per file, its emptiest columns, each row also carrying the file's shape and distinct keys.
+    """Per file, its emptiest columns, each row with the file's shape, keys and ``sample_rows``.
 
     Distinct keys, null being one, are counted in a narrow scan of their own. One aggregate with
-    several distinct counts would instead copy every full row once per count.
+    several distinct counts would instead copy every full row once per count. That scan also gives
+    the files' sizes, by which the one full scan picks a couple of hundred rows of each to sample.
     """
     files = as_files(table)
-    rank = f"row_number() OVER (PARTITION BY {CHUNK} ORDER BY null_count DESC, feature)"
-    nulls = null_counts(files, by=[CHUNK]).selectExpr(
-        CHUNK, "feature", f"{rank} AS null_rank", "null_count", "null_ratio", "row_count"
-    )
-    stored_keys = present(files, _DISTINCT_KEYS)
+    columns, stored_keys = files.drop(CHUNK).columns, present(files, _DISTINCT_KEYS)
     distinct_values = files.groupingSets(
         [(CHUNK, name) for name in stored_keys], CHUNK, *stored_keys
-    ).agg(*(F.expr(f"grouping({name}) = 0 AS is_{name}") for name in stored_keys))
-    keys = aggregate(
-        distinct_values,
-        [CHUNK],
-        f"{len(files.columns) - 1} AS column_count",
-        *(
-            f"count_if(is_{name}) AS {count}" if name in stored_keys else f"bigint(NULL) AS {count}"
-            for name, count in _DISTINCT_KEYS.items()
-        ),
+    ).agg(*map(F.expr, ["count(*) AS n", *(f"grouping({k}) = 0 AS is_{k}" for k in stored_keys)]))
+    key_counts = (
+        f"count_if(is_{name}) AS {count}" if name in stored_keys else f"bigint(NULL) AS {count}"
+        for name, count in _DISTINCT_KEYS.items()
     )
-    return nulls.where(f"null_rank <= {emptiest}").join(keys, CHUNK)
-
-
-def sample_rows_per_file(table: DataFrame, row_counts: dict[int, int]) -> DataFrame:
-    """A few rows of every file as JSON lines, given the files' sizes.
-
-    Each file is thinned to a couple of hundred candidates first, so nothing large is sorted.
-    """
-    files = as_files(table)
-    chunks, sizes = constant_array(row_counts, "int"), constant_array(row_counts.values(), "bigint")
-    size = F.map_from_arrays(chunks, sizes)[F.col(CHUNK)]
-    candidates = files.where(F.rand(seed=0) * size < _SAMPLE_CANDIDATES)
-    lines = f"sort_array(collect_list({row_as_json(files.drop(CHUNK).columns)}))"
-    return aggregate(candidates, [CHUNK], f"slice({lines}, 1, {SAMPLE_ROWS}) AS sample_rows")
+    size = f"sum(n) FILTER (WHERE is_{KEY}) AS row_count, {len(columns)} AS column_count"
+    shapes = aggregate(distinct_values, [CHUNK], f"struct({size}, {', '.join(key_counts)}) AS _file")
+
+    # The broadcast side has one row per file. A picked row is a group of its own, which keeps the
+    # count a plain hash aggregate.
+    picked = f"if(rand(0) * _file.row_count < {_SAMPLE_CANDIDATES}, {row_as_json(columns)}, NULL)"
+    partly = aggregate(
+        files.join(F.broadcast(shapes), CHUNK).selectExpr("*", f"{picked} AS _line"),
+        [CHUNK, "_file", "_line"],
+        f"{array_of(f'count({quoted(name)})' for name in columns)} AS counts",
+    )
+    counted = aggregate(
+        partly,
+        [CHUNK, "_file"],
+        f"{array_of(f'sum(counts[{position}])' for position in range(len(columns)))} AS counts",
+        f"slice(sort_array(collect_list(_line)), 1, {SAMPLE_ROWS}) AS sample_rows",
+    )
+    ranked = counted.select("*", _per_column(columns)).selectExpr(
+        CHUNK,
+        "feature",
+        f"row_number() OVER (PARTITION BY {CHUNK} ORDER BY filled, feature) AS null_rank",
+        "_file.row_count - filled AS null_count",
+        "(_file.row_count - filled) / _file.row_count AS null_ratio",
+        "_file.*",
+        "sample_rows",
+    )
+    return ranked.where(f"null_rank <= {emptiest}")
 
 
 def key_audit(history: DataFrame) -> DataFrame:
@@ -196,18 +208,30 @@ def key_estimates(history: DataFrame) -> DataFrame:
     # The hash skips nulls, so flags are needed to tell (1, null) from (null, 1).
     parts = [KEY, *(f"{name}, {name} IS NULL" for name in present(history, GROUP_NUMBERS))]
     full_key = f"xxhash64({', '.join(parts)})"
-    return history.selectExpr(
+    partly_merged = in_merge_groups(
+        history,
+        [],
         "count(*) AS row_count",
-        f"hll_sketch_estimate(hll_sketch_agg({KEY}, {_SKETCH_BITS})) AS approx_cases",
-        f"hll_sketch_estimate(hll_sketch_agg({full_key}, {_SKETCH_BITS})) AS approx_keys",
+        f"hll_sketch_agg({KEY}, {_SKETCH_BITS}) AS cases",
+        f"hll_sketch_agg({full_key}, {_SKETCH_BITS}) AS keys",
     )
+    return partly_merged.selectExpr(
+        "coalesce(sum(row_count), 0) AS row_count",
+        "hll_sketch_estimate(hll_union_agg(cases)) AS approx_cases",
+        "hll_sketch_estimate(hll_union_agg(keys)) AS approx_keys",
+    )
+
+
+def _per_column(names: Iterable[str]) -> Column:
+    """Unpivot the array ``counts`` into ``feature`` and ``filled``."""
+    cells = F.map_from_arrays(constant_array(names, "string"), "counts")
+    return F.explode(cells).alias("feature", "filled")
 
 
 def _nulls_per_column(df: DataFrame, by: Sequence[str], filled: dict[str, str]) -> DataFrame:
     """``filled`` gives, for each column, the aggregate that counts its values."""
     counts = aggregate(df, by, "count(*) AS row_count", f"{array_of(filled.values())} AS counts")
-    cells = F.explode(F.map_from_arrays(constant_array(filled, "string"), "counts"))
-    return counts.select("*", cells.alias("feature", "filled")).selectExpr(
+    return counts.select("*", _per_column(filled)).selectExpr(
         *by,
         "feature",
         "row_count - filled AS null_count",

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from riskmart.functions.expressions import aggregate, array_of, replace_columns
+from riskmart.functions.expressions import aggregate, array_of, in_merge_groups, replace_columns
 from riskmart.functions.numbers import double
 from riskmart.operators.ordering import (
     RANGE,
@@ -33,7 +33,7 @@ GINI = "2 * auc - 1 AS gini"
 # A class's scores are summarised by this many evenly spaced quantiles. With the sketch's own rank
 # error their distribution is within 0.001 of the true one, and so an AUC within 0.002.
 _QUANTILES = 1000
-_SKETCH_ACCURACY = 2000
+_SKETCH_SIZE = 12_000
 
 
 def usable(scores: DataFrame) -> DataFrame:
@@ -41,20 +41,27 @@ def usable(scores: DataFrame) -> DataFrame:
     return scores.where(f"label IN (0, 1) AND {HAS_SCORE}")
 
 
+def per_score(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Positives and negatives per group and score. The exact measures accept these for scores."""
+    is_counted = "label" not in scores.columns
+    sums = ("sum(positives) AS positives", "sum(negatives) AS negatives")
+    return aggregate(scores, [*by, "score"], *(sums if is_counted else LABEL_COUNTS))
+
+
 def exact_auc(scores: DataFrame, by: Sequence[str] = (MODEL,)) -> DataFrame:
     """Per group: positives, negatives, auc and gini. Ties count half; one class gives nulls.
 
     The number of correctly ordered pairs is counted within ranges of scores and then between the
     ranges' totals. No pair is ever formed and no task sees a whole group.
     """
-    ranged = one_range_per_task(in_ranges(_per_score(scores, by), by, "score"))
+    ranged = one_range_per_task(in_ranges(per_score(scores, by), by, "score"))
     per_range = _count_wins(_with_tied_wins(ranged), [*by, RANGE], "score")
     return _with_auc(_count_wins(per_range, by, RANGE))
 
 
 def roc_curve(scores: DataFrame) -> DataFrame:
     """One point per model and distinct score, for the models that saw both labels."""
-    counts = running_sums(_per_score(scores, [MODEL]), [MODEL], "score", ["positives", "negatives"])
+    counts = running_sums(per_score(scores, [MODEL]), [MODEL], "score", ["positives", "negatives"])
     return counts.where("total_positives > 0 AND total_negatives > 0").selectExpr(
         MODEL,
         "score AS threshold",
@@ -112,7 +119,7 @@ def estimated_auc(scores: DataFrame) -> DataFrame:
     by = [MODEL, "class_0", "class_1"]
     classes = _class_quantiles(scores).selectExpr("*", *sizes)
     points = classes.selectExpr(*by, "label", "explode(quantiles) AS score")
-    return _with_auc(_count_wins(_with_tied_wins(_per_score(points, by)), by, "score")).selectExpr(
+    return _with_auc(_count_wins(_with_tied_wins(per_score(points, by)), by, "score")).selectExpr(
         MODEL,
         "class_1 AS positives",
         "class_0 AS negatives",
@@ -141,12 +148,8 @@ def estimated_roc_curve(scores: DataFrame) -> DataFrame:
     )
 
 
-def _per_score(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    return aggregate(scores, [*by, "score"], *LABEL_COUNTS)
-
-
-def _with_tied_wins(per_score: DataFrame) -> DataFrame:
-    return per_score.selectExpr("*", "positives / 2 * negatives AS wins")
+def _with_tied_wins(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("*", "positives / 2 * negatives AS wins")
 
 
 def _count_wins(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
@@ -170,5 +173,11 @@ def _with_auc(totals: DataFrame) -> DataFrame:
 
 def _class_quantiles(scores: DataFrame) -> DataFrame:
     midpoints = array_of(f"{(rank + 0.5) / _QUANTILES}D" for rank in range(_QUANTILES))
-    quantiles = f"percentile_approx(score, {midpoints}, {_SKETCH_ACCURACY}) AS quantiles"
-    return aggregate(scores, [MODEL, "label"], "count(*) AS row_count", quantiles)
+    sketch = f"kll_sketch_agg_double(double(score), {_SKETCH_SIZE}) AS sketch"
+    merged = f"kll_merge_agg_double(sketch, {_SKETCH_SIZE})"
+    return aggregate(
+        in_merge_groups(scores, [MODEL, "label"], "count(*) AS row_count", sketch),
+        [MODEL, "label"],
+        "sum(row_count) AS row_count",
+        f"kll_sketch_get_quantile_double({merged}, {midpoints}) AS quantiles",
+    )

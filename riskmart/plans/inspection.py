@@ -12,6 +12,7 @@ from riskmart.operators import profiling
 from riskmart.plans.stages import FINAL_MART, STATIC_MART, Stages
 from riskmart.schema import BOOLEAN, CATEGORICAL, CHUNK, NUMERIC, DataError, column_class
 from riskmart.session import pin, small_frame
+from riskmart.sources.deliveries import catalog_folder
 from riskmart.sources.tables import APPLICANT_TABLES, BUREAU_TABLES, HISTORY_TABLES, Inputs
 from riskmart.sources.workspace import Workspace
 
@@ -24,10 +25,15 @@ _FIGURES = "section string, item string, n bigint, ratio double"
 
 
 def catalog_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of every raw table, read from footers. A broken table is logged and skipped."""
+    """The columns of every raw table, read from footers. A broken file is logged and skipped."""
     return Inputs(spark, data_dir).catalog()
 
 
+def catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's own columns or its error: differences show before anything is loaded."""
+    return catalog_folder(spark, data_dir)
+
+
 def inspect_base(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """The base table's shape, class balance and nulls. Its report adds types and sample rows."""
     base = Inputs(spark, data_dir).read("case_base")
@@ -71,6 +77,13 @@ def inspect_applicant_history(
     return _inspect_files(spark, data_dir, out_dir, "inspect_applicant_history", tables)
 
 
+def inspect_applprev_details(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Shape, keys and nulls of the entries below the earlier applications, with a report."""
+    return _inspect_files(spark, data_dir, out_dir, "inspect_applprev_details", ["applprev_2"])
+
+
 def inspect_bureau_files(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -119,24 +132,18 @@ def _inspect_files(
     tables = inputs.read_all(found)
     profile = pin(_per_table(tables, profiling.file_profile))
     Workspace(spark, out_dir).write_text(report, _file_reports(tables, profile), per=[TABLE, CHUNK])
-    return profile
+    return profile.drop("sample_rows")
 
 
 def _file_reports(tables: dict[str, DataFrame], profile: DataFrame) -> DataFrame:
     """One text per file, from its profile and a few of its rows."""
-    files = profile.where(F.col("null_rank") == 1).select(TABLE, CHUNK, "row_count").collect()
-
-    def details(name: str) -> DataFrame:
-        sizes = {chunk: rows for table, chunk, rows in files if table == name}
-        samples = profiling.sample_rows_per_file(tables[name], sizes)
-        types = constant_array(_types(tables[name]), "string")
-        return samples.withColumns({TABLE: F.lit(name), "types": types})
-
+    listings = constant_array(map(_types, tables.values()), "array<string>")
+    types = F.map_from_arrays(constant_array(tables, "string"), listings)[F.col(TABLE)]
     shape = ["row_count", "column_count"]
     keys = ["distinct_cases", "distinct_group1", "distinct_group2"]
     nulls = F.format_string("%s: %d (%.4f)", "feature", "null_count", "null_ratio")
     ranked = F.array_sort(F.collect_list(F.struct("null_rank", nulls.alias("line"))))
-    per_file = profile.groupBy(TABLE, CHUNK, *shape, *keys).agg(ranked["line"].alias("missing"))
+    files = profile.groupBy(TABLE, CHUNK, *shape, *keys, "sample_rows")
 
     def labelled(names: list[str]) -> Column:
         return F.expr(array_of(f"'{name}: ' || {name}" for name in names))
@@ -146,12 +153,11 @@ def _file_reports(tables: dict[str, DataFrame], profile: DataFrame) -> DataFrame
         F.format_string("%s, file %d\n", TABLE, CHUNK),
         _section("Shape", labelled(shape)),
         _section("Keys", labelled(keys)),
-        _section("Types", F.col("types")),
+        _section("Types", types),
         _section("Sample rows", F.col("sample_rows")),
         _section("Missing values", F.col("missing")),
     )
-    described = per_file.join(reduce(DataFrame.unionByName, map(details, tables)), [TABLE, CHUNK])
-    return described.select(TABLE, CHUNK, text.alias("report"))
+    return files.agg(ranked["line"].alias("missing")).select(TABLE, CHUNK, text.alias("report"))
 
 
 def _write_figures(

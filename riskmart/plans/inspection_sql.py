@@ -4,7 +4,7 @@ from riskmart.plans import marts_sql
 from riskmart.sources.tables import APPLICANT_TABLES, BUREAU_TABLES, HISTORY_TABLES, RAW_TABLES
 
 _CHUNKED = ("case_static", "applprev_1", "bureau_a_1", "bureau_a_2")
-_TWO_LEVEL = ("person_2", "bureau_b_2", "bureau_a_2")
+_TWO_LEVEL = ("person_2", "applprev_2", "bureau_b_2", "bureau_a_2")
 
 _CLASS = """
 CASE column_type WHEN 'VARCHAR' THEN 'categorical' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'numeric' END
@@ -27,7 +27,7 @@ def _files(table: str) -> str:
 
 
 def _file_profile(table: str) -> str:
-    group1 = "count(DISTINCT [num_group1])" if table in HISTORY_TABLES else "NULL::BIGINT"
+    group1 = "count(DISTINCT [num_group1])" if table != "case_static" else "NULL::BIGINT"
     group2 = "count(DISTINCT [num_group2])" if table in _TWO_LEVEL else "NULL::BIGINT"
     return f"""
     SELECT '{table}' AS table_name, chunk_no, feature,
@@ -91,6 +91,7 @@ FROM ({_file_profile("case_static")})
 
 INSPECT_APPLICANT_HISTORY = " UNION ALL ".join(map(_file_profile, APPLICANT_TABLES))
 
+INSPECT_APPLPREV_DETAILS = _file_profile("applprev_2")
 INSPECT_BUREAU_FILES = " UNION ALL ".join(map(_file_profile, BUREAU_TABLES))
 
 HISTORY_KEY_AUDIT = " UNION ALL ".join(map(_key_audit, HISTORY_TABLES))

@@ -29,7 +29,7 @@ def training_matrix(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     Like the mart's own view, it shows dropped columns as null and history blocks as arrays.
     """
     stages = Stages(spark, data_dir, out_dir)
-    mart, codes = stages.mart(FINAL_MART).frame(), stages.category_codes().store()
+    codes, mart = stages.category_codes().store(), stages.mart(FINAL_MART).frame()
     matrix = encoding.ordinal_encoder(mart, codes).encode(mart)
     every_static_column = encoding.ordinal_encoder(stages.cases_with_static, codes)
     leading = every_static_column.encoded_schema(stages.cases_with_static.schema)
