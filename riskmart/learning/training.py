@@ -92,9 +92,10 @@ class BoostedModel:
     ensemble: Ensemble
 
     def score(self, mart: DataFrame) -> DataFrame:
-        """The probability of default of every case of a mart."""
-        probability = self.ensemble.probability(self.encoder.names)
-        return self.encoder.encode(mart).select(KEY, probability.alias(PROBABILITY))
+        """The probability of default of every case of a mart. A feature it lacks is missing."""
+        absent = {name: F.lit(None) for name in self.encoder.names if name not in mart.columns}
+        probability = self.ensemble.probability(self.encoder.names).alias(PROBABILITY)
+        return self.encoder.encode(mart.withColumns(absent)).select(KEY, probability)
 
     def save(self, folder: Location) -> None:
         """Write the model into a new folder. Its ``trees`` can be added to a model store."""

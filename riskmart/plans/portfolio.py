@@ -1,19 +1,25 @@
 """Jobs that score every case of the portfolio with stored models, from the raw tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.functions.bands import risk_band
+from riskmart.functions.expressions import constant_array
 from riskmart.learning.encoding import ordinal_encoder
-from riskmart.learning.trees import Ensemble, load_ensembles
+from riskmart.learning.explanation import explain
+from riskmart.learning.trees import Ensemble, load_in_groups
 from riskmart.operators.decisions import DEFAULT_THRESHOLD, rank_models
+from riskmart.operators.drift import weekly_psi
 from riskmart.plans.serving import SERVED_MODEL, load_model
 from riskmart.plans.stages import FINAL_MART, Stages
-from riskmart.schema import KEY, MODEL, PROBABILITY, TARGET, DataError, week_or_null
+from riskmart.schema import KEY, MODEL, PROBABILITY, TARGET, WEEK, week_or_null
 from riskmart.session import pin
 
+BASELINE_WEEKS = 52
+
 
 def score_portfolio(
     spark: SparkSession,
@@ -25,10 +31,46 @@ def score_portfolio(
     """Store the probability of default and the risk band of every case."""
     stages = Stages(spark, data_dir, out_dir)
     model = load_model(stages.inputs, model_name)
-    scores = score_cases(stages.mart(FINAL_MART).frame(), stages.category_codes().store(), model)
+    scores = score_cases(*_mart_and_codes(stages), model)
     return stages.workspace.table("portfolio_scores").replace(scores, model_name=model_name)
 
 
+def explain_portfolio_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    model_name: str = SERVED_MODEL,
+) -> DataFrame:
+    """Store by how much each feature moves every case's log-odds from the portfolio's mean."""
+    stages = Stages(spark, data_dir, out_dir)
+    model = load_model(stages.inputs, model_name)
+    explained = explain(*_model_inputs(*_mart_and_codes(stages), model.used_features()), model)
+    return stages.workspace.table("score_explanations").replace(explained, model_name=model_name)
+
+
+def monitor_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    model_name: str = SERVED_MODEL,
+    baseline_weeks: int = BASELINE_WEEKS,
+) -> DataFrame:
+    """Store how far each feature and the score have moved from the first weeks, week by week."""
+    stages = Stages(spark, data_dir, out_dir)
+    model = load_model(stages.inputs, model_name)
+    mart, codes = _mart_and_codes(stages)
+    base = stages.base().frame()
+    encoded, inputs = _model_inputs(mart.selectExpr("*", "struct(*) raw"), codes, model.used_features())
+    cases = encoded.select("raw.*", model.probability(inputs).alias(PROBABILITY))
+    if WEEK not in cases.columns:
+        cases = cases.join(base.select(KEY, week_or_null(base)), KEY)
+    features = [name for name in cases.columns if name not in (*base.columns, WEEK)]
+    report = weekly_psi(pin(cases), features, baseline_weeks)
+    return stages.workspace.table("drift_report").replace(report, model_name=model_name)
+
+
 def backtest_stored_models(
     spark: SparkSession,
     data_dir: str,
@@ -36,18 +78,9 @@ def backtest_stored_models(
     out_dir: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Rank all stored models against the portfolio's real outcomes. The mart is read once."""
-    stages = Stages(spark, data_dir, out_dir)
-    cases, probabilities = _score_with_all(stages)
-    wide = pin(
-        cases.select(
-            F.col(TARGET).alias("label"),
-            week_or_null(cases),
-            F.array(*probabilities.values()).alias("scores"),
-        )
-    )
-    per_model = F.explode(F.map_from_arrays(F.lit(list(probabilities)), "scores"))
-    return rank_models(wide.select("*", per_model.alias(MODEL, "score")), threshold)
+    """Rank all stored models against the portfolio's real outcomes. The mart is built once."""
+    scores = _scores_of_all(Stages(spark, data_dir, out_dir))
+    return rank_models(scores.withColumnRenamed(TARGET, "label"), threshold)
 
 
 def band_migration(
@@ -58,49 +91,57 @@ def band_migration(
     model_name: str = SERVED_MODEL,
 ) -> DataFrame:
     """How cases and defaults move between bands when the served model replaces each other one."""
-    cases, probabilities = _score_with_all(Stages(spark, data_dir, out_dir))
-    if model_name not in probabilities:
-        raise DataError(f"the model store lacks: {model_name}")
-    new_score = probabilities.pop(model_name)
-    old_scores = F.map_from_arrays(
-        F.lit(list(probabilities)).cast("array<string>"),
-        F.array(*probabilities.values()).cast("array<double>"),
-    )
-    scored = cases.select(TARGET, new_score.alias("new_score"), old_scores.alias("old_scores"))
+    stages = Stages(spark, data_dir, out_dir)
+    scores = _scores_of_all(stages, beside=load_model(stages.inputs, model_name))
     count, defaults = F.count("*"), F.count_if(F.col(TARGET) == 1)
-    return (
-        scored.select("*", F.explode("old_scores").alias("old_model", "old_score"))
-        .groupBy(
-            "old_model",
-            risk_band(F.col("old_score")).alias("old_band"),
-            risk_band(F.col("new_score")).alias("new_band"),
-        )
-        .agg(
-            count.alias("cases"),
-            defaults.alias("defaults"),
-            (defaults / count).alias("default_rate"),
-        )
+    moves = scores.groupBy(
+        F.col(MODEL).alias("old_model"),
+        risk_band(F.col("score")).alias("old_band"),
+        risk_band(F.col("score_beside")).alias("new_band"),
     )
+    rate = (defaults / count).alias("default_rate")
+    return moves.agg(count.alias("cases"), defaults.alias("defaults"), rate)
 
 
 def score_cases(mart: DataFrame, codes: DataFrame, model: Ensemble) -> DataFrame:
     """Each row of a mart, which may be a stream, with its probability of default and risk band."""
-    cases, inputs = _model_inputs(mart, codes, [model])
+    cases, inputs = _model_inputs(mart, codes, model.used_features())
     scores = cases.select(KEY, model.probability(inputs).alias(PROBABILITY))
     return scores.withColumn("risk_band", risk_band(F.col(PROBABILITY)))
 
 
-def _score_with_all(stages: Stages) -> tuple[DataFrame, dict[str, Column]]:
-    models = load_ensembles(stages.inputs.read("model_store"))
-    mart, codes = stages.mart(FINAL_MART).frame(), stages.category_codes().store()
-    cases, inputs = _model_inputs(mart, codes, models.values())
-    return cases, {name: model.probability(inputs) for name, model in models.items()}
+def _mart_and_codes(stages: Stages) -> tuple[DataFrame, DataFrame]:
+    codes = stages.category_codes().store()
+    return stages.mart(FINAL_MART).frame(), codes
+
+
+def _scores_of_all(stages: Stages, beside: Ensemble | None = None) -> DataFrame:
+    """Every case's target, week and score under each stored model, a group of models at a time.
+
+    The model given as ``beside`` gets no rows of its own, but the column ``score_beside``.
+    """
+    store = stages.inputs.read("model_store")
+    used = {name for (name,) in store.selectExpr("explode(flatten(trees).feature)").distinct().collect()}
+    mart, codes = _mart_and_codes(stages)
+    encoded, inputs = _model_inputs(mart, codes, used)
+    cases = pin(encoded.select(F.struct(TARGET, week_or_null(encoded)).alias("outcome"), *inputs))
+    if beside:
+        store = store.where(F.col(MODEL) != beside.model_name)
+        score = F.col("outcome").withField("score_beside", beside.probability(inputs))
+        cases = cases.withColumn("outcome", score)
+
+    def scored_by(group: dict[str, Ensemble]) -> DataFrame:
+        scores = F.array(*(model.probability(inputs) for model in group.values()))
+        wide = pin(cases.select("outcome.*", scores.cast("array<double>").alias("scores")))
+        per_model = F.explode(F.map_from_arrays(constant_array(group, "string"), "scores"))
+        return wide.select("*", per_model.alias(MODEL, "score")).drop("scores")
+
+    return reduce(DataFrame.union, map(scored_by, load_in_groups(store)))
 
 
 def _model_inputs(
-    mart: DataFrame, codes: DataFrame, models: Iterable[Ensemble]
+    mart: DataFrame, codes: DataFrame, used: Collection[str]
 ) -> tuple[DataFrame, list[str]]:
     """Encode, in double precision, just those features that some tree splits on."""
-    used = {name for model in models for name in model.used_features()}
     encoder = ordinal_encoder(mart, codes, number_type="double").only(used)
     return encoder.encode(mart), encoder.names

@@ -1,7 +1,7 @@
 """What the portfolio jobs return, stated in DuckDB SQL. The tests hold the jobs to it."""
 
 from riskmart.plans.evaluation_sql import band_of, ranking_of
-from riskmart.plans.marts_sql import FLAT_FEATURE_MART
+from riskmart.plans.marts_sql import CALENDAR, FLAT_FEATURE_MART, STATIC_FLAGS, STATIC_TEXTS
 from riskmart.plans.preparation_sql import ENCODED_TEXTS_AND_FLAGS
 from riskmart.plans.serving_sql import tree_scores
 
@@ -36,3 +36,49 @@ FROM scores AS older JOIN scores AS served USING (case_id)
 WHERE served.model_name = 'final_v01' AND older.model_name <> 'final_v01'
 GROUP BY ALL
 """
+
+_TEXTS = ", ".join([*STATIC_TEXTS, *STATIC_FLAGS])
+
+MONITOR_DRIFT = f"""
+WITH mart AS MATERIALIZED (
+    SELECT * EXCLUDE (case_id, target, risk_band, {", ".join(CALENDAR)})
+    FROM ({FLAT_FEATURE_MART}) JOIN ({SCORE_PORTFOLIO}) USING (case_id)
+), written AS (
+    SELECT feature FROM (
+        UNPIVOT (SELECT count(COLUMNS(*)) FROM mart) ON COLUMNS(*) INTO NAME feature VALUE filled
+    ) WHERE filled > 0 OR feature LIKE 'person%'
+), numbers AS MATERIALIZED (
+    SELECT feature, week_num, if(isfinite(x), x, NULL) AS value
+    FROM (
+        SELECT week_num, TRY_CAST(COLUMNS(* EXCLUDE (week_num, {_TEXTS})) AS FLOAT) FROM mart
+    ) UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (week_num))))
+), deciles AS (
+    SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS cuts
+    FROM (
+        SELECT feature, list(value ORDER BY value) AS sorted
+        FROM numbers WHERE week_num < 52 AND value IS NOT NULL GROUP BY feature
+    )
+), binned AS MATERIALIZED (
+    SELECT feature, week_num,
+           if(value IS NULL, 'missing', coalesce(len([c FOR c IN cuts IF c < value]), 0)::TEXT) AS bin
+    FROM numbers LEFT JOIN deciles USING (feature)
+    UNION ALL
+    SELECT feature, week_num,
+           CASE WHEN value IS NULL THEN 'missing'
+                WHEN count(*) FILTER (week_num < 52) OVER (PARTITION BY feature, value) >= 50
+                THEN '=' || value ELSE 'other' END
+    FROM (SELECT week_num, COLUMNS({[*STATIC_TEXTS, *STATIC_FLAGS]})::TEXT FROM mart)
+    UNPIVOT INCLUDE NULLS (value FOR feature IN ({_TEXTS}))
+), shares AS (
+    SELECT feature, week_num, bin, coalesce(n, 0) AS n,
+           greatest(n / sum(n) OVER week, 0.0001) AS w,
+           if(sum(m) OVER week > 0, greatest(m / sum(m) OVER week, 0.0001), NULL) AS b
+    FROM (SELECT feature, bin, count(*) FILTER (week_num < 52) AS m FROM binned GROUP BY ALL)
+    CROSS JOIN (SELECT DISTINCT week_num FROM mart WHERE week_num >= 52)
+    LEFT JOIN (SELECT *, count(*) AS n FROM binned GROUP BY ALL) USING (feature, bin, week_num)
+    WINDOW week AS (PARTITION BY feature, week_num)
+)
+SELECT feature, week_num, sum(n)::BIGINT AS cases,
+       sum(if(bin = 'missing', n, 0))::BIGINT AS missing_cases, sum((w - b) * ln(w / b)) AS psi
+FROM shares JOIN written USING (feature) GROUP BY ALL
+"""

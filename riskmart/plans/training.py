@@ -12,15 +12,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmart.functions.bands import risk_band
 from riskmart.learning import benchmarks, encoding, training
 from riskmart.learning.growth import Settings
 from riskmart.learning.training import BoostedModel, TrainingSet
 from riskmart.learning.trees import Ensemble
 from riskmart.operators.ranking_power import exact_auc
+from riskmart.operators.requests import REQUEST_ID
 from riskmart.plans import stages as marts
 from riskmart.plans.serving import store_answers
 from riskmart.plans.stages import Mart, Stages
-from riskmart.schema import WEEK
+from riskmart.schema import KEY, PROBABILITY, WEEK
 from riskmart.session import concurrently, small_frame
 from riskmart.sources.workspace import Workspace
 
@@ -242,6 +244,42 @@ def train_and_serve(
     return store_answers(stages.inputs, stages.workspace, reloaded.ensemble)
 
 
+def score_with_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    settings: Settings = MART_SETTINGS,
+) -> DataFrame:
+    """Score all cases and valid requests with the saved final model, trained only if there is none.
+
+    The model brings its own features and category codes, whatever today's tables would drop or
+    number differently. A category that it has never seen counts as missing.
+    """
+    stages = Stages(spark, data_dir, out_dir)
+    workspace, saved = stages.workspace, stages.workspace.model(FINAL_MODEL)
+    if not saved.exists():
+        _train_and_publish(stages, marts.FINAL_MART, settings)
+    model = BoostedModel.load(saved.folder())
+    features = len(model.ensemble.feature_names)
+    log.info("serving %s with %d features", model.ensemble.model_name, features)
+    scores = model.score(stages.with_history(stages.cases_with_static, marts.FINAL_MART))
+    banded = scores.withColumn("risk_band", risk_band(F.col(PROBABILITY)))
+    cases, answers = concurrently(
+        spark,
+        [
+            partial(workspace.table("portfolio_scores").replace, banded, model_name=FINAL_MODEL),
+            partial(store_answers, stages.inputs, workspace, model.ensemble),
+        ],
+    )
+
+    def from_source(rows: DataFrame, source: str, key: str) -> DataFrame:
+        return rows.select(F.lit(source).alias("source"), "*").withColumnRenamed(key, "source_id")
+
+    cases = from_source(cases, "case", KEY).withColumn("model_features", F.lit(features))
+    return from_source(answers, "request", REQUEST_ID).unionByName(cases, allowMissingColumns=True)
+
+
 def balanced(settings: Settings, data: TrainingSet) -> Settings:
     """The settings with both classes weighted to equal totals."""
     return replace(settings, class_weights=data.classes.balanced)
