@@ -29,7 +29,9 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def per_text(text: Column | str, compute: Callable[..., Sequence], ddl: str, *more: Column) -> Column:
+def per_text(
+    text: Column | str, compute: Callable[..., Sequence], ddl: str, *more: Column
+) -> Column:
     """A struct column. For each chunk, ``compute(texts, *more)`` returns its fields as arrays."""
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_type(schema))
@@ -180,7 +182,7 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def through_cache(cache: dict, keys: Sequence[str], compute: Callable[[list[str]], list]) -> list:
-    """Look keys up in a worker's cache and compute the misses together. A full cache starts anew."""
+    """Look keys up in a worker's cache, computing the misses together. A full cache starts anew."""
     found = list(map(cache.get, keys))
     misses = [position for position, value in enumerate(found) if value is None]
     if len(cache) + len(misses) > CACHE_ENTRIES:

@@ -136,7 +136,7 @@ def _decoded(table: pa.Array, id_lists: pa.Array) -> pa.Array:
     return batches.strings(*_joined(table, codes, bounds), pa.large_binary()).cast(pa.binary())
 
 
-def _joined(table: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _joined(table: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Replace each code by its bytes in ``table``, and give the rows' bounds in these."""
     data, item_bounds = batches.text_bytes(table.take(codes))
     return data, item_bounds[bounds]

@@ -10,10 +10,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node that isn't the smallest of its component; ``root`` is that one.
 
     ``edges`` has two columns of non-null ids, in any direction and with any repeats. Each edge is
-    made to point downwards. In every step a node keeps only its lowest parent, its other parents are
-    hung below that one, and all edges skip ahead to the grandparent. Long chains so halve each time,
-    and the graph ends as stars. No step gathers a node's neighbours: minima are combined within
-    tasks, and both joins read stored tables, whose large partitions Spark can split.
+    made to point downwards. In every step a node keeps only its lowest parent, its other parents
+    are hung below that one, and all edges skip ahead to the grandparent. Long chains so halve each
+    time, and the graph ends as stars. No step gathers a node's neighbours: minima are combined
+    within tasks, and both joins read stored tables, whose large partitions Spark can split.
     """
     ends = edges.columns
     downwards = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))

@@ -86,8 +86,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, into: str = "langua
 
     Only ``text`` is read, all of it, and each row on its own. The score is the winner's lead over
     the other languages, times the share of words that the model knows anything about. A text that
-    is null or has no letter gets ``und`` and 0, as do all texts under an empty model. Ties go to the
-    language that sorts first.
+    is null or has no letter gets ``und`` and 0, as do all texts under an empty model. Ties go to
+    the language that sorts first.
     """
     use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
@@ -95,7 +95,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, into: str = "langua
     def predict(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return _predict(LanguageModel(**shared.value), texts)
 
-    return docs.withColumn(into, batches.per_text("text", predict, "lang_pred string, score double"))
+    result = batches.per_text("text", predict, "lang_pred string, score double")
+    return docs.withColumn(into, result)
 
 
 def keep_identified(
@@ -155,7 +156,9 @@ def _count_words(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _count_features(longest_gram: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(
+    longest_gram: int, stream: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for language, batch in _by_language(stream):
         words, counts = batch["word"].to_pylist(), batch["n"].to_numpy()
         for kind in range(longest_gram + 1):

@@ -73,7 +73,8 @@ class Trie:
             fits = (self._shortest_word[nodes] <= size) & (size <= self._longest_word[nodes])
             origins, nodes = origins[fits], nodes[fits]
             walkers = walkers[origins]
-            states = _step([state[origins] for state in states], places[walkers, self._letters[nodes]])
+            matching = places[walkers, self._letters[nodes]]
+            states = _step([state[origins] for state in states], matching)
             alive = np.flatnonzero(np.choose(self._edits[nodes], states) & (2 * final[walkers] - 1))
             walkers, nodes, states = walkers[alive], nodes[alive], [each[alive] for each in states]
             ends = np.flatnonzero(self._term_nos[nodes] >= 0)

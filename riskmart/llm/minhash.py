@@ -27,9 +27,10 @@ class MinHash:
     """Which texts are near duplicates, and how they are sketched.
 
     A text is the set of its runs of ``shingle_words`` words, with A to Z in lower case and each run
-    held as a 64-bit hash. With fewer words it has one shingle, and without words none. Two texts are
-    linked from a Jaccard similarity of ``threshold``. A pair right at it is overlooked by the bands
-    with a probability of at most ``miss``, and by the signatures likewise; closer pairs far less.
+    held as a 64-bit hash. With fewer words it has one shingle, and without words none. Two texts
+    are linked from a Jaccard similarity of ``threshold``. A pair right at it is overlooked by the
+    bands with a probability of at most ``miss``, and by the signatures likewise; closer pairs far
+    less.
     """
 
     shingle_words: int = 5
@@ -78,7 +79,7 @@ class MinHash:
         return batches.per_text(text, sets, "shingles array<long>")["shingles"]
 
     def sketch(self, text: Column | str) -> Column:
-        """``n_shingles``, a 128-bit ``digest`` of the set, its ``signature`` and band ``buckets``."""
+        """``n_shingles``, the set's 128-bit ``digest``, its ``signature`` and band ``buckets``."""
         ddl = "n_shingles long, digest binary, signature array<long>, buckets array<long>"
         return batches.per_text(text, self._sketches, ddl)
 

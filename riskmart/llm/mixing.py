@@ -105,7 +105,8 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     while True:
         is_capped = cap <= weight * level
         to_share = F.sum(F.col("source_size") * mixture.scale - F.when(is_capped, cap).otherwise(0))
-        [higher] = weighted.select(F.try_divide(to_share, F.sum(F.when(~is_capped, weight)))).first()
+        free_weight = F.sum(F.when(~is_capped, weight))
+        [higher] = weighted.select(F.try_divide(to_share, free_weight)).first()
         if higher is None or higher <= level * (1 + 1e-14):
             target = F.least(cap, weight * level)
             return weighted.select("source", "source_size", target.alias("target"))

@@ -115,7 +115,9 @@ def _links_to_leaders(
     return with_both(plausible, candidates, "shingles").where(is_linked).select("doc_id", "leader")
 
 
-def _unsettled(members: DataFrame, stars: DataFrame, originals: DataFrame) -> tuple[DataFrame, dict]:
+def _unsettled(
+    members: DataFrame, stars: DataFrame, originals: DataFrame
+) -> tuple[DataFrame, dict]:
     """Members of buckets that span components even without their leader, with the bucket's shape.
 
     ``main`` is the bucket's heaviest component. Its members needn't be compared with each other.

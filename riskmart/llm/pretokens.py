@@ -90,4 +90,4 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def _is_long_known_alphanumeric(character: str) -> bool:
     """Letters and digits up to Cyrillic, on which all versions of Unicode in use agree."""
-    return character < "Ԁ" and character.isalnum()
+    return character < "\u0500" and character.isalnum()

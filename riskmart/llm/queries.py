@@ -59,7 +59,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, every: int =
     return vector_search.top_k(vectors.where(F.col("vec_id") % every == 0), vectors, k)
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = bpe.load_ranks(vocabulary_path(RANK_FILE, tokenizer_dir))
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer).selectExpr(
@@ -92,9 +94,10 @@ def token_counts(
     """Every document's bytes and tokens, and whether it is too long for a context of ``limit``."""
     docs = read_table(spark, data_dir, "documents")
     counted = count_tokens(docs, vocabulary_path(TOKENIZER_FILE, tokenizer_dir))
-    return counted.select("doc_id", "counts.*", (F.col("counts.n_tokens") > limit).alias("over_limit"))
+    is_over = F.col("counts.n_tokens") > limit
+    return counted.select("doc_id", "counts.*", is_over.alias("over_limit"))
 
 
 def _held_out() -> Column:
-    """A quarter of the ids, which any system can reproduce. A row without an id isn't among them."""
+    """A quarter of the ids, which any system can reproduce. A null id isn't among them."""
     return F.expr("crc32(string(doc_id)) % 4 <=> 2").alias("held_out")

@@ -71,7 +71,7 @@ def remove_repeated_passages(
 
 @dataclass(frozen=True)
 class _SparseSuffixArray:
-    """The work inside tasks. A suffix *owns* the consecutive windows whose minimiser it starts at."""
+    """The work inside tasks. A suffix *owns* the run of windows whose minimiser it starts at."""
 
     min_words: int
     seed_words: int
@@ -92,7 +92,8 @@ class _SparseSuffixArray:
             text_nos, short, end = batches.owners(bounds), hashes.astype(np.uint32), len(hashes)
             wanted = np.searchsorted(positions, words.bounds)[text_nos] + suffix_nos
             for first in range(0, len(wanted), _SUFFIXES_PER_BATCH):
-                nos, rows = (each[first : first + _SUFFIXES_PER_BATCH] for each in (wanted, text_nos))
+                some = slice(first, first + _SUFFIXES_PER_BATCH)
+                nos, rows = wanted[some], text_nos[some]
                 yield pa.record_batch(
                     {
                         **{name: chunk[name].take(rows) for name in DOCUMENT},
@@ -136,7 +137,8 @@ class _SparseSuffixArray:
         # neighbours that agree far enough to the right, provided that those words agree too.
         owned = (size - n_ahead[:, None] <= shifts) & (shifts <= n_behind[:, None])
         later, repeated = np.zeros_like(owned), np.zeros_like(owned)
-        in_corpus_order, left = np.lexsort((position, version, doc)), np.zeros(len(block), np.uint64)
+        in_corpus_order = np.lexsort((position, version, doc))
+        left = np.zeros(len(block), np.uint64)
         for shift in shifts:
             if shift:
                 left = batches.chained([left, behind[:, shift - 1]])
@@ -156,7 +158,8 @@ class _SparseSuffixArray:
         for windows, is_later in ((later, True), (repeated & ~later, False)):
             rows = np.flatnonzero(windows.any(axis=1))
             most = shifts[-1] - windows[rows, ::-1].argmax(axis=1)
-            yield spans(rows, most, windows[rows].argmax(axis=1), is_later, doc[rows], version[rows])
+            least = windows[rows].argmax(axis=1)
+            yield spans(rows, most, least, is_later, doc[rows], version[rows])
 
         rows, shift = np.nonzero(owned & ~later & np.isin(seed, seed[[0, -1]])[:, None])
         windows = sliding_window_view(np.hstack([behind[:, ::-1], ahead]), size, axis=1)
@@ -192,7 +195,11 @@ def _like_a_neighbour(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _spans(matches: DataFrame) -> DataFrame:
-    """Decide the windows that blocks left open, at most one from each, and list spans by document."""
+    """Decide the windows that blocks left open, and list the spans by document.
+
+    Open windows meet by their fingerprint in ``high, low``, at most one from each block. A decided
+    span carries its document there instead, and just passes through.
+    """
     place, among_equals = "struct(doc, version, start)", "OVER (PARTITION BY high, low)"
     first, last = f"min({place}) {among_equals}", f"max({place}) {among_equals}"
     return (
@@ -227,7 +234,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> tuple:
     removed, repeated = covered(is_later), covered(np.ones_like(is_later))
     goes_on = np.concatenate([[False], removed[1:] & removed[:-1], [False]])[: len(removed) + 1]
     goes_on[words.bounds] = False
-    firsts, ends = np.flatnonzero(removed & ~goes_on[:-1]), np.flatnonzero(removed & ~goes_on[1:]) + 1
+    firsts = np.flatnonzero(removed & ~goes_on[:-1])
+    ends = np.flatnonzero(removed & ~goes_on[1:]) + 1
     rows = text_nos[firsts]
     cut_starts = words.starts[firsts]
     cut_stops = np.minimum(np.append(words.starts, len(words.data))[ends], text_bounds[rows + 1])

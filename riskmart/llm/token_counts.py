@@ -64,13 +64,13 @@ def count_tokens(
     """Add (or replace) the struct column ``into`` with ``n_bytes`` and ``n_tokens`` of ``text``.
 
     The count is the library's for the whole text, without truncation, padding or begin and end
-    tokens: tokenizers for a ``.json`` file, sentencepiece for a ``.model``. Special strings inside a
-    text count as the library counts them. A null or empty text has 0 of both. Rows are counted on
+    tokens: tokenizers for a ``.json`` file, sentencepiece for a ``.model``. Special strings inside
+    a text count as the library counts them. A null or empty text has 0 of both. Rows are counted on
     their own, other columns are passed on, and an empty table stays empty.
 
     The broadcast table holds at most ``table_entries`` pre-tokens, the commonest in about
-    ``survey_rows`` random texts. Tokenizers other than byte-level BPE have no pre-tokens that can be
-    found without them, and are given whole texts.
+    ``survey_rows`` random texts. Tokenizers other than byte-level BPE have no pre-tokens that can
+    be found without them, and are given whole texts.
     """
     use_small_batches(docs.sparkSession)
     if tokenizer_path.endswith(".model"):

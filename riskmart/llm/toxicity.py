@@ -103,8 +103,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "toxicity"
     """Add (or replace) the struct column ``into`` with a ``score`` from 0 to 1, and its grounds.
 
     These are ``n_words``, the weighed ``evidence``, ``hits``, and how many of them are
-    ``misspelled`` or ``quoted``. Only ``text`` is read, all of it, and each row on its own. Null and
-    empty texts get the low score of any text without a hit. Other columns are passed on.
+    ``misspelled`` or ``quoted``. Only ``text`` is read, all of it, and each row on its own. Null
+    and empty texts get the low score of any text without a hit. Other columns are passed on.
     """
     found = F.col(into)
     odds = sum(weight * term for weight, term in zip(model.curve, _predictors(found), strict=True))
@@ -146,7 +146,8 @@ def _learn_lexicon(counts: DataFrame, given: Collection[str]) -> Lexicon:
         for batch in stream:
             word_nos, term_nos, distances = trie.matches(batch["word"].to_pylist())
             is_other = ~np.isin(word_nos, word_nos[distances == 0])
-            yield batch.take(word_nos[is_other]).append_column("term_no", pa.array(term_nos[is_other]))
+            others = batch.take(word_nos[is_other])
+            yield others.append_column("term_no", pa.array(term_nos[is_other]))
 
     ordinary = words.where("clean >= toxic").select("word", "clean")
     near = store(ordinary.mapInArrow(near_terms, "word string, clean long, term_no long"))

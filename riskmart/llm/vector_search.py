@@ -97,7 +97,7 @@ class _Cells:
         def pack(column: pa.Array) -> pa.Array:
             values = _matrix(column, len(self.lows)).T
             numbers = np.stack(
-                [np.searchsorted(*pair, "right") - 1 for pair in zip(self.lows, values, strict=True)]
+                [low.searchsorted(x, "right") - 1 for low, x in zip(self.lows, values, strict=True)]
             )
             digits = np.unpackbits(numbers.T.astype(np.uint8)[..., None], 2, self.bits, "little")
             return pa.array(map(bytes, np.packbits(digits.reshape(len(column), -1), axis=1)))
@@ -115,7 +115,7 @@ class _Cells:
 
 @dataclass(frozen=True)
 class _Scan:
-    """Bounds for a block of queries and a block of approximations, in a type that keeps them exact."""
+    """Bounds for blocks of queries and of approximations, in a type that keeps them exact."""
 
     cells: _Cells
     k: int
@@ -164,7 +164,9 @@ def _refine(bounds: DataFrame, queries: DataFrame, vectors: DataFrame, k: int) -
                 "*", f"nth_value(lower, {k}) OVER ({per_query} ORDER BY lower DESC {whole}) AS bar"
             )
             .where("bar IS NULL OR upper >= bar")
-            .selectExpr(*_BOUNDS, f"row_number() OVER ({per_query} ORDER BY upper DESC, vec_id) rank")
+            .selectExpr(
+                *_BOUNDS, f"row_number() OVER ({per_query} ORDER BY upper DESC, vec_id) AS rank"
+            )
             .selectExpr("*", f"max(rank <= {k} AND lower < upper) OVER ({per_query}) AS in_doubt")
             .where(f"in_doubt OR rank <= {k}"),
             doubts="count_if(in_doubt)",

@@ -21,8 +21,8 @@ AWKWARD_TEXTS = [
     "\n\n",
     "it's we'll  they'd've 'tis ?'s 1990's x''s",
     "tabs\t\tand  two   three spaces \n \r\n end  ",
-    "no-break  space　　 wide line\u0085 next \x1c\x1f control\x00nul",
-    "naïve café, 東京タワー。 Привет, мир! é, ½. 🙂👨‍👩‍👧 \U0010ffff",
+    "no-break\u00a0 space\u3000\u3000 wide\u2028line\u0085 next \x1c\x1f control\x00nul",
+    "naïve café, 東京タワー。 Привет, мир! e\u0301, ½. 🙂👨\u200d👩\u200d👧 \U0010ffff",
     "before <|endoftext|>after<|endoftext|><|endoftext|> <|endoftext|",
     "x" * 3000 + "," + "9" * 500,
 ]
@@ -51,11 +51,12 @@ def babble(syllables: str, seed, count: int) -> str:
 
 def prose(seed, sentences: int, syllables: str = "ka lo mi ne pu ra so ti vu we") -> str:
     """Invented sentences of ten words."""
-    return " ".join(f"{babble(syllables, f'{seed}/{n}', 10).capitalize()}." for n in range(sentences))
+    parts = (babble(syllables, f"{seed}/{number}", 10) for number in range(sentences))
+    return " ".join(f"{part.capitalize()}." for part in parts)
 
 
 def jumbled_texts(count: int) -> list[str]:
     """Random runs of the characters at which tokenizers cut."""
     draw = random.Random(3)
-    parts = [*"  \n\t'.,<|aé7東 ​\x1d", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*"  \n\t'.,<|aé7東\u00a0\u200b\x1d", "'s", "'ll", "the", "<|endoftext|>"]
     return ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(count)]

@@ -36,7 +36,8 @@ def test_the_excess_of_capped_sources_is_shared_again(plan):
     capped = {source: 3 * sizes[source] for source in ("empty", "𝓏", "a", None)}
     rest = (sizes.total() - sum(capped.values())) / 2
     assert {row.source: row.source_size for row in plan} == sizes
-    assert {row.source: row.target for row in plan} == pytest.approx(capped | {"B": rest, "hot": rest})
+    targets = capped | {"B": rest, "hot": rest}
+    assert {row.source: row.target for row in plan} == pytest.approx(targets)
 
 
 def test_every_source_is_within_one_document_of_its_target(plan):

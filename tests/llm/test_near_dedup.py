@@ -40,7 +40,7 @@ def group_all_pairs(texts: dict[int, str | None]) -> list[tuple]:
 
 
 def tangled_corpus() -> dict[int, str | None]:
-    """Groups on both sides of the threshold, a chain, boilerplate and odd texts, in random order."""
+    """Groups on both sides of the threshold, a chain, boilerplate and odd texts, shuffled."""
     draw = random.Random(5)
     base, ribbon, boilerplate, edge = (fresh_words(name, 400) for name in "abcd")
 
@@ -54,13 +54,16 @@ def tangled_corpus() -> dict[int, str | None]:
         *map(edited, range(120)),
         *[base[:110]] * 100,
         *(ribbon[start : start + 100] for start in range(0, 300, 7)),
-        *(boilerplate[:100] + fresh_words(no // 2 if no < 8 else no, 21 + no % 2) for no in range(400)),
+        *(
+            boilerplate[:100] + fresh_words(no // 2 if no < 8 else no, 21 + no % 2)
+            for no in range(400)
+        ),
         edge[:102],
         edge[:87],
         edge[200:302],
         edge[200:286],
     ]
-    odd = [None, None, "", " \n", "one", "ONE", "one two", "one\x0btwo ", "É", "é", "a b", "a b"]
+    odd = [None, None, "", " \n", "one", "ONE", "one two", "one\x0btwo ", "É", "é", "a\u00a0b", "a b"]
     texts = [*map(" ".join, groups), *odd, "go " * 9, "go go go"]
     return dict(zip(draw.sample(range(-500, 500), len(texts)), texts, strict=True))
 
@@ -74,7 +77,8 @@ def test_groups_equal_those_of_all_pairs_also_across_blocks(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_unchanged(spark):
     long, short = fresh_words("long", 300_000), " ".join(fresh_words("short", 20))
-    kept = [(1, " ".join(long)), (3, " ".join(long[:200_000])), (4, short), (None, short), (7, None)]
+    whole, part = " ".join(long), " ".join(long[:200_000])
+    kept = [(1, whole), (3, part), (4, short), (None, short), (7, None)]
     rows = [*kept, (2, " ".join(long[9_000:])), (4, short), (5, short), (5, "other"), (6, "other")]
     found = drop_near_duplicates(with_clashing_columns(texts_table(spark, rows)))
     assert_same_rows(found.collect(), [(*row, *CLASHING) for row in kept])
@@ -85,7 +89,7 @@ def test_estimates_are_corrected_for_chance_collisions(spark, bits):
     minhash = MinHash(shingle_words=1, permutations=320, bits=bits)
     rows = [(" ".join(w[:75]), " ".join(w[25:])) for w in (fresh_words(n, 100) for n in range(200))]
     pairs = small_frame(spark, rows, "one string, other string").coalesce(1)
-    signed = pairs.select(*(minhash.sketch(name)["signature"].alias(name) for name in pairs.columns))
+    signed = pairs.withColumns({name: minhash.sketch(name)["signature"] for name in pairs.columns})
     found = signed.select("*", minhash.estimate("one", "other")).collect()
     one, other, estimates = map(np.array, zip(*found, strict=True))
     assert one.shape[1] * 64 == 320 * bits

@@ -17,7 +17,7 @@ def test_counts_by_hand(spark):
         None: (0, 0, 0, 0, 0),
         "": (0, 0, 0, 0, 0),
         " \n \n \n": (0, 0, 0, 0, 0),
-        "é🙂 b\x0bc": (2, 5, 0, 0, 0),
+        "é🙂\u00a0b\x0bc": (2, 5, 0, 0, 0),
         "<a> | #1 50%": (4, 9, 5, 0, 0),
         "a\nb\na\na \na": (5, 5, 0, 2, 0),
         "a b c x a b c": (7, 7, 0, 0, 6),
@@ -34,7 +34,8 @@ def test_accuracies_are_recovered_without_labels():
     draw, truth = random.Random(4), [0.95, 0.85, 0.75, 0.65, 0.55]
 
     def votes(is_good: int) -> tuple[int, ...]:
-        return tuple((draw.random() < 0.7) * (is_good if draw.random() < a else -is_good) for a in truth)
+        given = (is_good if draw.random() < accuracy else -is_good for accuracy in truth)
+        return tuple(vote * (draw.random() < 0.7) for vote in given)
 
     patterns = Counter(votes(draw.choice([1, 1, 1, -1])) for _ in range(50_000))
     assert estimate_accuracies(patterns, len(truth)) == pytest.approx(truth, abs=0.02)
@@ -43,7 +44,7 @@ def test_accuracies_are_recovered_without_labels():
 def test_junk_goes_and_a_clean_corpus_stays_whole(spark):
     clean = [(no, prose(no, 8 + no % 9)) for no in range(60)]
     # Deliberately corrupted text, made up for the test.
-    spoilers = (lambda w: f"{w.upper()}!!", lambda w: f"{w}###", lambda w: f"{w} |", lambda w: f"{w} " * 9)
+    spoilers = (lambda w: f"{w.upper()}!!", "{}###".format, "{} |".format, ("{0} " * 9).format)
     junk = [(-no, " ".join(map(spoilers[no % 4], prose(-no, 9).split()))) for no in range(1, 13)]
     odd = [(-20, None), (-21, prose(1, 4)), (None, prose(99, 9)), clean[0]]
     for rows in (clean + junk + odd, clean):

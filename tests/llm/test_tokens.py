@@ -16,7 +16,13 @@ from riskmart.llm.pretokens import vocabulary_path
 from riskmart.llm.queries import RANK_FILE, TOKENIZER_FILE
 from riskmart.llm.token_counts import LengthTable, count_tokens
 from riskmart.session import small_frame
-from tests.llm.corpora import AWKWARD_TEXTS, jumbled_texts, prose, texts_table, with_clashing_columns
+from tests.llm.corpora import (
+    AWKWARD_TEXTS,
+    jumbled_texts,
+    prose,
+    texts_table,
+    with_clashing_columns,
+)
 from tests.support import plan_of
 
 # The split pattern that belongs to the rank files.
@@ -62,12 +68,12 @@ def test_a_split_character_survives_as_bytes(spark, tokenizer):
     decoded = bpe.decode(small_frame(spark, rows, "ids array<int>").coalesce(1), tokenizer, "ids")
     found = [row.decoded for row in decoded.collect()]
     assert found[0].bytes + found[1].bytes == "a東".encode()
-    assert [row.text for row in found] == ["a�", "�", "a東", "", "�" * 3 + "a"]
+    assert [row.text for row in found] == ["a\ufffd", "\ufffd", "a東", "", "\ufffd" * 3 + "a"]
 
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, tokenizer):
     broken = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert bpe.encode(broken, tokenizer).first().tokens.ids == tokenizer.encode("a�b").ids
+    assert bpe.encode(broken, tokenizer).first().tokens.ids == tokenizer.encode("a\ufffdb").ids
 
 
 def test_the_byte_table_is_the_library_s():

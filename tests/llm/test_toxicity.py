@@ -38,7 +38,8 @@ def test_the_automata_find_exactly_the_near_terms(terms, words):
 
 
 def test_the_longest_term_still_fits_the_state():
-    assert Trie(["a" * 60]).matches(["a" * n for n in (57, 58, 62, 63)]).tolist() == [[1, 2], [0, 0], [2, 2]]
+    words = ["a" * length for length in (57, 58, 62, 63)]
+    assert Trie(["a" * 60]).matches(words).tolist() == [[1, 2], [0, 0], [2, 2]]
 
 
 @pytest.fixture(scope="module")
@@ -50,8 +51,9 @@ def model(spark):
         return " ".join([prose(no, 2), *added, prose(-no, 2)])
 
     docs = texts_table(spark, [*((no, text(no)) for no in range(600)), (600, None), (None, "x")])
-    labels = [(no, int(no % 6 == 0)) for no in range(600)] + [(1, 0), (2, None), (None, 1), (600, 0)]
-    return train_toxicity_model(*map(with_clashing_columns, (docs, small_frame(spark, labels, LABELS))))
+    odd = [(1, 0), (2, None), (None, 1), (600, 0)]
+    labels = small_frame(spark, [(no, int(no % 6 == 0)) for no in range(600)] + odd, LABELS)
+    return train_toxicity_model(with_clashing_columns(docs), with_clashing_columns(labels))
 
 
 def scores(spark, model, texts: list[str | None]) -> list:
@@ -61,7 +63,7 @@ def scores(spark, model, texts: list[str | None]) -> list:
 
 def test_misspelled_terms_count_but_ordinary_lookalikes_do_not(spark, model):
     assert set(model.lexicon.terms[:3]) == set(INSULTS)
-    texts = ["what a Grobnik", "what a gr0bnik", "what a zarfl1ngr", "what a blast", "what a gr0bn1k"]
+    texts = [f"what a {word}" for word in ("Grobnik", "gr0bnik", "zarfl1ngr", "blast", "gr0bn1k")]
     found = scores(spark, model, texts)
     assert [(row.hits, row.misspelled) for row in found] == [(1, 0), (1, 1), (1, 1), (0, 0), (0, 0)]
     assert [row.score >= 0.3 for row in found] == [True, True, True, False, False]
@@ -70,7 +72,8 @@ def test_misspelled_terms_count_but_ordinary_lookalikes_do_not(spark, model):
 def test_context_tells_quotation_from_abuse(spark, model):
     far = " ".join(["then"] * 10)
     texts = ["you grobnik", "a grobnik", "the word grobnik", "it read “you grobnik” there"]
-    *ordered, between, stray = scores(spark, model, [*texts, '"a" grobnik "b"', f'" {far} grobnik {far} "'])
+    unquoted = ['"a" grobnik "b"', f'" {far} grobnik {far} "']
+    *ordered, between, stray = scores(spark, model, texts + unquoted)
     addressed, plain, reported, quoted = (row.score for row in ordered)
     assert addressed > plain > reported > quoted
     assert plain >= 0.3 > quoted
@@ -85,6 +88,7 @@ def test_empty_texts_score_low_and_long_ones_are_read_to_the_end(spark, model):
 
 
 def test_without_labels_the_given_terms_are_the_lexicon(spark):
-    given_only = train_toxicity_model(texts_table(spark, []), small_frame(spark, [], LABELS), ["Blart"])
+    docs, labels = texts_table(spark, []), small_frame(spark, [], LABELS)
+    given_only = train_toxicity_model(docs, labels, terms=["Blart"])
     found = scores(spark, given_only, ["a blart", "a bl4rt", "fine"])
     assert [row.score >= 0.3 for row in found] == [True, True, False]
