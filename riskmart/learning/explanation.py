@@ -1,9 +1,9 @@
 """Exact Shapley values of a tree ensemble, with all cases as the background.
 
 A leaf is reached if each feature on its path has a suitable value. So all that matters about a case
-is its *pattern*: which of those features suit. One pass counts the cases per leaf and pattern, and a
-second explains each case against these counts. Two cases are never compared, and a leaf of depth d
-has at most 2**d patterns however many cases there are.
+is its *pattern*: which of those features suit. One pass counts the cases per leaf and pattern, and
+a second explains each case against these counts. Two cases are never compared, and a leaf of depth
+d has at most 2**d patterns however many cases there are.
 
 Take a case and a background case of which every feature suits at least one. If ``a`` features suit
 only the case and ``b`` only the other, each of the former is worth (a-1)! b! / (a+b)! of the leaf's
@@ -17,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import aggregate, array_of, quoted
 from riskmart.functions.numbers import double
@@ -61,7 +60,8 @@ def explain(cases: DataFrame, columns: Collection[str], ensemble: Ensemble) -> D
             lists = pa.ListArray.from_arrays(offsets, contributions.T.ravel())
             yield pa.record_batch({KEY: batch[KEY], "margin": margins, "contributions": lists})
 
-    explained = rows.mapInArrow(contribute, f"{KEY} long, margin double, contributions array<double>")
+    ddl = f"{KEY} long, margin double, contributions array<double>"
+    explained = rows.mapInArrow(contribute, ddl)
     return explained.selectExpr(
         KEY,
         f"1 / (1 + exp(-margin)) AS {PROBABILITY}",
@@ -127,7 +127,7 @@ def _leaves(model: _Model, columns: np.ndarray) -> Iterator[tuple[float, list[in
 def _child_taken(node: Node, values: np.ndarray) -> np.ndarray:
     by_number = node.threshold is not None
     says_yes = values < node.threshold if by_number else np.isin(values, node.yes_categories)
-    return np.where(np.isnan(values), node.missing_node, np.where(says_yes, node.yes_node, node.no_node))
+    return np.select([np.isnan(values), says_yes], [node.missing_node, node.yes_node], node.no_node)
 
 
 def _contributions(
@@ -142,7 +142,8 @@ def _contributions(
         margins += value * (patterns == full)
         distinct, pattern_nos = np.unique_inverse(patterns)
         tables = []
-        for own in np.array_split(distinct[:, None], 1 + distinct.size * others.size // _PAIRS_AT_ONCE):
+        parts = 1 + distinct.size * others.size // _PAIRS_AT_ONCE
+        for own in np.array_split(distinct[:, None], parts):
             a, b = np.bitwise_count(full ^ others), np.bitwise_count(full ^ own)
             weights = value * shares * (own | others == full)
             gains = (weights * worth[a, b]) @ (others[:, None] & bits == 0)

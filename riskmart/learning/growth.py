@@ -112,7 +112,8 @@ class Router(NamedTuple):
             goes_right = (found < low) | (found > high)
             if len(self.members):
                 keys = places << 32 | found
-                goes_right &= self.members.take(self.members.searchsorted(keys), mode="clip") != keys
+                nearest = self.members.take(self.members.searchsorted(keys), mode="clip")
+                goes_right &= nearest != keys
             places = left_child + goes_right
         return places
 
@@ -230,7 +231,8 @@ class Tree:
             # In the order of their mean gradients, categories can be split like numbers.
             unordered = np.flatnonzero(per_cell(is_category))
             sums = histograms.take(cells[unordered])
-            order = (sums.real / (sums.imag + _CATEGORY_SMOOTHING), bounds.searchsorted(unordered + 1))
+            means = sums.real / (sums.imag + _CATEGORY_SMOOTHING)
+            order = (means, bounds.searchsorted(unordered + 1))
             cells[unordered] = cells[unordered[np.lexsort(order)]]
         sums, whole = histograms.take(cells), per_cell(totals[:, None])
         left = sums.cumsum()
@@ -267,7 +269,8 @@ class Tree:
 
     def _gradients(self, margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """First and second derivative of each row's weighted log loss."""
-        probability, weights = sigmoid(margins), np.array(self.settings.class_weights)[labels] / _GRID
+        probability = sigmoid(margins)
+        weights = np.array(self.settings.class_weights)[labels] / _GRID
         first = np.rint(weights * (probability - labels))
         second = np.floor(weights * probability * (1 - probability)) + 1
         return (first + 1j * second) * _GRID

@@ -106,7 +106,8 @@ class Shards:
         """
         layout, tasks = self._layout, min(2 * len(trees), self._cores)
         sides = self._records.mapPartitions(partial(_rows_by_side, trees, self._pending))
-        branches = _dealt(sides, tasks).mapPartitions(partial(_grow_branch, layout, trees, following))
+        grow = partial(_grow_branch, layout, trees, following)
+        branches = _dealt(sides, tasks).mapPartitions(grow)
         grown, root_sums = {model: replace(tree, open=()) for model, tree in trees.items()}, []
         for model, _, totals, splits, root in sorted(self._collect(branches), key=itemgetter(0, 1)):
             tree, splits = grown[model], {node: Split(*split) for node, split in splits.items()}
@@ -121,7 +122,8 @@ class Shards:
     def add(self, finished: Trees) -> None:
         """Let a round's trees count in all later passes. Models left out of it are done with."""
         self._pending = {
-            model: [*self._pending.get(model, ()), tree.router()] for model, tree in finished.items()
+            model: [*self._pending.get(model, ()), tree.router()]
+            for model, tree in finished.items()
         }
         if self._histograms:
             self._superseded.append(self._histograms)
@@ -129,7 +131,8 @@ class Shards:
         due = _SMALL_TABLE_PENDING_TREES if self.is_small else 1
         if any(len(routers) >= due for routers in self._pending.values()):
             self._superseded.append(self._margins)
-            self._margins = _kept(self._records.mapPartitions(partial(_update, self._pending), True))
+            update = partial(_update, self._pending)
+            self._margins = _kept(self._records.mapPartitions(update, True))
             self._records, self._pending = self._bins.union(self._margins), {}
             self._updates += 1
             if self._updates % _UPDATES_PER_CHECKPOINT == 0:
@@ -267,7 +270,8 @@ def _decide(layout: Layout, ranges: np.ndarray, trees: Trees, records: Iterable)
         model, number = divmod(key, int(ranges[-1]) + 1)
         tree = trees[model]
         histograms = tree.open_histograms(sums, parents.get(key))
-        totals, splits = tree.decide(histograms, layout, tree.columns[ranges[tree.columns] == number])
+        columns = tree.columns[ranges[tree.columns] == number]
+        totals, splits = tree.decide(histograms, layout, columns)
         offer = model, totals, [split and tuple(split) for split in splits]
         yield {"key": key, "histograms": histograms, "offer": offer}
 
@@ -295,7 +299,8 @@ def _grow_branch(
         tree = replace(trees[model], open=(node,) if node in trees[model].open else (), parents=())
         histograms, root = None, ()
         while tree.open:
-            histograms = tree.open_histograms(*tree.histograms(rows, layout, [tree.columns]), histograms)
+            (summed,) = tree.histograms(rows, layout, [tree.columns])
+            histograms = tree.open_histograms(summed, histograms)
             tree = tree.with_level(*tree.decide(histograms, layout, tree.columns))
         if successor := following.get(model):
             rows = rows._replace(margins=rows.margins + tree.router().leaf_values(rows.bins))

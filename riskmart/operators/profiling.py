@@ -148,7 +148,8 @@ def file_profile(table: DataFrame, emptiest: int = EMPTIEST_COLUMNS) -> DataFram
         for name, count in _DISTINCT_KEYS.items()
     )
     size = f"sum(n) FILTER (WHERE is_{KEY}) AS row_count, {len(columns)} AS column_count"
-    shapes = aggregate(distinct_values, [CHUNK], f"struct({size}, {', '.join(key_counts)}) AS _file")
+    shape = f"struct({size}, {', '.join(key_counts)}) AS _file"
+    shapes = aggregate(distinct_values, [CHUNK], shape)
 
     # The broadcast side has one row per file. A picked row is a group of its own, which keeps the
     # count a plain hash aggregate.

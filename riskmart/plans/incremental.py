@@ -79,7 +79,8 @@ def _store_partials(
     ((source, features),) = block.sources.items()
     table = workspace.case_table(f"{block.name}_partials")
     unseen = histories[source].where(~F.col(CHUNK).isin(merged))
-    new, seen = pin_measured(rollup.chunk_partials(unseen, features), chunks=f"collect_set({CHUNK})")
+    reduced = rollup.chunk_partials(unseen, features)
+    new, seen = pin_measured(reduced, chunks=f"collect_set({CHUNK})")
     if seen["chunks"] or not table.exists():
         table.upsert(new, [KEY, CHUNK])
     return table, new, sorted([*merged, *seen["chunks"]])
@@ -93,7 +94,8 @@ def _unseen_cases(base: DataFrame, mart: CaseTable) -> tuple[DataFrame, list[int
     """
     ids, (highest, checksum) = base.select(KEY), mart.notes().get("base", (None, None))
     is_old, hashed = F.col(KEY) <= F.lit(highest), F.xxhash64(KEY)
-    *digest, of_old = ids.agg(F.max(KEY), F.bit_xor(hashed), F.bit_xor(F.when(is_old, hashed))).first()
+    checksums = F.bit_xor(hashed), F.bit_xor(F.when(is_old, hashed))
+    *digest, of_old = ids.agg(F.max(KEY), *checksums).first()
     if highest is None:
         return ids, digest
     if of_old == checksum:

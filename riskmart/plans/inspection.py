@@ -30,7 +30,7 @@ def catalog_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's own columns or its error: differences show before anything is loaded."""
+    """Each delivered file's own columns or its error, to see differences before loading any."""
     return catalog_folder(spark, data_dir)
 
 

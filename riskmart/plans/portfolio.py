@@ -62,7 +62,8 @@ def monitor_drift(
     model = load_model(stages.inputs, model_name)
     mart, codes = _mart_and_codes(stages)
     base = stages.base().frame()
-    encoded, inputs = _model_inputs(mart.selectExpr("*", "struct(*) raw"), codes, model.used_features())
+    with_raw = mart.selectExpr("*", "struct(*) AS raw")
+    encoded, inputs = _model_inputs(with_raw, codes, model.used_features())
     cases = encoded.select("raw.*", model.probability(inputs).alias(PROBABILITY))
     if WEEK not in cases.columns:
         cases = cases.join(base.select(KEY, week_or_null(base)), KEY)
@@ -121,7 +122,8 @@ def _scores_of_all(stages: Stages, beside: Ensemble | None = None) -> DataFrame:
     The model given as ``beside`` gets no rows of its own, but the column ``score_beside``.
     """
     store = stages.inputs.read("model_store")
-    used = {name for (name,) in store.selectExpr("explode(flatten(trees).feature)").distinct().collect()}
+    split_on = store.selectExpr("explode(flatten(trees).feature)").distinct()
+    used = {name for (name,) in split_on.collect()}
     mart, codes = _mart_and_codes(stages)
     encoded, inputs = _model_inputs(mart, codes, used)
     cases = pin(encoded.select(F.struct(TARGET, week_or_null(encoded)).alias("outcome"), *inputs))

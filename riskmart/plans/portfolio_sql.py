@@ -60,7 +60,8 @@ WITH mart AS MATERIALIZED (
     )
 ), binned AS MATERIALIZED (
     SELECT feature, week_num,
-           if(value IS NULL, 'missing', coalesce(len([c FOR c IN cuts IF c < value]), 0)::TEXT) AS bin
+           if(value IS NULL, 'missing', coalesce(len([c FOR c IN cuts IF c < value]), 0)::TEXT)
+               AS bin
     FROM numbers LEFT JOIN deciles USING (feature)
     UNION ALL
     SELECT feature, week_num,

@@ -137,7 +137,7 @@ class Stages:
         """The static columns and history blocks of all cases that have any, in ranges of ids."""
 
         def compute() -> DataFrame:
-            stored = concurrently(self.spark, [self.block(each).store for each in FINAL_MART.blocks])
+            stored = concurrently(self.spark, [self.block(b).store for b in FINAL_MART.blocks])
             sides = [self.inputs.read("case_static"), *stored]
             cases = reduce(DataFrame.union, (side.select(KEY) for side in sides)).distinct()
             return pin(merging.widen(cases, *sides))

@@ -56,7 +56,8 @@ def catalog_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery of any table in a folder, a row for each column, or one with its error."""
     rows = []
     for delivery in inspect(spark, parquet_entries(Location(spark, folder))):
-        name, count = delivery.path.rpartition("/")[2].removesuffix(".parquet"), len(delivery.layout)
+        name = delivery.path.rpartition("/")[2].removesuffix(".parquet")
+        count = len(delivery.layout)
         if delivery.error:
             rows.append((name, 0, None, None, None, False, delivery.error))
         for position, (column, data_type) in enumerate(delivery.layout, start=1):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskmart.schema import CHUNK, DataError, present
+from riskmart.schema import CHUNK, DataError
 from riskmart.session import concurrently, small_frame
 from riskmart.sources import deliveries
 from riskmart.sources.files import Location, fingerprint
@@ -92,7 +92,7 @@ class Inputs:
             return reader.parquet(f"{self.home}/{{{self._whole(table).name}}}")
         name, numbers = self._stored_name(table), ",".join("[0-9]" * n for n in range(1, 11))
         rows = reader.parquet(f"{self.home}/{name}_{{{numbers}}}.parquet")
-        return rows.withColumns(dict.fromkeys(present(rows, [CHUNK]), deliveries.chunk_number(name)))
+        return rows.withColumn(CHUNK, deliveries.chunk_number(name)).select(rows.columns)
 
     def fingerprint(self, table: str) -> list:
         """A value that changes whenever one of the table's files does."""
