@@ -48,6 +48,8 @@ _MIN_TERM_WEIGHT = 0.3
 # The curve that few labels leave in force: one plain hit makes a short text toxic.
 _PRIOR_CURVE = (-3.0, 2.5, 2.5)
 
+_SUMS = ("sum(toxic) AS toxic", "sum(clean) AS clean", "bit_or(contexts) AS contexts")
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -89,11 +91,8 @@ def train_toxicity_model(
             "max(toxic) AS toxic",
         ).selectExpr("text", "toxic", "crc32(digest) % 4 = 0 AS set_aside")
     )
-    counts = store(
-        examples.mapInArrow(_count_texts, "set_aside boolean, word string, toxic long, clean long")
-        .groupBy("set_aside", "word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
+    ddl = "set_aside boolean, word string, toxic long, clean long, contexts long"
+    counts = store(aggregate(examples.mapInArrow(_count_texts, ddl), ["set_aside", "word"], *_SUMS))
     trial = _learn_lexicon(counts.where("NOT set_aside"), terms)
     curve = _fit_curve(examples.where("set_aside"), trial)
     return ToxicityModel(_learn_lexicon(counts, terms), curve)
@@ -118,26 +117,34 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _count_texts(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and word, how many toxic and clean texts have it."""
+    """Per chunk and word, how many toxic and clean texts have it.
+
+    ``contexts`` has one of 64 bits set for each pair of words that it stands between in toxic ones.
+    """
     for chunk in (batch[rows] for batch in stream for rows in batches.chunks(batch["text"])):
         for set_aside in pc.unique(chunk["set_aside"]):
             part = chunk.filter(pc.equal(chunk["set_aside"], set_aside))
             words = _words(part["text"])
             pairs = np.sort(words.codes * len(part) + batches.owners(words.bounds))
             codes, rows = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(part))
-            is_toxic, n = np.asarray(part["toxic"])[rows], len(words.vocabulary)
+            labels, n = np.asarray(part["toxic"]), len(words.vocabulary)
+            is_toxic, in_toxic = labels[rows], np.repeat(labels, np.diff(words.bounds))
+            around = np.roll(batches.gram_hashes(words.hashes()[in_toxic], 3), 1)
+            contexts = np.zeros(n, np.uint64)
+            np.bitwise_or.at(contexts, words.codes[in_toxic], 1 << around % 64)
             yield pa.record_batch(
                 {
                     "set_aside": pa.repeat(set_aside, n),
                     "word": pa.array(words.vocabulary, pa.string()),
                     "toxic": np.bincount(codes[is_toxic], minlength=n),
                     "clean": np.bincount(codes[~is_toxic], minlength=n),
+                    "contexts": contexts.view(np.int64),
                 }
             )
 
 
 def _learn_lexicon(counts: DataFrame, given: Collection[str]) -> Lexicon:
-    words = store(aggregate(counts, ["word"], "sum(toxic) AS toxic", "sum(clean) AS clean"))
+    words = store(aggregate(counts, ["word"], *_SUMS))
     weights = _term_weights(words) | {term.lower(): 1.0 for term in given}
     terms, values = list(weights), np.array(list(weights.values()))
     trie = Trie(terms)
@@ -164,8 +171,11 @@ def _term_weights(words: DataFrame) -> dict[str, float]:
     [chance] = words.selectExpr("try_divide(sum(toxic), sum(toxic + clean))").first()
     if not chance or chance >= _TERM_PRECISION:
         return {}
+    # Near copies of one toxic text would make terms of all its rare words. But they show each word
+    # in the same context, so a word counts at most once per context while those can be told apart.
+    independent = "if(bit_count(contexts) < 32, least(toxic, bit_count(contexts)), toxic)"
     odds = (
-        F.col("toxic") * float(np.log(_TERM_PRECISION / chance))
+        F.expr(independent) * float(np.log(_TERM_PRECISION / chance))
         + F.col("clean") * float(np.log((1 - _TERM_PRECISION) / (1 - chance)))
         + float(np.log(_TERM_ODDS))
     )

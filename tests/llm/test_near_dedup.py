@@ -63,7 +63,8 @@ def tangled_corpus() -> dict[int, str | None]:
         edge[200:302],
         edge[200:286],
     ]
-    odd = [None, None, "", " \n", "one", "ONE", "one two", "one\x0btwo ", "É", "é", "a\u00a0b", "a b"]
+    odd = [None, None, "", " \n", "one", "ONE", "one two", "one\x0btwo "]
+    odd += ["É", "é", "a\u00a0b", "a b"]
     texts = [*map(" ".join, groups), *odd, "go " * 9, "go go go"]
     return dict(zip(draw.sample(range(-500, 500), len(texts)), texts, strict=True))
 

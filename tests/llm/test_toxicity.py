@@ -48,7 +48,8 @@ def model(spark):
 
     def text(no: int) -> str:
         added = draw.sample(INSULTS, draw.randint(1, 2)) if no % 6 == 0 else ["blast"] * (no % 2)
-        return " ".join([prose(no, 2), *added, prose(-no, 2)])
+        copied = ["so harmless then"] * (no % 60 == 0)
+        return " ".join([prose(no, 2), *added, prose(-no, 2), *copied, "so then"])
 
     docs = texts_table(spark, [*((no, text(no)) for no in range(600)), (600, None), (None, "x")])
     odd = [(1, 0), (2, None), (None, 1), (600, 0)]
@@ -61,8 +62,12 @@ def scores(spark, model, texts: list[str | None]) -> list:
     return [row.toxicity for row in score_toxicity(docs, model).collect()]
 
 
-def test_misspelled_terms_count_but_ordinary_lookalikes_do_not(spark, model):
+def test_a_passage_copied_between_toxic_texts_gives_no_terms(model):
     assert set(model.lexicon.terms[:3]) == set(INSULTS)
+    assert "harmless" not in model.lexicon.terms
+
+
+def test_misspelled_terms_count_but_ordinary_lookalikes_do_not(spark, model):
     texts = [f"what a {word}" for word in ("Grobnik", "gr0bnik", "zarfl1ngr", "blast", "gr0bn1k")]
     found = scores(spark, model, texts)
     assert [(row.hits, row.misspelled) for row in found] == [(1, 0), (1, 1), (1, 1), (0, 0), (0, 0)]
