@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
-from riskmart.learning.growth import Layout, Router, Rows, Split, Tree
+from riskmart.learning.growth import Layout, Router, Rows, Settings, Split, Tree
 from riskmart.learning.pace import Pace
-from riskmart.session import shared_dir, ship_with_tasks
+from riskmart.session import prepackaged, shared_dir, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -79,11 +79,14 @@ class Shards:
         self._updates = 0
         self._histograms: RDD | None = None
         self._superseded: list[RDD] = []
+        steps = (_sum_rows, _decide, _rows_by_side, _grow_branch, _update)
+        self._task = prepackaged(*steps, Layout, Router, Settings, Split, Tree)
 
     def grow_level(self, trees: Trees) -> dict[int, Tree]:
         """Split the open nodes of the trees, which are all at the same level."""
         layout, ranges, mergers = self._layout, self._ranges, self._mergers
-        sums = self._records.mapPartitions(partial(_sum_rows, layout, ranges, trees, self._pending))
+        sum_rows = self._task(_sum_rows, layout, ranges, trees, self._pending)
+        sums = self._records.mapPartitions(sum_rows)
         groups = self._bins.getNumPartitions()
         while (groups := math.ceil(groups / MERGE_FAN_IN)) > 1:
             sums = _dealt_sums(sums, mergers, groups).mapPartitions(_merge_partly)
@@ -91,7 +94,8 @@ class Shards:
         if self._histograms:
             sums = sums.union(self._histograms)
             self._superseded.append(self._histograms)
-        self._histograms = _kept(sums.mapPartitions(partial(_decide, layout, ranges, trees), True))
+        decide = self._task(_decide, layout, ranges, trees)
+        self._histograms = _kept(sums.mapPartitions(decide, True))
 
         offers = defaultdict(list)
         for model, totals, splits in self._collect(self._histograms.map(itemgetter("offer"))):
@@ -105,8 +109,8 @@ class Shards:
         and, knowing the rows' new margins, adds up their gradients for the next root.
         """
         layout, tasks = self._layout, min(2 * len(trees), self._cores)
-        sides = self._records.mapPartitions(partial(_rows_by_side, trees, self._pending))
-        grow = partial(_grow_branch, layout, trees, following)
+        sides = self._records.mapPartitions(self._task(_rows_by_side, trees, self._pending))
+        grow = self._task(_grow_branch, layout, trees, following)
         branches = _dealt(sides, tasks).mapPartitions(grow)
         grown, root_sums = {model: replace(tree, open=()) for model, tree in trees.items()}, []
         for model, _, totals, splits, root in sorted(self._collect(branches), key=itemgetter(0, 1)):
@@ -131,7 +135,7 @@ class Shards:
         due = _SMALL_TABLE_PENDING_TREES if self.is_small else 1
         if any(len(routers) >= due for routers in self._pending.values()):
             self._superseded.append(self._margins)
-            update = partial(_update, self._pending)
+            update = self._task(_update, self._pending)
             self._margins = _kept(self._records.mapPartitions(update, True))
             self._records, self._pending = self._bins.union(self._margins), {}
             self._updates += 1
