@@ -54,7 +54,7 @@ def _first_occurrences(docs: DataFrame, window: int) -> DataFrame:
     lines = F.col("lines")
 
     def fingerprint(start: Column) -> Column:
-        content = F.slice(lines, start + 1, window)
+        content = _window_at(lines, start, window)
         halves = (F.xxhash64(F.lit(half), content).alias(half) for half in ("high", "low"))
         return F.struct(*halves, start.alias("start"))
 
@@ -73,12 +73,17 @@ def _window_starts(lines: Column, window: int) -> Column:
     """The positions at which a full window with at least one word begins."""
 
     def counts(start: Column) -> Column:
-        has_word = F.exists(F.slice(lines, start + 1, window), lambda line: line.rlike(WORD))
+        has_word = F.exists(_window_at(lines, start, window), lambda line: line.rlike(WORD))
         return (start + window <= F.size(lines)) & has_word
 
     return F.filter(F.transform(lines, lambda _, position: position), counts)
 
 
+def _window_at(lines: Column, start: Column, window: int) -> Column:
+    """Inside a lambda, ``slice`` would copy all of a text's lines for each of its windows."""
+    return F.array(*(F.get(lines, start + step) for step in range(window)))
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, however often the lambdas in ``body`` refer to it."""
     return F.transform(F.array(value), body)[0]
