@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riskmart.functions.expressions import aggregate
 from riskmart.llm import batches
 from riskmart.llm.batches import Words
-from riskmart.llm.frames import store, use_small_batches
+from riskmart.llm.frames import store, store_measured, use_small_batches
 from riskmart.llm.levenshtein import LONGEST_TERM, Trie
 
 CONTEXT_WORDS = 6
@@ -79,9 +79,7 @@ def train_toxicity_model(
     the lexicon at full weight. Without toxic and clean examples they are all that it holds.
     """
     use_small_batches(docs.sparkSession)
-    known = labels.select("doc_id", "toxic").dropna()
-    sample = aggregate(known, ["doc_id"], "max(toxic = 1) AS toxic")
-    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    sample = _sample_labels(labels, max_labelled)
     texts = docs.select("doc_id", batches.readable("text").alias("text"))
     examples = store(
         aggregate(
@@ -111,6 +109,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "toxicity"
     return with_hits.withColumn(into, found.withField("score", 1 / (1 + F.exp(-odds))))
 
 
+def _sample_labels(labels: DataFrame, most: int) -> DataFrame:
+    """The ids with the smallest hashes. Only about twice as many are sorted to find them."""
+    known = labels.select("doc_id", "toxic").dropna()
+    per_id, seen = store_measured(aggregate(known, ["doc_id"], "max(toxic = 1) AS toxic"))
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    return per_id.where(lot * seen["rows"] <= 2 * most).orderBy(lot, "doc_id").limit(most)
+
+
 def _words(texts: pa.Array) -> Words:
     """Lower-case runs of letters and digits, as digits often stand in for letters."""
     return Words.of(pc.utf8_lower(texts), str.isalnum)
