@@ -22,6 +22,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_RULES = 12
 
+_PLAIN_WORD = r"\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+[.,;:!?]?+"
+
 # A rule starts out as if it had been right in 7 of 10 made-up votes.
 _PRIOR_ACCURACY = 0.7
 _PRIOR_VOTES = 10
@@ -73,41 +75,43 @@ def text_signals(docs: DataFrame) -> DataFrame:
 
     Words are separated by ASCII white space and lines by ``\\n``. ``n_dup_lines`` are lines with a
     word that equal an earlier line. ``n_repeat_words`` lie in three consecutive words that the text
-    has at least twice. Plain words are letters, capital only at the start, and a punctuation mark.
+    has at least twice, by their 64-bit hash. A plain word is letters, capital only at the start,
+    and at most one punctuation mark.
     """
     parts = docs.selectExpr("doc_id", "coalesce(text, '') AS text").selectExpr(
         "*",
         f"regexp_extract_all(text, r'{WORD}', 0) AS words",
         f"filter(split(text, '\\n'), line -> line RLIKE r'{WORD}') AS lines",
+        rf"""regexp_extract_all(' ' || text, r"\s(?!{_PLAIN_WORD}(?!\S))(\S+)") AS odd""",
     )
     # Sorting brings equal phrases together without comparing every two of them.
     phrases = """sort_array(transform(
         slice(words, 1, greatest(size(words) - 2, 0)),
-        (word, i) -> struct(concat_ws(' ', word, words[i + 1], words[i + 2]) AS phrase, i AS start)
+        (word, i) -> struct(xxhash64(word, words[i + 1], words[i + 2]) AS phrase, i AS start)
     )) AS phrases"""
-    repeated = """filter(
-        phrases, (own, i) -> own.phrase IN (get(phrases, i - 1).phrase, get(phrases, i + 1).phrase)
+    repeated = """filter(phrases, (own, i) ->
+        own.phrase = get(phrases, i - 1).phrase OR own.phrase = get(phrases, i + 1).phrase
     )"""
     covered = f"flatten(transform({repeated}, own -> sequence(own.start, own.start + 2)))"
-    plain = r"""filter(words, word -> word RLIKE r"^\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*[.,;:!?]?$")"""
+    # What no plain word has is looked for among the few others only.
+    oddities = "concat_ws(' ', odd)"
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
-        "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
+        "n_symbols": f"regexp_count({oddities}, '[#*$%&|<>]')",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": f"size(array_distinct({covered}))",
         "n_lines": "size(lines)",
-        "n_plain": "size(plain)",
+        "n_plain": "size(words) - size(odd)",
         "n_distinct_plain": "size(vocabulary)",
         "n_distinct_short": "size(filter(vocabulary, word -> length(word) <= 3))",
-        "n_letterless": r"size(filter(words, word -> word NOT RLIKE r'\p{L}'))",
+        "n_letterless": r"size(filter(odd, word -> word NOT RLIKE r'\p{L}'))",
         "n_stutters": "size(filter(words, (word, i) -> word = get(words, i - 1)))",
-        "n_capital_runs": r"regexp_count(text, r'\p{Lu}{2,}')",
-        "n_mark_runs": "regexp_count(text, '[!?#*$%&|<>]{2,}')",
+        "n_capital_runs": rf"regexp_count({oddities}, r'\p{{Lu}}{{2,}}')",
+        "n_mark_runs": f"regexp_count({oddities}, '[!?#*$%&|<>]{{2,}}')",
         "n_sentence_breaks": r"regexp_count(text, r'[.!?](?<=\p{Ll}.)\s+\p{Lu}\p{Ll}')",
     }
-    vocabulary = "array_distinct(plain) AS vocabulary"
-    return parts.selectExpr("*", phrases, f"{plain} AS plain", vocabulary).selectExpr(
+    return parts.selectExpr("*", phrases, "array_except(words, odd) AS vocabulary").selectExpr(
         "doc_id", *(f"bigint({count}) AS {name}" for name, count in counts.items())
     )
 
