@@ -87,7 +87,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, into: str = "langua
     Only ``text`` is read, all of it, and each row on its own. The score is the winner's lead over
     the other languages, times the share of words that the model knows anything about. A text that
     is null or has no letter gets ``und`` and 0, as do all texts under an empty model. Ties go to
-    the language that sorts first.
+    the language that sorts first. Other columns are passed on, and an empty table stays empty.
     """
     use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))

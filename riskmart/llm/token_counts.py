@@ -22,7 +22,7 @@ from riskmart.llm import batches
 from riskmart.llm.frames import use_small_batches
 from riskmart.llm.pretokens import Pieces, SharedTokenizer
 
-_SURVEY_TASKS = 4
+_PREVIEW_TASKS = 4
 
 TokenCounter = Callable[[pa.Array], np.ndarray]
 
@@ -59,7 +59,7 @@ def count_tokens(
     tokenizer_path: str,
     into: str = "counts",
     table_entries: int = 200_000,
-    survey_rows: int = 10_000,
+    preview_rows: int = 10_000,
 ) -> DataFrame:
     """Add (or replace) the struct column ``into`` with ``n_bytes`` and ``n_tokens`` of ``text``.
 
@@ -69,7 +69,7 @@ def count_tokens(
     their own, other columns are passed on, and an empty table stays empty.
 
     The broadcast table holds at most ``table_entries`` pre-tokens, the commonest in about
-    ``survey_rows`` random texts. Tokenizers other than byte-level BPE have no pre-tokens that can
+    ``preview_rows`` random texts. Tokenizers other than byte-level BPE have no pre-tokens that can
     be found without them, and are given whole texts.
     """
     use_small_batches(docs.sparkSession)
@@ -82,7 +82,7 @@ def count_tokens(
         shared = SharedTokenizer.of(docs.sparkSession, tokenizer)
         if _is_plain_byte_level(tokenizer):
             specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-            table = _frequent_lengths(docs, shared, specials, table_entries, survey_rows)
+            table = _frequent_lengths(docs, shared, specials, table_entries, preview_rows)
             count = _by_lookup(docs, shared, specials, table)
         else:
             count = _by_whole_texts(shared)
@@ -107,11 +107,11 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
 
 
 def _frequent_lengths(
-    docs: DataFrame, shared: SharedTokenizer, specials: list[str], entries: int, survey_rows: int
+    docs: DataFrame, shared: SharedTokenizer, specials: list[str], entries: int, preview_rows: int
 ) -> LengthTable:
     """Let a few tasks each report their ``entries`` commonest pre-tokens, and merge the reports."""
 
-    def survey(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def report(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch in stream:
             for rows in batches.chunks(batch["text"]):
@@ -129,9 +129,9 @@ def _frequent_lengths(
             }
         )
 
-    fraction = min(1.0, survey_rows / max(docs.count(), 1))
+    fraction = min(1.0, preview_rows / max(docs.count(), 1))
     texts = docs.select(batches.readable("text").alias("text")).sample(fraction, seed=0)
-    reports = texts.repartition(_SURVEY_TASKS).mapInArrow(survey, "hash long, length long, n long")
+    reports = texts.repartition(_PREVIEW_TASKS).mapInArrow(report, "hash long, length long, n long")
     merged = reports.toArrow().group_by(["hash", "length"]).aggregate([("n", "sum")])
     commonest = merged.sort_by([("n_sum", "descending")])[:entries]
     hashes = commonest["hash"].to_numpy().view(np.uint64)

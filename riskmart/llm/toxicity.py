@@ -101,7 +101,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "toxicity"
 
     These are ``n_words``, the weighed ``evidence``, ``hits``, and how many of them are
     ``misspelled`` or ``quoted``. Only ``text`` is read, all of it, and each row on its own. Null
-    and empty texts get the low score of any text without a hit. Other columns are passed on.
+    and empty texts get the low score of any text without a hit. Other columns are passed on, and
+    an empty table stays empty.
     """
     found = F.col(into)
     odds = sum(weight * term for weight, term in zip(model.curve, _predictors(found), strict=True))

@@ -1,10 +1,14 @@
-"""Made-up documents for the tests."""
+"""Made-up documents for the tests, and the encoding that tokens are compared with."""
 
+import base64
 import random
+from pathlib import Path
 
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmart.llm.pretokens import vocabulary_path
 from riskmart.session import small_frame
 
 # Names that the operators use inside, and some that are hard to quote.
@@ -13,6 +17,9 @@ CLASHING = (
     *("score", "words", "lines", "n", "rank", "block", "sketch", "votes", "n_words", "a.b", "c`d"),
 )
 
+# The split pattern that belongs to the rank files.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # Made-up texts that tend to trip tokenizers.
 AWKWARD_TEXTS = [
     None,
@@ -60,3 +67,9 @@ def jumbled_texts(count: int) -> list[str]:
     draw = random.Random(3)
     parts = [*"  \n\t'.,<|aé7東\u00a0\u200b\x1d", "'s", "'ll", "the", "<|endoftext|>"]
     return ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(count)]
+
+
+def rank_encoding(name: str) -> tiktoken.Encoding:
+    lines = map(bytes.split, Path(vocabulary_path(name)).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -1,12 +1,8 @@
 """Encoding, decoding and counting against the tokenizer libraries run on whole texts."""
 
-import base64
-from pathlib import Path
-
 import numpy as np
 import pytest
 import sentencepiece
-import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -20,22 +16,15 @@ from tests.llm.corpora import (
     AWKWARD_TEXTS,
     jumbled_texts,
     prose,
+    rank_encoding,
     texts_table,
     with_clashing_columns,
 )
 from tests.support import plan_of
 
-# The split pattern that belongs to the rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXTS = [*AWKWARD_TEXTS, *AWKWARD_TEXTS, *jumbled_texts(2000)]
 
 
-def rank_encoding(name: str) -> tiktoken.Encoding:
-    lines = map(bytes.split, Path(vocabulary_path(name)).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 def table(spark, texts):
     return with_clashing_columns(texts_table(spark, [(None, text) for text in texts]))
 
