@@ -216,56 +216,24 @@ class Tree:
         self, histograms: np.ndarray, layout: Layout, columns: np.ndarray
     ) -> tuple[list[complex], list[Split | None]]:
         """Each open node's sums, and its best split on ``columns`` if one is worth making."""
-        sizes, is_category, is_one_hot = (each[columns] for each in layout)
-        starts, totals = np.cumsum(sizes) - sizes, histograms[:, : sizes[0]].sum(axis=1)
-        # Only filled cells are candidates. Those of one node and feature make up a run.
-        cells = np.flatnonzero(histograms.imag > 0)
-        run_starts = (np.arange(len(totals))[:, None] * sizes.sum() + starts).ravel()
-        bounds = np.append(cells.searchsorted(run_starts), len(cells))
-        lengths = np.diff(bounds)
-
-        def per_cell(per_run: np.ndarray) -> np.ndarray:
-            return np.broadcast_to(per_run, (len(totals), len(sizes))).repeat(lengths)
-
-        if is_category.any():
-            # In the order of their mean gradients, categories can be split like numbers.
-            unordered = np.flatnonzero(per_cell(is_category))
-            sums = histograms.take(cells[unordered])
-            means = sums.real / (sums.imag + _CATEGORY_SMOOTHING)
-            order = (means, bounds.searchsorted(unordered + 1))
-            cells[unordered] = cells[unordered[np.lexsort(order)]]
-        sums, whole = histograms.take(cells), per_cell(totals[:, None])
-        left = sums.cumsum()
-        left -= np.append(0, totals.repeat(len(sizes)).cumsum()[:-1]).repeat(lengths)
-        if is_one_hot.any():
-            np.copyto(left, sums, where=per_cell(is_one_hot))
+        cells = _FilledCells(histograms, layout, columns)
+        worths = self._split_worths(cells.left, cells.whole)
         # Numbers are tried twice, with their missing values on the left and on the right.
-        missing = per_cell(histograms[:, starts] * ~(is_category | is_one_hot))
-        worths, twice = self._split_worths(left, whole), np.flatnonzero(missing.imag > 0)
-        others = self._split_worths(left[twice] - missing[twice], whole[twice])
-        missing_goes_right = np.zeros(len(cells), bool)
+        twice = np.flatnonzero(cells.missing.imag > 0)
+        others = self._split_worths(cells.left[twice] - cells.missing[twice], cells.whole[twice])
+        missing_goes_right = np.zeros(len(worths), bool)
         missing_goes_right[twice] = others > worths[twice]
         worths[twice] = np.maximum(others, worths[twice])
 
         def best(first: int, stop: int, unsplit: float) -> Split | None:
-            at = first + worths[first:stop].argmax() if stop > first else None
-            if at is None or worths[at] - unsplit <= max(self.settings.min_gain, _MIN_GAIN):
+            gain = float(worths[first:stop].max(initial=0) - unsplit)
+            if gain <= max(self.settings.min_gain, _MIN_GAIN):
                 return None
-            run = bounds.searchsorted(at, "right") - 1
-            column, last = run % len(sizes), int(cells[at] - run_starts[run])
-            side = complex(left[at] - missing[at] * missing_goes_right[at])
-            rule = (last if is_one_hot[column] else int(missing_goes_right[at]), last, [])
-            if is_category[column]:
-                # The lighter side is the listed one, so categories unseen here join the heavier.
-                listed = slice(bounds[run], at + 1)
-                if 2 * side.imag > whole[at].imag:
-                    listed, side = slice(at + 1, bounds[run + 1]), complex(whole[at] - side)
-                rule = (1, 0, sorted((cells[listed] - run_starts[run]).tolist()))
-            gain = float(worths[at] - unsplit)
-            return Split(gain, int(columns[column]), *rule, side, complex(whole[at] - side))
-
-        per_node = zip(pairwise(bounds[:: len(sizes)].tolist()), self._worth(totals), strict=True)
-        return totals.tolist(), [best(*span, unsplit) for span, unsplit in per_node]
+            at = first + worths[first:stop].argmax()
+            return cells.split(at, gain, bool(missing_goes_right[at]))
+
+        per_node = zip(pairwise(cells.node_bounds), self._worth(cells.totals), strict=True)
+        return cells.totals.tolist(), [best(*span, unsplit) for span, unsplit in per_node]
 
     def _gradients(self, margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """First and second derivative of each row's weighted log loss."""
@@ -288,3 +256,61 @@ class Tree:
 
     def _least_weight(self) -> float:
         return max(self.settings.min_child_weight, _GRID)
+
+
+class _FilledCells:
+    """The places at which some nodes could be split. Those of one node and feature make up a run.
+
+    Attributes:
+        totals: Each node's sums.
+        node_bounds: Where each node's cells begin and end.
+        left: Per cell, the sums of its run up to it, or for a one-hot feature just its own.
+        whole: Per cell, the sums of its node.
+        missing: Per cell of a number, the sums of the node's rows that lack the number.
+    """
+
+    def __init__(self, histograms: np.ndarray, layout: Layout, columns: np.ndarray):
+        self._columns = columns
+        sizes, self._is_category, self._is_one_hot = (each[columns] for each in layout)
+        starts, self.totals = np.cumsum(sizes) - sizes, histograms[:, : sizes[0]].sum(axis=1)
+        self._cells = np.flatnonzero(histograms.imag > 0)
+        self._run_starts = (np.arange(len(histograms))[:, None] * sizes.sum() + starts).ravel()
+        self._bounds = np.append(self._cells.searchsorted(self._run_starts), len(self._cells))
+        self.node_bounds = self._bounds[:: len(columns)].tolist()
+        if self._is_category.any():
+            self._sort_categories(histograms)
+
+        sums, self.whole = histograms.take(self._cells), self._per_cell(self.totals[:, None])
+        # Each earlier run has added its node's total to the running sum.
+        earlier = np.append(0, self.totals.repeat(len(columns)).cumsum()[:-1])
+        self.left = sums.cumsum() - self._per_cell(earlier.reshape(len(histograms), -1))
+        if self._is_one_hot.any():
+            np.copyto(self.left, sums, where=self._per_cell(self._is_one_hot))
+        is_number = ~(self._is_category | self._is_one_hot)
+        self.missing = self._per_cell(histograms[:, starts] * is_number)
+
+    def split(self, at: int, gain: float, missing_goes_right: bool) -> Split:
+        """The split that ends its left side with this cell."""
+        run = self._bounds.searchsorted(at, "right") - 1
+        column, last = run % len(self._columns), int(self._cells[at] - self._run_starts[run])
+        side, whole = self.left[at] - self.missing[at] * missing_goes_right, self.whole[at]
+        rule = (last if self._is_one_hot[column] else int(missing_goes_right), last, [])
+        if self._is_category[column]:
+            # The lighter side is the listed one, so categories unseen here join the heavier.
+            listed = slice(self._bounds[run], at + 1)
+            if 2 * side.imag > whole.imag:
+                listed, side = slice(at + 1, self._bounds[run + 1]), whole - side
+            rule = (1, 0, sorted((self._cells[listed] - self._run_starts[run]).tolist()))
+        return Split(gain, int(self._columns[column]), *rule, complex(side), complex(whole - side))
+
+    def _sort_categories(self, histograms: np.ndarray) -> None:
+        """In the order of their mean gradients, categories can be split like numbers."""
+        unordered = np.flatnonzero(self._per_cell(self._is_category))
+        sums = histograms.take(self._cells[unordered])
+        means = sums.real / (sums.imag + _CATEGORY_SMOOTHING)
+        order = np.lexsort((means, self._bounds.searchsorted(unordered, "right")))
+        self._cells[unordered] = self._cells[unordered[order]]
+
+    def _per_cell(self, per_run: np.ndarray) -> np.ndarray:
+        shape = len(self.totals), len(self._columns)
+        return np.broadcast_to(per_run, shape).repeat(np.diff(self._bounds))
