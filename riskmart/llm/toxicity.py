@@ -2,7 +2,8 @@
 
 The lexicon is learned: a term is a word that labelled texts have almost only when they are toxic.
 Levenshtein automata find the words near a term. Ordinary words that merely look like one are
-exempt, and the more of them a term has, the less its other misspellings count.
+exempt, and the more of them a term has, the less its other misspellings count. Inflected forms may
+each be too rare to learn, so those with a common stem also pool their evidence.
 
 Each hit is then weighed by the words around it. Quoted or reported, it counts less; aimed at the
 reader, more. A logistic curve turns the sum and density of hits into a probability. It is fitted on
@@ -38,6 +39,11 @@ REPORTING_WORDS = frozenset(
 # Words that address the reader. The German "du" is left out, being a French article as well.
 ADDRESSING_WORDS = frozenset("you your yourself dich dein deine bist tu toi vous tú eres".split())
 
+# A stem is what is left of a word without a short ending. A word known only by it counts less.
+SHORTEST_STEM = 4
+LONGEST_ENDING = 3
+INFLECTED_FACTOR = 0.5
+
 MAX_TERMS = 20_000
 MAX_LOOKALIKES = 200_000
 
@@ -45,6 +51,10 @@ MAX_LOOKALIKES = 200_000
 _TERM_ODDS = 1 / 500
 _TERM_PRECISION = 0.95
 _MIN_TERM_WEIGHT = 0.3
+_MIN_STEM_WEIGHT = 0.9
+# A stem needs several forms, or one common term would taint all words that begin like it.
+_MIN_FORMS = 3
+_MAX_TEXTS_PER_FORM = 2
 # The curve that few labels leave in force: one plain hit makes a short text toxic.
 _PRIOR_CURVE = (-3.0, 2.5, 2.5)
 
@@ -53,12 +63,25 @@ _SUMS = ("sum(toxic) AS toxic", "sum(clean) AS clean", "bit_or(contexts) AS cont
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case terms, what a hit weighs as written and misspelled, and words that are no hits."""
+    """Lower-case terms, what a hit weighs as written and misspelled, and words that are no hits.
+
+    ``stems`` says what any word weighs that is one of them with an ending.
+    """
 
     terms: list[str]
     weights: np.ndarray
     misspelled_weights: np.ndarray
     lookalikes: frozenset[str]
+    stems: dict[str, float]
+
+    def inflected_weights(self, words: list[str]) -> np.ndarray:
+        """For each word, the weight of its heaviest stem, or 0."""
+        spellings, known = pa.array(words, pa.string()), pa.array(list(self.stems), pa.string())
+        places = [
+            pc.index_in(pc.utf8_slice_codeunits(spellings, 0, -ending), known).fill_null(-1)
+            for ending in range(1, LONGEST_ENDING + 1)
+        ]
+        return np.array([*self.stems.values(), 0.0])[np.stack(places)].max(axis=0)
 
 
 @dataclass(frozen=True)
@@ -152,7 +175,8 @@ def _count_texts(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _learn_lexicon(counts: DataFrame, given: Collection[str]) -> Lexicon:
     words = store(aggregate(counts, ["word"], *_SUMS))
-    weights = _term_weights(words) | {term.lower(): 1.0 for term in given}
+    learned, stems = _terms_and_stems(words)
+    weights = learned | {term.lower(): 1.0 for term in given}
     terms, values = list(weights), np.array(list(weights.values()))
     trie = Trie(terms)
 
@@ -170,25 +194,41 @@ def _learn_lexicon(counts: DataFrame, given: Collection[str]) -> Lexicon:
         crowding[term_no] = n
     commonest = near.drop("term_no").distinct().orderBy(F.desc("clean"), "word")
     lookalikes = commonest.limit(MAX_LOOKALIKES).toArrow()["word"].to_pylist()
-    return Lexicon(terms, values, values / (1 + crowding), frozenset(lookalikes))
+    return Lexicon(terms, values, values / (1 + crowding), frozenset(lookalikes), stems)
 
 
-def _term_weights(words: DataFrame) -> dict[str, float]:
-    """The likeliest terms, each with the posterior probability that it is one."""
+def _terms_and_stems(words: DataFrame) -> tuple[dict[str, float], dict[str, float]]:
+    """The weights of the words, and of the stems, that almost only toxic texts have."""
     [chance] = words.selectExpr("try_divide(sum(toxic), sum(toxic + clean))").first()
     if not chance or chance >= _TERM_PRECISION:
-        return {}
+        return {}, {}
     # Near copies of one toxic text would make terms of all its rare words. But they show each word
     # in the same context, so a word counts at most once per context while those can be told apart.
     independent = "if(bit_count(contexts) < 32, least(toxic, bit_count(contexts)), toxic)"
+    forms = words.where(f"length(word) <= {LONGEST_TERM}").withColumn("toxic", F.expr(independent))
+    cuts = f"transform(sequence(1, {LONGEST_ENDING}), ending -> left(word, length(word) - ending))"
+    pooled = aggregate(
+        forms.selectExpr(f"explode({cuts}) AS word", "toxic", "clean"),
+        ["word"],
+        f"sum(least(toxic, {_MAX_TEXTS_PER_FORM})) AS toxic",
+        "sum(clean) AS clean",
+        "count_if(toxic > 0) AS forms",
+    ).where(f"length(word) >= {SHORTEST_STEM} AND forms >= {_MIN_FORMS}")
+    stems = _likeliest(pooled, chance, _MIN_STEM_WEIGHT)
+    inflected = {stem: INFLECTED_FACTOR * weight for stem, weight in stems.items()}
+    return _likeliest(forms, chance, _MIN_TERM_WEIGHT), inflected
+
+
+def _likeliest(counts: DataFrame, chance: float, least: float) -> dict[str, float]:
+    """The likeliest terms, each with the posterior probability that it is one."""
     odds = (
-        F.expr(independent) * float(np.log(_TERM_PRECISION / chance))
+        F.col("toxic") * float(np.log(_TERM_PRECISION / chance))
         + F.col("clean") * float(np.log((1 - _TERM_PRECISION) / (1 - chance)))
         + float(np.log(_TERM_ODDS))
     )
     likeliest = (
-        words.select("word", "toxic", (1 / (1 + F.exp(-odds))).alias("weight"))
-        .where(f"weight >= {_MIN_TERM_WEIGHT} AND length(word) <= {LONGEST_TERM}")
+        counts.select("word", "toxic", (1 / (1 + F.exp(-odds))).alias("weight"))
+        .where(F.col("weight") >= least)
         .orderBy(F.desc("weight"), F.desc("toxic"), "word")
         .limit(MAX_TERMS)
     )
@@ -235,7 +275,8 @@ def _hits(spark: SparkSession, lexicon: Lexicon) -> Column:
         misspelled = lexicon.misspelled_weights[term_nos[counts]] / distances[counts]
         np.minimum.at(weights, word_nos[counts], -misspelled)
         weights[word_nos[exact]] = lexicon.weights[term_nos[exact]]
-        return weights.tolist()
+        inflected = lexicon.inflected_weights(words)
+        return np.where(inflected > np.abs(weights), inflected, weights).tolist()
 
     def find(texts: pa.Array) -> tuple:
         words = _words(texts)

@@ -74,6 +74,17 @@ def test_misspelled_terms_count_but_ordinary_lookalikes_do_not(spark, model):
     assert [row.score >= 0.3 for row in found] == [True, True, True, False, False]
 
 
+def test_rare_forms_pool_their_evidence_but_a_common_term_makes_no_stem(spark):
+    endings = ["a", "o", "es", "ën", "ing", "ius", "om", "ux"]
+    toxic = [f"{prose(no, 1)} snörk{end} {prose(-no, 1)} grobnik" for no, end in enumerate(endings)]
+    texts = toxic + [prose(no, 2) for no in range(100, 180)]
+    labels = small_frame(spark, [(no, int(no < len(toxic))) for no in range(len(texts))], LABELS)
+    few_labels = train_toxicity_model(texts_table(spark, enumerate(texts)), labels)
+    found = scores(spark, few_labels, ["a snörkeln", "a snörkelnde", "a grobian", "fine", None])
+    assert [(row.hits, row.misspelled) for row in found] == [(1, 0)] + [(0, 0)] * 4
+    assert [row.score >= 0.3 for row in found] == [True] + [False] * 4
+
+
 def test_context_tells_quotation_from_abuse(spark, model):
     far = " ".join(["then"] * 10)
     texts = ["you grobnik", "a grobnik", "the word grobnik", "it read “you grobnik” there"]
