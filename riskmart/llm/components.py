@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskmart.llm.frames import store, store_measured
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """``node, root`` for every node that isn't the smallest of its component; ``root`` is that one.
 
     ``edges`` has two columns of non-null ids, in any direction and with any repeats. Each edge is
@@ -14,18 +14,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are hung below that one, and all edges skip ahead to the grandparent. Long chains so halve each
     time, and the graph ends as stars. No step gathers a node's neighbours: minima are combined
     within tasks, and both joins read stored tables, whose large partitions Spark can split.
+    ``like`` is a stored table with about as many rows as ``edges``, if there is one.
     """
     ends = edges.columns
     downwards = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = store(downwards.where("node != parent"))
+    edges = store(downwards.where("node != parent"), like)
     while True:
-        lowest = store(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
+        lowest = store(edges.groupBy("node").agg(F.min("parent").alias("lowest")), like=edges)
         hooked = edges.join(lowest, "node").selectExpr(
             "if(parent = lowest, node, parent) AS node", "lowest", "parent != lowest AS moved"
         )
         skipped = hooked.join(lowest.toDF("lowest", "beyond"), "lowest", "left").selectExpr(
             "node", "coalesce(beyond, lowest) AS parent", "moved OR beyond IS NOT NULL AS moved"
         )
-        edges, seen = store_measured(skipped, moved="count_if(moved)")
+        edges, seen = store_measured(skipped, like=edges, moved="count_if(moved)")
         if not seen["moved"]:
             return lowest.toDF("node", "root")

@@ -14,6 +14,8 @@ DOCUMENT = ["doc", "version"]
 _LAST_ID = 2**63 - 1
 _TASK_BYTES = 1 << 20
 _MIN_TASK_ROWS = 10_000
+# A small step is worth one more shuffle if that leaves it in this many times fewer files.
+_MIN_COMPACTION = 4
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -58,14 +60,23 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def store_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+def store_measured(
+    df: DataFrame, like: DataFrame | None = None, **aggregates: str
+) -> tuple[DataFrame, dict]:
     """Checkpoint a step into the shared folder, taking its ``rows`` and other SQL aggregates.
 
     Later steps read only the checkpoint, so Spark is told to release the shuffles that led to it.
     A job then needs disk for its largest step rather than for all steps together. And however many
     tasks it took to find a few rows, they are read again in few.
+
+    ``like`` is a stored step with about as many rows. Shuffle partitions are chosen for texts, so
+    a table of ids would otherwise litter the shared folder with nearly empty files.
     """
     settings = df.sparkSession.conf
+    if like is not None:
+        files = max(like.rdd.getNumPartitions(), 1)
+        if files * _MIN_COMPACTION <= int(settings.get("spark.sql.shuffle.partitions")):
+            df = df.repartition(files)
     before = settings.get(_SHUFFLE_CLEANUP_SETTING)
     settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
@@ -76,9 +87,9 @@ def store_measured(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     return stored.coalesce(max(cores, seen["rows"] // _MIN_TASK_ROWS)), seen
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """:func:`store_measured` without the measures."""
-    return store_measured(df)[0]
+    return store_measured(df, like)[0]
 
 
 def use_small_batches(spark: SparkSession) -> None:

@@ -71,7 +71,8 @@ def _sketches_and_roots(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, D
             ["digest"],
             "min(doc_id) AS doc_id",
             *(f"first({name}) AS {name}" for name in ("n_shingles", "signature", "buckets")),
-        )
+        ),
+        like=sketches,
     )
     copies = linkable.select("digest", F.col("doc_id").alias("copy")).join(originals, "digest")
     members = _bucket_members(originals)
@@ -81,10 +82,11 @@ def _sketches_and_roots(docs: DataFrame, minhash: MinHash) -> tuple[DataFrame, D
         .select("doc_id", minhash.shingles("text").alias("shingles"))
     )
     links = _links_to_leaders(members, originals, candidates, minhash)
-    stars = connected_components(links.union(copies.select("copy", "doc_id")))
+    stars = connected_components(links.union(copies.select("copy", "doc_id")), like=sketches)
     unsettled, seen = _unsettled(members, stars, originals)
     if seen["rows"]:
-        merges = connected_components(_links_in_blocks(unsettled, originals, candidates, minhash))
+        bridges = _links_in_blocks(unsettled, originals, candidates, minhash)
+        merges = connected_components(bridges, like=unsettled)
         moved = stars.join(merges.toDF("root", "merged"), "root", "left")
         stars = moved.select("node", F.coalesce("merged", "root")).union(merges)
     return sketches, stars.toDF("doc_id", "root")
@@ -94,8 +96,8 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     """``bucket, doc_id, leader`` for all buckets with several documents, led by the smallest."""
     listed = originals.select(F.explode("buckets").alias("bucket"), "doc_id")
     extremes = aggregate(listed, ["bucket"], "min(doc_id) AS leader", "max(doc_id) AS last")
-    shared = store(extremes.where("leader < last").drop("last"))
-    return store(listed.join(shared.hint("shuffle_hash"), "bucket"))
+    shared = store(extremes.where("leader < last").drop("last"), like=originals)
+    return store(listed.join(shared.hint("shuffle_hash"), "bucket"), like=originals)
 
 
 def _links_to_leaders(
@@ -127,7 +129,8 @@ def _unsettled(
         members.where("doc_id != leader")
         .join(weights, "doc_id")
         .join(stars.toDF("doc_id", "root"), "doc_id", "left")
-        .selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS component", "weight")
+        .selectExpr("bucket", "doc_id", "coalesce(root, doc_id) AS component", "weight"),
+        like=members,
     )
     shapes = aggregate(
         aggregate(placed, ["bucket", "component"], "sum(weight) AS weight"),
@@ -137,7 +140,8 @@ def _unsettled(
         f"ceil((sum(weight) - max(weight)) / {BLOCK_SHINGLES}) AS other_blocks",
         f"count(*) >= {CROWDED_COMPONENTS} AS is_crowded",
     )
-    return store_measured(placed.join(store(shapes.where("other_blocks > 0")), "bucket"))
+    spanning = store(shapes.where("other_blocks > 0"), like=placed)
+    return store_measured(placed.join(spanning, "bucket"), like=placed)
 
 
 def _loners(unsettled: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
