@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -20,8 +21,10 @@ from tests.support import NAN, assert_same_rows
 
 ROWS = 3000
 NUMBERS = [Rule(name, "double") for name in ("a", "b", "c")]
-# What a large table gets: many shards and ranges of features, and a pass for every level.
-AS_IF_LARGE = Pace(max_shard_bytes=20_000, max_range_cells=16, small_table_rows=0)
+# What a medium table gets: many shards and ranges of features, and a pass for every level.
+AS_IF_MEDIUM = Pace(max_shard_bytes=20_000, max_range_cells=16, small_table_rows=0)
+# A large table also has its sums shuffled.
+AS_IF_LARGE = replace(AS_IF_MEDIUM, max_collected_bytes=0)
 RISKY_CODES = [1, 4, 6]
 
 
@@ -137,6 +140,20 @@ def test_losing_all_cached_rows_midway_changes_nothing(spark, table, monkeypatch
     undisturbed = fit(table, NUMBERS, settings)
     monkeypatch.setattr(passes.Shards, "grow_level", grow_after_a_loss)
     assert fit(table, NUMBERS, settings, Pace(small_table_rows=0)) == undisturbed
+    shuffling = Pace(small_table_rows=0, max_collected_bytes=0)
+    assert fit(table, NUMBERS, settings, shuffling) == undisturbed
+
+
+def test_sums_are_shuffled_only_if_they_are_too_many_to_collect(table, monkeypatch):
+    rules = [*NUMBERS, Rule("code", "int", kind=Kind.CATEGORY, size=8)]
+    settings = Settings(rounds=2, learning_rate=0.1, max_depth=3, row_share=0.7)
+    expected = fit(table, rules, settings)
+    monkeypatch.setattr(passes, "_dealt_sums", shuffle := Mock(wraps=passes._dealt_sums))
+    monkeypatch.setattr(passes, "_BLOCK_ROWS", 100)
+    assert fit(table, rules, settings, AS_IF_MEDIUM) == expected
+    assert shuffle.call_count == 0
+    assert fit(table, rules, settings, replace(AS_IF_MEDIUM, max_collected_bytes=1000)) == expected
+    assert shuffle.call_count == settings.rounds * settings.max_depth
 
 
 @pytest.mark.parametrize(("rows", "cores"), [(100, 8), (300_000, 8), (10**10, 8), (10**10, 4000)])
