@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import array_of, quoted
 from riskmart.learning.binning import fit_cuts
@@ -25,6 +26,7 @@ from riskmart.learning.passes import Shards
 from riskmart.learning.trees import Ensemble, Node
 from riskmart.operators.splits import ClassCounts
 from riskmart.schema import KEY, TARGET, DataError
+from riskmart.session import pin
 
 
 @dataclass
@@ -74,10 +76,18 @@ class Boosting:
         rows = training.selectExpr(
             f"{TARGET} AS label",
             f"xxhash64('boosting', {KEY}) AS ticket",
+            "1L AS copies",
             f"{array_of(f'double({quoted(rule.name)})' for rule in rules)} AS values",
         )
+        layout, count = self._layout(), classes.rows
+        # With more rows than combinations of label and bins, many are alike. Unless they are
+        # sampled one by one, equal rows have equal gradients in every round.
+        is_sampled = any(settings.row_share < 1 for settings in models.values())
+        if not is_sampled and count > 2 * math.prod(layout.sizes.tolist()):
+            rows = pin(_distinct(rows))
+            count = rows.count()
         margins = [run.base_margin for run in self._runs.values()]
-        self._shards = Shards(rows, classes.rows, self._layout(), self._cuts, margins, pace)
+        self._shards = Shards(rows, count, layout, self._cuts, margins, pace)
 
     def __enter__(self) -> "Boosting":
         return self
@@ -149,6 +159,11 @@ class Boosting:
         return Node(rule.name, None, left, right, missing, None, codes, split.gain)
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    equal = rows.groupBy("label", "values")
+    return equal.agg(F.min("ticket").alias("ticket"), F.sum("copies").alias("copies"))
+
+
 def _usable(rules: Sequence[Rule], settings: Settings) -> list[int]:
     names = [rule.name for rule in rules]
     return sorted(map(names.index, settings.features or names))

@@ -75,11 +75,15 @@ class Layout(NamedTuple):
 
 
 class Rows(NamedTuple):
-    """Training rows: bins per feature, labels, sampling tickets and log-odds under one model."""
+    """Training rows: bins per feature, labels, sampling tickets and log-odds under one model.
+
+    A row stands for as many equal cases as it has ``copies``.
+    """
 
     bins: np.ndarray
     labels: np.ndarray
     tickets: np.ndarray
+    copies: np.ndarray
     margins: np.ndarray
 
 
@@ -208,6 +212,7 @@ class Tree:
             is_sampled = self.salt * rows.tickets >> 32 < round(self.settings.row_share * 2**32)
             chosen = np.flatnonzero(is_sampled & (slots >= 0))
             gradients = self._gradients(rows.margins[chosen], rows.labels[chosen])
+            gradients *= rows.copies[chosen]
             firsts = slots[chosen] * sums.shape[1]
             for column, cells in per_column:
                 np.add.at(cells, firsts + rows.bins[column].take(chosen), gradients)

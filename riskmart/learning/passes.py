@@ -60,7 +60,7 @@ class Shards:
         base_margins: Sequence[float],
         pace: Pace,
     ):
-        """``training`` has a ``label``, a random ``ticket`` and the ``values`` of all features."""
+        """``training`` has a ``label``, a random ``ticket``, ``copies`` and all ``values``."""
         shared_dir(training.sparkSession)
         cores = training.sparkSession.sparkContext.defaultParallelism
         self.is_small = rows <= pace.small_table_rows
@@ -221,21 +221,23 @@ def _binned(
             found = column if limits is None else np.searchsorted(limits, column, side="right")
             bins[:, feature] = np.where(np.isnan(column), 0, found + 1)
         labels, tickets = np.asarray(batch["label"]).astype(np.uint8), np.asarray(batch["ticket"])
+        fields = bins, labels, tickets, np.asarray(batch["copies"])
         blocks = np.array_split(np.arange(len(batch)), max(len(batch) // 256, 2))
         targets = [(int(tickets[0]) + number) % shards for number in range(len(blocks))]
-        parts = [[each[rows].tobytes() for each in (bins, labels, tickets)] for rows in blocks]
+        parts = [[each[rows].tobytes() for each in fields] for rows in blocks]
         yield pa.record_batch({"shard": pa.array(targets, pa.int32()), "parts": parts})
 
 
 def _shard(features: int, bin_type: np.dtype, blocks: Iterable[tuple]) -> Iterator[tuple]:
     parts = [parts for _, parts in blocks]
-    bins, labels, tickets = (
+    bins, labels, tickets, copies = (
         np.frombuffer(b"".join(map(itemgetter(number), parts)), data_type)
-        for number, data_type in enumerate((bin_type, np.uint8, np.uint64))
+        for number, data_type in enumerate((bin_type, np.uint8, np.uint64, np.int64))
     )
-    count = max(round(len(labels) / _BLOCK_ROWS), 1)
-    fields = (np.array_split(each, count) for each in (bins.reshape(-1, features), labels, tickets))
-    return ((own.T.copy(), *others) for own, *others in zip(*fields, strict=True))
+    copies = copies.astype(np.min_scalar_type(copies.max(initial=0)))
+    fields = bins.reshape(-1, features), labels, tickets, copies
+    pieces = (np.array_split(each, max(round(len(labels) / _BLOCK_ROWS), 1)) for each in fields)
+    return ((own.T.copy(), *others) for own, *others in zip(*pieces, strict=True))
 
 
 def _base_margins(margins: Sequence[float], blocks: Iterable[tuple]) -> Iterator[dict]:

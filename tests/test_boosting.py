@@ -156,6 +156,18 @@ def test_sums_are_shuffled_only_if_they_are_too_many_to_collect(table, monkeypat
     assert shuffle.call_count == settings.rounds * settings.max_depth
 
 
+@pytest.mark.parametrize("row_share", [1.0, 0.7])
+def test_equal_rows_are_summed_once_unless_rows_are_sampled(table, row_share):
+    settings = Settings(3, learning_rate=0.1, max_depth=3, row_share=row_share, features=("a", "b"))
+    one_by_one = fit(table, [*NUMBERS, Rule("code", "double")], settings)
+    with Boosting(table, NUMBERS[:2], {"model": settings}) as boosting:
+        held = sum(len(labels) for _, labels, *_ in boosting._shards._bins.collect())
+        boosting.run()
+    distinct = table.select("target", "a", "b").distinct().count()
+    assert held == (distinct if row_share == 1 else ROWS)
+    assert boosting.ensemble("model") == one_by_one
+
+
 @pytest.mark.parametrize(("rows", "cores"), [(100, 8), (300_000, 8), (10**10, 8), (10**10, 4000)])
 def test_no_task_gets_too_many_rows_or_sums(rows, cores):
     pace, sizes = Pace(), np.full(1000, 256)
