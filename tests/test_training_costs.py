@@ -1,13 +1,15 @@
 """What training and scoring must not spend time or bytes on, at unchanged results."""
 
+import pickle
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from riskmart.learning import growth
+from riskmart.learning import growth, trees
 from riskmart.learning.growth import Layout, Settings, Tree
+from riskmart.learning.trees import Node
 
 SETTINGS = Settings(rounds=2, learning_rate=0.1, max_depth=3)
 
@@ -30,3 +32,21 @@ def test_few_rows_are_added_up_for_all_columns_at_once(count, calls, monkeypatch
     (sums,) = seedling(40).histograms([rows], numbers_layout(40, 6))
     assert (-sums.real == np.hstack([np.bincount(column) for column in bins])).all()
     assert add.at.call_count == calls
+
+
+def test_scoring_holds_a_bit_per_category_however_many_are_listed():
+    upper, lower = list(range(0, 90_000, 2)), list(range(3, 90_000, 3))
+    nodes = [
+        Node("x", None, 1, 2, 2, yes_categories=upper),
+        Node(leaf_value=1.0),
+        Node("x", None, 3, 4, 3, yes_categories=lower),
+        Node(leaf_value=2.0),
+        Node("x", 10.0, 5, 6, 6),
+        Node(leaf_value=3.0),
+        Node(leaf_value=4.0),
+    ]
+    scorer = trees._Scorer(0.0, [nodes], {"x"})
+    leaves = {0: 1, 89_998: 1, 3: 2, 89_997: 2, np.nan: 2, -2: 3, 1: 3, 89_999: 4, 1e12: 4}
+    found = scorer.probabilities(np.array([[code, np.nan] for code in leaves]), 1)
+    assert found.ravel() == pytest.approx(trees.sigmoid(np.array(list(leaves.values()))))
+    assert len(pickle.dumps(scorer)) < len(upper) + len(lower)
