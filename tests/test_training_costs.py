@@ -1,6 +1,7 @@
 """What training and scoring must not spend time or bytes on, at unchanged results."""
 
 import pickle
+import tracemalloc
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -50,3 +51,18 @@ def test_scoring_holds_a_bit_per_category_however_many_are_listed():
     found = scorer.probabilities(np.array([[code, np.nan] for code in leaves]), 1)
     assert found.ravel() == pytest.approx(trees.sigmoid(np.array(list(leaves.values()))))
     assert len(pickle.dumps(scorer)) < len(upper) + len(lower)
+
+
+def test_choosing_splits_takes_less_memory_than_the_sums_do():
+    random, tree = np.random.default_rng(2), seedling(64)
+    one_column = random.integers(-9, 9, (32, 256)) + 1j * random.integers(1, 9, (32, 256))
+    sums = np.hstack([random.permuted(one_column, axis=1) for _ in tree.columns])
+    layout = numbers_layout(64, 256)
+    singly = [tree.decide(node[None], layout, tree.columns)[1][0] for node in sums]
+    tracemalloc.start()
+    _, splits = tree.decide(sums, layout, tree.columns)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert all(splits)
+    assert splits == singly
+    assert peak < sums.nbytes
