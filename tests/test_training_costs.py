@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from riskmart.learning import growth, trees
+from riskmart.learning import growth, passes, trees
 from riskmart.learning.growth import Layout, Settings, Tree
 from riskmart.learning.trees import Node
 
@@ -66,3 +66,13 @@ def test_choosing_splits_takes_less_memory_than_the_sums_do():
     assert all(splits)
     assert splits == singly
     assert peak < sums.nbytes
+
+
+def test_sums_travel_exactly_in_about_eight_bytes_a_cell():
+    steps = np.random.default_rng(3).integers(1, 2**30, (2, 4, 5000))
+    steps[:, 0, :4] = 2**31 - 1, 2**31, 2**31 + 1, 2**50 + 1
+    sums = (1j * steps[1] - steps[0]) * 2.0**-20
+    sums[1, ::7] = 0
+    sent = passes._sparse(sums)
+    assert (passes._merged([(0, sent), (0, sent)])[0] == 2 * sums).all()
+    assert len(pickle.dumps(sent)) < 8.5 * np.count_nonzero(sums)
