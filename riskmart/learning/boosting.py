@@ -66,6 +66,8 @@ class Boosting:
             raise ValueError("models that train together must have the same max_bins")
         self._rules = list(rules)
         self._cuts, layout = fit_layout(training, rules, classes.rows, max_bins)
+        # Splits list a code thousands of times over, so they share one Python number for it.
+        self._code_of_bin = np.arange(-1, layout.sizes.max() - 1).astype(object)
         self._runs = {
             name: _Run(settings, _base_margin(classes, settings), _usable(rules, settings))
             for name, settings in models.items()
@@ -135,11 +137,12 @@ class Boosting:
 
     def _split_node(self, split: Split, left: int, right: int) -> Node:
         rule = self._rules[split.feature]
-        missing = left if 0 in (split.low, *split.members) else right
+        bins = [split.low] if split.members is None else split.members
+        missing = left if bins[0] == 0 else right
         if rule.kind == Kind.NUMBER:
             limits = [-sys.float_info.max, *self._cuts[split.feature], sys.float_info.max]
             return Node(rule.name, limits[split.high], left, right, missing, gain=split.gain)
-        codes = [bin_no - 1 for bin_no in split.members or [split.low] if bin_no]
+        codes = self._code_of_bin.take(bins[int(missing == left) :]).tolist()
         return Node(rule.name, None, left, right, missing, None, codes, split.gain)
 
 

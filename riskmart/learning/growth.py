@@ -96,13 +96,13 @@ class Rows(NamedTuple):
 
 
 class Split(NamedTuple):
-    """The bins from ``low`` to ``high`` and the ``members`` go left. Each side has its sums."""
+    """The bins from ``low`` to ``high`` and any ``members`` go left. Each side has its sums."""
 
     gain: float
     feature: int
     low: int
     high: int
-    members: list[int]
+    members: np.ndarray | None
     left: complex
     right: complex
 
@@ -137,7 +137,7 @@ class Outline(NamedTuple):
     """What it takes to evaluate a tree, in few enough bytes to go along with every task."""
 
     tests: np.ndarray
-    members: np.ndarray
+    members: dict[int, np.ndarray]
     values: np.ndarray
     depth: int
 
@@ -148,8 +148,8 @@ class Outline(NamedTuple):
         starts, stops = np.cumsum(sizes) - sizes, np.minimum(highs + 1, sizes)
         children = (left_children[:, None] + [1, 0, 1]).astype(np.min_scalar_type(len(sizes)))
         links = children.repeat(np.column_stack([lows, stops - lows, sizes - stops]).ravel())
-        places, bins = self.members
-        links[starts[places] + bins] = left_children[places]
+        for place, bins in self.members.items():
+            links[starts[place] :].put(bins, left_children[place])
         return Router(features, starts, links, self.values, self.depth)
 
 
@@ -201,11 +201,12 @@ class Tree:
     def outline(self) -> Outline:
         """The tree as far as it has grown, with its nodes in the order of ``totals``."""
         places = {node: place for place, node in enumerate(self.totals)}
-        tests, members = [(0, 0, _ANY_BIN, place) for place in places.values()], []
+        tests, members = [(0, 0, _ANY_BIN, place) for place in places.values()], {}
         for node, split in self.splits.items():
             tests[places[node]] = split.feature, split.low, split.high, places[2 * node]
-            members += [(places[node], member) for member in split.members]
-        members, depth = np.array(members, np.intp).reshape(-1, 2).T, max(places).bit_length() - 1
+            if split.members is not None:
+                members[places[node]] = split.members
+        depth = max(places).bit_length() - 1
         return Outline(np.array(tests).T.copy(), members, self.leaf_values(), depth)
 
     def histograms(self, blocks: Iterable[Rows], layout: Layout) -> np.ndarray:
@@ -369,13 +370,14 @@ class _FilledCells:
         side, whole = complex(*self.left[:, at].tolist()), complex(*self.whole[:, at].tolist())
         if missing_goes_right:
             side -= complex(*self.missing[:, at].tolist())
-        rule = (last if self._is_one_hot[column] else int(missing_goes_right), last, [])
+        rule = (last if self._is_one_hot[column] else int(missing_goes_right), last, None)
         if self._is_category[column]:
             # The lighter side is the listed one, so categories unseen here join the heavier.
             listed = slice(self._bounds[run], at + 1)
             if 2 * side.imag > whole.imag:
                 listed, side = slice(at + 1, self._bounds[run + 1]), whole - side
-            rule = (1, 0, sorted((self._cells[listed] - self._run_starts[run]).tolist()))
+            members = self._cells[listed] - self._run_starts[run]
+            rule = (1, 0, np.sort(members.astype(np.min_scalar_type(members.max())), kind="stable"))
         return Split(gain, int(self._columns[column]), *rule, side, whole - side)
 
     def _sort_categories(self, histograms: np.ndarray) -> None:

@@ -76,3 +76,12 @@ def test_sums_travel_exactly_in_about_eight_bytes_a_cell():
     sent = passes._sparse(sums)
     assert (passes._merged([(0, sent), (0, sent)])[0] == 2 * sums).all()
     assert len(pickle.dumps(sent)) < 8.5 * np.count_nonzero(sums)
+
+
+def test_a_split_on_many_categories_travels_as_one_small_array():
+    layout = Layout(np.array([5000]), np.array([True]), np.array([False]))
+    is_risky, tree = np.arange(5000) % 3 == 0, seedling(1)
+    sums = np.where(is_risky, -1, 1)[None] + 1j
+    outline = tree.with_level(*tree.decide(sums, layout, tree.columns)).outline()
+    assert ((outline.router(layout).leaf_values(np.arange(5000)[None]) > 0) == is_risky).all()
+    assert len(pickle.dumps(outline)) < 3 * is_risky.sum()
