@@ -85,3 +85,10 @@ def test_a_split_on_many_categories_travels_as_one_small_array():
     outline = tree.with_level(*tree.decide(sums, layout, tree.columns)).outline()
     assert ((outline.router(layout).leaf_values(np.arange(5000)[None]) > 0) == is_risky).all()
     assert len(pickle.dumps(outline)) < 3 * is_risky.sum()
+
+
+@pytest.mark.parametrize("lengths", [[0], [700, 0, 1, 1300], [3] * 400])
+def test_categories_with_equal_gradients_keep_their_order(lengths):
+    means = np.random.default_rng(1).normal(size=sum(lengths)).round(1)
+    expected = np.lexsort((means, np.arange(len(lengths)).repeat(lengths)))
+    assert growth._order_in_runs(means, np.array(lengths)).tolist() == expected.tolist()
