@@ -1,5 +1,6 @@
 """What training and scoring must not spend time or bytes on, at unchanged results."""
 
+import gc
 import pickle
 import tracemalloc
 from types import SimpleNamespace
@@ -9,12 +10,21 @@ import numpy as np
 import pytest
 
 from riskmart.learning import growth, passes, trees
+from riskmart.learning.boosting import Boosting
+from riskmart.learning.encoding import Rule
 from riskmart.learning.growth import Layout, Settings, Tree
 from riskmart.learning.trees import Node
 
+RULES = [Rule("a", "double"), Rule("b", "double")]
 SETTINGS = Settings(rounds=2, learning_rate=0.1, max_depth=3)
 
 
+@pytest.fixture(scope="module")
+def cases(spark):
+    columns = "id AS case_id", "int(id % 7 + id % 5 > 7) AS target", "id % 7 AS a", "id % 10 AS b"
+    return spark.range(0, 2000, numPartitions=2).selectExpr(*columns)
+
+
 def seedling(columns: int) -> Tree:
     return Tree(SETTINGS, np.arange(columns), np.uint64(1))
 
@@ -92,3 +102,12 @@ def test_categories_with_equal_gradients_keep_their_order(lengths):
     means = np.random.default_rng(1).normal(size=sum(lengths)).round(1)
     expected = np.lexsort((means, np.arange(len(lengths)).repeat(lengths)))
     assert growth._order_in_runs(means, np.array(lengths)).tolist() == expected.tolist()
+
+
+def test_workers_do_not_search_their_modules_for_garbage(spark, cases, monkeypatch):
+    # Tasks with another environment get fresh workers.
+    monkeypatch.setitem(spark.sparkContext.environment, "WORKER_POOL", "garbage")
+    with Boosting(cases, RULES, {"model": SETTINGS}) as boosting:
+        boosting.run()
+    one_task = spark.sparkContext.parallelize([0], 1)
+    assert any(one_task.map(lambda _: gc.get_freeze_count()).collect()[0] for _ in range(20))
