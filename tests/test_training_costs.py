@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from riskmart.learning import growth, passes, trees
 from riskmart.learning.boosting import Boosting
@@ -111,3 +112,11 @@ def test_workers_do_not_search_their_modules_for_garbage(spark, cases, monkeypat
         boosting.run()
     one_task = spark.sparkContext.parallelize([0], 1)
     assert any(one_task.map(lambda _: gc.get_freeze_count()).collect()[0] for _ in range(20))
+
+
+def test_a_pass_does_not_carry_the_code_of_the_learner(cases):
+    with Boosting(cases, RULES, {"model": SETTINGS}) as boosting:
+        task = boosting._shards._task(sorted)
+        assert len(cloudpickle.dumps(task)) < 2000
+        numbers = cases.sparkSession.sparkContext.parallelize([3, 1, 2], 1)
+        assert numbers.mapPartitions(task).collect() == [1, 2, 3]
