@@ -14,6 +14,7 @@ from riskmart.learning import growth, passes, trees
 from riskmart.learning.boosting import Boosting
 from riskmart.learning.encoding import Rule
 from riskmart.learning.growth import Layout, Settings, Tree
+from riskmart.learning.pace import Pace
 from riskmart.learning.trees import Node
 
 RULES = [Rule("a", "double"), Rule("b", "double")]
@@ -120,3 +121,18 @@ def test_a_pass_does_not_carry_the_code_of_the_learner(cases):
         assert len(cloudpickle.dumps(task)) < 2000
         numbers = cases.sparkSession.sparkContext.parallelize([3, 1, 2], 1)
         assert numbers.mapPartitions(task).collect() == [1, 2, 3]
+
+
+def test_margins_are_stored_every_few_trees_unless_shards_are_large(spark, cases, monkeypatch):
+    models = {"model": Settings(rounds=14, learning_rate=0.1, max_depth=1)}
+    with Boosting(cases, RULES, models) as expected:
+        expected.run()
+    monkeypatch.setattr(passes, "_UPDATES_PER_CHECKPOINT", 1)
+    with Boosting(cases, RULES, models, Pace(small_table_rows=0)) as boosting:
+        boosting.run(until=lambda: boosting.rounds("model") == 9)
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+        boosting.run()
+    assert boosting.ensemble("model") == expected.ensemble("model")
+    assert boosting._shards._updates == 2
+    assert Pace().trees_per_update(rows=10**8, cores=8, models=1) == 1
