@@ -7,10 +7,11 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
-from riskmart.learning import growth, passes, trees
+from riskmart.learning import binning, growth, passes, trees
 from riskmart.learning.boosting import Boosting
 from riskmart.learning.encoding import Rule
 from riskmart.learning.growth import Layout, Settings, Tree
@@ -136,3 +137,9 @@ def test_margins_are_stored_every_few_trees_unless_shards_are_large(spark, cases
     assert boosting.ensemble("model") == expected.ensemble("model")
     assert boosting._shards._updates == 2
     assert Pace().trees_per_update(rows=10**8, cores=8, models=1) == 1
+
+
+def test_repeated_values_are_counted_before_they_become_rows():
+    batch = pa.record_batch({"x": [1.5, None, 2.5, 1.5] * 500, "y": pa.nulls(2000, pa.float64())})
+    counted = pa.Table.from_batches(binning._value_counts(iter([batch, batch])))
+    assert counted.to_pydict() == {"position": [0, 0], "value": [1.5, 2.5], "copies": [2000, 1000]}
