@@ -17,6 +17,7 @@ from riskmart.learning.encoding import Rule
 from riskmart.learning.growth import Layout, Settings, Tree
 from riskmart.learning.pace import Pace
 from riskmart.learning.trees import Node
+from riskmart.plans import stages, training
 
 RULES = [Rule("a", "double"), Rule("b", "double")]
 SETTINGS = Settings(rounds=2, learning_rate=0.1, max_depth=3)
@@ -143,3 +144,15 @@ def test_repeated_values_are_counted_before_they_become_rows():
     batch = pa.record_batch({"x": [1.5, None, 2.5, 1.5] * 500, "y": pa.nulls(2000, pa.float64())})
     counted = pa.Table.from_batches(binning._value_counts(iter([batch, batch])))
     assert counted.to_pydict() == {"position": [0, 0], "value": [1.5, 2.5], "copies": [2000, 1000]}
+
+
+def test_training_builds_the_static_mart_once(spark, tiny_dir, tmp_path, monkeypatch):
+    built, merge = [], stages.Stages._merge
+
+    def recording_merge(self, mart):
+        built.append(mart.name)
+        return merge(self, mart)
+
+    monkeypatch.setattr(stages.Stages, "_merge", recording_merge)
+    training._mart_training_set(stages.Stages(spark, tiny_dir, str(tmp_path)), stages.PERSON_MART)
+    assert built == ["static_features", "merge_person"]
